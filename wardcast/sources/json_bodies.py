@@ -1,0 +1,39 @@
+"""Strict parsing of JSON text with a declared schema."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardcast.functions.sql import text
+
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'corrupt')"
+)
+
+
+def parse_bodies(rows: DataFrame, schema: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``parsed``, which is null unless ``body`` is one complete object of the schema.
+
+    ``from_json`` alone ignores whatever follows the first value. So the body is parsed inside an
+    envelope, whose closing field is reached only if nothing is left over.
+    """
+    opening, closing = text('{"values": ['), text('], "envelope_closed": true}')
+    envelope_schema = f"values array<{schema}>, envelope_closed boolean, corrupt string"
+    envelope = f"from_json(concat({opening}, body, {closing}), {text(envelope_schema)}, {_STRICT})"
+    # Behind a generator, the parse is not repeated in every filter and column that uses it.
+    opened = rows.selectExpr(*keep, f"inline(array({envelope}))")
+    intact = "corrupt is null and envelope_closed and size(`values`) = 1"
+    return opened.selectExpr(*keep, f"if({intact}, get(`values`, 0), null) as parsed")
+
+
+def read_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Report files from one folder per model name, shaped like the ``monitoring_reports`` table."""
+    files = spark.read.text(f"{root}/*/*.json", wholetext=True)
+    folder = "element_at(split(_metadata.file_path, '/'), -2)"
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) as report_id",
+        f"url_decode(replace({folder}, '+', '%2B')) as model_name",
+        "_metadata.file_name as file_name",
+        "value as body",
+    )
