@@ -1,6 +1,6 @@
 with calls as (
     select *, list_filter(predictions, lambda p: not isnan(p)) as known,
-        nullif(latency_ms, 'nan'::double) as latency
+        if(isnan(latency_ms), null, latency_ms) as latency
     from prediction_audit
 )
 select make_timestamp(epoch_us(logged_at))::date as log_date, model_uri,

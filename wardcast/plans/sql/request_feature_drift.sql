@@ -1,7 +1,7 @@
 with baseline as (select feature as source, value from daily_values where is_baseline),
 observed as (
     select regexp_replace(f.name, '_lag_(1|7|14)$', '') as source, [model_uri, f.name] as grp,
-        nullif(f.value, 'nan'::double) as value
+        if(isnan(f.value), null, f.value) as value
     from (select model_uri, unnest(request_features) as f from prediction_audit)
 ), ranges as (select source, min(value) as low, max(value) as high from baseline group by source),
 outside as (

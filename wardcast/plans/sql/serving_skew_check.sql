@@ -1,5 +1,5 @@
 with sent as (
-    select state, date, f.name, nullif(f.value, 'nan'::double) as sent_value
+    select state, date, f.name, if(isnan(f.value), null, f.value) as sent_value
     from (select state, date, unnest(request_features) as f from prediction_audit)
 ), wanted as (
     select distinct name from sent

@@ -1,2 +1,3 @@
-select row_id, state, date, nullif(columns(* exclude (row_id, state, date)), 'nan'::double)
+select row_id, state, date,
+    if(isnan(columns(* exclude (row_id, state, date))), null, columns(* exclude (row_id, state, date)))
 from capacity_daily

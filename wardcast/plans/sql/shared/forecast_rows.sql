@@ -1 +1 @@
-select * replace (nullif(y_pred, 'nan'::double) as y_pred) from forecasts
+select * replace (if(isnan(y_pred), null, y_pred) as y_pred) from forecasts

@@ -1,7 +1,7 @@
 select * exclude (metrics, naive_asymmetric_rmse),
-    nullif(naive_asymmetric_rmse, 'nan'::double) as naive,
-    nullif(metrics.asymmetric_rmse, 'nan'::double) as asymmetric_rmse,
-    nullif(metrics.rmse, 'nan'::double) as rmse,
-    nullif(metrics.mae, 'nan'::double) as mae,
-    nullif(metrics.underprediction_rate, 'nan'::double) as underprediction_rate
+    if(isnan(naive_asymmetric_rmse), null, naive_asymmetric_rmse) as naive,
+    if(isnan(metrics.asymmetric_rmse), null, metrics.asymmetric_rmse) as asymmetric_rmse,
+    if(isnan(metrics.rmse), null, metrics.rmse) as rmse,
+    if(isnan(metrics.mae), null, metrics.mae) as mae,
+    if(isnan(metrics.underprediction_rate), null, metrics.underprediction_rate) as underprediction_rate
 from training_runs
