@@ -4,6 +4,8 @@ A cell is blank, well-formed or malformed. Spark's casts are too lenient to tell
 apart (they accept ``12d``, ``NaN`` and ``2024-7``), so the spelling is checked first.
 """
 
+from collections.abc import Sequence
+
 # How the source writes numbers and days.
 NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T00:00:00\.000)?\z"
@@ -14,9 +16,20 @@ def is_blank(cell: str) -> str:
     return f"(coalesce(trim({cell}), '') = '')"
 
 
-def as_number(cell: str) -> str:
-    """The cell's value if it is a well-formed, finite number, else null."""
-    value = f"try_cast(if({cell} rlike r'{NUMBER}', {cell}, null) as double)"
+def only_digits(cells: Sequence[str]) -> str:
+    """True if the cells hold nothing but digits and points, as nearly all rows' cells do."""
+    joined = ", ".join(["''", *cells])
+    return f"(not concat_ws({joined}) rlike '[^0-9.]')"
+
+
+def as_number(cell: str, digits_known: str = "false") -> str:
+    """The cell's value if it is a well-formed, finite number, else null.
+
+    On digits and points the cast is strict by itself, so one ``only_digits`` test of a whole row,
+    given as ``digits_known``, spares checking each of its cells.
+    """
+    checked = f"if({digits_known} or {cell} rlike r'{NUMBER}', {cell}, null)"
+    value = f"try_cast({checked} as double)"
     # Modulo infinity keeps a finite value and makes an overflow NaN, without parsing twice.
     return nan_to_null(f"{value} % double('inf')")
 

@@ -39,14 +39,15 @@ def numbers(values: Iterable[float]) -> str:
     return f"cast({array(map(number, values))} as array<double>)"
 
 
-def struct(fields: Mapping[str, str]) -> str:
-    return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"
+def struct(fields: Mapping[str, str] | None = None, /, **more: str) -> str:
+    pairs = (f"{text(name)}, {sql}" for name, sql in {**(fields or {}), **more}.items())
+    return f"named_struct({', '.join(pairs)})"
 
 
 def balanced_sum(terms: list[str]) -> str:
     """A shallow tree of additions; a chain of dozens is slow to analyse."""
-    if len(terms) == 1:
-        return terms[0]
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
     middle = len(terms) // 2
     return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})"
 

@@ -8,7 +8,10 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.functions.sql import array
 
 # Task code travels with its tasks, so executors need numpy but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -35,6 +38,19 @@ def map_matrices(
     return doubles.mapInArrow(run, "result binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
+def matrix_column(columns: Sequence[str], work: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array column; ``work`` maps a matrix row per input to a matrix row per array element."""
+
+    @F.arrow_udf("array<double>")
+    def apply_model(inputs: pa.Array) -> pa.Array:
+        matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(columns)).T
+        results = work(matrix)
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(results)
+        return pa.ListArray.from_arrays(offsets, results.T.ravel())
+
+    return apply_model(F.expr(f"cast({array(columns)} as array<double>)"))
+
+
 def sum_pairs(pairs: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     totals = {}
     for key, value in pairs:
@@ -43,13 +59,13 @@ def sum_pairs(pairs: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
 
 
 def add_up(pairs: RDD, collect_from: int = FAN_IN) -> dict:
-    """The sum of the arrays under each key, of which a partition has at most one.
+    """The sum of the arrays under each of a fixed set of keys.
 
-    Partial sums are merged in a tree until no more than ``collect_from`` per key remain.
+    The partitions' sums are merged in a tree until no more than ``collect_from`` per key remain.
     """
     cores, remaining = pairs.context.defaultParallelism, pairs.getNumPartitions()
     partial = pairs.mapPartitionsWithIndex(
-        lambda index, items: (((key, index), value) for key, value in items)
+        lambda index, items: (((key, index), value) for key, value in sum_pairs(items).items())
     )
     while remaining > collect_from:
         reducers = max(min(cores, remaining), remaining // FAN_IN)

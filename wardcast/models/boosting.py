@@ -8,25 +8,30 @@ send only histograms, whose size does not depend on the number of rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import batched
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import batched, product
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardcast.functions.sql import array, number
-from wardcast.models.batches import add_up, map_matrices, sum_pairs
-from wardcast.models.linear import require_columns
+from wardcast.models.batches import add_up, map_matrices, matrix_column
+from wardcast.models.linear import filled_inputs, require_columns
 from wardcast.models.trees import NO_CUT, Sapling, bin_codes, descend, histograms
-from wardcast.session import records_of, shared_folder, small_frame
+from wardcast.session import records_of, shared_folder, small_frame, together
 from wardcast.sources.store import Table
 
 BATCHES_PER_BLOCK = 5
+ROWS_PER_BIN = 200
 STAGES_PER_CHECKPOINT = 10
 
+# Up to here (20 MB of blocks), histograms outweigh the rows, so tasks share out targets instead.
+FEW_ROWS = 250_000
+
+# Samples depend on the row's id alone, so a retried task or a repeated fit draws the same ones.
+_TICKET = "shiftrightunsigned(xxhash64(row_id), 11)"
+
 _TREE_SCHEMA = (
     "target int, tree_no int, features array<int>, cuts array<int>, "
     "gains array<double>, leaves array<double>"
@@ -48,7 +53,7 @@ class BoostingSettings:
     column_share: float = 0.8
     seed: int = 42
     patience: int | None = 50
-    min_improvement: float = 0.001
+    min_improvement: float = 0.01
     l1: float = 0.0
     l2: float = 1.0
     max_bins: int = 32
@@ -93,20 +98,14 @@ class BoostedModel:
         cuts, n_targets = self.cuts, self.n_targets
         trees = [_as_arrays(tree) for tree in self.trees]
 
-        @F.arrow_udf("array<double>")
-        def ensemble(inputs: pa.Array) -> pa.Array:
-            matrix = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1).T
+        def predict(matrix: np.ndarray) -> np.ndarray:
             codes, predictions = bin_codes(matrix[1:], cuts), np.tile(matrix[0], (n_targets, 1))
             for target, features, tree_cuts, leaves in trees:
                 predictions[target] += leaves.take(descend(codes, features, tree_cuts))
-            offsets = np.arange(len(inputs) + 1, dtype=np.int32) * n_targets
-            return pa.ListArray.from_arrays(offsets, predictions.T.ravel())
+            return predictions
 
-        filled = [
-            f"coalesce(double({name}), {number(self.fill_values.get(name, 0))})"
-            for name in [self.base or "0", *self.features]
-        ]
-        return rows.withColumn("predictions", ensemble(F.expr(array(filled))))
+        inputs = filled_inputs([self.base or "0", *self.features], self.fill_values)
+        return rows.withColumn("predictions", matrix_column(inputs, predict))
 
     def save(self, spark: SparkSession, path: str, notes: Mapping | None = None) -> None:
         header = {name: value for name, value in vars(self).items() if name != "trees"}
@@ -126,63 +125,80 @@ def _as_arrays(tree: dict) -> tuple:
 
 
 def _bin_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
-    shares = [step / max_bins for step in range(1, max_bins)]
-    quantiles = rows.approxQuantile(list(features), shares, 0.25 / max_bins)
-    return [sorted(set(values)) for values in quantiles]
+    """Candidate split points: the quantiles of a fixed number of rows, drawn by their ids.
+
+    Only the candidates come from this draw, as in any histogram booster; all rows choose.
+    """
+    inputs = rows.selectExpr(f"{_TICKET} as ticket", *(f"double({name})" for name in features))
+    drawn = inputs.orderBy("ticket").limit(ROWS_PER_BIN * max_bins).drop("ticket").toArrow()
+    if not drawn.num_rows:
+        raise ValueError("There are no rows to train on")
+    shares = np.arange(1, max_bins) / max_bins
+    return [np.unique(np.quantile(column, shares, method="lower")).tolist() for column in drawn]
 
 
 def _binned_blocks(
     rows: DataFrame, residuals: list[str], features: Sequence[str], held_out: str, cuts: list
 ) -> RDD:
-    """The rows in blocks of bin codes, residuals and a ticket per row for drawing samples."""
+    """The rows in blocks of bin codes, residuals by target, and tickets for drawing samples."""
 
     def pack(matrices: Iterator[np.ndarray]) -> Iterator[dict]:
         for group in batched(matrices, BATCHES_PER_BLOCK):
             matrix = np.hstack(group)
             for is_held_out in np.unique(matrix[0]):
-                part = matrix[1:, matrix[0] == is_held_out]
+                part = matrix.compress(matrix[0] == is_held_out, axis=1)
                 yield {
                     "held_out": bool(is_held_out),
-                    "tickets": part[0].astype(np.uint64),
-                    "residuals": np.ascontiguousarray(part[1 : 1 + len(residuals)]),
-                    "codes": bin_codes(part[1 + len(residuals) :], cuts),
+                    "tickets": part[1].astype(np.uint64),
+                    "residuals": dict(enumerate(part[2 : 2 + len(residuals)])),
+                    "codes": bin_codes(part[2 + len(residuals) :], cuts),
                 }
 
-    # Samples depend on the row's id alone, so a retried task draws the same ones.
-    ticket = "shiftrightunsigned(xxhash64(row_id), 11)"
-    return map_matrices(rows, [held_out, ticket, *residuals, *features], pack)
+    return map_matrices(rows, [held_out, _TICKET, *residuals, *features], pack)
+
+
+def _partition_by_target(blocks: RDD, n_targets: int) -> RDD:
+    def copies(block: dict) -> Iterator[tuple[int, dict]]:
+        for target, residuals in block["residuals"].items():
+            yield target, {**block, "residuals": {target: residuals}}
+
+    return blocks.flatMap(copies).partitionBy(n_targets).values()
+
+
+def _count_cells(partition: Iterator[dict], fronts: dict, row_share: float, n_bins: int):
+    """Each growing tree's histograms over its sample of the partition's training rows."""
+    quota = np.uint64(min(int(row_share * 2**64), 2**64 - 1))
+    for block in partition:
+        for (target, tree_no), (draw, columns, features, cuts, counted) in fronts.items():
+            if block["held_out"] or target not in block["residuals"]:
+                continue
+            node = descend(block["codes"], features, cuts)
+            drawn = block["tickets"] * draw <= quota
+            used = np.flatnonzero(drawn & (counted.take(node >> 1) == node))
+            codes, residuals = block["codes"][columns].take(used, 1), block["residuals"][target]
+            cells = histograms(codes, residuals[used], node[used] >> 1, len(counted), n_bins)
+            yield (target, tree_no), cells
 
 
 def _grow_stage(
-    blocks: RDD, wanted: list[tuple[int, int]], varying: np.ndarray, settings: BoostingSettings
+    blocks: RDD, wanted: list[tuple[int, int]], model: BoostedModel, settings: BoostingSettings
 ) -> list[dict]:
     """Grow the ``wanted`` trees, each a target and a tree number, in one pass per level."""
-    n_columns, n_bins = max(int(settings.column_share * len(varying)), 1), settings.max_bins
-    quota = np.uint64(min(int(settings.row_share * 2**64), 2**64 - 1))
+    n_features, row_share, n_bins = len(model.features), settings.row_share, settings.max_bins
     saplings, draws = {}, {}
     for key in wanted:
         random = np.random.default_rng([settings.seed, *key])
-        columns = np.sort(random.choice(varying, n_columns, replace=False))
-        saplings[key] = Sapling(columns, settings.l1, settings.l2)
+        columns = random.permutation(n_features)[: max(int(settings.column_share * n_features), 1)]
+        saplings[key] = Sapling(np.sort(columns), settings.l1, settings.l2)
         draws[key] = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
 
-    def count_cells(partition: Iterator[dict], fronts: dict) -> Iterator[tuple]:
-        for block in (block for block in partition if not block["held_out"]):
-            for key, (draw, columns, features, cuts, counted) in fronts.items():
-                node = descend(block["codes"], features, cuts)
-                drawn = block["tickets"] * draw <= quota
-                used = np.flatnonzero(drawn & (counted.take(node >> 1) == node))
-                codes = block["codes"][columns].take(used, axis=1)
-                residuals = block["residuals"][key[0]].take(used)
-                yield key, histograms(codes, residuals, node.take(used) >> 1, len(counted), n_bins)
-
     for _ in range(settings.max_depth):
         fronts = {
             key: (draws[key], tree.columns, tree.features, tree.cuts, tree.counted)
             for key, tree in saplings.items()
         }
-        partial = blocks.mapPartitions(lambda p, at=fronts: sum_pairs(count_cells(p, at)).items())
-        for key, cells in add_up(partial, collect_from=1).items():
+        count = partial(_count_cells, fronts=fronts, row_share=row_share, n_bins=n_bins)
+        for key, cells in add_up(blocks.mapPartitions(count), model.n_targets).items():
             saplings[key].grow(cells)
     return [
         {
@@ -202,22 +218,17 @@ def _subtract(blocks: RDD, stage: list[dict]) -> RDD:
     trees = [_as_arrays(tree) for tree in stage]
 
     def advance(block: dict) -> dict:
-        residuals, errors = block["residuals"].copy(), []
+        residuals, errors = dict(block["residuals"]), {}
         for target, features, cuts, leaves in trees:
-            residuals[target] -= leaves.take(descend(block["codes"], features, cuts))
-            errors.append(residuals[target] @ residuals[target])
-        return {**block, "residuals": residuals, "errors": np.array(errors)}
+            if target in residuals:
+                left = residuals[target] - leaves.take(descend(block["codes"], features, cuts))
+                residuals[target] = left
+                errors[target] = np.append(errors.get(target, []), left @ left)
+        return {**block, "residuals": residuals, "errors": errors if block["held_out"] else {}}
 
     return blocks.map(advance)
 
 
-def _held_out_errors(blocks: RDD) -> Sequence[float]:
-    def errors(partition: Iterator[dict]):
-        return sum_pairs((0, block["errors"]) for block in partition if block["held_out"]).items()
-
-    return add_up(blocks.mapPartitions(errors)).get(0, [])
-
-
 def _has_stalled(errors: list[float], settings: BoostingSettings) -> bool:
     if not settings.patience or len(errors) <= settings.patience:
         return False
@@ -236,34 +247,32 @@ def fit_boosted(
 
     Rows that meet ``held_out`` grow no tree, but decide how many trees each target keeps.
     """
-    shared_folder(rows.sparkSession)
-    cuts = _bin_cuts(rows, features, settings.max_bins)
+    spark = rows.sparkSession
+    shared_folder(spark)
+    cuts, n_rows = together(spark, lambda: _bin_cuts(rows, features, settings.max_bins), rows.count)
+    model = BoostedModel(list(features), len(targets), base, cuts, trees=[])
     residuals = [f"{target} - {base or 0}" for target in targets]
-    held_out = held_out if settings.patience else "false"
     blocks = _binned_blocks(rows, residuals, features, held_out, cuts)
+    if n_rows <= FEW_ROWS:
+        blocks = _partition_by_target(blocks, len(targets))
+
+    grown, errors = [], {target: [] for target in range(len(targets))}
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    trees, errors = [[] for _ in targets], [[] for _ in targets]
     try:
         for stage_no, numbers in enumerate(batched(range(settings.max_trees), settings.stage_size)):
-            active = [t for t in range(len(targets)) if not _has_stalled(errors[t], settings)]
+            active = [target for target in errors if not _has_stalled(errors[target], settings)]
             if not active:
                 break
-            wanted = [(target, tree_no) for target in active for tree_no in numbers]
-            stage = _grow_stage(blocks, wanted, np.arange(len(features)), settings)
+            stage = _grow_stage(blocks, list(product(active, numbers)), model, settings)
             earlier, blocks = blocks, _subtract(blocks, stage).persist(StorageLevel.MEMORY_AND_DISK)
             if (stage_no + 1) % STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            for tree, error in zip(stage, _held_out_errors(blocks)):
-                errors[tree["target"]].append(error)
+            for target, curve in add_up(blocks.flatMap(lambda b: b["errors"].items())).items():
+                errors[target].extend(curve)
             earlier.unpersist()
-            for tree in stage:
-                trees[tree["target"]].append(tree)
+            grown += stage
     finally:
         blocks.unpersist()
 
-    kept = [
-        tree
-        for grown, curve in zip(trees, errors)
-        for tree in (grown[: int(np.argmin(curve)) + 1] if curve else grown)
-    ]
-    return BoostedModel(list(features), len(targets), base, cuts, kept)
+    last_kept = {target: np.argmin(curve) if curve else np.inf for target, curve in errors.items()}
+    return replace(model, trees=[t for t in grown if t["tree_no"] <= last_kept[t["target"]]])

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.functions.sql import array, balanced_sum, derive, number
-from wardcast.models.batches import add_up, map_matrices, sum_pairs
+from wardcast.functions.sql import array, balanced_sum, number
+from wardcast.models.batches import add_up, map_matrices, matrix_column, sum_pairs
 from wardcast.settings import UNDERPREDICTION_PENALTY
 from wardcast.sources.files import Document
 
@@ -28,12 +29,13 @@ class LinearModel:
     weights: list[list[float]]
     fill_values: dict[str, float] = field(default_factory=dict)
 
-    def formula(self, inputs: Sequence[str] | None = None) -> str:
-        """The array of raw predictions; ``inputs`` gives SQL for the features, in their order."""
-        values = [
-            f"coalesce({sql}, {number(self.fill_values[name])})" if name in self.fill_values else sql
-            for name, sql in zip(self.features, inputs or self.features, strict=True)
-        ]
+    def formula(self, inputs: Sequence[str]) -> str:
+        """The array of raw predictions as SQL, from SQL for each feature.
+
+        This suits the dozen terms of a serving model. With dozens more the generated code gets
+        too long for the JVM to compile, and ``predict`` is much faster.
+        """
+        values = filled_inputs(self.features, self.fill_values, inputs)
         return array(
             balanced_sum(
                 [number(intercept)]
@@ -44,8 +46,7 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, one per horizon and unclamped."""
-        require_columns(rows, self.features)
-        return derive(rows, predictions=self.formula())
+        return predict_by_choice(rows, [self], "0")
 
     def save(self, spark: SparkSession, path: str, notes: Mapping | None = None) -> None:
         Document(spark, path).write({"model": asdict(self), "notes": notes})
@@ -60,6 +61,33 @@ def require_columns(rows: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(f"The model's features {absent} are not among the columns")
 
 
+def filled_inputs(
+    features: Sequence[str], fill_values: Mapping[str, float], inputs: Sequence[str] | None = None
+) -> list[str]:
+    """SQL for each feature, by default its column, that falls back on its fill value."""
+    return [
+        f"coalesce({sql}, {number(fill_values[name])})" if name in fill_values else sql
+        for name, sql in zip(features, inputs or features, strict=True)
+    ]
+
+
+def predict_by_choice(rows: DataFrame, models: Sequence[LinearModel], choice: str) -> DataFrame:
+    """Add each row's ``predictions`` from ``models[choice]``; the models share their inputs."""
+    features, fill_values = models[0].features, models[0].fill_values
+    require_columns(rows, features)
+    coefficients = np.array([[model.intercepts, *model.weights] for model in models])
+
+    def predict(matrix: np.ndarray) -> np.ndarray:
+        predictions = np.empty((matrix.shape[1], coefficients.shape[2]))
+        for chosen in np.unique(matrix[0]):
+            own, model = matrix[0] == chosen, coefficients[int(chosen)]
+            predictions[own] = model[0] + matrix[1:, own].T @ model[1:]
+        return predictions.T
+
+    inputs = [choice, *filled_inputs(features, fill_values)]
+    return rows.withColumn("predictions", matrix_column(inputs, predict))
+
+
 def _from_origin(matrix: np.ndarray, origin: np.ndarray) -> np.ndarray:
     """The columns relative to ``origin``, below a constant one that stands for the intercept."""
     return np.vstack([np.ones(matrix.shape[1]), matrix - origin[:, None]])
@@ -131,19 +159,48 @@ class CrossProducts:
         return LinearModel(self.features, intercepts.tolist(), coefficients[1:].tolist())
 
 
-def _underpredicted_products(
-    rows: DataFrame, columns: Sequence[str], origin: np.ndarray, trials: dict[int, np.ndarray]
-) -> dict[int, np.ndarray]:
+def _underpredicted_products(shifted: RDD, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """For each target's trial coefficients, the cross products of the rows they underpredict."""
 
     def products(matrices):
         for matrix in matrices:
-            shifted = _from_origin(matrix, origin)
             for target, trial in trials.items():
-                under = shifted[:, trial @ shifted[: len(trial)] < shifted[len(trial) + target]]
-                yield target, under @ under.T
+                under = matrix[matrix[:, : len(trial)] @ trial < matrix[:, len(trial) + target]]
+                yield target, under.T @ under
+
+    return add_up(shifted.mapPartitions(products))
+
+
+def _minimise_asymmetric_loss(
+    shifted: RDD, plain: CrossProducts, alpha: float, penalty: float, max_iterations: int
+) -> tuple[np.ndarray, list[dict]]:
+    n_features = len(plain.features)
+    accepted = _solve(plain.sums, n_features, alpha)
+    size, n_targets = accepted.shape
+    trials = {target: accepted[:, target].copy() for target in range(n_targets)}
+    lowest, history = dict.fromkeys(trials, np.inf), []
 
-    return add_up(map_matrices(rows, columns, lambda m: sum_pairs(products(m)).items()))
+    for iteration in range(1, max_iterations + 1):
+        for target, under in sorted(_underpredicted_products(shifted, trials).items()):
+            trial, weighted = trials[target], plain.sums + (penalty - 1) * under
+            error = np.concatenate([trial, -np.eye(n_targets)[target]])
+            loss = float(error @ weighted @ error + alpha * trial[1:] @ trial[1:])
+            optimum = _solve(weighted, n_features, alpha)[:, target]
+            step, spread = optimum - trial, plain.sums[size + target, size + target]
+            converged = bool(step @ plain.sums[:size, :size] @ step <= CONVERGENCE**2 * spread)
+            history.append(
+                {"target": target, "iteration": iteration, "loss": loss, "converged": converged}
+            )
+            if converged:
+                accepted[:, target] = optimum
+                del trials[target]
+            elif loss > lowest[target] * (1 + CONVERGENCE):
+                trials[target] = (trial + accepted[:, target]) / 2
+            else:
+                accepted[:, target], lowest[target], trials[target] = trial, loss, optimum
+        if not trials:
+            break
+    return accepted, history
 
 
 def fit_asymmetric(
@@ -163,35 +220,14 @@ def fit_asymmetric(
     plain = CrossProducts.of(rows, features, targets)
     if plain is None:
         raise ValueError("There are no rows to train on")
-    size = len(features) + 1
-    accepted = _solve(plain.sums, len(features), alpha)
-    trials = {target: accepted[:, target].copy() for target in range(len(targets))}
-    lowest, history = dict.fromkeys(trials, np.inf), []
-
-    for iteration in range(1, max_iterations + 1):
-        under = _underpredicted_products(rows, [*features, *targets], plain.origin, trials)
-        for target, trial in list(trials.items()):
-            weighted = plain.sums + (penalty - 1) * under[target]
-            error = np.concatenate([trial, -np.eye(len(targets))[target]])
-            loss = error @ weighted @ error + alpha * trial[1:] @ trial[1:]
-            optimum = _solve(weighted, len(features), alpha)[:, target]
-            step, spread = optimum - trial, plain.sums[size + target, size + target]
-            converged = step @ plain.sums[:size, :size] @ step <= CONVERGENCE**2 * spread
-            history.append(
-                {
-                    "target": targets[target],
-                    "iteration": iteration,
-                    "loss": float(loss),
-                    "converged": bool(converged),
-                }
-            )
-            if converged:
-                accepted[:, target] = optimum
-                del trials[target]
-            elif loss > lowest[target] * (1 + CONVERGENCE):
-                trials[target] = (trial + accepted[:, target]) / 2
-            else:
-                accepted[:, target], lowest[target], trials[target] = trial, loss, optimum
-        if not trials:
-            break
-    return plain.as_model(accepted), history
+    origin = plain.origin
+    shifted = map_matrices(
+        rows, [*features, *targets], lambda batches: (
+            _from_origin(m, origin).T.copy() for m in batches
+        )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found, history = _minimise_asymmetric_loss(shifted, plain, alpha, penalty, max_iterations)
+    finally:
+        shifted.unpersist()
+    return plain.as_model(found), [{**line, "target": targets[line["target"]]} for line in history]

@@ -11,6 +11,9 @@ import numpy as np
 # The cut of a node that is not split: no bin lies above it, so all its rows go left.
 NO_CUT = 255
 
+# A gain this small is rounding noise.
+TINY = 1e-9
+
 
 def bin_codes(matrix: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
     """Each value's bin: the number of its feature's cuts that lie below it."""
@@ -34,12 +37,12 @@ def descend(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.nda
 def histograms(
     codes: np.ndarray, residuals: np.ndarray, slots: np.ndarray, n_slots: int, n_bins: int
 ) -> np.ndarray:
-    """Cells by feature, slot and bin, for rows that each belong to one of ``slots``."""
+    """Cells by slot, feature and bin, for rows that each belong to one of ``slots``."""
     cells = np.zeros((len(codes), n_slots * n_bins), np.complex128)
     starts, values = slots * n_bins, residuals.astype(float) + 1j
     for feature_cells, feature_codes in zip(cells, codes):
         np.add.at(feature_cells, starts + feature_codes, values)
-    return cells.reshape(len(codes), n_slots, n_bins)
+    return np.ascontiguousarray(cells.reshape(len(codes), n_slots, n_bins).swapaxes(0, 1))
 
 
 @dataclass
@@ -61,36 +64,35 @@ class Sapling:
         self.counted = np.zeros(1, np.intp)
         self._parents = self._leaves = None
 
-    def _shrunk(self, cells: np.ndarray) -> np.ndarray:
-        return cells.real - np.clip(cells.real, -self.l1, self.l1) if self.l1 else cells.real
+    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
+        return sums - np.clip(sums, -self.l1, self.l1) if self.l1 else sums
 
-    def _score(self, cells: np.ndarray) -> np.ndarray:
-        return self._shrunk(cells) ** 2 / np.maximum(cells.imag + self.l2, 1)
+    def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.square(self._shrunk(sums)) / (counts + max(self.l2, TINY))
 
     def grow(self, counted_cells: np.ndarray) -> None:
         """Split every node of the deepest level where the squared error falls most."""
         cells = counted_cells
         if self._parents is not None:
-            cells = np.repeat(self._parents - counted_cells, 2, axis=1)
-            cells[:, self.counted] = counted_cells
-        left = cells.cumsum(axis=2)
-        whole = left[:, :, -1:]
-        right = whole - left
-        gain = self._score(left) + self._score(right) - self._score(whole)
-        gain[(left.imag == 0) | (right.imag == 0)] = 0
-
-        nodes = np.arange(cells.shape[1])
-        column = gain.max(axis=2).argmax(axis=0)
-        cut = gain[column, nodes].argmax(axis=1)
-        best = gain[column, nodes, cut]
-        goes_left = np.where(best > 0, left[column, nodes, cut], whole[0, :, 0])
-        children = np.stack([goes_left, whole[0, :, 0] - goes_left], axis=1)
-
+            cells = np.repeat(self._parents - counted_cells, 2, axis=0)
+            cells[self.counted] = counted_cells
+        whole = cells[:, 0].sum(axis=1)
+        column, cut = np.zeros(len(cells), np.intp), np.full(len(cells), NO_CUT, np.uint8)
+        best, goes_left = np.zeros(len(cells)), whole.copy()
+        for node in np.flatnonzero(whole.imag > 1):
+            left, total, n_rows = cells[node].cumsum(axis=1), whole[node].real, whole[node].imag
+            score = self._score(left.real, left.imag)
+            score += self._score(total - left.real, n_rows - left.imag)
+            score *= (left.imag > 0) & (left.imag < n_rows)
+            at = np.unravel_index(score.argmax(), score.shape)
+            if (gain := score[at] - self._score(total, n_rows)) > TINY:
+                (column[node], cut[node]), best[node], goes_left[node] = at, gain, left[at]
+
+        children = np.stack([goes_left, whole - goes_left], axis=1)
         self.features = np.append(self.features, self.columns[column])
-        self.cuts = np.append(self.cuts, np.where(best > 0, cut, NO_CUT).astype(np.uint8))
-        self.gains = np.append(self.gains, best)
-        self.counted = 2 * nodes + children.imag.argmin(axis=1)
+        self.cuts, self.gains = np.append(self.cuts, cut), np.append(self.gains, best)
+        self.counted = 2 * np.arange(len(cells)) + children.imag.argmin(axis=1)
         self._parents, self._leaves = cells, children.ravel()
 
     def leaf_values(self) -> np.ndarray:
-        return self._shrunk(self._leaves) / np.maximum(self._leaves.imag + self.l2, 1)
+        return self._shrunk(self._leaves.real) / np.maximum(self._leaves.imag + self.l2, 1)

@@ -31,4 +31,5 @@ def join_as_of(
     merged = derive(rows, _is_row="true").unionByName(events, allowMissingColumns=True)
     order = [row_order[0], "_is_row", *row_order[1:], "_change"]
     carried = Series.of(merged, keys, order).running("max", {"then": "_change"}).rows
-    return carried.where("_is_row").drop("_is_row", "_change").withColumnRenamed("then_total", "now")
+    matched = carried.where("_is_row").drop("_is_row", "_change")
+    return matched.withColumnRenamed("then_total", "now")

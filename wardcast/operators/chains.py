@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardcast.operators.keyed import lookup
-from wardcast.session import materialize
+from wardcast.session import materialize, shuffle_partitions
 
 # Jumps taken between checkpoints; each pass multiplies the distance covered by one more than this.
 JUMPS_PER_PASS = 3
@@ -30,8 +30,11 @@ def chain_roots(links: DataFrame) -> DataFrame:
         )
         for _ in range(JUMPS_PER_PASS):
             moving = lookup(moving, onward, ["root"]).selectExpr(
-                "node", "next_root as root", "depth + next_depth as depth", "next_arrived as arrived"
+                "node",
+                "next_root as root",
+                "depth + next_depth as depth",
+                "next_arrived as arrived",
             )
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        reached = materialize(reached.where("arrived").unionByName(moving).coalesce(partitions))
+        everyone = reached.where("arrived").unionByName(moving)
+        reached = materialize(everyone.coalesce(shuffle_partitions(links.sparkSession)))
     return reached.drop("arrived")

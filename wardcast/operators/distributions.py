@@ -117,16 +117,12 @@ def summary(weight: str = "n") -> dict[str, str]:
 
 
 def describe(
-    counts: DataFrame,
-    keys: Sequence[str],
-    statistics: Sequence[str],
-    quantiles: Mapping[str, float] | None = None,
+    counts: DataFrame, keys: Sequence[str], statistics: Sequence[str] = (), **more: str
 ) -> DataFrame:
-    """The chosen entries of ``summary``, and further named quantiles, for each group of counts."""
+    """The chosen entries of ``summary``, and ``more`` such aggregates, for each group of counts."""
     known = summary()
-    columns = {name: known[name] for name in statistics}
-    columns |= {name: quantile(share) for name, share in (quantiles or {}).items()}
-    return accumulate(counts, keys).groupBy(*keys).agg(*named(columns))
+    columns = named({name: known[name] for name in statistics}, **more)
+    return accumulate(counts, keys).groupBy(*keys).agg(*columns)
 
 
 def mode_summary(weight: str = "n") -> dict[str, str]:

@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardcast.columns import HORIZONS
+from wardcast.columns import DAY_KEY, HORIZONS
 from wardcast.functions.metrics import error_metrics, error_sums, pooled_metrics
 from wardcast.functions.sql import array, derive, named, text
 from wardcast.operators.distributions import accumulate, quantile_edges
-from wardcast.operators.features import ROW_KEY, target_name
+from wardcast.operators.features import target_name
 from wardcast.operators.feed import reported_days
 from wardcast.operators.keyed import lookup
 from wardcast.operators.series import window_of
@@ -29,18 +29,16 @@ def with_occupancy(
     return lookup(forecasts, actuals.withColumnRenamed("date", on), ["state", on])
 
 
-def by_horizon(predicted: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def by_horizon(
+    predicted: DataFrame, horizons: Sequence[int] = HORIZONS, keep: Sequence[str] = DAY_KEY
+) -> DataFrame:
     """One ``y_true`` and ``y_pred`` per row and horizon, from its targets and ``predictions``."""
     actuals = f"{array(map(target_name, horizons))} as actuals"
-    spread = predicted.selectExpr(*ROW_KEY, actuals, "posexplode(predictions) as (index, y_pred)")
-    return spread.selectExpr(
-        "row_id",
-        f"{array(map(str, horizons))}[index] as horizon",
-        "state",
-        "date",
-        "actuals[index] as y_true",
-        "y_pred",
-    )
+    # For an inner explode Spark would add a test for empty arrays, and run the model twice.
+    each = "posexplode_outer(predictions) as (at, y_pred)"
+    pairs = predicted.selectExpr("row_id", *keep, actuals, each)
+    horizon = f"{array(map(str, horizons))}[at] as horizon"
+    return pairs.selectExpr("row_id", horizon, *keep, "actuals[at] as y_true", "y_pred")
 
 
 def metrics_by_slices(

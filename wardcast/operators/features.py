@@ -7,11 +7,13 @@ frames and targets count rows, not days; ``operators.calendar`` has the forms th
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from wardcast.columns import ADMISSIONS, HORIZONS, INPATIENT_USED, MEASURES, OCCUPANCY, UTILIZATION
+from wardcast.functions.sql import balanced_sum
 from wardcast.operators.imputation import fill_with_own_medians, missing_flag
 from wardcast.operators.series import Nearby, Series, lag, lead, trailing
 
@@ -64,6 +66,33 @@ def with_targets(history: Series, column: str, names: dict[int, str]) -> Series:
     return ahead.where(" and ".join(f"{name} is not null" for name in names.values()))
 
 
+def _rolling_features(measure: str, windows: Sequence[int]) -> tuple[dict, dict]:
+    """Sums over stretches of a row's lags, and the rolling features that follow from the sums.
+
+    Spark aggregates a sliding frame anew for every row. Adding up lags is several times faster,
+    and each longer window reuses the sums of the shorter ones. Values are taken relative to the
+    current one, so a constant stretch has a deviation of exactly 0 however large it is.
+    """
+    sums, features, totals, squares = {}, {}, [], []
+    for start, rows in pairwise([1, *sorted(windows)]):
+        gaps = [
+            f"coalesce({lag_name(measure, back)} - {measure}, 0)" for back in range(start, rows)
+        ]
+        totals.append(f"{measure}_gaps_{rows}")
+        squares.append(f"{measure}_squared_gaps_{rows}")
+        sums[totals[-1]] = balanced_sum(gaps)
+        sums[squares[-1]] = balanced_sum([f"{gap} * {gap}" for gap in gaps])
+        total, n = balanced_sum(totals), f"least(position, {rows})"
+        features[mean_name(measure, rows)] = f"({measure} + {total} / {n})"
+        features[f"{measure}_rolling_std_{rows}"] = (
+            f"sqrt(({balanced_sum(squares)} - {total} * {total} / {n}) / greatest({n} - 1, 1))"
+        )
+    if {7, 14} <= set(windows):
+        week, fortnight = (features[mean_name(measure, rows)] for rows in (7, 14))
+        features[f"{measure}_trend_7_14"] = f"{week} - {fortnight}"
+    return sums, features
+
+
 def training_table(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The row key, all inputs, the targets and the last target's date, in one shuffle by state.
 
@@ -71,26 +100,24 @@ def training_table(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
     rows too late to have every target are left out.
     """
     flags = {missing_flag(name): f"int({name} is null)" for name in spec.measures}
-    past = {lag_name(name, rows): lag(name, rows) for name in spec.lagged for rows in spec.lags}
-    trends = {}
+    fetched = [(name, rows) for name in spec.lagged for rows in spec.lags]
+    past, sums = {lag_name(*pair): f"coalesce({lag_name(*pair)}, 0)" for pair in fetched}, {}
     for name in spec.rolled:
-        for rows in spec.windows:
-            past[mean_name(name, rows)] = trailing("avg", name, rows)
-            past[f"{name}_rolling_std_{rows}"] = trailing("stddev_samp", name, rows)
-        if {7, 14} <= set(spec.windows):
-            trends[f"{name}_trend_7_14"] = f"{mean_name(name, 7)} - {mean_name(name, 14)}"
+        fetched += [(name, rows) for rows in range(1, max(spec.windows, default=0))]
+        own_sums, rolling = _rolling_features(name, spec.windows)
+        past, sums = past | rolling, sums | own_sums
+    earlier = {lag_name(*pair): lag(*pair) for pair in fetched}
+    calendar = {**CALENDAR_FEATURES, "is_weekend": "int(weekday(date) >= 5)"}
     future = {target_name(horizon): lead(spec.target, horizon) for horizon in spec.horizons}
     future[LAST_TARGET_DATE] = lead("date", max(spec.horizons))
-    calendar = {**CALENDAR_FEATURES, "is_weekend": "int(weekday(date) >= 5)"}
 
-    history = state_histories(daily, spec.measures).derive(flags)
-    rows = fill_with_own_medians(history, spec.measures).nearby(past | future).rows
+    history = fill_with_own_medians(state_histories(daily, spec.measures), spec.measures, flags)
+    rows = history.numbered().nearby(earlier | future).derive(sums).rows
     return rows.where(f"{LAST_TARGET_DATE} is not null").selectExpr(
         *ROW_KEY,
         *spec.measures,
         *flags,
-        *(f"coalesce({name}, 0) as {name}" for name in past),
-        *(f"{sql} as {name}" for name, sql in (trends | calendar).items()),
+        *(f"{sql} as {name}" for name, sql in (past | calendar).items()),
         *future,
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardcast.columns import DAY_KEY, FEED_ORDER, MEASURES, OCCUPANCY
-from wardcast.functions.cells import as_day, as_number, is_blank
+from wardcast.functions.cells import as_day, as_number, is_blank, only_digits
 from wardcast.functions.sql import derive, named
 from wardcast.operators.keyed import latest
 from wardcast.operators.series import Series, lag, lead
@@ -21,9 +21,13 @@ def _keyed_cells(feed: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def with_numbers(cells: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Replace the text of ``measures`` by its value; a cell that is no number becomes null."""
-    return derive(cells, {name: as_number(name) for name in measures})
+def with_numbers(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Type those of ``measures`` that are text columns; a cell that is no number becomes null."""
+    cells = [name for name, kind in rows.dtypes if name in measures and kind == "string"]
+    if len(cells) < 2:
+        return derive(rows, {name: as_number(name) for name in cells})
+    tested = derive(rows, _digits=only_digits(cells))
+    return derive(tested, {name: as_number(name, "_digits") for name in cells}).drop("_digits")
 
 
 def typed_rows(feed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -53,7 +57,7 @@ def current_rows(
     daily: DataFrame, feed: DataFrame, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """One row per state and day: the feed's newest, or else the snapshot's last."""
-    versions = snapshot_versions(daily, measures).unionByName(typed_rows(feed, measures))
+    versions = snapshot_versions(daily, measures).unionByName(newest_rows(feed, measures))
     return latest(versions, DAY_KEY, FEED_ORDER)
 
 

@@ -27,28 +27,32 @@ def _window_median(series: Series, column: str) -> str:
 def _counted_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Medians of groups too large for one task. A group without any value has no row."""
     medians = describe(value_counts(rows, columns, keys), [*keys, "feature"], ["median"])
-    wide = {_median_name(name): f"max(if(feature = {text(name)}, median, null))" for name in columns}
+    wide = {
+        _median_name(name): f"max(if(feature = {text(name)}, median, null))" for name in columns
+    }
     return medians.groupBy(*keys).agg(*named(wide))
 
 
-def fill_with_own_medians(series: Series, columns: Sequence[str]) -> Series:
+def fill_with_own_medians(
+    series: Series, columns: Sequence[str], from_unfilled: Mapping[str, str] | None = None
+) -> Series:
     """Fill each column with its group's median, or with 0 if the group never has it.
 
     Ordinary groups get their medians from the window that lags and leads use too, so filling
-    costs no shuffle of its own.
+    costs no shuffle of its own. ``from_unfilled`` are further columns that still see the gaps.
     """
     if not columns:
         return series
+    more = from_unfilled or {}
 
     def by_window(rows: DataFrame) -> DataFrame:
-        return derive(
-            rows, {name: f"coalesce({name}, {_window_median(series, name)}, 0)" for name in columns}
-        )
+        filled = {name: f"coalesce({name}, {_window_median(series, name)}, 0)" for name in columns}
+        return derive(rows, filled, **more)
 
     def by_lookup(rows: DataFrame) -> DataFrame:
-        joined = lookup(rows, _counted_medians(rows, series.keys, columns), series.keys, "left")
+        joined = series.attach(rows, _counted_medians(rows, series.keys, columns), series.keys)
         filled = {name: f"coalesce({name}, {_median_name(name)}, 0)" for name in columns}
-        return derive(joined, filled).drop(*map(_median_name, columns))
+        return derive(joined, filled, **more).drop(*map(_median_name, columns))
 
     return series.apply(by_window, by_lookup)
 

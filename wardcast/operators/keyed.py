@@ -4,21 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardcast.functions.sql import named
-
 _KEY = "_key"
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The greatest row by ``order`` for each key.
+    """The greatest row by ``order`` for each key; nulls rank lowest.
 
-    As an aggregate, it leaves one row per key and task before the shuffle, so a storm of resent
-    rows never reaches a single reducer.
+    Spark runs this as a group limit, which leaves one row per key in each task before the shuffle.
+    A storm of resent rows therefore never reaches a single reducer.
     """
-    columns = rows.columns
-    fields = [*order, *(name for name in columns if name not in (*keys, *order))]
-    winners = rows.groupBy(*keys).agg(*named(_winner=f"max(struct({', '.join(fields)}))"))
-    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in columns))
+    newest_first = ", ".join(f"{name} desc" for name in order)
+    rank = f"row_number() over (partition by {', '.join(keys)} order by {newest_first}) as _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.sql import derive, named
 from wardcast.operators.keyed import lookup
-from wardcast.session import materialize
+from wardcast.session import materialize, shuffle_partitions, small_frame
 
 MAX_GROUP_ROWS_SETTING = "spark.wardcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -76,6 +76,7 @@ class Series:
     order: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None = None
+    few_oversized: bool = True
 
     @classmethod
     def of(
@@ -93,15 +94,15 @@ class Series:
         if not found:
             return cls(keys, order, rows)
 
-        ordinary, oversized = rows.limit(0), rows
-        if len(found) <= MAX_LISTED_GROUPS:
-            listed = F.broadcast(spark.createDataFrame(found, large.schema))
+        ordinary, oversized, few = rows.limit(0), rows, len(found) <= MAX_LISTED_GROUPS
+        if few:
+            listed = F.broadcast(small_frame(spark, [key.asDict() for key in found], large.schema))
             ordinary = lookup(rows, listed, keys, "left_anti")
             oversized = lookup(rows, listed, keys, "left_semi")
-        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranges = oversized.repartitionByRange(n_ranges, *keys, *order)
+        ranges = oversized.repartitionByRange(shuffle_partitions(spark), *keys, *order)
         # The cuts differ from run to run, so they are fixed before anything depends on them.
-        return cls(keys, order, ordinary, materialize(derive(ranges, _range="spark_partition_id()")))
+        fixed = materialize(derive(ranges, _range="spark_partition_id()"))
+        return cls(keys, order, ordinary, fixed, few)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,6 +115,11 @@ class Series:
         """The plain window, which is safe on the ordinary groups."""
         return window_of(self.keys, self.order)
 
+    def attach(self, oversized: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Left-join a ``summary`` that has a row per oversized group, or per range of one."""
+        summary = F.broadcast(summary) if self.few_oversized else summary
+        return lookup(oversized, summary, on, "left")
+
     def apply(self, on_ordinary: Step, on_oversized: Step | None = None) -> "Series":
         """Transform both parts; a single step is used for both and must work row by row."""
         oversized = self.oversized
@@ -146,9 +152,10 @@ class Series:
                 frames(across, {name: name for name in values}, _EARLIER, "_carry"),
             )
             inside = f"over ({window_of(part, self.order)} {_SO_FAR})"
+            rows = rows.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
             rows = derive(rows, {name: f"{total} {inside}" for name, total in totals.items()})
             combined = derive(
-                lookup(rows, carries.drop(*values), part),
+                self.attach(rows, carries.drop(*values), part),
                 {name: _WITH_CARRY[aggregate].format(f"{name}_carry", name) for name in values},
             )
             return combined.drop(*(f"{name}_carry" for name in values))

@@ -21,9 +21,8 @@ from wardcast.operators.features import (
 )
 from wardcast.operators.keyed import lookup
 from wardcast.operators.series import lead
-from wardcast.plans.drift import training_rows
 from wardcast.settings import MONITORING_START, DriftRules
-from wardcast.sources.inputs import read_table
+from wardcast.sources.inputs import read_table, read_training_rows
 from wardcast.sources.registry import ENTRY_ORDER
 
 MIN_REQUEST_VALUES = 30
@@ -34,7 +33,8 @@ PARITY_TOLERANCE = 0.00501
 
 def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, bounds flags, prediction level and exact latency percentiles per day and model."""
-    key, known = ["log_date", "model_uri"], "filter(predictions, p -> not isnan(p) and p is not null)"
+    key = ["log_date", "model_uri"]
+    known = "filter(predictions, p -> not isnan(p) and p is not null)"
     calls = read_table(spark, data_dir, "prediction_audit").select(
         "audit_id",
         "model_uri",
@@ -112,7 +112,9 @@ def request_feature_drift(
     measure_of = {name: name for name in MEASURES}
     measure_of |= {lag_name(name, rows): name for name in MEASURES for rows in FeatureSpec.lags}
     measure_of = {name: measure_of[name] for name in _names_sent(audit, list(measure_of))}
-    counts = value_counts(training_rows(spark, data_dir, start), sorted(set(measure_of.values())))
+    counts = value_counts(
+        read_training_rows(spark, data_dir, start), sorted(set(measure_of.values()))
+    )
     bins, by = FixedBins.fit(counts).under_names(measure_of), ["model_uri"]
     bin_counts = bins.count_values(_sent_values(audit, bins.features, by), by)
     scores = bins.score(bin_counts, by, rules).drop("current_counts")

@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import HORIZONS, OCCUPANCY
-from wardcast.functions.metrics import error_metrics, error_sums, improvement_percent, pooled_metrics
+from wardcast.functions.metrics import (
+    error_metrics,
+    error_sums,
+    improvement_percent,
+    pooled_metrics,
+)
 from wardcast.functions.sql import array, day, derive, named, number, struct, text
 from wardcast.functions.times import month_start
 from wardcast.operators import evaluation
@@ -135,7 +140,10 @@ def model_ranking(
     """Rank the versions month by month, on just the cases that all of them forecast."""
     case = ["state", "forecast_date", "target_date"]
     newest = latest(
-        _forecasts(spark, data_dir).drop("horizon"), [*case, "model_version"], ["written_at", "y_pred"]
+        _forecasts(spark, data_dir).drop("horizon"), [
+            *case,
+            "model_version",
+        ], ["written_at", "y_pred"]
     )
     pairs = derive(
         evaluation.with_occupancy(newest, read_table(spark, data_dir, "capacity_daily")),

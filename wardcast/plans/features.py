@@ -33,7 +33,8 @@ def feature_table_build(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """The training table: by default 65 inputs, and the occupancy of the next seven rows."""
-    return training_table(read_table(spark, data_dir, "capacity_daily"), spec).drop(LAST_TARGET_DATE)
+    daily = read_table(spark, data_dir, "capacity_daily")
+    return training_table(daily, spec).drop(LAST_TARGET_DATE)
 
 
 def raw_horizon_targets(
@@ -58,7 +59,9 @@ def fit_state_medians(training: DataFrame, path: str) -> None:
     spark = training.sparkSession
     by_state, overall = together(
         spark,
-        lambda: materialize(imputation.group_medians(state_histories(training, MEASURES), MEASURES)),
+        lambda: materialize(
+            imputation.group_medians(state_histories(training, MEASURES), MEASURES)
+        ),
         lambda: imputation.overall_medians(training, MEASURES),
     )
     Table(spark, path).replace(by_state, {name: overall.get(name, 0.0) for name in MEASURES})
@@ -108,7 +111,8 @@ def split_last_rows(
 ) -> DataFrame:
     """Hold out each state's last rows for testing; the two sets are written to separate folders."""
     history = state_histories(read_table(spark, data_dir, "capacity_daily"), MEASURES)
-    sets = Table(spark, f"{output_folder(spark, output_dir)}/last_rows_split", "split")
+    out = output_folder(spark, output_dir)
+    sets = Table(spark, f"{out}/last_rows_split", "split", clustered=True)
     sets.replace(splits.hold_out_last_rows(history, test_rows))
     return sets.read().select(*ROW_KEY, "rows_from_end", "split")
 
@@ -127,9 +131,9 @@ def split_global_dates(
     daily = read_table(spark, data_dir, "capacity_daily")
     split = "string(null)"
     if cut := splits.DateSplit.find(daily, validation_days, test_days):
-        split = f"case when {cut.is_training} then 'train' when {cut.is_validation} then 'validation' end"
+        split = f"if({cut.is_training}, 'train', if({cut.is_validation}, 'validation', null))"
     complete = derive(daily, split=split).dropna(subset=["split", *MEASURES])
-    sets = Table(spark, f"{output_folder(spark, output_dir)}/date_split", "split")
+    sets = Table(spark, f"{output_folder(spark, output_dir)}/date_split", "split", clustered=True)
     return sets.replace(complete).read().select(*ROW_KEY, "split")
 
 

@@ -75,7 +75,9 @@ def promote_run(
         raise LookupError(f"There is no completed run {run_id}")
     if verdict.failed:
         raise gates.ReleaseBlocked(run_id, verdict.failed)
-    entry = derive(candidate, artifact_path=text(artifact_path) if artifact_path else "string(null)")
+    entry = derive(
+        candidate, artifact_path=text(artifact_path) if artifact_path else "string(null)"
+    )
     registry = Registry(spark, f"{output_dir}/registry")
     registry.register(entry, PRODUCTION, f"promote {run_id} at {utc_now().isoformat()}")
     return registry.current().where(f"run_id = {run_id} and stage = {text(PRODUCTION)}")
@@ -106,7 +108,9 @@ def rerun_chain_drift(
     errors = runs.selectExpr("run_id as node", "metrics.asymmetric_rmse as error")
     # Only links to an earlier run that still exists count, which also rules out cycles.
     claimed = runs.selectExpr("run_id as node", "least(previous_run_id, run_id) as claim")
-    found = lookup(claimed, runs.selectExpr("run_id as claim", "run_id as parent"), ["claim"], "left")
+    found = lookup(
+        claimed, runs.selectExpr("run_id as claim", "run_id as parent"), ["claim"], "left"
+    )
     roots = chain_roots(found.selectExpr("node", "nullif(parent, node) as parent"))
     originals = errors.selectExpr("node as root", "error as original")
     creep = f"abs({relative_change('original', 'error')})"
@@ -148,7 +152,7 @@ def best_run_selection(
 
 
 def registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the registration log to the stored registry; show each stage's holder and who serves."""
+    """Apply the registration log to the stored registry; show who holds each stage and serves."""
     registry = Registry(spark, f"{output_folder(spark, output_dir)}/registry")
     holders = registry.apply(read_table(spark, data_dir, "registry_log")).current()
     runs = read_table(spark, data_dir, "training_runs").select("run_id", "metrics.asymmetric_rmse")

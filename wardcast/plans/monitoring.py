@@ -11,7 +11,7 @@ from wardcast.operators.distributions import value_counts
 from wardcast.operators.feed import with_numbers
 from wardcast.operators.reports import REPORT_KIND
 from wardcast.operators.validation import check_health
-from wardcast.session import materialize, output_folder, records_of, small_frame, together
+from wardcast.session import output_folder, records_of, small_frame, together
 from wardcast.settings import DriftRules, HealthRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.csv_files import read_batch
@@ -102,13 +102,11 @@ def monitor_batch(
         return health, alerts, records_of(_missingness(baseline, frame, rules))
 
     def judge_drift() -> tuple[dict, DataFrame, list[dict]]:
-        as_text = [name for name, kind in batch.dtypes if name in features and kind == "string"]
-        current = value_counts(with_numbers(batch, as_text), features)
-        counts = materialize(drift.join_sides(baseline.counts(), current))
+        current = value_counts(with_numbers(batch, features), features)
+        comparison = drift.Comparison.between(baseline.counts(), current)
+        graded = drift.drift_verdict(comparison.indexed(), rules)
         (verdict, frame), shifts = together(
-            spark,
-            lambda: _settled(drift.drift_verdict(drift.compare(counts, ["feature"]), rules)),
-            lambda: records_of(drift.shift_of_statistics(counts)),
+            spark, lambda: _settled(graded), lambda: records_of(comparison.statistics())
         )
         return verdict, frame, shifts
 
@@ -155,7 +153,7 @@ def monitor_csv_batch(
     as_of: datetime | None = None,
     rules: DriftRules = DriftRules(),
 ) -> DataFrame:
-    """Check a CSV batch against a stored baseline, add a report, and return each feature's drift."""
+    """Check a CSV batch against a stored baseline, add a report, and give each feature's drift."""
     baseline = Baseline(spark, baseline_path)
     cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()])
     report_dir = f"{output_folder(spark, output_dir)}/reports"

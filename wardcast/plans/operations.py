@@ -16,7 +16,13 @@ from wardcast.operators.features import NamedFeatures
 from wardcast.operators.feed import current_rows
 from wardcast.operators.imputation import overall_medians
 from wardcast.plans.drift import stored_baseline
-from wardcast.plans.ingest import current_table, merge_feed, rows_of_pulls, screen_new_pulls
+from wardcast.plans.ingest import (
+    current_table,
+    merge_newest,
+    reduce_feed,
+    rows_of_pulls,
+    screen_new_pulls,
+)
 from wardcast.plans.modelling import Experiment
 from wardcast.plans.monitoring import monitor_batch
 from wardcast.plans.reports import RETRAIN_MIN_ROWS
@@ -90,11 +96,11 @@ def daily_operations_run(
     newest = max(loaded, key=lambda line: (line["pulled_at"], line["pull_id"]), default=None)
 
     def land() -> None:
-        raw = Table(spark, f"{out}/landed_pulls", "pull_id")
+        raw = Table(spark, f"{out}/landed_pulls", "pull_id", clustered=True)
         raw.replace_partitions(rows_of_pulls(feed, pull_ids), list(map(str, pull_ids)))
 
     def merge_and_forecast() -> None:
-        merge_feed(current, accepted, out)
+        merge_newest(current, reduce_feed(accepted, out))
         if model:
             forecasts, summary = write_forecast_batch(model, current.read(), out)
             publish_forecasts(derive(forecasts, written_at=instant(newest["pulled_at"])), out)
@@ -165,24 +171,33 @@ def retrain_and_promote(
     become the drift baseline. Returns one row: 'NOT_NEEDED', 'BLOCKED' or 'PROMOTED', and why.
     """
     out = output_folder(spark, output_dir)
-    daily, feed = (read_table(spark, data_dir, name) for name in ("capacity_daily", "capacity_feed"))
+    daily, feed = (
+        read_table(spark, data_dir, name) for name in ("capacity_daily", "capacity_feed")
+    )
     current, baseline, registry = together(
         spark,
         lambda: materialize(current_rows(daily, feed).select(*daily.columns)),
         lambda: stored_baseline(spark, data_dir, out, start),
-        lambda: Registry(spark, f"{out}/registry").apply(read_table(spark, data_dir, "registry_log")),
+        lambda: Registry(spark, f"{out}/registry").apply(
+            read_table(spark, data_dir, "registry_log")
+        ),
     )
     holder = registry.lookup(model_name, PRODUCTION)
     serving_run = holder and holder.run_id
-    line = {"model_name": model_name, "previous_run_id": serving_run, "production_run_id": serving_run}
+    line = {
+        "model_name": model_name,
+        "previous_run_id": serving_run,
+        "production_run_id": serving_run,
+    }
 
     def outcome(decision: str, **figures) -> DataFrame:
         return small_frame(spark, [{**line, **figures, "decision": decision}], RETRAINING_SCHEMA)
 
     last_day = current.selectExpr("max(date)").first()[0] or start
     recent = current.where(f"date > {day(last_day - timedelta(days=window_days))}")
-    counts = drift.join_sides(baseline.counts(), value_counts(recent, baseline.features()))
-    verdict = drift.drift_verdict(drift.compare(materialize(counts), ["feature"]), drift_rules)
+    counts = value_counts(recent, baseline.features())
+    compared = drift.Comparison.between(baseline.counts(), counts).indexed()
+    verdict = drift.drift_verdict(compared, drift_rules)
     line.update(n_recent_rows=recent.count(), overall_drift=verdict.first().overall_drift)
     if line["overall_drift"] != "significant_drift" or line["n_recent_rows"] < min_rows:
         return outcome("NOT_NEEDED")

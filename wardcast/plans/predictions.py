@@ -44,14 +44,14 @@ def prediction_monitor_run(
     )
     forecasts = read_table(spark, data_dir, "forecasts").withColumnRenamed("y_pred", "value")
     counts = materialize(forecasts.groupBy("model_version", "value").agg(*tally))
-    measured = drift.compare(
-        counts,
-        ["model_version"],
-        **mode_summary("n_current"),
+    figures = named(
+        mode_summary("n_current"),
         n_negative="sum(if(value < 0, n_current, 0))",
         min_prediction="min(if(n_current > 0, value, null))",
         stale_minutes=minutes_between("max(written_at)", instant(as_of)),
     )
+    indexed = drift.Comparison(counts, ["model_version"]).indexed().drop("ks_statistic")
+    measured = indexed.join(counts.groupBy("model_version").agg(*figures), "model_version")
     limits = {
         "prediction_drift": ("psi", "<", rules.psi_threshold),
         "dead_predictions": ("identical_fraction", "<", rules.dead_fraction),
@@ -153,7 +153,7 @@ def prediction_bounds_clamp(
 
 def overflow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks whose forecast exceeds the staffed ICU beds last reported when it was made."""
-    week = ["model_version", "state", "forecast_date"]
+    week = ["state", "forecast_date", "model_version"]
     usable = read_table(spark, data_dir, "forecasts").where("y_pred is not null").drop("horizon")
     newest = latest(usable, [*week, "target_date"], ["written_at", "y_pred"])
     # A week has at most one forecast for each of its seven days.
@@ -165,7 +165,9 @@ def overflow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compared = derive(known, over="filter(days, d -> d.y_pred > then.beds)")
     return compared.where("size(over) > 0").select(
-        *week,
+        "model_version",
+        "state",
+        "forecast_date",
         *named(
             beds="then.beds",
             beds_date="then.date",

@@ -55,7 +55,7 @@ def write_forecast_batch(model: ServingModel, daily: DataFrame, out: str) -> tup
     )
     summary = forecasts.agg(*tally).first().asDict()
     batch = str(summary["batch_date"])
-    Table(spark, f"{out}/forecast_batches", "batch_date").replace_partitions(
+    Table(spark, f"{out}/forecast_batches", "batch_date", clustered=True).replace_partitions(
         derive(forecasts, batch_date=f"try_cast({text(batch)} as date)"), [batch]
     )
     Document(spark, f"{out}/forecast_runs").write(
@@ -65,7 +65,10 @@ def write_forecast_batch(model: ServingModel, daily: DataFrame, out: str) -> tup
 
 
 def daily_forecast_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = SERVING_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = SERVING_MODEL,
 ) -> DataFrame:
     """Forecast each state's next seven days with the serving model; no model, no forecasts."""
     model = serving_model(spark, data_dir, model_name)
@@ -122,7 +125,10 @@ def log_requests(model: ServingModel, scored: DataFrame, out: str) -> None:
 
 
 def request_scoring_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = SERVING_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = SERVING_MODEL,
 ) -> DataFrame:
     """Score the queued requests in bulk, reject unusable ones, and keep the audit log."""
     model = serving_model(spark, data_dir, model_name)
@@ -158,7 +164,7 @@ def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
         "y_pred < 0 as clamped",
         "y_pred as raw_pred",
     )
-    key, order = ["model_version", "state", "target_date"], ["forecast_date", "written_at"]
+    key, order = ["state", "target_date", "model_version"], ["forecast_date", "written_at"]
     empty = forecasts.where("y_pred is null").distinct()
     together(
         spark,

@@ -75,6 +75,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Share a scan of few files among all cores, ahead of work that is costly per row.
 

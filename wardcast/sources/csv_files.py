@@ -61,7 +61,9 @@ def read_landed_pulls(
     folder = "element_at(split(_metadata.file_path, '/'), -2)"
     pull = f"bigint(substring({folder}, {len(PULL_FOLDER_PREFIX) + 1})) as pull_id"
     groups = [
-        _read_cells(spark, paths, header, columns, pull) for header, paths in paths_by_header.items()
+        _read_cells(
+            spark, paths, header, columns, pull
+        ) for header, paths in paths_by_header.items()
     ]
     schema = ", ".join(["pull_id bigint", *(f"{name} string" for name in columns)])
     return reduce(DataFrame.unionByName, groups, small_frame(spark, [], schema))

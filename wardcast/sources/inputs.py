@@ -1,11 +1,13 @@
 """The input tables: ``NAME.parquet``, a file or a folder, read with a declared schema."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import MEASURES
 from wardcast.functions.cells import nan_to_null
 from wardcast.functions.metrics import METRICS
-from wardcast.functions.sql import struct
+from wardcast.functions.sql import day, struct
 
 _METRICS_TYPE = f"struct<{', '.join(f'{name}: double' for name in METRICS)}>"
 
@@ -112,6 +114,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _without_nan(rows, SCHEMAS[table])
 
 
+def read_training_rows(spark: SparkSession, data_dir: str, end: date) -> DataFrame:
+    """The rows of the snapshot that are dated before ``end``."""
+    return read_table(spark, data_dir, "capacity_daily").where(f"date < {day(end)}")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table with the columns that its files really have, for checks of the schema."""
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")

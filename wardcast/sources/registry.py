@@ -55,7 +55,8 @@ class Registry:
         Entry ids derive from the name of the ``request``, so repeating it registers nothing new.
         They are negative, which keeps them apart from those of the registration log.
         """
-        entry_id = f"-1 - shiftrightunsigned(xxhash64({text(request)}, {text(stage)}, model_name), 1)"
+        digest = f"xxhash64({text(request)}, {text(stage)}, model_name)"
+        entry_id = f"-1 - shiftrightunsigned({digest}, 1)"
         entries = derive(
             runs, stage=text(stage), entry_id=entry_id, registered_at=instant(at or utc_now())
         )

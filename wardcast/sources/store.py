@@ -33,6 +33,7 @@ _FORMAT_OPTIONS = {
 }
 _PART = "part"
 _WHOLE = "all"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _has_batch(state: dict, batch_id: int | None) -> bool:
@@ -44,6 +45,8 @@ class Table:
 
     ``partition_by`` is SQL over the table's columns with few values, such as a month or a pull.
     It must be the same for all rows of a key: updates rewrite only the partitions they touch.
+    Rows are rebalanced over the partitions before writing, unless they come ``clustered``, that
+    is, with only a few partitions in each task.
     """
 
     def __init__(
@@ -52,10 +55,12 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        clustered: bool = False,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._partition = partition_by and f"coalesce(string({partition_by}), 'none')"
+        self._partition = partition_by
+        self._clustered = clustered
         self._format = file_format
         self._manifest = Document(spark, f"{self.path}/manifest")
 
@@ -95,7 +100,8 @@ class Table:
         """The partitions that ``rows`` belong to."""
         if not self._partition:
             return [_WHOLE]
-        return [row[0] for row in rows.selectExpr(self._partition).distinct().collect()]
+        values = rows.selectExpr(self._partition).distinct().collect()
+        return [_NULL_PARTITION if value is None else str(value) for (value,) in values]
 
     def replace(self, rows: DataFrame, notes: Any = None) -> "Table":
         """Make ``rows`` the whole table."""
@@ -177,8 +183,9 @@ class Table:
         """Write to a new folder; return each partition's subfolder with its number of files."""
         root, folder = Folder(self.spark, self.path), f"data/{uuid.uuid4().hex}"
         if self._partition:
+            rows = derive(rows, {_PART: self._partition})
             # Rebalancing merges small partitions into few files and splits large ones over tasks.
-            rows = derive(rows, {_PART: self._partition}).hint("rebalance", _PART)
+            rows = rows if self._clustered else rows.hint("rebalance", _PART)
         rows.write.save(
             f"{self.path}/{folder}",
             self._format,

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.session import cached, small_frame
+from wardcast.session import small_frame
 from wardcast.sources.inputs import stream_table
 from wardcast.sources.store import Table
 
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a job takes in what has arrived and ends; with ``every_seconds`` it keeps going."""
+    """A job takes in what has arrived and ends, unless ``every_seconds`` keeps it running."""
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
@@ -35,12 +35,7 @@ def keep_current(
     The stream's progress is kept beside the table, so a restart goes on where it stopped. The
     last batch may then come again, and ``apply`` must leave the same result if it does.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**pace.trigger)
+    writer = stream.writeStream.foreachBatch(apply).trigger(**pace.trigger)
     query = writer.option("checkpointLocation", f"{table.path}/progress").start()
     try:
         query.awaitTermination()

@@ -14,7 +14,9 @@ from wardcast.settings import SERVING_MODEL, PredictionRules
 from wardcast.sources.store import Table
 from wardcast.streaming.runner import Pace, keep_current
 
-PREDICTION_SCHEMA = "request_id bigint, horizon int, received_at timestamp, y_pred double, flag string"
+PREDICTION_SCHEMA = (
+    "request_id bigint, horizon int, received_at timestamp, y_pred double, flag string"
+)
 
 
 def stream_request_scoring(
@@ -69,7 +71,11 @@ def stream_prediction_health(
     counts = Table(spark, f"{out}/live_prediction_counts", by_week)
     table = Table(spark, f"{out}/live_prediction_health", by_week)
     values = pace.read(spark, data_dir, "forecasts").selectExpr(
-        "model_version", f"{utc_hour('written_at')} as window_start", "y_pred", "1L as n", "written_at"
+        "model_version",
+        f"{utc_hour('written_at')} as window_start",
+        "y_pred",
+        "1L as n",
+        "written_at",
     )
     known = "if(y_pred is null, 0, n)"
     summary = named(
