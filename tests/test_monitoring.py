@@ -8,13 +8,11 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.tables import july
-from wardcast.operators.reports import flatten_alerts, parse_reports
 from wardcast.plans import drift, predictions, reports
 from wardcast.plans.monitoring import monitor_csv_batch
 from wardcast.session import small_frame
 from wardcast.settings import PredictionRules
 from wardcast.sources.baseline import Baseline
-from wardcast.sources.json_bodies import read_report_files
 from wardcast.sources.store import Table
 
 USUAL = np.linspace(0, 10, 200)
@@ -26,7 +24,8 @@ def baseline_path(spark, tmp_path_factory) -> str:
     rows = small_frame(
         spark, [{"a": x, "b": x, "c": x} for x in USUAL], "a double, b double, c double"
     )
-    Baseline(spark, path).save(rows.selectExpr("a as old"), ["old"]).save(rows, ["a", "b", "c"])
+    Baseline(spark, path).save(rows.selectExpr("a as old"), ["old"], date(2024, 5, 1))
+    Baseline(spark, path).save(rows, ["a", "b", "c"], date(2024, 6, 1))
     return path
 
 
@@ -36,7 +35,7 @@ def monitor(spark, baseline_path, tmp_path, out):
         batch = pd.DataFrame({"state": range(200), "date": "2024-06-30", **columns})
         batch.to_csv(tmp_path / "batch.csv", index=False)
         rows = monitor_csv_batch(spark, str(tmp_path / "batch.csv"), baseline_path, out, july(1))
-        newest = max(Path(out, "reports").glob("*.json"))
+        newest = max(Path(out, "reports").glob("*/*.json"))
         return {row.feature: row for row in rows.collect()}, json.loads(newest.read_text())
 
     return run
@@ -56,7 +55,9 @@ def test_a_batch_like_the_baseline_is_stable_and_healthy(monitor):
     assert [alert["severity"] for alert in report["alerts"]] == ["info"]
 
 
-def test_a_damaged_batch_raises_alerts_that_the_report_jobs_can_read(spark, monitor, out):
+def test_a_damaged_batch_raises_alerts_that_the_report_jobs_can_read(
+    spark, monitor, empty_dir, out
+):
     rows, report = monitor(state="A", date="2024-06-01", a=USUAL + 5, b="n/a", extra=1)
     assert (rows["a"].drift_level, rows["b"].psi, rows["c"].psi) == ("significant", None, None)
     assert rows["a"][-2:] == ("significant_drift", "critical")
@@ -74,8 +75,8 @@ def test_a_damaged_batch_raises_alerts_that_the_report_jobs_can_read(spark, moni
     assert moved == pytest.approx({"mean": 1, "std": 0, "median": 1})
     assert not any(check["passed"] for check in report["health_report"]["checks"].values())
 
-    alerts = flatten_alerts(parse_reports(read_report_files(spark, out)))
-    counts = alerts.groupBy("source", "severity").count().collect()
+    summary = reports.alert_log_summary(spark, empty_dir, report_dir=f"{out}/reports")
+    counts = summary.select("source", "severity", "n_alerts").collect()
     expected = [("health", "critical", 1), ("health", "warning", 3)]
     assert_same_rows(counts, [*expected, ("drift", "critical", 1), ("drift", "warning", 1)])
 

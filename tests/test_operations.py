@@ -7,7 +7,7 @@ from tests import brute_force
 from tests.tables import daily_row, entry, feed_row, pull, stored_model
 from wardcast.columns import OCCUPANCY
 from wardcast.models.boosting import BoostingSettings
-from wardcast.plans import operations, training
+from wardcast.plans import operations, retraining, training
 from wardcast.settings import PromotionRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.files import Document
@@ -78,6 +78,7 @@ def test_the_morning_run_catches_up_on_missed_pulls(spark, tables, out):
 
     outcomes = [("loaded", 7), ("loaded", None), ("loaded", 7), ("rejected", None)]
     assert [(row.outcome, row.n_forecasts) for row in ledger] == outcomes
+    assert [row.overall_health for row in ledger] == ["healthy"] * 3 + ["degraded"]
     published = Table(spark, f"{out}/published_forecasts").read().orderBy("target_date").collect()
     assert [row.y_pred for row in published] == [11, 22, *(13 * h for h in range(1, 8))]
     assert sorted(operations.daily_operations_run(spark, data_dir, out).collect()) == ledger
@@ -85,19 +86,20 @@ def test_the_morning_run_catches_up_on_missed_pulls(spark, tables, out):
 
 
 def test_a_promoted_model_serves_and_renews_the_baseline(spark, sample_dir, out):
-    (result,) = operations.retrain_and_promote(spark, sample_dir, out).collect()
+    (result,) = retraining.retrain_and_promote(spark, sample_dir, out).collect()
     assert (result.overall_drift, result.decision) == ("significant_drift", "PROMOTED")
     assert result.asymmetric_rmse < result.naive_asymmetric_rmse
     assert result.underprediction_rate <= 0.3 and result.production_run_id != result.previous_run_id
     snapshot_rows = spark.read.parquet(f"{sample_dir}/capacity_daily.parquet").count()
     assert Baseline(spark, f"{out}/baseline").statistics().first().n_rows > snapshot_rows
+    assert retraining.retrain_and_promote(spark, sample_dir, out).first().decision == "NOT_NEEDED"
     ledger = operations.daily_operations_run(spark, sample_dir, out).where("n_forecasts > 0")
     assert [row.model_version for row in ledger.collect()] == [str(result.production_run_id)]
 
 
 def test_a_blocked_model_changes_nothing(spark, small_dir, out):
     rules = PromotionRules(max_underprediction_rate=0)
-    (result,) = operations.retrain_and_promote(spark, small_dir, out, rules=rules).collect()
+    (result,) = retraining.retrain_and_promote(spark, small_dir, out, rules=rules).collect()
     assert result.decision == "BLOCKED" and "under_rate_ok" in result.failed_gates
     holder = Registry(spark, f"{out}/registry").lookup("occupancy_ridge")
     assert holder.run_id == result.previous_run_id == result.production_run_id
@@ -105,5 +107,5 @@ def test_a_blocked_model_changes_nothing(spark, small_dir, out):
 
 
 def test_nothing_to_do_without_data(spark, empty_dir):
-    assert operations.retrain_and_promote(spark, empty_dir).first().decision == "NOT_NEEDED"
+    assert retraining.retrain_and_promote(spark, empty_dir).first().decision == "NOT_NEEDED"
     assert operations.daily_operations_run(spark, empty_dir).isEmpty()

@@ -2,20 +2,16 @@
 
 import operator
 import pickle
-import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import array
 
-# Task code travels with its tasks, so executors need numpy but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
 # No task adds up the results of more than this many others.
 FAN_IN = 32
 

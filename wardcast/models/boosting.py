@@ -7,9 +7,10 @@ on its own sample of rows and columns. Partitions keep their rows, binned to a b
 send only histograms, whose size does not depend on the number of rows.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from itertools import batched, product
 
 import numpy as np
@@ -18,12 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.batches import add_up, map_matrices, matrix_column
 from wardcast.models.linear import filled_inputs, require_columns
-from wardcast.models.trees import NO_CUT, Sapling, bin_codes, descend, histograms
-from wardcast.session import records_of, shared_folder, small_frame, together
+from wardcast.models.trees import (
+    NO_CUT,
+    Sapling,
+    bin_codes,
+    histograms,
+    membership,
+    nodes_and_rows,
+    tree_output,
+)
+from wardcast.session import records_of, shared_folder, small_frame
 from wardcast.sources.store import Table
 
 BATCHES_PER_BLOCK = 5
 ROWS_PER_BIN = 200
+FOLDS = 40
 STAGES_PER_CHECKPOINT = 10
 
 # Up to here (20 MB of blocks), histograms outweigh the rows, so tasks share out targets instead.
@@ -101,7 +111,7 @@ class BoostedModel:
         def predict(matrix: np.ndarray) -> np.ndarray:
             codes, predictions = bin_codes(matrix[1:], cuts), np.tile(matrix[0], (n_targets, 1))
             for target, features, tree_cuts, leaves in trees:
-                predictions[target] += leaves.take(descend(codes, features, tree_cuts))
+                predictions[target] += tree_output(codes, features, tree_cuts, leaves)
             return predictions
 
         inputs = filled_inputs([self.base or "0", *self.features], self.fill_values)
@@ -124,15 +134,13 @@ def _as_arrays(tree: dict) -> tuple:
     return tree["target"], features, cuts, np.array(tree["leaves"])
 
 
-def _bin_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
-    """Candidate split points: the quantiles of a fixed number of rows, drawn by their ids.
+def _bin_cuts(rows: DataFrame, n_rows: int, features: Sequence[str], max_bins: int) -> list[list]:
+    """Candidate split points: the quantiles of a few thousand rows, drawn by their ids.
 
     Only the candidates come from this draw, as in any histogram booster; all rows choose.
     """
-    inputs = rows.selectExpr(f"{_TICKET} as ticket", *(f"double({name})" for name in features))
-    drawn = inputs.orderBy("ticket").limit(ROWS_PER_BIN * max_bins).drop("ticket").toArrow()
-    if not drawn.num_rows:
-        raise ValueError("There are no rows to train on")
+    winning = f"{_TICKET} <= {min(2**53 * ROWS_PER_BIN * max_bins // n_rows, 2**53)}"
+    drawn = rows.where(winning).selectExpr(*(f"double({name})" for name in features)).toArrow()
     shares = np.arange(1, max_bins) / max_bins
     return [np.unique(np.quantile(column, shares, method="lower")).tolist() for column in drawn]
 
@@ -165,39 +173,50 @@ def _partition_by_target(blocks: RDD, n_targets: int) -> RDD:
     return blocks.flatMap(copies).partitionBy(n_targets).values()
 
 
-def _count_cells(partition: Iterator[dict], fronts: dict, row_share: float, n_bins: int):
-    """Each growing tree's histograms over its sample of the partition's training rows."""
-    quota = np.uint64(min(int(row_share * 2**64), 2**64 - 1))
-    for block in partition:
-        for (target, tree_no), (draw, columns, features, cuts, counted) in fronts.items():
-            if block["held_out"] or target not in block["residuals"]:
-                continue
-            node = descend(block["codes"], features, cuts)
-            drawn = block["tickets"] * draw <= quota
-            used = np.flatnonzero(drawn & (counted.take(node >> 1) == node))
-            codes, residuals = block["codes"][columns].take(used, 1), block["residuals"][target]
-            cells = histograms(codes, residuals[used], node[used] >> 1, len(counted), n_bins)
-            yield (target, tree_no), cells
+def _count_cells(partition: Iterator[dict], fronts: dict, dealer: np.uint64, n_bins: int):
+    """Each growing tree's histograms over its sample of the partition's training rows.
+
+    Rows are dealt into folds, and a tree's sample is a choice of folds. The roots of all of a
+    target's trees therefore come from a single histogram by fold.
+    """
+    for block in filter(lambda block: not block["held_out"], partition):
+        codes, folds = block["codes"], ((block["tickets"] * dealer >> 32) % FOLDS).astype(np.intp)
+        for target, residuals in block["residuals"].items():
+            by_fold = cache(partial(histograms, codes, residuals, folds, FOLDS, n_bins))
+            for tree_no, drawn, columns, features, cuts, counted in fronts.get(target, []):
+                if len(features):
+                    reached = membership(codes, features, cuts)[counted] & drawn.take(folds)
+                    slots, rows = nodes_and_rows(reached)
+                    sampled = codes[columns].take(rows, axis=1)
+                    cells = histograms(sampled, residuals[rows], slots, len(counted), n_bins)
+                else:
+                    cells = by_fold()[drawn].sum(axis=0)[None, columns]
+                yield (target, tree_no), cells
 
 
 def _grow_stage(
     blocks: RDD, wanted: list[tuple[int, int]], model: BoostedModel, settings: BoostingSettings
 ) -> list[dict]:
     """Grow the ``wanted`` trees, each a target and a tree number, in one pass per level."""
-    n_features, row_share, n_bins = len(model.features), settings.row_share, settings.max_bins
-    saplings, draws = {}, {}
+
+    def draw(random: np.random.Generator, share: float, size: int) -> np.ndarray:
+        return random.permutation(size) < max(round(share * size), 1)
+
+    saplings, folds = {}, {}
     for key in wanted:
         random = np.random.default_rng([settings.seed, *key])
-        columns = random.permutation(n_features)[: max(int(settings.column_share * n_features), 1)]
-        saplings[key] = Sapling(np.sort(columns), settings.l1, settings.l2)
-        draws[key] = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        columns = np.flatnonzero(draw(random, settings.column_share, len(model.features)))
+        saplings[key] = Sapling(columns, settings.l1, settings.l2)
+        folds[key] = draw(random, settings.row_share, FOLDS)
+    first_tree = wanted[0][1]
+    dealer = np.random.default_rng([settings.seed, first_tree]).integers(2**64, dtype=np.uint64) | 1
 
     for _ in range(settings.max_depth):
-        fronts = {
-            key: (draws[key], tree.columns, tree.features, tree.cuts, tree.counted)
-            for key, tree in saplings.items()
-        }
-        count = partial(_count_cells, fronts=fronts, row_share=row_share, n_bins=n_bins)
+        fronts = defaultdict(list)
+        for (target, tree_no), tree in saplings.items():
+            splits = (tree.columns, tree.features, tree.cuts, tree.counted)
+            fronts[target].append((tree_no, folds[target, tree_no], *splits))
+        count = partial(_count_cells, fronts=fronts, dealer=dealer, n_bins=settings.max_bins)
         for key, cells in add_up(blocks.mapPartitions(count), model.n_targets).items():
             saplings[key].grow(cells)
     return [
@@ -221,7 +240,7 @@ def _subtract(blocks: RDD, stage: list[dict]) -> RDD:
         residuals, errors = dict(block["residuals"]), {}
         for target, features, cuts, leaves in trees:
             if target in residuals:
-                left = residuals[target] - leaves.take(descend(block["codes"], features, cuts))
+                left = residuals[target] - tree_output(block["codes"], features, cuts, leaves)
                 residuals[target] = left
                 errors[target] = np.append(errors.get(target, []), left @ left)
         return {**block, "residuals": residuals, "errors": errors if block["held_out"] else {}}
@@ -247,9 +266,11 @@ def fit_boosted(
 
     Rows that meet ``held_out`` grow no tree, but decide how many trees each target keeps.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    cuts, n_rows = together(spark, lambda: _bin_cuts(rows, features, settings.max_bins), rows.count)
+    shared_folder(rows.sparkSession)
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("There are no rows to train on")
+    cuts = _bin_cuts(rows, n_rows, features, settings.max_bins)
     model = BoostedModel(list(features), len(targets), base, cuts, trees=[])
     residuals = [f"{target} - {base or 0}" for target in targets]
     blocks = _binned_blocks(rows, residuals, features, held_out, cuts)

@@ -20,18 +20,34 @@ def bin_codes(matrix: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
     return np.stack([np.searchsorted(at, row) for at, row in zip(cuts, matrix)]).astype(np.uint8)
 
 
-def descend(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Where each row ends up below the given splits, counted from the left.
+def membership(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Which rows reach each node below the given splits: a boolean row per node, from the left.
 
-    The splits are whole levels in breadth-first order: node ``i`` has the children ``2i + 1`` and
-    ``2i + 2``.
+    The splits are whole levels in breadth-first order.
     """
-    n_rows = codes.shape[1]
-    flat, rows, starts = codes.ravel(), np.arange(n_rows), features * n_rows
-    node = np.zeros(n_rows, np.intp)
-    for _ in range(len(features).bit_length()):
-        node = 2 * node + 1 + (flat.take(starts.take(node) + rows) > cuts.take(node))
-    return node - len(features)
+    reached, goes_right = np.ones((1, codes.shape[1]), bool), codes[features] > cuts[:, None]
+    while len(reached) <= len(features):
+        level = goes_right[len(reached) - 1 : 2 * len(reached) - 1]
+        parents, reached = reached, np.empty((2 * len(reached), codes.shape[1]), bool)
+        np.greater(parents, level, out=reached[0::2])
+        np.logical_and(parents, level, out=reached[1::2])
+    return reached
+
+
+def nodes_and_rows(reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``np.nonzero``, which is several times slower on a matrix."""
+    positions = np.flatnonzero(reached)
+    nodes = positions // reached.shape[1]
+    return nodes, positions - nodes * reached.shape[1]
+
+
+def tree_output(
+    codes: np.ndarray, features: np.ndarray, cuts: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    nodes, rows = nodes_and_rows(membership(codes, features, cuts))
+    output = np.empty(len(rows))
+    output[rows] = leaves[nodes]
+    return output
 
 
 def histograms(

@@ -16,6 +16,7 @@ from wardcast.columns import ADMISSIONS, HORIZONS, INPATIENT_USED, MEASURES, OCC
 from wardcast.functions.sql import balanced_sum
 from wardcast.operators.imputation import fill_with_own_medians, missing_flag
 from wardcast.operators.series import Nearby, Series, lag, lead, trailing
+from wardcast.operators.splits import last_rows_split
 
 ROW_KEY = ("row_id", "state", "date")
 LAST_TARGET_DATE = "last_target_date"
@@ -93,11 +94,14 @@ def _rolling_features(measure: str, windows: Sequence[int]) -> tuple[dict, dict]
     return sums, features
 
 
-def training_table(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def training_table(
+    daily: DataFrame, spec: FeatureSpec = FeatureSpec(), test_rows: int | None = None
+) -> DataFrame:
     """The row key, all inputs, the targets and the last target's date, in one shuffle by state.
 
     Gaps take the state's median. Inputs that reach back before a state's first row are 0, and
-    rows too late to have every target are left out.
+    rows too late to have every target are left out. With ``test_rows``, a column ``split`` holds
+    out that many of each state's last remaining rows.
     """
     flags = {missing_flag(name): f"int({name} is null)" for name in spec.measures}
     fetched = [(name, rows) for name in spec.lagged for rows in spec.lags]
@@ -110,6 +114,7 @@ def training_table(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
     calendar = {**CALENDAR_FEATURES, "is_weekend": "int(weekday(date) >= 5)"}
     future = {target_name(horizon): lead(spec.target, horizon) for horizon in spec.horizons}
     future[LAST_TARGET_DATE] = lead("date", max(spec.horizons))
+    n_usable = f"position_total - {max(spec.horizons)}"
 
     history = fill_with_own_medians(state_histories(daily, spec.measures), spec.measures, flags)
     rows = history.numbered().nearby(earlier | future).derive(sums).rows
@@ -119,6 +124,7 @@ def training_table(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
         *flags,
         *(f"{sql} as {name}" for name, sql in (past | calendar).items()),
         *future,
+        *([] if test_rows is None else [f"{last_rows_split(test_rows, n_usable)} as split"]),
     )
 
 

@@ -76,7 +76,8 @@ def occupancy_versions(observations: DataFrame) -> DataFrame:
     changes = series.nearby({"was": lag("occupancy"), "seen_at": lag("received_at")}).where(
         "seen_at is null or not (occupancy <=> was)"
     )
-    return changes.nearby({"valid_to": lead("received_at")}).numbered().rows.selectExpr(
+    versions = changes.numbered().nearby({"valid_to": lead("received_at")})
+    return versions.rows.selectExpr(
         *DAY_KEY,
         "int(position) as version_no",
         "occupancy",

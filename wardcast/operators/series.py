@@ -68,6 +68,22 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None, bool]:
+    """The rows of ordinary groups, those of oversized groups if any, and whether these are few."""
+    spark = rows.sparkSession
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    large = sizes.where(f"count > {max_group_rows(spark)}").drop("count")
+    found = large.orderBy(*keys).take(MAX_LISTED_GROUPS + 1)
+    if not found:
+        return rows, None, True
+    if len(found) > MAX_LISTED_GROUPS:
+        return rows.limit(0), rows, False
+    listed = F.broadcast(small_frame(spark, [key.asDict() for key in found], large.schema))
+    return lookup(rows, listed, keys, "left_anti"), lookup(rows, listed, keys, "left_semi"), True
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and ordered by ``order``, which must be unique within a group."""
@@ -77,6 +93,7 @@ class Series:
     ordinary: DataFrame
     oversized: DataFrame | None = None
     few_oversized: bool = True
+    is_numbered: bool = False
 
     @classmethod
     def of(
@@ -88,17 +105,9 @@ class Series:
     ) -> "Series":
         """``sized_by`` is counted in place of costly ``rows``; its groups must be no smaller."""
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-        large = sizes.where(f"count > {max_group_rows(spark)}").drop("count")
-        found = large.orderBy(*keys).take(MAX_LISTED_GROUPS + 1)
-        if not found:
-            return cls(keys, order, rows)
-
-        ordinary, oversized, few = rows.limit(0), rows, len(found) <= MAX_LISTED_GROUPS
-        if few:
-            listed = F.broadcast(small_frame(spark, [key.asDict() for key in found], large.schema))
-            ordinary = lookup(rows, listed, keys, "left_anti")
-            oversized = lookup(rows, listed, keys, "left_semi")
+        ordinary, oversized, few = split_by_size(rows, keys, sized_by)
+        if oversized is None:
+            return cls(keys, order, ordinary)
         ranges = oversized.repartitionByRange(shuffle_partitions(spark), *keys, *order)
         # The cuts differ from run to run, so they are fixed before anything depends on them.
         fixed = materialize(derive(ranges, _range="spark_partition_id()"))
@@ -128,7 +137,7 @@ class Series:
         return replace(self, ordinary=on_ordinary(self.ordinary), oversized=oversized)
 
     def where(self, condition: str) -> "Series":
-        return self.apply(lambda rows: rows.where(condition))
+        return replace(self.apply(lambda rows: rows.where(condition)), is_numbered=False)
 
     def derive(self, columns: Mapping[str, str]) -> "Series":
         return self.apply(lambda rows: derive(rows, columns))
@@ -163,9 +172,9 @@ class Series:
         plain = frames(self.window, values, _SO_FAR, "")
         return self.apply(lambda rows: derive(rows, plain), by_ranges)
 
-    def numbered(self, name: str = "position") -> "Series":
-        """Add each row's place in its group, from 1, and the group's size as ``NAME_total``."""
-        return self.running("sum", {name: "1"})
+    def numbered(self) -> "Series":
+        """Add each row's ``position`` in its group, from 1, and the size, ``position_total``."""
+        return replace(self.running("sum", {"position": "1"}), is_numbered=True)
 
     def nearby(self, columns: Mapping[str, Nearby]) -> "Series":
         """Add lags, leads and rolling aggregates."""
@@ -175,12 +184,16 @@ class Series:
         def over(window: str) -> dict[str, str]:
             return {name: function.over(window) for name, function in columns.items()}
 
-        def by_blocks(_: DataFrame) -> DataFrame:
+        def by_blocks(rows: DataFrame) -> DataFrame:
+            if self.is_numbered:
+                placed = derive(rows, _place="position")
+            else:
+                placed = self.running("sum", {"_place": "1"}).oversized
             before = max(function.before for function in columns.values())
             after = max(function.after for function in columns.values())
             size = max(max_group_rows(self.ordinary.sparkSession) // 8, before + after, 1)
             needed_in = f"sequence((_place - {after}) div {size}, (_place + {before}) div {size})"
-            copies = derive(self.numbered("_place").oversized, _block=f"explode({needed_in})")
+            copies = derive(placed, _block=f"explode({needed_in})")
             computed = derive(copies, over(window_of((*self.keys, "_block"), ["_place"])))
             own = computed.where(f"_block = _place div {size}")
             return own.drop("_place", "_place_total", "_block")

@@ -15,15 +15,15 @@ VALIDATION_DAYS = 14
 TEST_DAYS = 30
 
 
+def last_rows_split(test_rows: int, length: str = "position_total") -> str:
+    """'test' for a group's last rows by ``position``; one too short to spare them only trains."""
+    return f"if({length} > {test_rows} and {length} - position < {test_rows}, 'test', 'train')"
+
+
 def hold_out_last_rows(series: Series, test_rows: int = TEST_ROWS) -> DataFrame:
-    """Add ``rows_from_end`` and ``split``; a group too short to spare the test rows only trains."""
-    held_out = f"position_total > {test_rows} and position_total - position < {test_rows}"
-    rows = derive(
-        series.numbered().rows,
-        rows_from_end="position_total - position + 1",
-        split=f"if({held_out}, 'test', 'train')",
-    )
-    return rows.drop("position", "position_total")
+    """Add ``rows_from_end`` and ``split``."""
+    added = {"rows_from_end": "position_total - position + 1", "split": last_rows_split(test_rows)}
+    return derive(series.numbered().rows, added).drop("position", "position_total")
 
 
 def hold_out_shares(rows: DataFrame, train_percent: int, validation_percent: int) -> DataFrame:

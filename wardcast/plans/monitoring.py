@@ -12,7 +12,7 @@ from wardcast.operators.feed import with_numbers
 from wardcast.operators.reports import REPORT_KIND
 from wardcast.operators.validation import check_health
 from wardcast.session import output_folder, records_of, small_frame, together
-from wardcast.settings import DriftRules, HealthRules
+from wardcast.settings import SERVING_MODEL, DriftRules, HealthRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.csv_files import read_batch
 from wardcast.sources.files import Folder, utc_now
@@ -152,10 +152,11 @@ def monitor_csv_batch(
     output_dir: str | None = None,
     as_of: datetime | None = None,
     rules: DriftRules = DriftRules(),
+    model_name: str = SERVING_MODEL,
 ) -> DataFrame:
     """Check a CSV batch against a stored baseline, add a report, and give each feature's drift."""
     baseline = Baseline(spark, baseline_path)
     cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()])
-    report_dir = f"{output_folder(spark, output_dir)}/reports"
+    report_dir = f"{output_folder(spark, output_dir)}/reports/{model_name}"
     verdict = monitor_batch(cells, header, baseline, report_dir, as_of, rules)
     return verdict.selectExpr("inline(features)", "overall_drift", "severity").drop("ks_p_value")

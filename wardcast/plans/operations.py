@@ -1,62 +1,50 @@
-"""The scheduled runs that chain the other jobs."""
+"""The scheduled morning run, which chains the ingest, serving and monitoring jobs."""
 
-from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.columns import DAY_KEY, MEASURES, OCCUPANCY
-from wardcast.functions.metrics import METRICS
-from wardcast.functions.sql import day, derive, instant, text
-from wardcast.models.linear import LinearModel, fit_asymmetric
+from wardcast.columns import DAY_KEY, MEASURES
+from wardcast.functions.sql import derive, instant, named
 from wardcast.models.serving import ServingModel
-from wardcast.operators import drift, gates
-from wardcast.operators.distributions import value_counts
-from wardcast.operators.features import NamedFeatures
-from wardcast.operators.feed import current_rows
-from wardcast.operators.imputation import overall_medians
+from wardcast.operators.feed import with_numbers
+from wardcast.operators.validation import check_health
+from wardcast.plans import ingest
 from wardcast.plans.drift import stored_baseline
-from wardcast.plans.ingest import (
-    current_table,
-    merge_newest,
-    reduce_feed,
-    rows_of_pulls,
-    screen_new_pulls,
-)
-from wardcast.plans.modelling import Experiment
 from wardcast.plans.monitoring import monitor_batch
-from wardcast.plans.reports import RETRAIN_MIN_ROWS
 from wardcast.plans.serving import publish_forecasts, write_forecast_batch
-from wardcast.plans.training import validate_training_data
-from wardcast.session import materialize, output_folder, records_of, small_frame, together
-from wardcast.settings import (
-    MONITORING_START,
-    SERVING_MODEL,
-    DriftRules,
-    PromotionRules,
-    PullRules,
-)
-from wardcast.sources.files import utc_now
-from wardcast.sources.inputs import read_table, schema_of
-from wardcast.sources.registry import PRODUCTION, Registry
+from wardcast.session import output_folder, records_of, small_frame, spread, together
+from wardcast.settings import MONITORING_START, SERVING_MODEL, PullRules
+from wardcast.sources.baseline import Baseline
+from wardcast.sources.inputs import read_table
 from wardcast.sources.store import Table
 
 LEDGER_SCHEMA = (
     "pull_id bigint, pulled_at timestamp, n_rows bigint, outcome string, failed_checks string, "
-    "model_version string, n_forecasts bigint, overall_health string, overall_drift string"
-)
-RETRAINING_SCHEMA = (
-    "model_name string, n_recent_rows bigint, overall_drift string, validation_status string, "
-    "asymmetric_rmse double, naive_asymmetric_rmse double, underprediction_rate double, "
-    "failed_gates string, decision string, previous_run_id bigint, production_run_id bigint"
+    "overall_health string, max_psi double, n_drifted bigint, model_version string, "
+    "n_forecasts bigint"
 )
-DRIFT_WINDOW_DAYS = 30
 
 
-def _with_own(spark: SparkSession, data_dir: str, name: str, path: str) -> DataFrame:
-    """An input table together with the rows that earlier runs have added under ``path``."""
-    given, own = read_table(spark, data_dir, name), Table(spark, path)
-    return given.unionByName(own.read()) if own.exists() else given
+def _current_model(spark: SparkSession, data_dir: str, out: str, name: str) -> ServingModel | None:
+    """The serving model, counting the promotions and rollbacks made in the output folder."""
+    log = Table(spark, f"{out}/registry/history")
+    models = Table(spark, f"{out}/stored_models")
+    return ServingModel.find(
+        log.added_to(read_table(spark, data_dir, "registry_log")),
+        models.added_to(read_table(spark, data_dir, "stored_models")),
+        name,
+    )
+
+
+def _health_and_drift(arrived: DataFrame, pulls: DataFrame, baseline: Baseline) -> DataFrame:
+    """Each pull's health, its highest stability index, and how many measures have drifted."""
+    bins, by = baseline.bins(), ["pull_id"]
+    scores = bins.score(bins.count_columns(with_numbers(arrived), by), by)
+    tally = named(max_psi="max(psi)", n_drifted="count_if(drift_level = 'significant')")
+    health = check_health(arrived, pulls.select(*by, "pulled_at", "header"))
+    return health.select(*by, "overall_health").join(scores.groupBy(by).agg(*tally), by, "left")
 
 
 def daily_operations_run(
@@ -69,165 +57,52 @@ def daily_operations_run(
 ) -> DataFrame:
     """The morning run: land and validate new pulls, merge, forecast, publish and monitor.
 
-    Returns the ledger, with one row per pull. All pulls that it lacks are handled together, so
-    missed days are caught up in one run. The forecast and the report are then made once, for the
-    newest pull that passed: planners have no use for the forecasts of mornings gone by. The ledger
-    is written last and every step before it can be repeated, so a stopped run is simply rerun.
+    Returns the ledger, with one row per pull. All pulls that it lacks are landed, validated,
+    merged and checked together, so missed days are caught up in one run. The forecast and the full
+    report are made once, for the newest: planners have no use for those of mornings gone by. The
+    ledger is written last and every step before it can be repeated, so a stopped run is just rerun.
     """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "capacity_feed")
-    ledger = Table(spark, f"{out}/operations_ledger")
+    pulls, ledger = read_table(spark, data_dir, "pulls"), Table(spark, f"{out}/operations_ledger")
     screened, current, baseline, model = together(
         spark,
-        lambda: screen_new_pulls(read_table(spark, data_dir, "pulls"), feed, ledger, out, rules),
-        lambda: current_table(spark, out, read_table(spark, data_dir, "capacity_daily")),
+        lambda: ingest.screen_new_pulls(pulls, feed, ledger, out, rules),
+        lambda: ingest.current_table(spark, out, read_table(spark, data_dir, "capacity_daily")),
         lambda: stored_baseline(spark, data_dir, out, start),
-        lambda: ServingModel.find(
-            _with_own(spark, data_dir, "registry_log", f"{out}/registry/history"),
-            _with_own(spark, data_dir, "stored_models", f"{out}/stored_models"),
-            model_name,
-        ),
+        lambda: _current_model(spark, data_dir, out, model_name),
     )
     if screened is None:
-        return ledger.read() if ledger.exists() else small_frame(spark, [], LEDGER_SCHEMA)
+        return ledger.added_to(small_frame(spark, [], LEDGER_SCHEMA))
     verdicts, accepted = screened
-    lines = records_of(verdicts)
-    pull_ids = [line["pull_id"] for line in lines]
-    loaded = [line for line in lines if line["outcome"] == "loaded"]
-    newest = max(loaded, key=lambda line: (line["pulled_at"], line["pull_id"]), default=None)
+    waiting = sorted(records_of(verdicts), key=itemgetter("pulled_at", "pull_id"))
+    lines = {pull["pull_id"]: dict(pull) for pull in waiting}
+    arrived = spread(ingest.rows_of_pulls(feed, list(lines)), "pull_id")
 
     def land() -> None:
-        raw = Table(spark, f"{out}/landed_pulls", "pull_id", clustered=True)
-        raw.replace_partitions(rows_of_pulls(feed, pull_ids), list(map(str, pull_ids)))
-
-    def merge_and_forecast() -> None:
-        merge_newest(current, reduce_feed(accepted, out))
-        if model:
-            forecasts, summary = write_forecast_batch(model, current.read(), out)
-            publish_forecasts(derive(forecasts, written_at=instant(newest["pulled_at"])), out)
-            newest.update(model_version=str(model.run_id), n_forecasts=summary["n_predictions"])
-
-    def monitor() -> None:
-        batch = rows_of_pulls(feed, [newest["pull_id"]]).select(*DAY_KEY, *MEASURES)
-        reports = f"{out}/reports/{model_name}"
-        verdict = monitor_batch(batch, newest["header"], baseline, reports, newest["pulled_at"])
-        newest.update(verdict.select("overall_health", "overall_drift").first().asDict())
-
-    together(spark, land, *([merge_and_forecast, monitor] if newest else []))
-    return ledger.append_new(small_frame(spark, lines, LEDGER_SCHEMA), ["pull_id"]).read()
-
-
-def _train_candidate(experiment: Experiment, run: dict) -> tuple[ServingModel, list[dict]]:
-    """A model in the form that serves, and the records of its fit and of a repeat of that fit."""
-    spark, targets = experiment.training.sparkSession, experiment.spec.targets
-    features = list(NamedFeatures.among(experiment.features).names)
-    persistence = LinearModel([OCCUPANCY], [0.0] * len(targets), [[1.0] * len(targets)])
-
-    def fit(rows: DataFrame) -> tuple[LinearModel, dict]:
-        model, _ = fit_asymmetric(rows, features, targets)
-        metrics = experiment.metrics(model)
-        return model, {name: metrics[name] for name in METRICS}
-
-    (_, first), (model, repeat), naive, medians, (training_max,) = together(
-        spark,
-        lambda: fit(experiment.training),
-        lambda: fit(experiment.training),
-        lambda: experiment.metrics(persistence),
-        lambda: overall_medians(experiment.training, features),
-        experiment.training.selectExpr(f"max({OCCUPANCY})").first,
-    )
-    run = {
-        **run,
-        "model_type": "ridge",
-        "status": "completed",
-        "finished_at": utc_now(),
-        "target_col": OCCUPANCY,
-        "naive_asymmetric_rmse": naive["asymmetric_rmse"],
-        "features": [{"name": name} for name in features],
-    }
-    first_id = run["run_id"]
-    records = [
-        {**run, "metrics": first},
-        {**run, "metrics": repeat, "run_id": first_id + 1, "previous_run_id": first_id},
-    ]
-    return ServingModel(first_id + 1, replace(model, fill_values=medians), training_max), records
-
-
-def retrain_and_promote(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_name: str = SERVING_MODEL,
-    start: date = MONITORING_START,
-    window_days: int = DRIFT_WINDOW_DAYS,
-    min_rows: int = RETRAIN_MIN_ROWS,
-    drift_rules: DriftRules = DriftRules(),
-    rules: PromotionRules = PromotionRules(),
-) -> DataFrame:
-    """Retrain if the last days have drifted significantly, and promote the model if it may be.
-
-    The candidate learns the asymmetric loss, since a plain fit underpredicts half the time and
-    could never keep the guardrail, and it is fitted twice for the reproducibility gate. On
-    promotion it becomes the model of ``daily_operations_run`` in the same folder, and its data
-    become the drift baseline. Returns one row: 'NOT_NEEDED', 'BLOCKED' or 'PROMOTED', and why.
-    """
-    out = output_folder(spark, output_dir)
-    daily, feed = (
-        read_table(spark, data_dir, name) for name in ("capacity_daily", "capacity_feed")
-    )
-    current, baseline, registry = together(
-        spark,
-        lambda: materialize(current_rows(daily, feed).select(*daily.columns)),
-        lambda: stored_baseline(spark, data_dir, out, start),
-        lambda: Registry(spark, f"{out}/registry").apply(
-            read_table(spark, data_dir, "registry_log")
-        ),
-    )
-    holder = registry.lookup(model_name, PRODUCTION)
-    serving_run = holder and holder.run_id
-    line = {
-        "model_name": model_name,
-        "previous_run_id": serving_run,
-        "production_run_id": serving_run,
-    }
-
-    def outcome(decision: str, **figures) -> DataFrame:
-        return small_frame(spark, [{**line, **figures, "decision": decision}], RETRAINING_SCHEMA)
-
-    last_day = current.selectExpr("max(date)").first()[0] or start
-    recent = current.where(f"date > {day(last_day - timedelta(days=window_days))}")
-    counts = value_counts(recent, baseline.features())
-    compared = drift.Comparison.between(baseline.counts(), counts).indexed()
-    verdict = drift.drift_verdict(compared, drift_rules)
-    line.update(n_recent_rows=recent.count(), overall_drift=verdict.first().overall_drift)
-    if line["overall_drift"] != "significant_drift" or line["n_recent_rows"] < min_rows:
-        return outcome("NOT_NEEDED")
-
-    line["validation_status"] = validate_training_data(current)["status"]
-    if line["validation_status"] != "PASS":
-        return outcome("BLOCKED", failed_gates="validation_pass")
-    experiment = Experiment.prepare(current)
-    if experiment is None:
-        return outcome("BLOCKED", failed_gates="enough_history")
-
-    known_runs = _with_own(spark, data_dir, "training_runs", f"{out}/training_runs")
-    ids = known_runs.select("run_id").union(registry.history().select("run_id"))
-    run_id = (ids.selectExpr("max(run_id)").first()[0] or 0) + 1
-    model, records = _train_candidate(
-        experiment, {"run_id": run_id, "model_name": model_name, "validation_status": "PASS"}
-    )
-    runs = small_frame(spark, records, schema_of("training_runs"))
-    Table(spark, f"{out}/training_runs").append_new(runs, ["run_id"])
-    candidate = runs.where(f"run_id = {model.run_id}")
-    failed = gates.judge_runs(candidate, runs, rules).first().failed
-    line.update(records[-1]["metrics"], naive_asymmetric_rmse=records[-1]["naive_asymmetric_rmse"])
-    if failed:
-        return outcome("BLOCKED", failed_gates=",".join(failed))
-
-    # The model is stored before the registry names it, and the baseline is renewed last, so that
-    # a stop anywhere leaves a serving model and a reason to run again.
-    stored = small_frame(spark, [model.as_record()], schema_of("stored_models"))
-    Table(spark, f"{out}/stored_models").append_new(stored, ["run_id"])
-    entry = derive(candidate, artifact_path=text(f"{out}/stored_models"))
-    registry.register(entry, PRODUCTION, f"run {model.run_id}")
-    baseline.save(current, MEASURES)
-    return outcome("PROMOTED", failed_gates="", production_run_id=model.run_id)
+        landed = Table(spark, f"{out}/landed_pulls", "pull_id", clustered=True)
+        landed.replace_partitions(arrived, [str(pull_id) for pull_id in lines])
+
+    def merge_and_forecast() -> list[dict]:
+        loaded = [pull for pull in waiting if pull["outcome"] == "loaded"]
+        if loaded:
+            ingest.merge_newest(current, ingest.reduce_feed(accepted, out))
+        if not (loaded and model):
+            return []
+        forecasts, summary = write_forecast_batch(model, current.read(), out)
+        made_at = instant(loaded[-1]["pulled_at"])
+        publish_forecasts(derive(forecasts, y_pred="raw_pred", written_at=made_at), out)
+        made = {"model_version": str(model.run_id), "n_forecasts": summary["n_predictions"]}
+        return [{"pull_id": loaded[-1]["pull_id"], **made}]
+
+    def report() -> None:
+        newest, report_dir = waiting[-1], f"{out}/reports/{model_name}"
+        batch = ingest.rows_of_pulls(feed, [newest["pull_id"]]).select(*DAY_KEY, *MEASURES)
+        monitor_batch(batch, newest["header"], baseline, report_dir, newest["pulled_at"])
+
+    def check() -> list[dict]:
+        return records_of(_health_and_drift(arrived, verdicts, baseline))
+
+    forecast_figures, check_figures, *_ = together(spark, merge_and_forecast, check, land, report)
+    for figures in forecast_figures + check_figures:
+        lines[figures["pull_id"]].update(figures)
+    return ledger.append_new(small_frame(spark, lines.values(), LEDGER_SCHEMA), ["pull_id"]).read()

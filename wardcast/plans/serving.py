@@ -10,7 +10,7 @@ from wardcast.models.serving import ServingModel
 from wardcast.session import materialize, output_folder, small_frame, together
 from wardcast.settings import SERVING_MODEL
 from wardcast.sources.files import Document, utc_now
-from wardcast.sources.inputs import read_table
+from wardcast.sources.inputs import SCHEMAS, read_table
 from wardcast.sources.store import Table
 
 FORECAST_SCHEMA = (
@@ -75,7 +75,8 @@ def daily_forecast_batch(
     if model is None:
         return small_frame(spark, [], FORECAST_SCHEMA)
     daily = read_table(spark, data_dir, "capacity_daily")
-    return write_forecast_batch(model, daily, output_folder(spark, output_dir))[0]
+    forecasts, _ = write_forecast_batch(model, daily, output_folder(spark, output_dir))
+    return forecasts.drop("raw_pred")
 
 
 def forecast_explanations(
@@ -165,7 +166,7 @@ def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
         "y_pred as raw_pred",
     )
     key, order = ["state", "target_date", "model_version"], ["forecast_date", "written_at"]
-    empty = forecasts.where("y_pred is null").distinct()
+    empty = forecasts.where("y_pred is null").select(*SCHEMAS["forecasts"]).distinct()
     together(
         spark,
         lambda: table.upsert(usable, key, [*order, "raw_pred"]),

@@ -1,15 +1,16 @@
 """The Spark session, the shared working folder, and small helpers for running work on them."""
 
+import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,8 +19,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
 
+# Task code travels with its tasks, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the library's preferred settings; the jobs are correct without them."""
     builder = SparkSession.builder.appName("wardcast").config(
         map={
@@ -28,6 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -79,7 +86,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+def spread(scan: DataFrame, column: str) -> DataFrame:
     """Share a scan of few files among all cores, ahead of work that is costly per row.
 
     A scan with enough splits of its own, as any large table has, is returned unshuffled.
@@ -87,7 +94,7 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, unique_column)
+    return scan.repartition(cores, column)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -97,7 +104,9 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str | StructType):
+def small_frame(
+    spark: SparkSession, records: Iterable[Mapping], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few records, such as the lines of a report, or of none."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -27,6 +27,12 @@ def parse_bodies(rows: DataFrame, schema: str, keep: Sequence[str]) -> DataFrame
     return opened.selectExpr(*keep, f"if({intact}, get(`values`, 0), null) as parsed")
 
 
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Files with one record to a line, shaped like the ``capacity_json`` table."""
+    lines = spark.read.text(path).where("trim(value) <> ''")
+    return lines.selectExpr("monotonically_increasing_id() as record_id", "value as body")
+
+
 def read_report_files(spark: SparkSession, root: str) -> DataFrame:
     """Report files from one folder per model name, shaped like the ``monitoring_reports`` table."""
     files = spark.read.text(f"{root}/*/*.json", wholetext=True)

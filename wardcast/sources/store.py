@@ -96,6 +96,10 @@ class Table:
             paths, state["format"], schema, **_FORMAT_OPTIONS[state["format"]]
         )
 
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the table's, if it exists."""
+        return rows.unionByName(self.read()) if self.exists() else rows
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         if not self._partition:

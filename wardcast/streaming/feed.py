@@ -14,7 +14,7 @@ from wardcast.operators.calendar import LAGS, WINDOWS
 from wardcast.operators.drift import FixedBins
 from wardcast.operators.keyed import latest
 from wardcast.plans.drift import stored_baseline
-from wardcast.session import output_folder, together
+from wardcast.session import output_folder, spread, together
 from wardcast.settings import MONITORING_START, DriftRules, HealthRules
 from wardcast.sources.store import Table
 from wardcast.streaming.runner import Pace, keep_current
@@ -106,11 +106,12 @@ def stream_feed_drift(
         return bins.score(bins.counts_behind(stored.unionByName(arrived), by), by, rules)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scores = bins.score(bins.count_columns(batch, by), by, rules)
+        typed = feeds.with_numbers(spread(batch, "row_id"))
+        scores = bins.score(bins.count_columns(typed, by), by, rules)
         table.merge(scores, rescore, batch_id, asdict(bins))
 
-    cells = pace.read(spark, data_dir, "capacity_feed").select(*by, *MEASURES)
-    history = keep_current(table, feeds.with_numbers(cells), apply, pace)
+    cells = pace.read(spark, data_dir, "capacity_feed").select("row_id", *by, *MEASURES)
+    history = keep_current(table, cells, apply, pace)
     return history.select(*by, "feature", "n_current", "psi", "drift_level")
 
 
