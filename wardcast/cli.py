@@ -43,8 +43,10 @@ def _settings_parser(default: Any) -> Callable[[str], Any]:
     """Rules and settings are given as a JSON object of the fields that are to differ."""
 
     def settings(argument: str) -> Any:
-        changes = json.loads(argument).items()
-        fields = {name: tuple(new) if isinstance(new, list) else new for name, new in changes}
+        changes, known = json.loads(argument), [field.name for field in dataclasses.fields(default)]
+        if not isinstance(changes, dict) or not set(changes) <= set(known):
+            raise argparse.ArgumentTypeError(f"expected a JSON object with some of {known}")
+        fields = {name: tuple(x) if isinstance(x, list) else x for name, x in changes.items()}
         return dataclasses.replace(default, **fields)
 
     return settings

@@ -201,7 +201,9 @@ def model_rollback(
     decision = Table(spark, f"{out}/rollbacks/{request}")
     if not decision.exists():
         wanted = f"model_name = {text(model_name)}" if model_name else "true"
-        decision.replace(_rollback_targets(registry.history().where(wanted)))
+        decision.replace(_rollback_targets(registry.history().where(wanted)), {"for": model_name})
+    elif decision.notes()["for"] != model_name:
+        raise ValueError(f"The request '{request}' was made for other models; name a new one")
     targets = decision.read()
     restored = targets.where("rolled_back").withColumnRenamed("to_run_id", "run_id")
     holders = registry.register(restored, PRODUCTION, request).current()

@@ -18,7 +18,7 @@ PULL_FOLDER_PREFIX = "pull_id="
 def _header_in(folder: Folder, name: str) -> list[str]:
     """The column names of a file, or of the first file in a subfolder; none if there is none."""
     files = [name] if folder.is_file(name) else [f"{name}/{file}" for file in folder.names(name)]
-    line = folder.first_line(files[0]).removeprefix("﻿") if files else ""
+    line = folder.first_line(files[0]).removeprefix("\N{BYTE ORDER MARK}") if files else ""
     return next(csv.reader([line]), [])
 
 

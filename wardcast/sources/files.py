@@ -4,6 +4,7 @@ import json
 import math
 import uuid
 from datetime import UTC, date, datetime, timedelta
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java = cache(partial(getattr, spark._jvm))
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._locate("").getFileSystem(self._settings)
 
     def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def has(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
@@ -56,10 +57,13 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def first_line(self, name: str) -> str:
-        stream = self._system.open(self._locate(name))
+        """The first line of a text file, which may be compressed in any way that Spark reads."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec, stream = codecs.getCodec(self._locate(name)), self._system.open(self._locate(name))
         try:
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine() or ""
+            stream = codec.createInputStream(stream) if codec else stream
+            decoded = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._java("java.io.BufferedReader")(decoded).readLine() or ""
         finally:
             stream.close()
 

@@ -35,7 +35,7 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_report_files(spark: SparkSession, root: str) -> DataFrame:
     """Report files from one folder per model name, shaped like the ``monitoring_reports`` table."""
-    files = spark.read.text(f"{root}/*/*.json", wholetext=True)
+    files = spark.read.text(root, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     folder = "element_at(split(_metadata.file_path, '/'), -2)"
     return files.selectExpr(
         "xxhash64(_metadata.file_path) as report_id",
