@@ -5,13 +5,16 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from wardcast.columns import OCCUPANCY
 from wardcast.models import boosting
 from wardcast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
+from wardcast.models.linear import LinearModel
 from wardcast.plans import modelling
 from wardcast.session import small_frame
 
 QUICK = BoostingSettings(max_trees=20, max_depth=3)
 FEATURES = ["a", "b", "c"]
+ZERO_FOR = {n: LinearModel(FEATURES, [0.0] * n, [[0.0] * n] * 3) for n in (1, 2)}
 
 
 @pytest.fixture(scope="module")
@@ -55,42 +58,48 @@ def test_one_tree_a_stage_is_textbook_boosting(rows, data):
     (x, y), expected = data, np.zeros(600)
     for _ in range(3):
         expected += 0.5 * greedy_tree(x, y[:, 0] - expected, depth=3)
-    model = fit_boosted(rows, FEATURES, ["signal"], settings)
+    model = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
     np.testing.assert_allclose(predictions(model, rows)[:, 0], expected, atol=1e-9)
 
 
 def test_the_model_depends_on_the_seed_but_not_on_partitioning(rows, monkeypatch):
     targets, settings = ["signal", "noise"], replace(QUICK, max_depth=2)
-    by_target = predictions(fit_boosted(rows, FEATURES, targets, settings), rows)
-    reseeded = predictions(fit_boosted(rows, FEATURES, targets, replace(settings, seed=1)), rows)
+    by_target = predictions(fit_boosted(rows, ZERO_FOR[2], targets, settings), rows)
+    reseeded = predictions(fit_boosted(rows, ZERO_FOR[2], targets, replace(settings, seed=1)), rows)
     monkeypatch.setattr(boosting, "FEW_ROWS", 0)
     monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 1)
-    by_rows = predictions(fit_boosted(rows.repartition(5), FEATURES, targets, settings), rows)
+    by_rows = predictions(fit_boosted(rows.repartition(5), ZERO_FOR[2], targets, settings), rows)
     np.testing.assert_allclose(by_rows, by_target, atol=1e-9)
     assert not np.allclose(reseeded, by_target)
 
 
 def test_early_stopping_gives_up_on_noise_only(rows):
     settings = replace(QUICK, max_trees=40, patience=10, column_share=1)
-    model = fit_boosted(rows, FEATURES, ["signal", "noise"], settings, held_out="row_id >= 400")
+    model = fit_boosted(rows, ZERO_FOR[2], ["signal", "noise"], settings, held_out="row_id >= 400")
     kept = Counter(tree["target"] for tree in model.trees)
     assert kept[0] == 40 and kept[1] <= 20
 
 
 def test_a_reloaded_model_predicts_the_same(spark, rows, out):
-    model = fit_boosted(rows, FEATURES, ["signal"], replace(QUICK, max_trees=5, column_share=1))
+    model = fit_boosted(rows, ZERO_FOR[1], ["signal"], replace(QUICK, max_trees=5, column_share=1))
     model.save(spark, out)
     assert BoostedModel.load(spark, out) == model
     assert sum(model.importances.values()) == pytest.approx(1) and model.importances["c"] < 0.01
 
 
-def test_held_out_errors_beat_the_training_mean_and_persistence(spark, sample_dir):
-    training, validation = brute_force.date_split(brute_force.training_table(sample_dir))
-    found = modelling.boosted_validation_forecast(spark, sample_dir, settings=QUICK).toPandas()
+@pytest.fixture(scope="module")
+def sample_split(sample_dir):
+    return brute_force.date_split(brute_force.training_table(sample_dir))
+
+
+@pytest.mark.parametrize("guess", ["ridge", "persistence"])
+def test_held_out_errors_beat_the_mean_and_persistence(spark, sample_dir, sample_split, guess):
+    training, validation = sample_split
+    found = modelling.boosted_validation_forecast(spark, sample_dir, None, QUICK, guess).toPandas()
     errors = ((found["y_pred"] - found["y_true"]) ** 2).groupby(found["horizon"]).mean() ** 0.5
     actual = validation[brute_force.TARGETS]
     of_mean = ((actual - training[brute_force.TARGETS].mean()) ** 2).mean() ** 0.5
-    of_today = (actual.sub(validation[modelling.OCCUPANCY], axis=0) ** 2).mean() ** 0.5
+    of_today = (actual.sub(validation[OCCUPANCY], axis=0) ** 2).mean() ** 0.5
     assert len(found) == actual.size
     assert (errors.to_numpy() < of_mean.to_numpy() / 2).all() and errors.mean() < of_today.mean()
 
@@ -99,5 +108,5 @@ def test_the_refit_uses_just_the_important_features(spark, small_dir, out):
     full, selected = modelling.importance_refit(spark, small_dir, out, settings=QUICK).collect()
     importances = BoostedModel.load(spark, f"{out}/models/all_features").importances
     important = {name for name, share in importances.items() if share >= 0.01}
-    assert set(selected.features.split(",")) == important
+    assert set(selected.features.split(",")) == important | {OCCUPANCY}
     assert selected.n_features < full.n_features == 65 and full.best != selected.best

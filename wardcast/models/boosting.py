@@ -9,16 +9,17 @@ send only histograms, whose size does not depend on the number of rows.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache, partial
 from itertools import batched, product
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.batches import add_up, map_matrices, matrix_column
-from wardcast.models.linear import filled_inputs, require_columns
+from wardcast.models.linear import LinearModel, filled_inputs, linear_output, require_columns
 from wardcast.models.trees import (
     NO_CUT,
     Sapling,
@@ -32,9 +33,13 @@ from wardcast.session import records_of, shared_folder, small_frame
 from wardcast.sources.store import Table
 
 BATCHES_PER_BLOCK = 5
+STAGES_PER_CHECKPOINT = 10
+
+# How many rows are drawn for each bin when the candidate split points are chosen.
 ROWS_PER_BIN = 200
+
+# A tree's share of the rows is a whole number of folds, so it moves in steps of 2.5%.
 FOLDS = 40
-STAGES_PER_CHECKPOINT = 10
 
 # Up to here (20 MB of blocks), histograms outweigh the rows, so tasks share out targets instead.
 FEW_ROWS = 250_000
@@ -42,6 +47,7 @@ FEW_ROWS = 250_000
 # Samples depend on the row's id alone, so a retried task or a repeated fit draws the same ones.
 _TICKET = "shiftrightunsigned(xxhash64(row_id), 11)"
 
+_TREE_ORDER = itemgetter("target", "tree_no")
 _TREE_SCHEMA = (
     "target int, tree_no int, features array<int>, cuts array<int>, "
     "gains array<double>, leaves array<double>"
@@ -52,8 +58,8 @@ _TREE_SCHEMA = (
 class BoostingSettings:
     """``trees_per_stage=1`` is textbook boosting; more trade a little accuracy for fewer passes.
 
-    A horizon stops once ``patience`` trees have not lowered its held-out squared error by the
-    share ``min_improvement``; with no patience it gets all ``max_trees``.
+    A horizon stops once ``patience`` trees have not lowered its held-out RMSE by the share
+    ``min_improvement``; with no patience it gets all ``max_trees``.
     """
 
     max_trees: int = 500
@@ -83,15 +89,25 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees that predict each target's difference from the feature ``base``, if there is one."""
+    """Trees that correct a linear first guess, ``start``, on the same features.
+
+    States differ in size a thousandfold, and trees over a few dozen bins cannot follow such levels
+    by themselves. The first guess carries the level, and the trees learn what it misses.
+    """
 
-    features: list[str]
-    n_targets: int
-    base: str | None
+    start: LinearModel
     cuts: list[list[float]]
     trees: list[dict]
     fill_values: dict[str, float] = field(default_factory=dict)
 
+    @property
+    def features(self) -> list[str]:
+        return self.start.features
+
+    @property
+    def n_targets(self) -> int:
+        return len(self.start.intercepts)
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that splits removed, averaged over the targets."""
@@ -105,28 +121,29 @@ class BoostedModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, one per target and unclamped."""
         require_columns(rows, self.features)
-        cuts, n_targets = self.cuts, self.n_targets
+        cuts, start = self.cuts, self.start.coefficients
         trees = [_as_arrays(tree) for tree in self.trees]
 
         def predict(matrix: np.ndarray) -> np.ndarray:
-            codes, predictions = bin_codes(matrix[1:], cuts), np.tile(matrix[0], (n_targets, 1))
+            codes, predictions = bin_codes(matrix, cuts), linear_output(start, matrix)
             for target, features, tree_cuts, leaves in trees:
                 predictions[target] += tree_output(codes, features, tree_cuts, leaves)
             return predictions
 
-        inputs = filled_inputs([self.base or "0", *self.features], self.fill_values)
+        inputs = filled_inputs(self.features, self.fill_values)
         return rows.withColumn("predictions", matrix_column(inputs, predict))
 
     def save(self, spark: SparkSession, path: str, notes: Mapping | None = None) -> None:
-        header = {name: value for name, value in vars(self).items() if name != "trees"}
+        header = {"start": asdict(self.start), "cuts": self.cuts, "fill_values": self.fill_values}
         described = {"model": header, "importances": self.importances, "notes": notes}
         Table(spark, path).replace(small_frame(spark, self.trees, _TREE_SCHEMA), described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
         stored = Table(spark, path)
-        trees = sorted(records_of(stored.read()), key=lambda t: (t["target"], t["tree_no"]))
-        return cls(**stored.notes()["model"], trees=trees)
+        trees = sorted(records_of(stored.read()), key=_TREE_ORDER)
+        header = stored.notes()["model"]
+        return cls(LinearModel(**header["start"]), header["cuts"], trees, header["fill_values"])
 
 
 def _as_arrays(tree: dict) -> tuple:
@@ -146,23 +163,25 @@ def _bin_cuts(rows: DataFrame, n_rows: int, features: Sequence[str], max_bins: i
 
 
 def _binned_blocks(
-    rows: DataFrame, residuals: list[str], features: Sequence[str], held_out: str, cuts: list
+    rows: DataFrame, model: BoostedModel, targets: Sequence[str], held_out: str
 ) -> RDD:
     """The rows in blocks of bin codes, residuals by target, and tickets for drawing samples."""
+    cuts, start = model.cuts, model.start.coefficients
 
     def pack(matrices: Iterator[np.ndarray]) -> Iterator[dict]:
         for group in batched(matrices, BATCHES_PER_BLOCK):
             matrix = np.hstack(group)
             for is_held_out in np.unique(matrix[0]):
                 part = matrix.compress(matrix[0] == is_held_out, axis=1)
+                actuals, inputs = np.split(part[2:], [len(targets)])
                 yield {
                     "held_out": bool(is_held_out),
                     "tickets": part[1].astype(np.uint64),
-                    "residuals": dict(enumerate(part[2 : 2 + len(residuals)])),
-                    "codes": bin_codes(part[2 + len(residuals) :], cuts),
+                    "residuals": dict(enumerate(actuals - linear_output(start, inputs))),
+                    "codes": bin_codes(inputs, cuts),
                 }
 
-    return map_matrices(rows, [held_out, _TICKET, *residuals, *features], pack)
+    return map_matrices(rows, [held_out, _TICKET, *targets, *model.features], pack)
 
 
 def _partition_by_target(blocks: RDD, n_targets: int) -> RDD:
@@ -256,10 +275,9 @@ def _has_stalled(errors: list[float], settings: BoostingSettings) -> bool:
 
 def fit_boosted(
     rows: DataFrame,
-    features: Sequence[str],
+    start: LinearModel,
     targets: Sequence[str],
     settings: BoostingSettings = BoostingSettings(),
-    base: str | None = None,
     held_out: str = "false",
 ) -> BoostedModel:
     """Fit on ``rows``, which need a ``row_id`` and no null in features or targets.
@@ -270,10 +288,8 @@ def fit_boosted(
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    cuts = _bin_cuts(rows, n_rows, features, settings.max_bins)
-    model = BoostedModel(list(features), len(targets), base, cuts, trees=[])
-    residuals = [f"{target} - {base or 0}" for target in targets]
-    blocks = _binned_blocks(rows, residuals, features, held_out, cuts)
+    model = BoostedModel(start, _bin_cuts(rows, n_rows, start.features, settings.max_bins), [])
+    blocks = _binned_blocks(rows, model, targets, held_out)
     if n_rows <= FEW_ROWS:
         blocks = _partition_by_target(blocks, len(targets))
 
@@ -289,11 +305,12 @@ def fit_boosted(
             if (stage_no + 1) % STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             for target, curve in add_up(blocks.flatMap(lambda b: b["errors"].items())).items():
-                errors[target].extend(curve)
+                errors[target].extend(np.sqrt(curve))
             earlier.unpersist()
             grown += stage
     finally:
         blocks.unpersist()
 
     last_kept = {target: np.argmin(curve) if curve else np.inf for target, curve in errors.items()}
-    return replace(model, trees=[t for t in grown if t["tree_no"] <= last_kept[t["target"]]])
+    kept = [tree for tree in grown if tree["tree_no"] <= last_kept[tree["target"]]]
+    return replace(model, trees=sorted(kept, key=_TREE_ORDER))

@@ -29,6 +29,16 @@ class LinearModel:
     weights: list[list[float]]
     fill_values: dict[str, float] = field(default_factory=dict)
 
+    @classmethod
+    def repeating(cls, column: str, features: Sequence[str], n_targets: int) -> "LinearModel":
+        """The persistence forecast: the feature ``column`` as it is, at every horizon."""
+        weights = [[float(name == column)] * n_targets for name in features]
+        return cls(list(features), [0.0] * n_targets, weights)
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return np.array([self.intercepts, *self.weights])
+
     def formula(self, inputs: Sequence[str]) -> str:
         """The array of raw predictions as SQL, from SQL for each feature.
 
@@ -71,18 +81,23 @@ def filled_inputs(
     ]
 
 
+def linear_output(coefficients: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A row of predictions per target, from a row of values per feature."""
+    return coefficients[:1].T + coefficients[1:].T @ inputs
+
+
 def predict_by_choice(rows: DataFrame, models: Sequence[LinearModel], choice: str) -> DataFrame:
     """Add each row's ``predictions`` from ``models[choice]``; the models share their inputs."""
     features, fill_values = models[0].features, models[0].fill_values
     require_columns(rows, features)
-    coefficients = np.array([[model.intercepts, *model.weights] for model in models])
+    coefficients = np.array([model.coefficients for model in models])
 
     def predict(matrix: np.ndarray) -> np.ndarray:
-        predictions = np.empty((matrix.shape[1], coefficients.shape[2]))
+        predictions = np.empty((coefficients.shape[2], matrix.shape[1]))
         for chosen in np.unique(matrix[0]):
-            own, model = matrix[0] == chosen, coefficients[int(chosen)]
-            predictions[own] = model[0] + matrix[1:, own].T @ model[1:]
-        return predictions.T
+            own = matrix[0] == chosen
+            predictions[:, own] = linear_output(coefficients[int(chosen)], matrix[1:, own])
+        return predictions
 
     inputs = [choice, *filled_inputs(features, fill_values)]
     return rows.withColumn("predictions", matrix_column(inputs, predict))

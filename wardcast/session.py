@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -49,12 +50,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="wardcast-")
-        if context.getCheckpointDir() is None:
+        if not in_use or urlparse(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
