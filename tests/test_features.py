@@ -7,7 +7,13 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.tables import daily_row, feed_row, pull
 from wardcast.columns import INPATIENT_USED, OCCUPANCY
-from wardcast.operators.features import FeatureSpec, NamedFeatures, feature_columns
+from wardcast.operators.features import (
+    FeatureSpec,
+    NamedFeatures,
+    feature_columns,
+    latest_inputs,
+    training_table,
+)
 from wardcast.plans import features
 from wardcast.session import small_frame
 from wardcast.sources.files import Document
@@ -44,6 +50,14 @@ def test_serving_computes_the_features_that_training_does(spark, small_dir):
     assert_same_rows(common, expected.select("row_id", *named.names).collect())
 
 
+def test_the_latest_inputs_are_those_that_training_will_see(spark, tables, tiny_groups):
+    days = [daily_row(n, "A", date(2024, 1, 1) + timedelta(days=n), n * n % 31) for n in range(100)]
+    daily = read_table(spark, tables(capacity_daily=days), "capacity_daily")
+    latest = latest_inputs(daily.where("row_id <= 90"))
+    trained = training_table(daily).where("row_id = 90").select(latest.columns)
+    assert_same_rows(latest.collect(), trained.collect())
+
+
 def test_target_and_horizons_are_parameters(spark, tables):
     days = [daily_row(n, "A", date(2024, 1, n), **{INPATIENT_USED: 10.0 * n}) for n in range(1, 6)]
     found = features.raw_horizon_targets(spark, tables(capacity_daily=days), INPATIENT_USED, [3])

@@ -1,16 +1,20 @@
-from datetime import date
+import json
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import brute_force
-from tests.tables import daily_row, entry, feed_row, pull, stored_model
+from tests.tables import daily_row, entry, feed_row, july, pull, stored_model
 from wardcast.columns import OCCUPANCY
 from wardcast.models.boosting import BoostingSettings
-from wardcast.plans import operations, retraining, training
+from wardcast.models.serving import ServingModel
+from wardcast.operators.features import latest_inputs
+from wardcast.plans import governance, operations, retraining, serving, training
 from wardcast.settings import PromotionRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.files import Document
+from wardcast.sources.inputs import read_table
 from wardcast.sources.registry import Registry
 from wardcast.sources.store import Table
 
@@ -23,11 +27,11 @@ def test_a_training_run_resumes_and_stages_the_better_model(spark, small_dir, ou
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(training, "boost", stop)
-        training.train_and_register(spark, small_dir, out, boosting=QUICK)
+        training.train_and_register(spark, small_dir, out, "run", boosting=QUICK)
     monkeypatch.setattr(training, "training_table", stop)
     monkeypatch.setattr(training.CrossProducts, "of", stop)
     naive, ridge, boosted = training.train_and_register(
-        spark, small_dir, out, boosting=QUICK
+        spark, small_dir, out, "run", boosting=QUICK
     ).collect()
 
     table = brute_force.training_table(small_dir).sort_values(["date", "row_id"])
@@ -45,16 +49,50 @@ def test_a_training_run_resumes_and_stages_the_better_model(spark, small_dir, ou
     assert [row for row in (naive, ridge, boosted) if row.registered] == [winner]
     staged = Registry(spark, f"{out}/registry").lookup(f"occupancy_{winner.model}", "Staging")
     assert staged.artifact_path == f"{out}/runs/run/models/{winner.model}"
-    saved = Document(spark, f"{out}/runs/run/models/ridge").read()
-    assert len(saved["model"]["fill_values"]) == 65 and len(
-        saved["notes"]["metrics"]["by_horizon"]
-    ) == 7
+    path = f"{out}/runs/run/models/ridge"
+    assert len(ServingModel.load(spark, path).fitted.fill_values) == 65
+    assert len(Document(spark, f"{path}/card").read()["metrics"]["by_horizon"]) == 7
     with pytest.raises(ValueError, match="other parameters"):
-        training.train_and_register(spark, small_dir, out, alpha=2.0)
+        training.train_and_register(spark, small_dir, out, "run", alpha=2.0)
+
+
+def test_a_boosted_model_goes_from_training_to_serving_and_back(spark, tables, out):
+    # The third day's value depends on today's in a way that no linear model can follow.
+    cycle = [10.0 + (7 * n * n + 3 * n) % 47 * 5 for n in range(47)]
+    first_day = date(2023, 1, 1)
+    days = [daily_row(n, "A", first_day + timedelta(days=n), cycle[n % 47]) for n in range(470)]
+    name = "occupancy_boosted"
+    data_dir = tables(
+        capacity_daily=days,
+        registry_log=[entry(1, 1, name=name)],
+        stored_models=[stored_model(1, {OCCUPANCY: 1.0})],
+    )
+    settings = BoostingSettings(3, 6, 1.0, row_share=1, column_share=1, patience=None)
+    results = training.train_and_register(spark, data_dir, out, horizons=[3], boosting=settings)
+    assert results.where("registered").first().model == "boosted"
+
+    staged = Registry(spark, f"{out}/registry").lookup(name, "Staging")
+    governance.promote_run(
+        spark, data_dir, staged.run_id, out, rules=PromotionRules(("beats_naive",))
+    )
+    (forecast,) = serving.daily_forecast_batch(spark, data_dir, out, name).collect()
+    assert (forecast.horizon, forecast.model_version) == (3, str(staged.run_id))
+    assert forecast.y_pred == pytest.approx(cycle[472 % 47], abs=25)
+
+    inputs = latest_inputs(read_table(spark, data_dir, "capacity_daily")).drop("date")
+    body = json.dumps({"features": inputs.first().asDict()})
+    queue = [{"request_id": n, "received_at": july(1), "body": b} for n, b in enumerate([body, ""])]
+    answered, refused = sorted(
+        serving.request_scoring_audit(spark, tables(predict_requests=queue), out, name).collect()
+    )
+    assert (answered.y_pred_3, refused.y_pred_3) == (pytest.approx(forecast.y_pred), None)
+
+    governance.model_rollback(spark, data_dir, out)
+    assert serving.daily_forecast_batch(spark, data_dir, out, name).first().model_version == "1"
 
 
 def test_nothing_is_trained_on_invalid_or_empty_data(spark, awkward_dir, empty_dir, out):
-    assert training.train_and_register(spark, awkward_dir, out).isEmpty()
+    assert training.train_and_register(spark, awkward_dir, out, "run").isEmpty()
     assert "no_duplicates" in Path(out, "runs/run/stages/validation.json").read_text()
     assert not Path(out, "runs/run/models").exists()
     assert training.train_and_register(spark, empty_dir).isEmpty()

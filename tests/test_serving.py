@@ -23,8 +23,8 @@ MODELS = [stored_model(1, {OCCUPANCY: 1.0}, training_max=30.0), stored_model(2,
         ([entry(1, 1, "Staging"), entry(2, 404)], None),
     ],
 )
-def test_production_serves_before_staging(spark, tables, log, run_id):
-    model = serving.serving_model(spark, tables(registry_log=log, stored_models=MODELS))
+def test_production_serves_before_staging(spark, tables, out, log, run_id):
+    model = serving.serving_model(spark, tables(registry_log=log, stored_models=MODELS), out)
     assert (model and model.run_id) == run_id
 
 

@@ -67,6 +67,12 @@ def test_replayed_batches_and_known_keys_are_not_added_again(table, rows):
     assert content(table) == {("a", 1, 1), ("a", 2, 2)}
 
 
+def test_an_update_under_another_partitioning_is_refused(spark, table, rows):
+    table.replace(rows(("a", 1, 1)))
+    with pytest.raises(ValueError, match="partitioned by shelf"):
+        Table(spark, table.path).upsert(rows(("a", 1, 2)), ["key"], ["version"])
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, out):
     document = Document(spark, out)
     document.write("first")

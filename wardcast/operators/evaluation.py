@@ -29,16 +29,20 @@ def with_occupancy(
     return lookup(forecasts, actuals.withColumnRenamed("date", on), ["state", on])
 
 
+def each_horizon(predicted: DataFrame, horizons: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    """A row per element of ``predictions``: ``keep``, its ``index``, ``y_pred`` and ``horizon``."""
+    # For an inner explode Spark would add a test for empty arrays, and run the model twice.
+    each = predicted.selectExpr(*keep, "posexplode_outer(predictions) as (index, y_pred)")
+    return derive(each, horizon=f"{array(map(str, horizons))}[index]")
+
+
 def by_horizon(
     predicted: DataFrame, horizons: Sequence[int] = HORIZONS, keep: Sequence[str] = DAY_KEY
 ) -> DataFrame:
     """One ``y_true`` and ``y_pred`` per row and horizon, from its targets and ``predictions``."""
     actuals = f"{array(map(target_name, horizons))} as actuals"
-    # For an inner explode Spark would add a test for empty arrays, and run the model twice.
-    each = "posexplode_outer(predictions) as (at, y_pred)"
-    pairs = predicted.selectExpr("row_id", *keep, actuals, each)
-    horizon = f"{array(map(str, horizons))}[at] as horizon"
-    return pairs.selectExpr("row_id", horizon, *keep, "actuals[at] as y_true", "y_pred")
+    pairs = each_horizon(predicted, horizons, ["row_id", *keep, actuals])
+    return pairs.selectExpr("row_id", "horizon", *keep, "actuals[index] as y_true", "y_pred")
 
 
 def metrics_by_slices(

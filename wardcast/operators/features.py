@@ -50,6 +50,12 @@ class FeatureSpec:
     rolled: tuple[str, ...] = (OCCUPANCY, UTILIZATION)
     windows: tuple[int, ...] = (7, 14, 30)
 
+    def __post_init__(self):
+        if unknown := sorted({self.target, *self.lagged, *self.rolled} - set(self.measures)):
+            raise ValueError(f"{unknown} are not among the measures")
+        if not self.horizons or min(*self.horizons, *self.lags, *self.windows, 1) < 1:
+            raise ValueError("Horizons, lags and windows must be positive, with a horizon at least")
+
     @property
     def targets(self) -> list[str]:
         return [target_name(horizon) for horizon in self.horizons]
@@ -94,15 +100,10 @@ def _rolling_features(measure: str, windows: Sequence[int]) -> tuple[dict, dict]
     return sums, features
 
 
-def training_table(
-    daily: DataFrame, spec: FeatureSpec = FeatureSpec(), test_rows: int | None = None
-) -> DataFrame:
-    """The row key, all inputs, the targets and the last target's date, in one shuffle by state.
-
-    Gaps take the state's median. Inputs that reach back before a state's first row are 0, and
-    rows too late to have every target are left out. With ``test_rows``, a column ``split`` holds
-    out that many of each state's last remaining rows.
-    """
+def _model_inputs(
+    daily: DataFrame, spec: FeatureSpec, ahead: dict[str, Nearby], last_only: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Numbered rows with the columns ``ahead``, and the SQL that selects all inputs from them."""
     flags = {missing_flag(name): f"int({name} is null)" for name in spec.measures}
     fetched = [(name, rows) for name in spec.lagged for rows in spec.lags]
     past, sums = {lag_name(*pair): f"coalesce({lag_name(*pair)}, 0)" for pair in fetched}, {}
@@ -112,20 +113,44 @@ def training_table(
         past, sums = past | rolling, sums | own_sums
     earlier = {lag_name(*pair): lag(*pair) for pair in fetched}
     calendar = {**CALENDAR_FEATURES, "is_weekend": "int(weekday(date) >= 5)"}
+
+    history = state_histories(daily, spec.measures)
+    history = fill_with_own_medians(history, spec.measures, flags).numbered()
+    history = _end_of(history, 1, earlier) if last_only else history.nearby(earlier | ahead)
+    computed = [f"{sql} as {name}" for name, sql in (past | calendar).items()]
+    return history.derive(sums).rows, [*spec.measures, *flags, *computed]
+
+
+def _end_of(history: Series, last_rows: int, past: dict[str, Nearby]) -> Series:
+    """The last rows of a numbered history with ``past``, which is computed for no earlier ones."""
+    reach = max((function.before for function in past.values()), default=0)
+    needed = history.where(f"position_total - position < {last_rows + reach}")
+    return needed.nearby(past).where(f"position_total - position < {last_rows}")
+
+
+def training_table(
+    daily: DataFrame, spec: FeatureSpec = FeatureSpec(), test_rows: int | None = None
+) -> DataFrame:
+    """The row key, all inputs, the targets and the last target's date, in one shuffle by state.
+
+    Gaps take the state's median. Inputs that reach back before a state's first row are 0, and
+    rows too late to have every target are left out. With ``test_rows``, a column ``split`` holds
+    out that many of each state's last remaining rows.
+    """
     future = {target_name(horizon): lead(spec.target, horizon) for horizon in spec.horizons}
     future[LAST_TARGET_DATE] = lead("date", max(spec.horizons))
-    n_usable = f"position_total - {max(spec.horizons)}"
+    rows, inputs = _model_inputs(daily, spec, future)
+    columns = [*ROW_KEY, *inputs, *future]
+    if test_rows is not None:
+        n_usable = f"position_total - {max(spec.horizons)}"
+        columns.append(f"{last_rows_split(test_rows, n_usable)} as split")
+    return rows.where(f"{LAST_TARGET_DATE} is not null").selectExpr(*columns)
+
 
-    history = fill_with_own_medians(state_histories(daily, spec.measures), spec.measures, flags)
-    rows = history.numbered().nearby(earlier | future).derive(sums).rows
-    return rows.where(f"{LAST_TARGET_DATE} is not null").selectExpr(
-        *ROW_KEY,
-        *spec.measures,
-        *flags,
-        *(f"{sql} as {name}" for name, sql in (past | calendar).items()),
-        *future,
-        *([] if test_rows is None else [f"{last_rows_split(test_rows, n_usable)} as split"]),
-    )
+def latest_inputs(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """The training table's inputs for each state's last row, which has no targets yet."""
+    rows, inputs = _model_inputs(daily, spec, {}, last_only=True)
+    return rows.selectExpr(*ROW_KEY, *inputs)
 
 
 def feature_columns(table: DataFrame, targets: Sequence[str]) -> list[str]:
@@ -177,8 +202,6 @@ class NamedFeatures:
         if last_rows is None:
             history = history.nearby(self.past)
         else:
-            reach = max((function.before for function in self.past.values()), default=0)
-            needed = history.numbered().where(f"position_total - position < {last_rows + reach}")
-            history = needed.nearby(self.past).where(f"position_total - position < {last_rows}")
+            history = _end_of(history.numbered(), last_rows, self.past)
         zero_before_start = {name: f"coalesce({name}, 0)" for name in self.past}
         return history.derive(zero_before_start | CALENDAR_FEATURES)

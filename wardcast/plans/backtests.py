@@ -139,12 +139,8 @@ def model_ranking(
 ) -> DataFrame:
     """Rank the versions month by month, on just the cases that all of them forecast."""
     case = ["state", "forecast_date", "target_date"]
-    newest = latest(
-        _forecasts(spark, data_dir).drop("horizon"), [
-            *case,
-            "model_version",
-        ], ["written_at", "y_pred"]
-    )
+    made = _forecasts(spark, data_dir)
+    newest = latest(made, [*case, "model_version"], ["written_at", "y_pred"])
     pairs = derive(
         evaluation.with_occupancy(newest, read_table(spark, data_dir, "capacity_daily")),
         month=month_start("forecast_date"),

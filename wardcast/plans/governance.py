@@ -67,19 +67,26 @@ def promote_run(
     artifact_path: str | None = None,
     rules: PromotionRules = PromotionRules(),
 ) -> DataFrame:
-    """Put one run into Production, or fail naming the gates that it does not pass."""
-    runs = read_table(spark, data_dir, "training_runs")
+    """Put one run into Production, or fail naming the gates that it does not pass.
+
+    The run may be one of the inputs or one trained into ``output_dir``. Unless given, its artifact
+    is that of its latest registration.
+    """
+    given = read_table(spark, data_dir, "training_runs")
+    runs = Table(spark, f"{output_dir}/training_runs").added_to(given)
     candidate = runs.where(f"run_id = {run_id} and {_COMPLETED}")
-    verdict = gates.judge_runs(candidate, runs, rules).select("failed").first()
+    verdict = gates.judge_runs(candidate, runs, rules).first()
     if verdict is None:
         raise LookupError(f"There is no completed run {run_id}")
     if verdict.failed:
         raise gates.ReleaseBlocked(run_id, verdict.failed)
-    entry = derive(
-        candidate, artifact_path=text(artifact_path) if artifact_path else "string(null)"
-    )
+
     registry = Registry(spark, f"{output_dir}/registry")
-    registry.register(entry, PRODUCTION, f"promote {run_id} at {utc_now().isoformat()}")
+    if artifact_path is None:
+        log = registry.added_to(read_table(spark, data_dir, "registry_log"))
+        known = log.where(f"run_id = {run_id} and artifact_path is not null")
+        (artifact_path,) = known.selectExpr("max_by(artifact_path, registered_at)").first()
+    registry.register_run(verdict.asDict(), PRODUCTION, artifact_path)
     return registry.current().where(f"run_id = {run_id} and stage = {text(PRODUCTION)}")
 
 
@@ -224,12 +231,12 @@ def golden_set_create(
         return small_frame(spark, [], PAIR_SCHEMA)
 
     model, tail = ServingModel.from_row(newest), test_rows + len(HORIZONS)
-    history = NamedFeatures.among([OCCUPANCY, *model.linear.features]).compute(
+    history = NamedFeatures.among([OCCUPANCY, *model.fitted.features]).compute(
         read_table(spark, data_dir, "capacity_daily"), last_rows=tail
     )
     targets = {horizon: target_name(horizon) for horizon in HORIZONS}
     held_out = with_targets(history.where(f"position_total > {tail}"), OCCUPANCY, targets).rows
-    predicted = derive(held_out, predictions=model.linear.formula(model.history_inputs))
+    predicted = model.predict(held_out, model.history_inputs)
 
     out = output_folder(spark, output_dir)
     pairs = derive(by_horizon(predicted), run_id=f"{model.run_id}L")

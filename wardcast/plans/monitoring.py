@@ -10,7 +10,7 @@ from wardcast.operators.alerts import alerts_from_drift, alerts_from_health
 from wardcast.operators.distributions import value_counts
 from wardcast.operators.feed import with_numbers
 from wardcast.operators.reports import REPORT_KIND
-from wardcast.operators.validation import check_health
+from wardcast.operators.validation import as_one_pull, check_health
 from wardcast.session import output_folder, records_of, small_frame, together
 from wardcast.settings import SERVING_MODEL, DriftRules, HealthRules
 from wardcast.sources.baseline import Baseline
@@ -89,15 +89,10 @@ def monitor_batch(
     """
     spark, now, features = batch.sparkSession, utc_now(), baseline.features()
     health_rules = HealthRules(required_columns=tuple(features))
-    arrival = small_frame(
-        spark,
-        [{"pull_id": 0, "pulled_at": as_of or now, "header": header}],
-        "pull_id int, pulled_at timestamp, header array<string>",
-    )
 
     def judge_health() -> tuple[dict, list[dict], list[dict]]:
-        cells = batch.selectExpr("*", "0 as pull_id")
-        health, frame = _settled(check_health(cells, arrival, health_rules))
+        rows, pull = as_one_pull(batch, header, as_of or now)
+        health, frame = _settled(check_health(rows, pull, health_rules))
         alerts = records_of(alerts_from_health(frame).drop("pull_id"))
         return health, alerts, records_of(_missingness(baseline, frame, rules))
 

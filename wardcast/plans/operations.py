@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import DAY_KEY, MEASURES
 from wardcast.functions.sql import derive, instant, named
-from wardcast.models.serving import ServingModel
 from wardcast.operators.feed import with_numbers
 from wardcast.operators.validation import check_health
 from wardcast.plans import ingest
 from wardcast.plans.drift import stored_baseline
 from wardcast.plans.monitoring import monitor_batch
-from wardcast.plans.serving import publish_forecasts, write_forecast_batch
+from wardcast.plans.serving import publish_forecasts, serving_model, write_forecast_batch
 from wardcast.session import output_folder, records_of, small_frame, spread, together
 from wardcast.settings import MONITORING_START, SERVING_MODEL, PullRules
 from wardcast.sources.baseline import Baseline
@@ -27,17 +26,6 @@ LEDGER_SCHEMA = (
 )
 
 
-def _current_model(spark: SparkSession, data_dir: str, out: str, name: str) -> ServingModel | None:
-    """The serving model, counting the promotions and rollbacks made in the output folder."""
-    log = Table(spark, f"{out}/registry/history")
-    models = Table(spark, f"{out}/stored_models")
-    return ServingModel.find(
-        log.added_to(read_table(spark, data_dir, "registry_log")),
-        models.added_to(read_table(spark, data_dir, "stored_models")),
-        name,
-    )
-
-
 def _health_and_drift(arrived: DataFrame, pulls: DataFrame, baseline: Baseline) -> DataFrame:
     """Each pull's health, its highest stability index, and how many measures have drifted."""
     bins, by = baseline.bins(), ["pull_id"]
@@ -69,7 +57,7 @@ def daily_operations_run(
         lambda: ingest.screen_new_pulls(pulls, feed, ledger, out, rules),
         lambda: ingest.current_table(spark, out, read_table(spark, data_dir, "capacity_daily")),
         lambda: stored_baseline(spark, data_dir, out, start),
-        lambda: _current_model(spark, data_dir, out, model_name),
+        lambda: serving_model(spark, data_dir, out, model_name),
     )
     if screened is None:
         return ledger.added_to(small_frame(spark, [], LEDGER_SCHEMA))

@@ -1,5 +1,7 @@
 """Making forecasts: the daily batch, queued requests, and the table that planners read."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import HORIZONS
@@ -11,6 +13,7 @@ from wardcast.session import materialize, output_folder, small_frame, together
 from wardcast.settings import SERVING_MODEL
 from wardcast.sources.files import Document, utc_now
 from wardcast.sources.inputs import SCHEMAS, read_table
+from wardcast.sources.registry import Registry, serving_entry
 from wardcast.sources.store import Table
 
 FORECAST_SCHEMA = (
@@ -32,13 +35,25 @@ BY_ARRIVAL = week_start(utc_day("received_at"))
 
 
 def serving_model(
-    spark: SparkSession, data_dir: str, model_name: str = SERVING_MODEL
+    spark: SparkSession, data_dir: str, out: str, model_name: str = SERVING_MODEL
 ) -> ServingModel | None:
-    return ServingModel.find(
-        read_table(spark, data_dir, "registry_log"),
-        read_table(spark, data_dir, "stored_models"),
-        model_name,
-    )
+    """The name's Production model, or its Staging model if it has never had one.
+
+    Trainings, promotions and rollbacks made in the folder ``out`` count like those in the inputs.
+    """
+    log = Registry(spark, f"{out}/registry").added_to(read_table(spark, data_dir, "registry_log"))
+    stored = read_table(spark, data_dir, "stored_models")
+    entry = serving_entry(log, model_name).join(stored, "run_id", "left").first()
+    if entry is None:
+        return None
+    own_runs = Table(spark, f"{out}/training_runs")
+    if entry.terms is not None:
+        model = ServingModel.from_row(entry)
+    elif own_runs.exists() and own_runs.read().where(f"run_id = {entry.run_id}").first():
+        model = ServingModel.load(spark, entry.artifact_path)
+    else:
+        return None
+    return replace(model, model_name=model_name, stage=entry.stage)
 
 
 def write_forecast_batch(model: ServingModel, daily: DataFrame, out: str) -> tuple[DataFrame, dict]:
@@ -71,34 +86,39 @@ def daily_forecast_batch(
     model_name: str = SERVING_MODEL,
 ) -> DataFrame:
     """Forecast each state's next seven days with the serving model; no model, no forecasts."""
-    model = serving_model(spark, data_dir, model_name)
+    out = output_folder(spark, output_dir)
+    model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], FORECAST_SCHEMA)
     daily = read_table(spark, data_dir, "capacity_daily")
-    forecasts, _ = write_forecast_batch(model, daily, output_folder(spark, output_dir))
+    forecasts, _ = write_forecast_batch(model, daily, out)
     return forecasts.drop("raw_pred")
 
 
 def forecast_explanations(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     model_name: str = SERVING_MODEL,
     horizon: int = HORIZONS[-1],
     top: int = 3,
 ) -> DataFrame:
     """The features that move each state's forecast furthest from that of a typical day."""
-    model = serving_model(spark, data_dir, model_name)
+    out = output_folder(spark, output_dir)
+    model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], EXPLANATION_SCHEMA)
-    linear, terms = model.linear, []
+    if not model.is_linear:
+        raise ValueError(f"Only a linear model can be explained, and run {model.run_id} is none")
+    linear, column, terms = model.fitted, model.horizons.index(horizon), []
     for term_no, (name, value) in enumerate(zip(linear.features, model.history_inputs)):
-        weight, typical = linear.weights[term_no][horizon - 1], linear.fill_values[name]
+        weight, typical = linear.weights[term_no][column], linear.fill_values[name]
         contribution = f"{number(weight)} * ({value} - {number(typical)})"
         order = {"rank": f"-abs({contribution})", "term_no": str(term_no)}
         shown = {"feature": text(name), "feature_value": value, "contribution": contribution}
         terms.append(struct(order | shown))
     daily = read_table(spark, data_dir, "capacity_daily")
-    strongest = model.history_features.compute(daily, last_rows=1).rows.selectExpr(
+    strongest = model.last_rows(daily).selectExpr(
         "state", "date", f"posexplode(slice(sort_array({array(terms)}), 1, {top})) as (index, term)"
     )
     return strongest.selectExpr(
@@ -132,18 +152,19 @@ def request_scoring_audit(
     model_name: str = SERVING_MODEL,
 ) -> DataFrame:
     """Score the queued requests in bulk, reject unusable ones, and keep the audit log."""
-    model = serving_model(spark, data_dir, model_name)
+    out = output_folder(spark, output_dir)
+    model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], SCORED_REQUEST_SCHEMA)
     scored = materialize(model.score_requests(read_table(spark, data_dir, "predict_requests")))
-    log_requests(model, scored, output_folder(spark, output_dir))
+    log_requests(model, scored, out)
     flagged = "array_contains(array_compact(horizon_flags), {})".format
     return scored.select(
         "request_id",
         "status",
         "missing",
         *named(
-            {f"y_pred_{horizon}": f"predictions[{horizon - 1}]" for horizon in HORIZONS},
+            {f"y_pred_{days}": f"predictions[{at}]" for at, days in enumerate(model.horizons)},
             any_negative=flagged(text(bounds.NEGATIVE_FLAG)),
             any_excessive=flagged(text(bounds.EXCESSIVE_FLAG)),
         ),

@@ -56,6 +56,11 @@ class Folder:
         names = (listing[index].getPath().getName() for index in range(len(listing)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, found without fetching all names."""
+        matches = self._system.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def first_line(self, name: str) -> str:
         """The first line of a text file, which may be compressed in any way that Spark reads."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
@@ -102,10 +107,10 @@ class Document:
 
     def latest(self) -> tuple[int, Any]:
         """The current version's number and content; ``(0, None)`` before the first."""
-        names = self._folder.names()
-        if not names:
+        name = self._folder.last_name("[0-9]*.json")
+        if name is None:
             return 0, None
-        return int(names[-1].removesuffix(".json")), self._folder.read_json(names[-1])
+        return int(name.removesuffix(".json")), self._folder.read_json(name)
 
     def read(self) -> Any:
         version, content = self.latest()

@@ -1,12 +1,12 @@
 """The model registry: every registration ever made, and the one that holds each stage."""
 
-from datetime import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardcast.functions.sql import derive, instant, text
 from wardcast.operators.keyed import latest
-from wardcast.session import together
+from wardcast.session import small_frame, together
 from wardcast.sources.files import utc_now
 from wardcast.sources.inputs import SCHEMAS
 from wardcast.sources.store import Table
@@ -49,7 +49,13 @@ class Registry:
         )
         return self
 
-    def register(self, runs: DataFrame, stage: str, request: str, at: datetime | None = None):
+    def register_run(self, run: Mapping, stage: str, artifact_path: str | None) -> "Registry":
+        """Put one ``run``, given by its ``model_name`` and ``run_id``, at a stage as of now."""
+        schema = "model_name string, run_id bigint, artifact_path string"
+        entry = small_frame(self._spark, [{**run, "artifact_path": artifact_path}], schema)
+        return self.register(entry, stage, f"run {run['run_id']} at {utc_now()}")
+
+    def register(self, runs: DataFrame, stage: str, request: str) -> "Registry":
         """Put ``runs`` (``model_name``, ``run_id``, ``artifact_path``) at a stage.
 
         Entry ids derive from the name of the ``request``, so repeating it registers nothing new.
@@ -58,7 +64,7 @@ class Registry:
         digest = f"xxhash64({text(request)}, {text(stage)}, model_name)"
         entry_id = f"-1 - shiftrightunsigned({digest}, 1)"
         entries = derive(
-            runs, stage=text(stage), entry_id=entry_id, registered_at=instant(at or utc_now())
+            runs, stage=text(stage), entry_id=entry_id, registered_at=instant(utc_now())
         )
         if self._current.exists():
             # The new entry must outrank the holder even if that was stamped by a faster clock.
@@ -75,6 +81,10 @@ class Registry:
     def history(self) -> DataFrame:
         return self._history.read()
 
+    def added_to(self, log: DataFrame) -> DataFrame:
+        """The entries of ``log`` together with this registry's, if it has any."""
+        return self._history.added_to(log)
+
     def current(self) -> DataFrame:
         """One row per model name and stage."""
         return self._current.read()

@@ -165,6 +165,8 @@ class Table:
 
     def _current(self) -> tuple[int, dict]:
         version, state = self._manifest.latest()
+        if state and state["partition_by"] != self._partition:
+            raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
         return version, state or {"partitions": {}}
 
     def _commit(self, version, state, rows, dropped=(), batch_id=None, notes=None) -> "Table":
@@ -176,6 +178,7 @@ class Table:
         manifest = {
             "format": self._format,
             "schema": rows.schema.jsonValue(),
+            "partition_by": self._partition,
             "partitions": partitions,
             "batch_id": state.get("batch_id", -1) if batch_id is None else batch_id,
             "notes": state.get("notes") if notes is None else notes,

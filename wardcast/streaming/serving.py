@@ -6,6 +6,7 @@ from wardcast.columns import FEED_ORDER, OCCUPANCY
 from wardcast.functions.metrics import error_metrics
 from wardcast.functions.sql import derive, named, number
 from wardcast.functions.times import minutes_between, time_slot, utc_day, utc_hour, week_start
+from wardcast.operators.evaluation import each_horizon
 from wardcast.operators.feed import typed_rows
 from wardcast.operators.keyed import lookup
 from wardcast.plans.serving import BY_ARRIVAL, log_requests, serving_model
@@ -30,21 +31,18 @@ def stream_request_scoring(
 
     Predictions, audit lines and rejected requests are each appended only for ids that they lack.
     """
-    model = serving_model(spark, data_dir, model_name)
+    out = output_folder(spark, output_dir)
+    model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], PREDICTION_SCHEMA)
-    out = output_folder(spark, output_dir)
     table = Table(spark, f"{out}/live_predictions", BY_ARRIVAL)
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(model.score_requests(batch)) as scored:
-            spread = scored.selectExpr("*", "posexplode(predictions) as (index, y_pred)")
-            predictions = spread.selectExpr(
-                "request_id",
-                "index + 1 as horizon",
-                "received_at",
-                "y_pred",
-                "horizon_flags[index] as flag",
+            kept = ["request_id", "received_at", "horizon_flags"]
+            each = each_horizon(scored.where("status = 'ok'"), model.horizons, kept)
+            predictions = each.selectExpr(
+                "request_id", "horizon", "received_at", "y_pred", "horizon_flags[index] as flag"
             )
             together(
                 spark,
