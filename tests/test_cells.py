@@ -9,8 +9,8 @@ from tests.awkward_tables import BAD_DATES, BAD_NUMBERS, BROKEN_BODIES, ODD_NUMB
 from wardcast.functions.cells import as_day
 from wardcast.functions.sql import number, text
 from wardcast.operators.feed import with_numbers
+from wardcast.operators.json_bodies import parse_bodies
 from wardcast.session import small_frame
-from wardcast.sources.json_bodies import parse_bodies
 
 
 def expected_number(cell):

@@ -7,13 +7,11 @@ from wardcast.functions.sql import array, named, struct, text
 
 def _alert(check: str, severity: str, observed: str, message: str, subject: str = "''") -> str:
     return struct(
-        {
-            "check_name": text(check),
-            "subject": subject,
-            "severity": severity,
-            "observed": f"double({observed})",
-            "message": message,
-        }
+        check_name=text(check),
+        subject=subject,
+        severity=severity,
+        observed=f"double({observed})",
+        message=message,
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import array, named, struct, text
 from wardcast.functions.times import parse_utc
+from wardcast.operators.json_bodies import parse_bodies
 from wardcast.operators.keyed import latest
-from wardcast.sources.json_bodies import parse_bodies
 
 REPORT_KIND = "monitoring_report"
 HEALTH_CHECKS = ("schema", "completeness", "duplicates", "freshness")

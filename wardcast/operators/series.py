@@ -191,6 +191,7 @@ class Series:
                 placed = self.running("sum", {"_place": "1"}).oversized
             before = max(function.before for function in columns.values())
             after = max(function.after for function in columns.values())
+            # Many small blocks hash evenly over the tasks; none is shorter than what it borrows.
             size = max(max_group_rows(self.ordinary.sparkSession) // 8, before + after, 1)
             needed_in = f"sequence((_place - {after}) div {size}, (_place + {before}) div {size})"
             copies = derive(placed, _block=f"explode({needed_in})")

@@ -59,9 +59,7 @@ def fit_state_medians(training: DataFrame, path: str) -> None:
     spark = training.sparkSession
     by_state, overall = together(
         spark,
-        lambda: materialize(
-            imputation.group_medians(state_histories(training, MEASURES), MEASURES)
-        ),
+        lambda: imputation.group_medians(state_histories(training, MEASURES), MEASURES),
         lambda: imputation.overall_medians(training, MEASURES),
     )
     Table(spark, path).replace(by_state, {name: overall.get(name, 0.0) for name in MEASURES})

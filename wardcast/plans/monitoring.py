@@ -148,10 +148,14 @@ def monitor_csv_batch(
     as_of: datetime | None = None,
     rules: DriftRules = DriftRules(),
     model_name: str = SERVING_MODEL,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Check a CSV batch against a stored baseline, add a report, and give each feature's drift."""
+    """Check a CSV batch against a stored baseline, add a report, and give each feature's drift.
+
+    Turn ``multi_line`` off if no cell holds a line break.
+    """
     baseline = Baseline(spark, baseline_path)
-    cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()])
+    cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()], multi_line)
     report_dir = f"{output_folder(spark, output_dir)}/reports/{model_name}"
     verdict = monitor_batch(cells, header, baseline, report_dir, as_of, rules)
     return verdict.selectExpr("inline(features)", "overall_drift", "severity").drop("ks_p_value")

@@ -60,12 +60,10 @@ def prediction_monitor_run(
     }
     checks = array(
         struct(
-            {
-                "name": text(name),
-                "observed": f"double({figure})",
-                "threshold": number(limit),
-                "passed": f"{figure} {within} {number(limit)}",
-            }
+            name=text(name),
+            observed=f"double({figure})",
+            threshold=number(limit),
+            passed=f"{figure} {within} {number(limit)}",
         )
         for name, (figure, within, limit) in limits.items()
     )

@@ -9,7 +9,7 @@ from wardcast.functions import bounds
 from wardcast.functions.sql import array, derive, named, number, struct, text
 from wardcast.functions.times import month_start, utc_day, week_start
 from wardcast.models.serving import ServingModel
-from wardcast.session import materialize, output_folder, small_frame, together
+from wardcast.session import materialize, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL
 from wardcast.sources.files import Document, utc_now
 from wardcast.sources.inputs import SCHEMAS, read_table
@@ -156,7 +156,8 @@ def request_scoring_audit(
     model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], SCORED_REQUEST_SCHEMA)
-    scored = materialize(model.score_requests(read_table(spark, data_dir, "predict_requests")))
+    requests = spread(read_table(spark, data_dir, "predict_requests"), "request_id")
+    scored = materialize(model.score_requests(requests))
     log_requests(model, scored, out)
     flagged = "array_contains(array_compact(horizon_flags), {})".format
     return scored.select(

@@ -1,4 +1,8 @@
-"""Landed CSV files. Every column is declared as text, so a bad cell never costs its row."""
+"""Landed CSV files. Every column is declared as text, so a bad cell never costs its row.
+
+A file whose cells may hold line breaks (``multi_line``) has to be read by one task. Without them,
+large files are split like any other.
+"""
 
 import csv
 from collections import defaultdict
@@ -22,29 +26,38 @@ def _header_in(folder: Folder, name: str) -> list[str]:
     return next(csv.reader([line]), [])
 
 
-def _read_cells(
-    spark: SparkSession, paths: list[str], header: Sequence[str], columns: Sequence[str], *more: str
+def _read_files(
+    spark: SparkSession, paths: list[str], header: Sequence[str], multi_line: bool
 ) -> DataFrame:
-    """``columns`` from files that share ``header``; one that is not spelled so there is null."""
+    """Files that share ``header``; Spark checks each file's own against it."""
     schema = StructType([StructField(name, StringType()) for name in header])
-    files = spark.read.load(paths, "csv", schema, enforceSchema="false", **CSV_OPTIONS)
-    cells = [name if name in header else f"string(null) as {name}" for name in columns]
-    return files.selectExpr(*more, *cells)
+    options = {**CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False}
+    return spark.read.load(paths, "csv", schema, **options)
+
+
+def _cells(header: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """A column that the header does not spell exactly so is null."""
+    return [name if name in header else f"string(null) as {name}" for name in columns]
 
 
 def read_batch(
-    spark: SparkSession, path: str, columns: Sequence[str]
+    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
 ) -> tuple[DataFrame, list[str]]:
     """The cells and the header of one batch, which is a file or a folder of files."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     header = _header_in(Folder(spark, parent or "."), name)
     if not header:
         raise FileNotFoundError(f"No CSV file with a header at {path}")
-    return _read_cells(spark, [str(path)], header, columns), header
+    files = _read_files(spark, [str(path)], header, multi_line)
+    return files.selectExpr(*_cells(header, columns)), header
 
 
 def read_landed_pulls(
-    spark: SparkSession, landing_dir: str, pull_ids: Iterable[int], columns: Sequence[str]
+    spark: SparkSession,
+    landing_dir: str,
+    pull_ids: Iterable[int | str],
+    columns: Sequence[str],
+    multi_line: bool = True,
 ) -> DataFrame:
     """``pull_id`` and ``columns`` from the ``pull_id=N`` folders of a landing zone.
 
@@ -61,9 +74,8 @@ def read_landed_pulls(
     folder = "element_at(split(_metadata.file_path, '/'), -2)"
     pull = f"bigint(substring({folder}, {len(PULL_FOLDER_PREFIX) + 1})) as pull_id"
     groups = [
-        _read_cells(
-            spark, paths, header, columns, pull
-        ) for header, paths in paths_by_header.items()
+        _read_files(spark, paths, header, multi_line).selectExpr(pull, *_cells(header, columns))
+        for header, paths in paths_by_header.items()
     ]
     schema = ", ".join(["pull_id bigint", *(f"{name} string" for name in columns)])
     return reduce(DataFrame.unionByName, groups, small_frame(spark, [], schema))

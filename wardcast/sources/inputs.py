@@ -8,6 +8,7 @@ from wardcast.columns import MEASURES
 from wardcast.functions.cells import nan_to_null
 from wardcast.functions.metrics import METRICS
 from wardcast.functions.sql import day, struct
+from wardcast.sources.files import Folder
 
 _METRICS_TYPE = f"struct<{', '.join(f'{name}: double' for name in METRICS)}>"
 
@@ -132,5 +133,8 @@ def stream_table(
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; a pattern matches a single file too.
-    return _without_nan(reader.parquet(f"{data_dir}/{{{table}.parquet}}"), SCHEMAS[table])
+    name = f"{table}.parquet"
+    if Folder(spark, data_dir).is_file(name):
+        # The file source takes a plain path for a folder, but a pattern may match a single file.
+        name = f"{{{name}}}"
+    return _without_nan(reader.parquet(f"{data_dir}/{name}"), SCHEMAS[table])

@@ -169,7 +169,16 @@ class Table:
             raise ValueError(f"{self.path} is partitioned by {state['partition_by']}")
         return version, state or {"partitions": {}}
 
-    def _commit(self, version, state, rows, dropped=(), batch_id=None, notes=None) -> "Table":
+    def _commit(
+        self,
+        version: int,
+        state: dict,
+        rows: DataFrame,
+        dropped: Collection[str] = (),
+        batch_id: int | None = None,
+        notes: Any = None,
+    ) -> "Table":
+        """Make the successor of ``version``: its partitions less ``dropped``, plus ``rows``."""
         partitions = {
             name: folders for name, folders in state["partitions"].items() if name not in dropped
         }

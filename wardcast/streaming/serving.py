@@ -10,7 +10,7 @@ from wardcast.operators.evaluation import each_horizon
 from wardcast.operators.feed import typed_rows
 from wardcast.operators.keyed import lookup
 from wardcast.plans.serving import BY_ARRIVAL, log_requests, serving_model
-from wardcast.session import cached, output_folder, small_frame, together
+from wardcast.session import cached, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL, PredictionRules
 from wardcast.sources.store import Table
 from wardcast.streaming.runner import Pace, keep_current
@@ -38,7 +38,7 @@ def stream_request_scoring(
     table = Table(spark, f"{out}/live_predictions", BY_ARRIVAL)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(model.score_requests(batch)) as scored:
+        with cached(model.score_requests(spread(batch, "request_id"))) as scored:
             kept = ["request_id", "received_at", "horizon_flags"]
             each = each_horizon(scored.where("status = 'ok'"), model.horizons, kept)
             predictions = each.selectExpr(
@@ -86,8 +86,8 @@ def stream_prediction_health(
     )
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        together_by_value = stored.unionByName(arrived).groupBy(*key, "y_pred")
-        return together_by_value.agg(*named(n="sum(n)", written_at="max(written_at)"))
+        by_value = stored.unionByName(arrived).groupBy(*key, "y_pred")
+        return by_value.agg(*named(n="sum(n)", written_at="max(written_at)"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         weeks = table.partitions_of(batch)
