@@ -73,6 +73,19 @@ def test_the_model_depends_on_the_seed_but_not_on_partitioning(rows, monkeypatch
     assert not np.allclose(reseeded, by_target)
 
 
+def test_losing_the_cached_blocks_changes_nothing(rows, monkeypatch):
+    settings = replace(QUICK, max_depth=1)
+    undisturbed = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
+    grow_stage = boosting._grow_stage
+
+    def grow_after_loss(blocks, *arguments):
+        return grow_stage(blocks.unpersist(blocking=True), *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_stage", grow_after_loss)
+    disturbed = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
+    np.testing.assert_allclose(predictions(disturbed, rows), predictions(undisturbed, rows))
+
+
 def test_early_stopping_gives_up_on_noise_only(rows):
     settings = replace(QUICK, max_trees=40, patience=10, column_share=1)
     model = fit_boosted(rows, ZERO_FOR[2], ["signal", "noise"], settings, held_out="row_id >= 400")

@@ -4,7 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from wardcast.session import CHECKPOINT_SETTING, output_folder, shared_folder, small_frame
+from wardcast.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    output_folder,
+    shared_folder,
+    small_frame,
+)
 from wardcast.sources.files import Document, Folder
 from wardcast.sources.store import Table
 
@@ -90,6 +96,13 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert output_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_materialized_rows_are_files_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    rows = materialize(spark.range(0, 9, 1, 3))
+    assert len(set(shared.glob("*/rdd-*/part-*")) - before) == 3 and rows.count() == 9
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_matches_sql, connect
 from wardcast.definitions import definition, self_contained
-from wardcast.sources.store import Table
+from wardcast.sources.store import PERIOD_SETTING, Table
 from wardcast.streaming import feed, serving
 from wardcast.streaming.runner import Pace
 
@@ -16,8 +17,8 @@ STREAMED = ("capacity_feed", "forecasts", "predict_requests", "prediction_audit"
 SIDE_OUTPUTS = {
     feed.stream_feed_upsert: {"live_feed_quarantine": "select * from feed_rows where not has_key"},
     serving.stream_request_scoring: {
-        "audit_log": "select * from request_scores where horizon = 1 and status = 'ok'",
-        "rejected_requests": "select * from request_scores where horizon = 1 and status <> 'ok'",
+        "live_audit_log": "select * from request_scores where horizon = 1 and status = 'ok'",
+        "live_dead_letters": "select * from request_scores where horizon = 1 and status <> 'ok'",
     },
 }
 
@@ -61,3 +62,21 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tables, out, job):
     for table, statement in SIDE_OUTPUTS.get(job, {}).items():
         expected = connection.sql(self_contained(statement)).fetchall()
         assert Table(spark, f"{out}/{table}").read().count() == len(expected) > 0
+
+
+def test_a_crash_between_outputs_doubles_nothing(spark, awkward_dir, out, setting, monkeypatch):
+    setting(PERIOD_SETTING, "day")
+    append = Table.append
+
+    def append_or_stop(table, *arguments):
+        if table.path.endswith("dead_letters"):
+            raise InterruptedError
+        return append(table, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "append", append_or_stop)
+        serving.stream_request_scoring(spark, awkward_dir, out)
+    final = serving.stream_request_scoring(spark, awkward_dir, out).toArrow()
+    assert_matches_sql(final, connect(awkward_dir), definition("stream_request_scoring"))
+    assert Table(spark, f"{out}/live_audit_log").read().count() == final.num_rows / 7
+    assert not Table(spark, f"{out}/live_dead_letters").read().isEmpty()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import DAY_KEY, FEED_ORDER, HORIZONS, MEASURES, OCCUPANCY
 from wardcast.functions.sql import day, derive, named
-from wardcast.functions.times import month_start
 from wardcast.operators import calendar, imputation, selection, splits
 from wardcast.operators.distributions import name_features, stack
 from wardcast.operators.features import (
@@ -26,7 +25,7 @@ from wardcast.session import materialize, output_folder, records_of, together
 from wardcast.settings import MONITORING_START
 from wardcast.sources.files import Document
 from wardcast.sources.inputs import read_table
-from wardcast.sources.store import Table
+from wardcast.sources.store import Table, by_period
 
 
 def feature_table_build(
@@ -148,14 +147,14 @@ def incremental_feature_refresh(
 ) -> DataFrame:
     """Bring the stored occupancy features up to the newest pull, and return the rows recomputed.
 
-    Only rows within reach of a delivered day are computed again, and only their months are
+    Only rows within reach of a delivered day are computed again, and only their partitions are
     rewritten. The first run builds the table as it stood before the newest pull; a later run also
     takes in any pulls that it missed.
     """
     feed = read_table(spark, data_dir, "capacity_feed")
     pulls = read_table(spark, data_dir, "pulls").select("pulled_at", "pull_id")
     pull_ids = [pull["pull_id"] for pull in records_of(pulls.orderBy("pulled_at", "pull_id"))]
-    table = Table(spark, f"{output_folder(spark, output_dir)}/features", month_start("date"))
+    table = Table(spark, f"{output_folder(spark, output_dir)}/features", by_period(spark, "date"))
     day_columns = [*DAY_KEY, *FEED_ORDER, "occupancy"]
 
     def occupancy_of(rows: DataFrame) -> DataFrame:

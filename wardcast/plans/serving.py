@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.columns import HORIZONS
 from wardcast.functions import bounds
 from wardcast.functions.sql import array, derive, named, number, struct, text
-from wardcast.functions.times import month_start, utc_day, week_start
-from wardcast.models.serving import ServingModel
+from wardcast.functions.times import utc_day
+from wardcast.models.serving import ServingModel, rejections
 from wardcast.session import materialize, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL
 from wardcast.sources.files import Document, utc_now
 from wardcast.sources.inputs import SCHEMAS, read_table
 from wardcast.sources.registry import Registry, serving_entry
-from wardcast.sources.store import Table
+from wardcast.sources.store import Table, by_period
 
 FORECAST_SCHEMA = (
     "state string, forecast_date date, target_date date, horizon int, y_pred double, "
@@ -30,8 +30,10 @@ SCORED_REQUEST_SCHEMA = (
     + "any_negative boolean, any_excessive boolean"
 )
 
-# Copies of a request have the same arrival time, so one partition decides whether it is new.
-BY_ARRIVAL = week_start(utc_day("received_at"))
+
+def by_arrival(spark: SparkSession) -> str:
+    """Copies of a request have the same arrival time, so one partition tells whether it is new."""
+    return by_period(spark, utc_day("received_at"))
 
 
 def serving_model(
@@ -131,34 +133,29 @@ def forecast_explanations(
     )
 
 
-def log_requests(model: ServingModel, scored: DataFrame, out: str) -> None:
-    """Append scored requests to the JSON audit log and rejected ones to theirs, each only once."""
-    spark, key = scored.sparkSession, ["request_id"]
-    audit_log = Table(spark, f"{out}/audit_log", BY_ARRIVAL, "json")
-    rejected = scored.where("status <> 'ok'").selectExpr(
-        "request_id", "received_at", "status as reason", "missing", "body"
-    )
-    together(
-        spark,
-        lambda: audit_log.append_new(model.audit_records(scored), key),
-        lambda: Table(spark, f"{out}/rejected_requests", BY_ARRIVAL).append_new(rejected, key),
-    )
-
-
 def request_scoring_audit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = SERVING_MODEL,
 ) -> DataFrame:
-    """Score the queued requests in bulk, reject unusable ones, and keep the audit log."""
+    """Score the queued requests in bulk, and set unusable ones aside.
+
+    Each scored request gets one JSON line in the audit log, however often the job is run.
+    """
     out = output_folder(spark, output_dir)
     model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], SCORED_REQUEST_SCHEMA)
     requests = spread(read_table(spark, data_dir, "predict_requests"), "request_id")
     scored = materialize(model.score_requests(requests))
-    log_requests(model, scored, out)
+    audit_log = Table(spark, f"{out}/audit_log", by_arrival(spark), "json")
+    quarantine = Table(spark, f"{out}/rejected_requests", by_arrival(spark))
+    together(
+        spark,
+        lambda: audit_log.append_new(model.audit_records(scored), ["request_id"]),
+        lambda: quarantine.append_new(rejections(scored), ["request_id"]),
+    )
     flagged = "array_contains(array_compact(horizon_flags), {})".format
     return scored.select(
         "request_id",
@@ -175,7 +172,7 @@ def request_scoring_audit(
 def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
     """Upsert raw forecasts into the planners' table, and set those without a value aside."""
     spark = forecasts.sparkSession
-    table = Table(spark, f"{out}/published_forecasts", month_start("target_date"))
+    table = Table(spark, f"{out}/published_forecasts", by_period(spark, "target_date"))
     usable = forecasts.where("y_pred is not null").selectExpr(
         "model_version",
         "state",

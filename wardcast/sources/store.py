@@ -18,6 +18,8 @@ from wardcast.operators.keyed import latest, lookup
 from wardcast.session import small_frame
 from wardcast.sources.files import Document, Folder
 
+PERIOD_SETTING = "spark.wardcast.partitionPeriod"
+
 # With these, padding, quotes and line breaks inside cells survive being written and read.
 CSV_OPTIONS = {
     "header": "true",
@@ -36,6 +38,14 @@ _WHOLE = "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def by_period(spark: SparkSession, day: str) -> str:
+    """A dated table's partitioning: by 'week', unless the session asks for 'day' or 'month'."""
+    period = spark.conf.get(PERIOD_SETTING, "week")
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"{PERIOD_SETTING} must be day, week or month")
+    return day if period == "day" else f"trunc({day}, '{period}')"
+
+
 def _has_batch(state: dict, batch_id: int | None) -> bool:
     return batch_id is not None and batch_id <= state.get("batch_id", -1)
 
@@ -43,7 +53,7 @@ def _has_batch(state: dict, batch_id: int | None) -> bool:
 class Table:
     """A stored table with one writer at a time.
 
-    ``partition_by`` is SQL over the table's columns with few values, such as a month or a pull.
+    ``partition_by`` is SQL over the table's columns with few values, such as a week or a pull.
     It must be the same for all rows of a key: updates rewrite only the partitions they touch.
     Rows are rebalanced over the partitions before writing, unless they come ``clustered``, that
     is, with only a few partitions in each task.
@@ -107,6 +117,12 @@ class Table:
         values = rows.selectExpr(self._partition).distinct().collect()
         return [_NULL_PARTITION if value is None else str(value) for (value,) in values]
 
+    def without_known(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored; only their own partitions are searched."""
+        if not self.exists():
+            return rows
+        return lookup(rows, self.read(self.partitions_of(rows)).select(*keys), keys, "left_anti")
+
     def replace(self, rows: DataFrame, notes: Any = None) -> "Table":
         """Make ``rows`` the whole table."""
         version, _ = self._manifest.latest()
@@ -157,11 +173,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> "Table":
         """Add the rows whose key is not stored yet. Stored files are never rewritten."""
-        version, state = self._current()
-        if state["partitions"]:
-            stored = self.read(self.partitions_of(rows))
-            rows = lookup(rows, stored.select(*keys), keys, "left_anti")
-        return self._commit(version, state, rows)
+        return self.append(self.without_known(rows, keys))
 
     def _current(self) -> tuple[int, dict]:
         version, state = self._manifest.latest()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.columns import DAY_KEY, FEED_ORDER, MEASURES, OCCUPANCY
 from wardcast.functions.cells import as_day, as_number, is_blank
 from wardcast.functions.sql import derive, named, number
-from wardcast.functions.times import month_start, utc_day, week_start
+from wardcast.functions.times import utc_day
 from wardcast.operators import feed as feeds
 from wardcast.operators.calendar import LAGS, WINDOWS
 from wardcast.operators.drift import FixedBins
@@ -16,7 +16,7 @@ from wardcast.operators.keyed import latest
 from wardcast.plans.drift import stored_baseline
 from wardcast.session import output_folder, spread, together
 from wardcast.settings import MONITORING_START, DriftRules, HealthRules
-from wardcast.sources.store import Table
+from wardcast.sources.store import Table, by_period
 from wardcast.streaming.runner import Pace, keep_current
 
 
@@ -25,8 +25,9 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep the newest typed row of each state and day; quarantine rows without a key, once each."""
     out = output_folder(spark, output_dir)
-    table = Table(spark, f"{out}/live_feed", month_start("date"))
-    quarantine = Table(spark, f"{out}/live_feed_quarantine", month_start(utc_day("received_at")))
+    table = Table(spark, f"{out}/live_feed", by_period(spark, "date"))
+    by_arrival = by_period(spark, utc_day("received_at"))
+    quarantine = Table(spark, f"{out}/live_feed_quarantine", by_arrival)
 
     def apply(batch: DataFrame, _: int) -> None:
         together(
@@ -67,7 +68,7 @@ def stream_feed_health(
         return stored.unionByName(arrived).groupBy("window_date", "state").agg(*named(totals))
 
     path = f"{output_folder(spark, output_dir)}/live_feed_health"
-    table = Table(spark, path, week_start("window_date"))
+    table = Table(spark, path, by_period(spark, "window_date"))
     kept = keep_current(table, counters, lambda batch, id_: table.merge(batch, add, id_), pace)
     return kept.selectExpr(
         "window_date",

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.columns import FEED_ORDER, OCCUPANCY
 from wardcast.functions.metrics import error_metrics
 from wardcast.functions.sql import derive, named, number
-from wardcast.functions.times import minutes_between, time_slot, utc_day, utc_hour, week_start
+from wardcast.functions.times import minutes_between, time_slot, utc_day, utc_hour
+from wardcast.models.serving import rejections
 from wardcast.operators.evaluation import each_horizon
 from wardcast.operators.feed import typed_rows
 from wardcast.operators.keyed import lookup
-from wardcast.plans.serving import BY_ARRIVAL, log_requests, serving_model
+from wardcast.plans.serving import by_arrival, serving_model
 from wardcast.session import cached, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL, PredictionRules
-from wardcast.sources.store import Table
+from wardcast.sources.store import Table, by_period
 from wardcast.streaming.runner import Pace, keep_current
 
 PREDICTION_SCHEMA = (
@@ -29,16 +30,21 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Score each request exactly once, however often or late it is delivered.
 
-    Predictions, audit lines and rejected requests are each appended only for ids that they lack.
+    A batch's requests are checked against a table of the ids handled so far. That table is written
+    last, so a replayed batch finds the same requests new, and each output takes a batch only once.
     """
     out = output_folder(spark, output_dir)
     model = serving_model(spark, data_dir, out, model_name)
     if model is None:
         return small_frame(spark, [], PREDICTION_SCHEMA)
-    table = Table(spark, f"{out}/live_predictions", BY_ARRIVAL)
+    table = Table(spark, f"{out}/live_predictions", by_arrival(spark))
+    audit_log = Table(spark, f"{out}/live_audit_log", by_arrival(spark), "json")
+    dead_letters = Table(spark, f"{out}/live_dead_letters", by_arrival(spark))
+    handled = Table(spark, f"{out}/live_handled_requests", by_arrival(spark))
 
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(model.score_requests(spread(batch, "request_id"))) as scored:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        requests = handled.without_known(spread(batch, "request_id"), ["request_id"])
+        with cached(model.score_requests(requests)) as scored:
             kept = ["request_id", "received_at", "horizon_flags"]
             each = each_horizon(scored.where("status = 'ok'"), model.horizons, kept)
             predictions = each.selectExpr(
@@ -46,9 +52,11 @@ def stream_request_scoring(
             )
             together(
                 spark,
-                lambda: table.append_new(predictions, ["request_id", "horizon"]),
-                lambda: log_requests(model, scored, out),
+                lambda: table.append(predictions, batch_id),
+                lambda: audit_log.append(model.audit_records(scored), batch_id),
+                lambda: dead_letters.append(rejections(scored), batch_id),
             )
+            handled.append(scored.select("request_id", "received_at"), batch_id)
 
     return keep_current(table, pace.read(spark, data_dir, "predict_requests"), apply, pace)
 
@@ -65,9 +73,9 @@ def stream_prediction_health(
     The commonest value cannot be merged from batch summaries, so value counts are stored too.
     """
     out, key = output_folder(spark, output_dir), ["model_version", "window_start"]
-    by_week = week_start(utc_day("window_start"))
-    counts = Table(spark, f"{out}/live_prediction_counts", by_week)
-    table = Table(spark, f"{out}/live_prediction_health", by_week)
+    partitioning = by_period(spark, utc_day("window_start"))
+    counts = Table(spark, f"{out}/live_prediction_counts", partitioning)
+    table = Table(spark, f"{out}/live_prediction_health", partitioning)
     values = pace.read(spark, data_dir, "forecasts").selectExpr(
         "model_version",
         f"{utc_hour('written_at')} as window_start",
@@ -90,10 +98,10 @@ def stream_prediction_health(
         return by_value.agg(*named(n="sum(n)", written_at="max(written_at)"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        weeks = table.partitions_of(batch)
-        hours = counts.merge(batch, add, batch_id).read(weeks).groupBy(*key).agg(*summary)
+        touched = table.partitions_of(batch)
+        hours = counts.merge(batch, add, batch_id).read(touched).groupBy(*key).agg(*summary)
         healthy = f"n_negative = 0 and identical_fraction < {number(dead_fraction)}"
-        table.replace_partitions(derive(hours, healthy=healthy), weeks)
+        table.replace_partitions(derive(hours, healthy=healthy), touched)
 
     return keep_current(table, values, apply, pace)
 
@@ -147,12 +155,12 @@ def stream_backtest_errors(
     """Keep each version's errors by target day while forecasts and revised actuals stream in.
 
     Either side may come first and an actual may change, which a stream-stream join cannot take
-    back. Both are stored by week of the target day, and the weeks a batch touches are rescored.
+    back. Both are stored by target day, and the partitions that a batch touches are rescored.
     """
-    out, by_week = output_folder(spark, output_dir), week_start("target_date")
-    forecasts = Table(spark, f"{out}/live_backtest_forecasts", by_week)
-    actuals = Table(spark, f"{out}/live_backtest_actuals", by_week)
-    table = Table(spark, f"{out}/live_backtest_errors", by_week)
+    out, partitioning = output_folder(spark, output_dir), by_period(spark, "target_date")
+    forecasts = Table(spark, f"{out}/live_backtest_forecasts", partitioning)
+    actuals = Table(spark, f"{out}/live_backtest_actuals", partitioning)
+    table = Table(spark, f"{out}/live_backtest_errors", partitioning)
     case = ["state", "target_date"]
     made = pace.read(spark, data_dir, "forecasts").select(*case, "model_version", "y_pred")
     reported = typed_rows(pace.read(spark, data_dir, "capacity_feed"), [OCCUPANCY]).selectExpr(
@@ -162,15 +170,17 @@ def stream_backtest_errors(
     def apply(batch: DataFrame, batch_id: int) -> None:
         new_forecasts = batch.where("row_id is null").select(*made.columns)
         new_actuals = batch.where("row_id is not null").select(*reported.columns)
-        weeks, *_ = together(
+        touched, *_ = together(
             spark,
             lambda: table.partitions_of(batch),
             lambda: forecasts.append(new_forecasts, batch_id),
             lambda: actuals.upsert(new_actuals, case, FEED_ORDER),
         )
-        pairs = lookup(forecasts.read(weeks), actuals.read(weeks).where("y_true is not null"), case)
+        pairs = lookup(
+            forecasts.read(touched), actuals.read(touched).where("y_true is not null"), case
+        )
         errors = pairs.groupBy("model_version", "target_date").agg(*named(error_metrics()))
-        table.replace_partitions(errors, weeks)
+        table.replace_partitions(errors, touched)
 
     both = made.where("y_pred is not null").unionByName(reported, allowMissingColumns=True)
     return keep_current(table, both, apply, pace)
