@@ -4,7 +4,7 @@ A ridge fit needs only the cross products of inputs and targets. They add up ove
 one pass serves every horizon, every penalty and, summed by period, every training window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -236,11 +236,12 @@ def fit_asymmetric(
     if plain is None:
         raise ValueError("There are no rows to train on")
     origin = plain.origin
-    shifted = map_matrices(
-        rows, [*features, *targets], lambda batches: (
-            _from_origin(m, origin).T.copy() for m in batches
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def as_rows(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        return (_from_origin(matrix, origin).T.copy() for matrix in matrices)
+
+    shifted = map_matrices(rows, [*features, *targets], as_rows)
+    shifted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         found, history = _minimise_asymmetric_loss(shifted, plain, alpha, penalty, max_iterations)
     finally:

@@ -76,6 +76,22 @@ def _missingness(baseline: Baseline, health: DataFrame, rules: DriftRules) -> Da
     return drift.judge_missingness(rates.join(before, "feature"), rules)
 
 
+def _alert_entries(alerts: DataFrame, source: str, now: datetime) -> list[dict]:
+    details = "struct(check_name, subject, observed) as details"
+    entries = records_of(alerts.selectExpr("severity", "message", details))
+    return [{"timestamp": now, "source": source, **entry} for entry in entries]
+
+
+def _drift_section(verdict: dict) -> dict:
+    return {
+        "overall_drift": verdict["overall_drift"],
+        "feature_drift_summary": {
+            key: verdict[key] for key in ("total", "significant", "moderate")
+        },
+        "per_feature_drift": [_drift_entry(entry) for entry in verdict["features"]],
+    }
+
+
 def monitor_batch(
     batch: DataFrame,
     header: list[str],
@@ -84,52 +100,35 @@ def monitor_batch(
     as_of: datetime | None = None,
     rules: DriftRules = DriftRules(),
 ) -> DataFrame:
-    """Judge a batch of text or typed rows, write its report, and return its ``drift_verdict``
-    with ``overall_health``. Freshness is judged at ``as_of``, by default now.
+    """Judge a batch of text or typed rows, write its report, and return its ``drift_verdict``.
+
+    Freshness is judged at ``as_of``, by default now.
     """
     spark, now, features = batch.sparkSession, utc_now(), baseline.features()
     health_rules = HealthRules(required_columns=tuple(features))
-
-    def judge_health() -> tuple[dict, list[dict], list[dict]]:
-        rows, pull = as_one_pull(batch, header, as_of or now)
-        health, frame = _settled(check_health(rows, pull, health_rules))
-        alerts = records_of(alerts_from_health(frame).drop("pull_id"))
-        return health, alerts, records_of(_missingness(baseline, frame, rules))
-
-    def judge_drift() -> tuple[dict, DataFrame, list[dict]]:
-        current = value_counts(with_numbers(batch, features), features)
-        comparison = drift.Comparison.between(baseline.counts(), current)
-        graded = drift.drift_verdict(comparison.indexed(), rules)
-        (verdict, frame), shifts = together(
-            spark, lambda: _settled(graded), lambda: records_of(comparison.statistics())
-        )
-        return verdict, frame, shifts
-
-    (health, health_alerts, missingness), (verdict, verdict_frame, shifts) = together(
-        spark, judge_health, judge_drift
+    checked = check_health(*as_one_pull(batch, header, as_of or now), health_rules)
+    current = value_counts(with_numbers(batch, features), features)
+    comparison = drift.Comparison.between(baseline.counts(), current)
+    graded = drift.drift_verdict(comparison.indexed(), rules)
+
+    (health, health_row), (verdict, verdict_row), shifts = together(
+        spark,
+        lambda: _settled(checked),
+        lambda: _settled(graded),
+        lambda: records_of(comparison.statistics()),
+    )
+    health_alerts, drift_alerts, missingness = together(
+        spark,
+        lambda: _alert_entries(alerts_from_health(health_row), "health", now),
+        lambda: _alert_entries(alerts_from_drift(verdict_row), "drift", now),
+        lambda: records_of(_missingness(baseline, health_row, rules)),
     )
-    raised = {"health": health_alerts, "drift": records_of(alerts_from_drift(verdict_frame))}
-    alerts = [
-        {
-            "timestamp": now,
-            "severity": alert.pop("severity"),
-            "source": source,
-            "message": alert.pop("message"),
-            "details": alert,
-        }
-        for source, found in raised.items()
-        for alert in found
-    ]
     report = {
         "generated_at": now,
-        "alert_count": len(alerts),
-        "alerts": alerts,
+        "alert_count": len(health_alerts) + len(drift_alerts),
+        "alerts": health_alerts + drift_alerts,
         "drift_report": {
-            "overall_drift": verdict["overall_drift"],
-            "feature_drift_summary": {
-                count: verdict[count] for count in ("total", "significant", "moderate")
-            },
-            "per_feature_drift": [_drift_entry(entry) for entry in verdict["features"]],
+            **_drift_section(verdict),
             "columns": {"missing": health["lacking"], "extra": health["unexpected"]},
             "missingness": missingness,
             "statistics": shifts,
@@ -137,7 +136,7 @@ def monitor_batch(
         "health_report": _health_section(health, health_rules),
     }
     Folder(spark, report_dir).write_report(REPORT_KIND, report, now)
-    return verdict_frame.selectExpr("*", f"'{health['overall_health']}' as overall_health")
+    return verdict_row
 
 
 def monitor_csv_batch(

@@ -1,4 +1,6 @@
-with errors as (select run_id, if(isnan(y_pred - y_true), null, y_pred - y_true) as e from golden_pairs),
+with errors as (
+    select run_id, if(isnan(y_pred - y_true), null, y_pred - y_true) as e from golden_pairs
+),
 now as (select * from error_metrics),
 was as (select * from run_rows)
 select now.*,

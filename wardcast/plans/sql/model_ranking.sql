@@ -1,7 +1,8 @@
 with cases as (
     select date_trunc('month', forecast_date)::date as month, model_version,
         y_pred - occupancy as e,
-        count(*) over (partition by newest_forecasts.state, forecast_date, target_date) as n_versions
+        count(*) over (partition by newest_forecasts.state, forecast_date, target_date)
+            as n_versions
     from newest_forecasts
     join reported_occupancy
         on reported_occupancy.state = newest_forecasts.state and date = target_date

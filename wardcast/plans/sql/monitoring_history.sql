@@ -3,7 +3,8 @@ with worst as (
         entry ->> 'feature' as worst_feature
     from report_drift_entries
     where max_psi is not null
-    qualify row_number() over (partition by model_name, file_name order by max_psi desc, entry_no) = 1
+    qualify row_number() over (partition by model_name, file_name
+        order by max_psi desc, entry_no) = 1
 )
 select model_name, file_name, overall_drift, overall_health, max_psi, worst_feature,
     len(list_filter(['schema', 'completeness', 'duplicates', 'freshness'], lambda name:

@@ -4,7 +4,8 @@ select run_id, model_name, coalesce(asymmetric_rmse < naive, false) as beats_nai
     coalesce(validation_status = 'PASS', false) as validation_pass,
     deviating.run_id is null as reproducible,
     coalesce(underprediction_rate <= 0.3, false) as under_rate_ok,
-    concat_ws(',', if(beats_naive, null, 'beats_naive'), if(validation_pass, null, 'validation_pass'),
+    concat_ws(',', if(beats_naive, null, 'beats_naive'),
+        if(validation_pass, null, 'validation_pass'),
         if(reproducible, null, 'reproducible'), if(under_rate_ok, null, 'under_rate_ok'))
         as failed_gates,
     if(failed_gates = '', 'PROMOTED', 'BLOCKED') as decision

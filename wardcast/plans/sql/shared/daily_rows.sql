@@ -1,3 +1,4 @@
 select row_id, state, date,
-    if(isnan(columns(* exclude (row_id, state, date))), null, columns(* exclude (row_id, state, date)))
+    if(isnan(columns(* exclude (row_id, state, date))),
+        null, columns(* exclude (row_id, state, date)))
 from capacity_daily

@@ -4,7 +4,8 @@ with edges as (
     select distinct source, round(edge, 9) as low
     from (
         select source,
-            unnest(quantile_cont(value, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1])) as edge
+            unnest(quantile_cont(value, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]))
+                as edge
         from baseline group by source
     )
 ), bins as (
