@@ -1,5 +1,6 @@
 """The Spark session, the shared working folder, and small helpers for running work on them."""
 
+import pickle
 import sys
 import tempfile
 import threading
@@ -11,11 +12,13 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardcast.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
@@ -74,6 +77,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later plans can prune columns and know the size.
+
+    The files lie in a new scratch folder, which goes when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{Folder(spark, shared_folder(spark)).new_scratch_folder()}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class _WithItsCode:
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an instance of one of this package's classes. A worker keeps it between tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block; lineage stays intact."""

@@ -48,6 +48,13 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._system.isFile(self._locate(name))
 
+    def new_scratch_folder(self) -> str:
+        """Make a subfolder with a name of its own, to be removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        self._system.deleteOnExit(self._locate(name))
+        return f"{self.path}/{name}"
+
     def names(self, subfolder: str = "") -> list[str]:
         """The entries that Spark would read: hidden and marker files are left out."""
         if not self.has(subfolder):
