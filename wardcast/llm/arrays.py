@@ -38,6 +38,11 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh ``limit`` at most; a heavier item is a slice of its own."""
     totals, start = np.concatenate([[0], np.cumsum(weights)]), 0

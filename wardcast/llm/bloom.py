@@ -16,7 +16,7 @@ from wardcast.session import stored
 
 BITS_PER_KEY = 4
 KEYS_PER_WORD = 4
-MAX_WORDS = 1 << 23
+MIN_WORDS, MAX_WORDS = 1 << 12, 1 << 23
 
 
 def _power_of_two(at_least: int) -> int:
@@ -24,7 +24,8 @@ def _power_of_two(at_least: int) -> int:
 
 
 def _broadcast_words(n_keys: int, max_words: int) -> int:
-    return min(_power_of_two(n_keys // KEYS_PER_WORD), 1 << (max_words.bit_length() - 1))
+    wanted = max(_power_of_two(n_keys // KEYS_PER_WORD), MIN_WORDS)
+    return min(wanted, 1 << (max_words.bit_length() - 1))
 
 
 def _word(hashed: Column, n_words: int) -> Column:

@@ -18,6 +18,18 @@ from wardcast.session import stored
 # Any run of white space but a lone space, which is most of them and needs no replacing.
 _IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
 
+# What ``exact_copies`` returns for a table named documents, in DuckDB's SQL.
+EXACT_COPIES_SQL = r"""
+select doc_id, min(doc_id) over same_text as keep_id, count(*) over same_text as group_size,
+    doc_id is not distinct from min(doc_id) over same_text as kept, text_sha256
+from (
+    select doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) as text_sha256
+    from documents
+)
+window same_text as (partition by text_sha256)
+"""
+
 
 def text_hash(text_col: str) -> Column:
     """SHA-256 of the normalised text, in lower-case hex."""

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.session import stored
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and all."""
@@ -51,3 +55,14 @@ def join_value(
     table_key, value = map(column, table.columns)
     table = table.select(F.struct(table_key.alias("key")).alias(packed), value.alias(name))
     return rows.withColumn(packed, F.struct(key.alias("key"))).join(table, packed, how).drop(packed)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Store one step of a long operator, and have Spark free the step's shuffle files at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stored(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)

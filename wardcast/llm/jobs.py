@@ -1,13 +1,21 @@
 """Each corpus operator applied, with production settings, to the whole tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.byte_bpe import ByteBpe
+from wardcast.llm.embedding_dedup import CosineRules, near_embeddings
 from wardcast.llm.exact_dedup import exact_copies
-from wardcast.llm.inputs import BYTE_BPE_FILE, read_corpus, vocabulary_file
+from wardcast.llm.identifiers import KINDS
+from wardcast.llm.inputs import BYTE_BPE_FILE, WORD_BPE_FILE, read_corpus, vocabulary_file
+from wardcast.llm.language import PAGE_EVIDENCE, LanguageRules, identify_languages, page_evidence
+from wardcast.llm.language_model import LanguageModel
+from wardcast.llm.line_dedup import LineRules, dedupe_lines
 from wardcast.llm.mixing import Mixture, mix_sources
+from wardcast.llm.near_dedup import NearRules, near_copies
+from wardcast.llm.sanitise import DisclosureRules, sanitise
 from wardcast.llm.sharding import assign_shards, shard_names, write_shards
+from wardcast.llm.token_counts import chars_within, prefix_token_counts, token_count
 from wardcast.session import output_folder, spread
 
 
@@ -15,6 +23,56 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir).select("doc_id", "text"), "doc_id")
 
 
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, rules: LineRules = LineRules()
+) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = dedupe_lines(_texts(spark, data_dir), rules)
+    return cleaned.withColumn("n_removed", F.size("removed_lines"))
+
+
+def personal_data(
+    spark: SparkSession, data_dir: str, rules: DisclosureRules = DisclosureRules()
+) -> DataFrame:
+    """Each document's identifiers and the terms that reveal them, and its sanitised text.
+
+    Spans are written ``kind:start:end`` and joined by commas. ``base_sha256`` is a digest of those
+    of the identifiers alone.
+    """
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(written, ",")
+
+    return sanitise(_texts(spark, data_dir), rules).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kind("term")).cast("long").alias("n_term"),
+        "text",
+    )
+
+
+def identified_languages(
+    spark: SparkSession, data_dir: str, rules: LanguageRules = LanguageRules()
+) -> DataFrame:
+    """The language of every document (``doc_id``) and of every web page (``page_id``).
+
+    The text model learns from the documents' labels. A document is judged by its text and source,
+    and a page by its text, its markup and its address.
+    """
+    docs = spread(read_corpus(spark, data_dir), "doc_id")
+    pages = page_evidence(spread(read_corpus(spark, data_dir, "pages"), "page_id"))
+    model = LanguageModel.train(docs)
+    return identify_languages(docs, model, rules).unionByName(
+        identify_languages(pages, model, rules, PAGE_EVIDENCE), allowMissingColumns=True
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return exact_copies(read_corpus(spark, data_dir))
@@ -25,6 +83,13 @@ def mixed_corpus(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture(
     return mix_sources(read_corpus(spark, data_dir), mixture)
 
 
+def near_duplicates(
+    spark: SparkSession, data_dir: str, rules: NearRules = NearRules()
+) -> DataFrame:
+    """For each document, its class of near copies and whether it is the one that stays."""
+    return near_copies(_texts(spark, data_dir), rules)
+
+
 def sharded_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 64
 ) -> DataFrame:
@@ -46,3 +111,30 @@ def byte_bpe_round_trip(
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_duplicates(
+    spark: SparkSession, data_dir: str, rules: CosineRules = CosineRules()
+) -> DataFrame:
+    """For each embedding, its links to similar ones and the component that they put it in."""
+    return near_embeddings(read_corpus(spark, data_dir, "embeddings"), rules)
+
+
+def token_budgets(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Each document's token count, whether it exceeds ``limit``, and how many characters fit."""
+    vocabulary = vocabulary_file(WORD_BPE_FILE, tokenizer_dir)
+    counted = _texts(spark, data_dir).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        prefix_token_counts(spark, vocabulary, F.col("text")).alias("counts"),
+    )
+    counts = F.col("counts")
+    return counted.select(
+        "doc_id",
+        "n_bytes",
+        token_count(counts).alias("n_tokens"),
+        (token_count(counts) > limit).alias("over_limit"),
+        chars_within(counts, limit).cast("long").alias("chars_within_limit"),
+    )

@@ -102,29 +102,42 @@ def repetition_rates(
     return F.broadcast(rates) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else rates
 
 
+def _replicated(
+    docs: DataFrame, mixture: Mixture, id_col: str, source_col: str, text_col: str
+) -> DataFrame:
+    """The shuffled mixture, with two more columns at the end: copy number and sort key."""
+    stems = "rate", "draw", "count", "copy", "place"
+    rate, draw, count, copy, place = (spare_name(docs, stem) for stem in stems)
+    rates = repetition_rates(docs, mixture, source_col, text_col)
+    uniform = F.shiftrightunsigned(draw, 11) / float(1 << 53)
+    return (
+        join_value(docs, column(source_col), rates, rate, "inner")
+        .withColumn(draw, F.xxhash64(F.lit(mixture.seed), column(id_col), column(text_col)))
+        .withColumn(count, poisson_quantile(uniform, F.col(rate)))
+        .withColumn(copy, F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(1), count))))
+        .withColumn(place, F.xxhash64(draw, copy))
+        .drop(rate, draw, count)
+        .orderBy(place)
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     mixture: Mixture = Mixture(),
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    numbered: bool = True,
 ) -> DataFrame:
     """The rows of ``docs``, each repeated zero or more times, in one pseudo-random order.
 
-    ``copy`` numbers a row's repetitions from 1 and ``shuffle_key`` is what the result is sorted
-    by; they replace columns of those names. A null source is a source like any other. A null text
-    has size 0, and a source of size 0 yields nothing. Rows equal in id and text, null or not, draw
-    the same count. No rows, or no source with a weight, give no rows.
+    If ``numbered``, ``copy`` counts a row's repetitions from 1 and ``shuffle_key`` is what the
+    result is sorted by; they replace columns of those names. A null source is a source like any
+    other. A null text has size 0, and a source of size 0 yields nothing. Rows equal in id and text,
+    null or not, draw the same count. No rows, or no source with a weight, give no rows.
     """
-    rate, draw, count = (spare_name(docs, stem) for stem in ("rate", "draw", "count"))
-    rates = repetition_rates(docs, mixture, source_col, text_col)
-    uniform = F.shiftrightunsigned(draw, 11) / float(1 << 53)
-    return (
-        join_value(docs, column(source_col), rates, rate, "inner")
-        .withColumn(draw, F.xxhash64(F.lit(mixture.seed), column(id_col), column(text_col)))
-        .withColumn(count, poisson_quantile(uniform, F.col(rate)))
-        .withColumn("copy", F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(1), count))))
-        .withColumn("shuffle_key", F.xxhash64(draw, "copy"))
-        .drop(rate, draw, count)
-        .orderBy("shuffle_key")
-    )
+    mixed = _replicated(docs, mixture, id_col, source_col, text_col)
+    copy, place = mixed.columns[-2:]
+    if numbered:
+        mixed = mixed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(place)})
+    return mixed.drop(copy, place)
