@@ -38,6 +38,7 @@ def test_only_real_days_in_the_two_spellings_are_dates(spark):
 def test_a_body_must_be_exactly_one_strict_object(spark):
     # Corrupted on purpose, made up for the test.
     broken = [*BROKEN_BODIES, None, '{"a": NaN}', '{"a": 1,}', '{"a": 1}]}', '{"a": 1}, {"a": 2}']
+    broken += ['{"a":"1"}], "x": [1', '{}], "x": [{}', '{}]}, "x": {"y": [{}', '{}], "x": []}}']
     expected = dict.fromkeys(broken) | {" {}\n": {}, '{"a": [1]}': {"a": "[1]"}}
     bodies = small_frame(spark, [{"body": body} for body in expected], "body string")
     assert dict(parse_bodies(bodies, "map<string, string>", ["body"]).collect()) == expected
