@@ -13,6 +13,11 @@ def text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def number(value: float | None) -> str:
     """A double literal with every digit kept; a bare ``0.1`` would be a decimal."""
     return "double(null)" if value is None else f"double('{float(value)!r}')"
@@ -44,6 +49,12 @@ def struct(fields: Mapping[str, str] | None = None, /, **more: str) -> str:
     return f"named_struct({', '.join(pairs)})"
 
 
+def mapped(key: str, values: Mapping[object, str]) -> str:
+    """The entry for ``key`` in a literal map of SQL to SQL, or null."""
+    pairs = ", ".join(f"{name}, {value}" for name, value in values.items())
+    return f"try_element_at(map({pairs}), {key})" if values else "null"
+
+
 def balanced_sum(terms: list[str]) -> str:
     """A shallow tree of additions; a chain of dozens is slow to analyse."""
     if len(terms) <= 1:

@@ -74,7 +74,7 @@ def quantile(share: float | Fraction, weight: str = "n") -> str:
     rank = f"{top} * ({weight}_upto_total - 1)"
     below = f"min(if({weight} > 0 and {weight}_upto * {bottom} > {rank}, value, null))"
     above = f"min(if({weight} > 0 and ({weight}_upto - 1) * {bottom} >= {rank}, value, null))"
-    fraction = f"({top} * (sum({weight}) - 1) % {bottom} / {bottom})"
+    fraction = f"({top} * (max({weight}_upto_total) - 1) % {bottom} / {bottom})"
     return f"({below} + ({above} - {below}) * {fraction})"
 
 

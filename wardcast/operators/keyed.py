@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_KEYS = 500_000
 
 _KEY = "_key"
 
@@ -30,3 +33,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     values = [f"`{name}`" for name in table.columns if name not in keys]
     joined = rows.selectExpr("*", packed).join(table.selectExpr(packed, *values), _KEY, how)
     return joined.drop(_KEY)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if that is safe; else joins shuffle it."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

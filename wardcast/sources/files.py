@@ -14,6 +14,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def report_name(kind: str, moment: datetime) -> str:
+    return f"{kind}_{moment:%Y%m%dT%H%M%S}.json"
+
+
 def _plain(value: Any) -> Any:
     """``value`` in terms that strict JSON has: times as UTC text, non-finite numbers as text."""
     if isinstance(value, dict):
@@ -101,7 +105,7 @@ class Folder:
     def write_report(self, kind: str, document: Any, moment: datetime | None = None) -> str:
         """Write ``kind_yyyyMMddTHHmmss.json``, taking the next free second if need be."""
         moment = moment or utc_now()
-        while self.has(name := f"{kind}_{moment:%Y%m%dT%H%M%S}.json"):
+        while self.has(name := report_name(kind, moment)):
             moment += timedelta(seconds=1)
         return self.write_json(name, document)
 

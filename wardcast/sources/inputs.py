@@ -126,6 +126,12 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _without_nan(rows, dict(rows.dtypes))
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the paths, sizes and times of the files under ``path``; none of them is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

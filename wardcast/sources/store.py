@@ -56,7 +56,8 @@ class Table:
     ``partition_by`` is SQL over the table's columns with few values, such as a week or a pull.
     It must be the same for all rows of a key: updates rewrite only the partitions they touch.
     Rows are rebalanced over the partitions before writing, unless they come ``clustered``, that
-    is, with only a few partitions in each task.
+    is, with only a few partitions in each task. With a ``schema``, writes may lack some of its
+    columns, which are then read as null.
     """
 
     def __init__(
@@ -66,12 +67,14 @@ class Table:
         partition_by: str | None = None,
         file_format: str = "parquet",
         clustered: bool = False,
+        schema: StructType | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._partition = partition_by
         self._clustered = clustered
         self._format = file_format
+        self._schema = schema
         self._manifest = Document(spark, f"{self.path}/manifest")
 
     def exists(self) -> bool:
@@ -110,6 +113,10 @@ class Table:
         """``rows`` together with the table's, if it exists."""
         return rows.unionByName(self.read()) if self.exists() else rows
 
+    def partitions(self) -> list[str]:
+        """The partitions that have been written; none if the table does not exist."""
+        return list(self._current()[1]["partitions"])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         if not self._partition:
@@ -156,6 +163,20 @@ class Table:
         """Keep the greatest row by ``order`` for each key, so repeats and delays do no harm."""
         return self.merge(rows, lambda old, new: latest(old.unionByName(new), keys, order))
 
+    def retract(
+        self, condition: str, keys: Sequence[str], order: Sequence[str], versions: DataFrame
+    ) -> "Table":
+        """Undo upserts: a row that meets ``condition`` yields to its key's greatest in ``versions``.
+
+        The key goes if it has none there. Columns that ``versions`` lacks keep their values.
+        """
+        if not self.exists() or (stale := self.read().where(condition)).isEmpty():
+            return self
+        kept = stale.drop(*(name for name in versions.columns if name not in keys))
+        restored = latest(lookup(versions, kept, keys), keys, order)
+        stays = f"({condition}) is not true"
+        return self.merge(stale, lambda stored, _: stored.where(stays).unionByName(restored))
+
     def overwrite_keys(self, rows: DataFrame, keys: Sequence[str], notes: Any = None) -> "Table":
         """Replace whatever is stored under the keys that ``rows`` have."""
 
@@ -198,7 +219,7 @@ class Table:
             partitions[name] = {**partitions.get(name, {}), **folders}
         manifest = {
             "format": self._format,
-            "schema": rows.schema.jsonValue(),
+            "schema": (self._schema or rows.schema).jsonValue(),
             "partition_by": self._partition,
             "partitions": partitions,
             "batch_id": state.get("batch_id", -1) if batch_id is None else batch_id,
