@@ -1,23 +1,28 @@
 """Landed CSV files. Every column is declared as text, so a bad cell never costs its row.
 
-A file whose cells may hold line breaks (``multi_line``) has to be read by one task. Without them,
-large files are split like any other.
+Large files are split among tasks. A file with a line break inside a cell cannot be, so a quick
+scan looks for those first; one task then reads such a file and deals its rows out to the others.
 """
 
 import csv
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardcast.session import small_frame
+from wardcast.functions.sql import quoted
+from wardcast.session import shuffle_partitions, small_frame
 from wardcast.sources.files import Folder
 from wardcast.sources.store import CSV_OPTIONS
 
 PULL_FOLDER_PREFIX = "pull_id="
 
+_FOLDER = "element_at(split(_metadata.file_path, '/'), -2)"
+_PULL_ID = f"bigint(substring({_FOLDER}, {len(PULL_FOLDER_PREFIX) + 1})) as pull_id"
+
 
 def _header_in(folder: Folder, name: str) -> list[str]:
     """The column names of a file, or of the first file in a subfolder; none if there is none."""
@@ -26,56 +31,71 @@ def _header_in(folder: Folder, name: str) -> list[str]:
     return next(csv.reader([line]), [])
 
 
+def _cut_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines that leave a quoted cell open."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(paths).where(f"({n_quotes}) % 2 = 1")
+
+
 def _read_files(
-    spark: SparkSession, paths: list[str], header: Sequence[str], multi_line: bool
+    spark: SparkSession,
+    paths: list[str],
+    header: Sequence[str],
+    multi_line: bool,
+    selected: Sequence[str],
 ) -> DataFrame:
     """Files that share ``header``; Spark checks each file's own against it."""
     schema = StructType([StructField(name, StringType()) for name in header])
     options = {**CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False}
-    return spark.read.load(paths, "csv", schema, **options)
+    rows = spark.read.load(paths, "csv", schema, **options).selectExpr(*selected)
+    return rows.repartition(shuffle_partitions(spark)) if multi_line else rows
 
 
-def _cells(header: Sequence[str], columns: Sequence[str]) -> list[str]:
+def _cells(header: Sequence[str], columns: Iterable[str]) -> list[str]:
     """A column that the header does not spell exactly so is null."""
-    return [name if name in header else f"string(null) as {name}" for name in columns]
+    return [quoted(x) if x in header else f"string(null) as {quoted(x)}" for x in columns]
 
 
 def read_batch(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
+    spark: SparkSession, path: str, columns: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
     """The cells and the header of one batch, which is a file or a folder of files."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     header = _header_in(Folder(spark, parent or "."), name)
     if not header:
         raise FileNotFoundError(f"No CSV file with a header at {path}")
-    files = _read_files(spark, [str(path)], header, multi_line)
-    return files.selectExpr(*_cells(header, columns)), header
+    multi_line = _cut_records(spark, [str(path)]).count() > 0
+    return _read_files(spark, [str(path)], header, multi_line, _cells(header, columns)), header
 
 
 def read_landed_pulls(
-    spark: SparkSession,
-    landing_dir: str,
-    pull_ids: Iterable[int | str],
-    columns: Sequence[str],
-    multi_line: bool = True,
+    spark: SparkSession, landing_dir: str, pull_ids: Iterable[int], columns: Sequence[str]
 ) -> DataFrame:
-    """``pull_id`` and ``columns`` from the ``pull_id=N`` folders of a landing zone.
+    """``pull_id``, ``columns`` and any further columns of the ``pull_id=N`` folders of a landing zone.
 
     The source reorders, drops and adds columns between pulls, and Spark maps CSV columns by
     position. Pulls are therefore read in groups of equal header.
     """
-    landing = Folder(spark, landing_dir)
-    paths_by_header = defaultdict(list)
+    landing, headers, paths = Folder(spark, landing_dir), {}, {}
     for pull_id in pull_ids:
         name = f"{PULL_FOLDER_PREFIX}{pull_id}"
         if header := _header_in(landing, name):
-            paths_by_header[tuple(header)].append(f"{landing.path}/{name}")
-
-    folder = "element_at(split(_metadata.file_path, '/'), -2)"
-    pull = f"bigint(substring({folder}, {len(PULL_FOLDER_PREFIX) + 1})) as pull_id"
-    groups = [
-        _read_files(spark, paths, header, multi_line).selectExpr(pull, *_cells(header, columns))
-        for header, paths in paths_by_header.items()
+            headers[pull_id], paths[pull_id] = tuple(header), f"{landing.path}/{name}"
+    # Spark does not tell names apart by case, so the first spelling of each is the one read.
+    spellings = {}
+    for name in chain(["pull_id"], columns, *headers.values()):
+        spellings.setdefault(name.lower(), name)
+    _, *names = spellings.values()
+
+    cut, groups = set(), defaultdict(list)
+    if paths:
+        found = _cut_records(spark, list(paths.values())).selectExpr(_PULL_ID).distinct()
+        cut = {row.pull_id for row in found.collect()}
+    for pull_id, header in headers.items():
+        groups[header, pull_id in cut].append(paths[pull_id])
+    parts = [
+        _read_files(spark, group, header, multi_line, [_PULL_ID, *_cells(header, names)])
+        for (header, multi_line), group in groups.items()
     ]
-    schema = ", ".join(["pull_id bigint", *(f"{name} string" for name in columns)])
-    return reduce(DataFrame.unionByName, groups, small_frame(spark, [], schema))
+    nothing = small_frame(spark, [], "pull_id bigint").selectExpr("*", *_cells((), names))
+    return reduce(DataFrame.union, parts, nothing)
