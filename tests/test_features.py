@@ -1,3 +1,4 @@
+import math
 from datetime import date, timedelta
 
 import pandas as pd
@@ -5,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.tables import daily_row, feed_row, pull
+from tests.tables import daily_row, feed_row, july, pull
 from wardcast.columns import INPATIENT_USED, OCCUPANCY
 from wardcast.operators.features import (
     FeatureSpec,
@@ -108,9 +109,50 @@ def test_refreshes_catch_up_and_equal_a_full_rebuild(spark, tables, out):
     corrections = [feed_row(2, 2, "B", "2024-03-01", "n/a"), feed_row(3, 3, "A", "2024-07-02")]
     tables(pulls=[pull(2), pull(3)], capacity_feed=corrections)
     assert features.incremental_feature_refresh(spark, data_dir, out).count() == 37 + 8
+    tables(capacity_feed=[feed_row(4, 1, "B", "2024-07-01"), feed_row(5, 2, "C", "2021-01-01")])
     features.incremental_feature_refresh(spark, data_dir, out)
 
     tables(pulls=[pull(4)])
     features.incremental_feature_refresh(spark, data_dir, f"{out}/rebuilt")
     refreshed, rebuilt = (Table(spark, f"{at}/features").read() for at in (out, f"{out}/rebuilt"))
     assert_same_rows(refreshed.select(rebuilt.columns).collect(), rebuilt.collect())
+
+
+def test_a_refresh_takes_only_the_stored_rows_within_reach(spark, out):
+    days = "date_add(date'2023-01-01', int(id div 4)) as date"
+    table = Table(spark, out, "trunc(date, 'month')")
+    table.replace(spark.range(4 * 365).selectExpr("string(id % 4) as state", days))
+    starts = {"0": date(2024, 1, 1), "1": date(2024, 1, 1), "2": date(2023, 9, 1)}
+    delivered = [{"state": state, "date": start} for state, start in starts.items()]
+    rows = features._stored_context(table, small_frame(spark, delivered, table.read().schema), 36)
+    assert dict(rows.groupBy("state").count().collect()) == {"0": 67, "1": 67, "2": 36 + 122}
+
+
+def test_any_panel_gives_the_sets_that_pandas_does(spark, tmp_path, out, tiny_groups):
+    values = [None, math.nan, math.inf, *(float(n * n % 17) for n in range(40))]
+    records = [
+        {"ward": ward, "at": july(1, 7 * (n // 2)), "no": n // 4, "load": values[n % 43]}
+        for ward, size in (("big", 120), ("small", 6), (None, 9))
+        for n in [*range(size), 5]
+    ]
+    schema = "ward string, at timestamp, no int, load float"
+    small_frame(spark, records, schema).write.parquet(f"{tmp_path}/readings.parquet")
+    found = features.custom_panel_training_set(
+        spark, str(tmp_path), out, "readings", "ward", "at", "no", "load", [2], [3], [1, 4], 5
+    )
+
+    rows = pd.DataFrame(records).dropna(subset="ward").replace(math.inf, math.nan)
+    expected = []
+    for ward, own in rows.sort_values(["at", "no", "load"], na_position="first").groupby("ward"):
+        load, size = own["load"].fillna(own["load"].median()), len(own) - 4
+        columns = [
+            [ward] * size, range(1, size + 1), own["no"], load, own["load"].isna().astype(int),
+            load.shift(2).fillna(0), load.rolling(3, 1).mean(), load.rolling(3, 1).std().fillna(0),
+            own["at"].dt.weekday, own["at"].dt.month, (own["at"].dt.weekday > 4).astype(int),
+            load.shift(-1), load.shift(-4), ["train"] * (size - 5 * (size > 5)) + ["test"] * 5,
+        ]
+        expected += zip(*columns)
+    assert_same_rows(found.collect(), expected)
+    sets = Table(spark, f"{out}/panel_sets")
+    assert sets.notes() == {"features": found.columns[3:11], "targets": found.columns[11:13]}
+    assert sets.read(["test"]).count() == 5

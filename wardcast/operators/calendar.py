@@ -75,10 +75,14 @@ def dark_runs(days: DataFrame, value: str) -> DataFrame:
     )
 
 
+def reach_of(columns: dict[str, Nearby]) -> tuple[int, int]:
+    """How many rows back and ahead any of ``columns`` looks."""
+    return max(x.before for x in columns.values()), max(x.after for x in columns.values())
+
+
 def recompute_around_touched(days: DataFrame, columns: dict[str, Nearby]) -> DataFrame:
     """``columns`` for just the rows whose values can depend on a row marked ``touched``."""
-    before = max(function.before for function in columns.values())
-    after = max(function.after for function in columns.values())
+    before, after = reach_of(columns)
     placed = derive(days, place=f"row_number() over ({BY_DAY})")
     placed = derive(placed, first_touched="min(if(touched, place, null)) over (partition by state)")
     context = placed.where(f"place >= first_touched - {before + after}")

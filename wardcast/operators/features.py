@@ -5,7 +5,7 @@ frames and targets count rows, not days; ``operators.calendar`` has the forms th
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from wardcast.columns import ADMISSIONS, HORIZONS, INPATIENT_USED, MEASURES, OCCUPANCY, UTILIZATION
-from wardcast.functions.sql import balanced_sum
+from wardcast.functions.sql import balanced_sum, derive
+from wardcast.functions.times import utc_day
 from wardcast.operators.imputation import fill_with_own_medians, missing_flag
 from wardcast.operators.series import Nearby, Series, lag, lead, trailing
 from wardcast.operators.splits import last_rows_split
@@ -21,7 +22,7 @@ from wardcast.operators.splits import last_rows_split
 ROW_KEY = ("row_id", "state", "date")
 LAST_TARGET_DATE = "last_target_date"
 
-CALENDAR_FEATURES = {"day_of_week": "weekday(date)", "month": "month(date)"}
+CALENDAR_FEATURES = ("day_of_week", "month")
 
 _HISTORY_FEATURE = re.compile(r"(?P<measure>\w+)_(?P<kind>lag|rolling_mean)_(?P<rows>[0-9]{1,9})")
 
@@ -61,10 +62,42 @@ class FeatureSpec:
         return [target_name(horizon) for horizon in self.horizons]
 
 
+@dataclass(frozen=True)
+class Panel:
+    """How rows form histories: one for each ``entity``, ordered by ``time`` and ``tie_breaks``.
+
+    Histories known to be ``short``, as those with one row a day are, need not be counted first.
+    """
+
+    entity: tuple[str, ...] = ("state",)
+    time: str = "date"
+    tie_breaks: tuple[str, ...] = ("row_id",)
+    short: bool = False
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return *self.tie_breaks, *self.entity, self.time
+
+    def histories(self, rows: DataFrame, columns: Iterable[str] = ()) -> Series:
+        """The key and ``columns``. Rows without an entity or a time have no place."""
+        keyed = rows.where(" and ".join(f"{name} is not null" for name in (*self.entity, self.time)))
+        keyed, order = keyed.selectExpr(*self.key, *columns), (self.time, *self.tie_breaks)
+        if self.short:
+            return Series(self.entity, order, keyed)
+        return Series.of(keyed, self.entity, order)
+
+    def calendar(self, rows: DataFrame) -> dict[str, str]:
+        """The calendar features of the time, which is taken in UTC if it is an instant."""
+        day = utc_day(self.time) if (self.time, "timestamp") in rows.dtypes else self.time
+        return dict(zip(CALENDAR_FEATURES, (f"weekday({day})", f"month({day})")))
+
+
+STATES = Panel()
+
+
 def state_histories(daily: DataFrame, columns: Iterable[str] = ()) -> Series:
-    """Each state's rows by date, repeats in file order. Rows without a key have no place."""
-    keyed = daily.where("state is not null and date is not null")
-    return Series.of(keyed.selectExpr(*ROW_KEY, *columns), ["state"], ["date", "row_id"])
+    """Each state's rows by date, repeats in file order."""
+    return STATES.histories(daily, columns)
 
 
 def with_targets(history: Series, column: str, names: dict[int, str]) -> Series:
@@ -101,9 +134,16 @@ def _rolling_features(measure: str, windows: Sequence[int]) -> tuple[dict, dict]
 
 
 def _model_inputs(
-    daily: DataFrame, spec: FeatureSpec, ahead: dict[str, Nearby], last_only: bool = False
+    daily: DataFrame,
+    spec: FeatureSpec,
+    panel: Panel,
+    ahead: dict[str, Nearby] | None,
+    fill: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """Numbered rows with the columns ``ahead``, and the SQL that selects all inputs from them."""
+    """Numbered rows with the columns ``ahead``, and the SQL that selects all inputs from them.
+
+    Without ``ahead``, only each history's last row is returned.
+    """
     flags = {missing_flag(name): f"int({name} is null)" for name in spec.measures}
     fetched = [(name, rows) for name in spec.lagged for rows in spec.lags]
     past, sums = {lag_name(*pair): f"coalesce({lag_name(*pair)}, 0)" for pair in fetched}, {}
@@ -112,11 +152,15 @@ def _model_inputs(
         own_sums, rolling = _rolling_features(name, spec.windows)
         past, sums = past | rolling, sums | own_sums
     earlier = {lag_name(*pair): lag(*pair) for pair in fetched}
-    calendar = {**CALENDAR_FEATURES, "is_weekend": "int(weekday(date) >= 5)"}
-
-    history = state_histories(daily, spec.measures)
-    history = fill_with_own_medians(history, spec.measures, flags).numbered()
-    history = _end_of(history, 1, earlier) if last_only else history.nearby(earlier | ahead)
+    calendar = panel.calendar(daily)
+    calendar["is_weekend"] = f"int({calendar['day_of_week']} >= 5)"
+
+    if fill:
+        history = panel.histories(fill(derive(daily, flags)), [*spec.measures, *flags])
+    else:
+        history = fill_with_own_medians(panel.histories(daily, spec.measures), spec.measures, flags)
+    history = history.numbered()
+    history = history.nearby(earlier | ahead) if ahead else _end_of(history, 1, earlier)
     computed = [f"{sql} as {name}" for name, sql in (past | calendar).items()]
     return history.derive(sums).rows, [*spec.measures, *flags, *computed]
 
@@ -129,28 +173,38 @@ def _end_of(history: Series, last_rows: int, past: dict[str, Nearby]) -> Series:
 
 
 def training_table(
-    daily: DataFrame, spec: FeatureSpec = FeatureSpec(), test_rows: int | None = None
+    daily: DataFrame,
+    spec: FeatureSpec = FeatureSpec(),
+    test_rows: int | None = None,
+    panel: Panel = STATES,
+    fill: Callable[[DataFrame], DataFrame] | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """The row key, all inputs, the targets and the last target's date, in one shuffle by state.
+    """The row key, all inputs, the targets and the last target's date, in one shuffle by entity.
 
-    Gaps take the state's median. Inputs that reach back before a state's first row are 0, and
-    rows too late to have every target are left out. With ``test_rows``, a column ``split`` holds
-    out that many of each state's last remaining rows.
+    Gaps take the entity's median, unless ``fill`` fills them from figures fitted elsewhere. Inputs
+    that reach back before an entity's first row are 0, and rows too late to have every target are
+    left out. With ``test_rows``, a column ``split`` holds out that many of each entity's last
+    remaining rows. If ``numbered``, ``row_no`` gives each row's place in its history.
     """
     future = {target_name(horizon): lead(spec.target, horizon) for horizon in spec.horizons}
-    future[LAST_TARGET_DATE] = lead("date", max(spec.horizons))
-    rows, inputs = _model_inputs(daily, spec, future)
-    columns = [*ROW_KEY, *inputs, *future]
+    future[LAST_TARGET_DATE] = lead(panel.time, max(spec.horizons))
+    rows, inputs = _model_inputs(daily, spec, panel, future, fill)
+    columns = [*panel.key, *inputs, *future]
+    if numbered:
+        columns.append("position as row_no")
     if test_rows is not None:
         n_usable = f"position_total - {max(spec.horizons)}"
         columns.append(f"{last_rows_split(test_rows, n_usable)} as split")
     return rows.where(f"{LAST_TARGET_DATE} is not null").selectExpr(*columns)
 
 
-def latest_inputs(daily: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def latest_inputs(
+    daily: DataFrame, spec: FeatureSpec = FeatureSpec(), panel: Panel = STATES
+) -> DataFrame:
     """The training table's inputs for each state's last row, which has no targets yet."""
-    rows, inputs = _model_inputs(daily, spec, {}, last_only=True)
-    return rows.selectExpr(*ROW_KEY, *inputs)
+    rows, inputs = _model_inputs(daily, spec, panel, ahead=None)
+    return rows.selectExpr(*panel.key, *inputs)
 
 
 def feature_columns(table: DataFrame, targets: Sequence[str]) -> list[str]:
@@ -192,16 +246,18 @@ class NamedFeatures:
             known.append(name)
         return cls(tuple(known), tuple(dict.fromkeys(measures)), past)
 
-    def compute(self, daily: DataFrame, last_rows: int | None = None) -> Series:
+    def compute(
+        self, daily: DataFrame, last_rows: int | None = None, panel: Panel = STATES
+    ) -> Series:
         """The features of every row, or of each state's ``last_rows`` rows.
 
         In the second case ``position`` and ``position_total`` give a row's place in its state, and
         lags and frames are computed on the end of the history only.
         """
-        history = fill_with_own_medians(state_histories(daily, self.measures), self.measures)
+        history = fill_with_own_medians(panel.histories(daily, self.measures), self.measures)
         if last_rows is None:
             history = history.nearby(self.past)
         else:
             history = _end_of(history.numbered(), last_rows, self.past)
         zero_before_start = {name: f"coalesce({name}, 0)" for name in self.past}
-        return history.derive(zero_before_start | CALENDAR_FEATURES)
+        return history.derive(zero_before_start | panel.calendar(daily))

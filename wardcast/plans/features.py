@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +15,19 @@ from wardcast.operators.features import (
     LAST_TARGET_DATE,
     ROW_KEY,
     FeatureSpec,
+    Panel,
     state_histories,
     training_table,
     with_targets,
 )
 from wardcast.operators.feed import current_rows, reported_days, typed_rows
+from wardcast.operators.keyed import broadcast_if_few
 from wardcast.operators.series import trailing
-from wardcast.plans.ingest import rows_of_pulls
 from wardcast.session import materialize, output_folder, records_of, together
 from wardcast.settings import MONITORING_START
 from wardcast.sources.files import Document
 from wardcast.sources.inputs import read_table
+from wardcast.sources.ledger import is_of_pulls
 from wardcast.sources.store import Table, by_period
 
 
@@ -83,6 +86,61 @@ def train_only_state_impute(
     return apply_state_medians(daily, path)
 
 
+def leak_free_training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_end: date = MONITORING_START,
+    spec: FeatureSpec = FeatureSpec(),
+) -> DataFrame:
+    """The training table with its gaps filled from the medians of the training period alone.
+
+    ``split`` is 'train' if all of a row's targets precede ``training_end``, 'test' if the row itself
+    does not, and 'embargo' in between. Nothing from ``training_end`` on affects a training row.
+    """
+    daily = read_table(spark, data_dir, "capacity_daily")
+    path, end = f"{output_folder(spark, output_dir)}/state_medians", day(training_end)
+    fit_state_medians(daily.where(f"date < {end}"), path)
+    table = training_table(daily, spec, fill=partial(apply_state_medians, path=path))
+    split = f"if({LAST_TARGET_DATE} < {end}, 'train', if(date < {end}, 'embargo', 'test'))"
+    return derive(table, split=split).drop(LAST_TARGET_DATE)
+
+
+def custom_panel_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "events",
+    entity: str = "user_id",
+    time: str = "ts",
+    tie_break: str = "event_id",
+    target: str = "value",
+    lags: Sequence[int] = FeatureSpec.lags,
+    windows: Sequence[int] = FeatureSpec.windows,
+    horizons: Sequence[int] = HORIZONS,
+    test_rows: int = splits.TEST_ROWS,
+) -> DataFrame:
+    """Training and test sets for forecasting one column of any table of entities over time.
+
+    A target that is NaN or infinite counts as missing. The sets are written to separate folders,
+    with the names of their features and targets.
+    """
+    known = f"if(abs(double({target})) < double('inf'), double({target}), null)"
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet").select(
+        entity, time, tie_break, *named({target: known}, _reported=known)
+    )
+    panel, own = Panel((entity,), time, (tie_break, "_reported")), (target,)
+    spec = FeatureSpec(target, tuple(horizons), own, own, tuple(lags), own, tuple(windows))
+    built = training_table(rows, spec, test_rows, panel, numbered=True)
+    features = built.drop(*panel.key, *spec.targets, LAST_TARGET_DATE, "row_no", "split").columns
+    targets = {f"{target}_t_plus_{ahead}": name for ahead, name in zip(horizons, spec.targets)}
+    sets = Table(spark, f"{output_folder(spark, output_dir)}/panel_sets", "split", clustered=True)
+    return sets.replace(
+        built.select(entity, "row_no", tie_break, *features, *named(targets), "split"),
+        {"features": features, "targets": list(targets)},
+    ).read()
+
+
 def median_preprocess_fit_apply(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +200,29 @@ def split_by_fraction(
     return splits.hold_out_shares(keyed, train_percent, validation_percent)
 
 
+def _stored_context(table: Table, delivered: DataFrame, reach: int) -> DataFrame:
+    """The delivered states' stored rows, from ``reach`` rows before their first delivered day on.
+
+    Most states find that in the recent partitions. The older ones are read only for the others,
+    and reduced to the rows needed before anything is shuffled.
+    """
+    starts = materialize(delivered.groupBy("state").agg(*named(start="min(date)")))
+    (usual_start,) = starts.selectExpr("approx_percentile(start, 0.5)").first()
+    if usual_start is None:
+        return table.read([])
+    boundary = str(date.fromordinal(max(usual_start.toordinal() - 3 * reach // 2, 1)))
+    old = {name for name in table.partitions() if name < boundary}
+    recent = table.read(set(table.partitions()) - old).join(broadcast_if_few(starts), "state")
+    covered = recent.where("date < start").groupBy("state").count().where(f"count >= {reach}")
+    short = materialize(starts.join(covered, "state", "left_anti"))
+    if short.isEmpty():
+        return recent
+    older = table.read(old).join(broadcast_if_few(short), "state")
+    rows_back = "row_number() over (partition by state order by date desc)"
+    context = derive(older.where("date < start"), back=rows_back).where(f"back <= {reach}")
+    return recent.union(older.where("date >= start")).union(context.drop("back"))
+
+
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -149,7 +230,7 @@ def incremental_feature_refresh(
 
     Only rows within reach of a delivered day are computed again, and only their partitions are
     rewritten. The first run builds the table as it stood before the newest pull; a later run also
-    takes in any pulls that it missed.
+    takes in any pulls that it missed, and any rows that have landed late.
     """
     feed = read_table(spark, data_dir, "capacity_feed")
     pulls = read_table(spark, data_dir, "pulls").select("pulled_at", "pull_id")
@@ -160,20 +241,25 @@ def incremental_feature_refresh(
     def occupancy_of(rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed(OCCUPANCY, "occupancy").select(*day_columns)
 
+    (last_row_id,) = feed.selectExpr("max(row_id)").first()
     if not table.exists():
         earlier = feed.where(f"pull_id <> {pull_ids[-1]}") if pull_ids else feed
         days = current_rows(read_table(spark, data_dir, "capacity_daily"), earlier, [OCCUPANCY])
         built = calendar.over_days(occupancy_of(days), calendar.OCCUPANCY_FEATURES)
-        table.replace(built, {"pulls": pull_ids[:-1]})
-
-    waiting = sorted(set(pull_ids) - set(table.notes()["pulls"]) | set(pull_ids[-1:]))
-    delivered = occupancy_of(typed_rows(rows_of_pulls(feed, waiting), [OCCUPANCY]))
-    known = table.read().select(*day_columns).join(delivered.select("state").distinct(), "state")
+        table.replace(built, {"pulls": pull_ids[:-1], "last_row_id": last_row_id})
+
+    applied = table.notes()
+    waiting = set(pull_ids) - set(applied["pulls"]) | set(pull_ids[-1:])
+    is_late = "true" if applied["last_row_id"] is None else f"row_id > {applied['last_row_id']}"
+    arrived = feed.where(f"{is_of_pulls(waiting)} or {is_late}")
+    delivered = occupancy_of(typed_rows(arrived, [OCCUPANCY]))
+    reach = sum(calendar.reach_of(calendar.OCCUPANCY_FEATURES))
+    known = _stored_context(table, delivered, reach).select(*day_columns)
     versions = derive(known, touched="false").unionByName(derive(delivered, touched="true"))
     newest = named(day=f"max(struct({', '.join(FEED_ORDER)}, occupancy))", touched="any(touched)")
     days = versions.groupBy(*DAY_KEY).agg(*newest).select(*DAY_KEY, "day.*", "touched")
     refreshed = materialize(calendar.recompute_around_touched(days, calendar.OCCUPANCY_FEATURES))
-    table.overwrite_keys(refreshed, DAY_KEY, {"pulls": pull_ids})
+    table.overwrite_keys(refreshed, DAY_KEY, {"pulls": pull_ids, "last_row_id": last_row_id})
     return refreshed.drop(*FEED_ORDER)
 
 
