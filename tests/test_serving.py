@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,8 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.tables import daily_row, entry, july, stored_model
 from wardcast.columns import OCCUPANCY
-from wardcast.plans import predictions, serving
+from wardcast.plans import audit, predictions, serving
+from wardcast.session import small_frame
 from wardcast.sources.files import Document
 from wardcast.sources.inputs import read_table
 from wardcast.sources.store import Table
@@ -62,13 +64,44 @@ def test_audit_lines_are_only_ever_added(spark, tables, out):
     assert before.items() <= files().items()
     lines = [json.loads(line) for text in files().values() for line in text.splitlines()]
     first, third = sorted(lines, key=lambda line: line["request_id"])
-    assert first["model_uri"] == "models:/occupancy_ridge/Production" and first["latency_ms"] > 0
+    assert first["model_uri"] == "models:/occupancy_ridge/Production"
+    assert 0 < first["latency_ms"] < 600_000 < first["queued_ms"]
     assert (first["predictions"][6], first["flags"]) == (70, ["exceeds_2x_training_max"])
-    assert (third["request_features"], third["predictions"][0]) == ({OCCUPANCY: None}, 5)
+    assert (third["request_features"], third["predictions"][0]) == ([{"name": OCCUPANCY}], 5)
     rejected = Table(spark, f"{out}/rejected_requests").read().select("request_id", "reason")
     assert rejected.collect() == [(2, "bad_value")]
 
 
+def test_the_written_log_feeds_the_audit_jobs(spark, tables, out):
+    queue = [request(1, 10), request(2, -1)]
+    data_dir = tables(predict_requests=queue, registry_log=[entry(1, 1)], stored_models=MODELS)
+    for _ in range(2):
+        (day,) = audit.served_output_monitor(spark, data_dir, out).collect()
+    assert (day.n_calls, day.n_negative, day.overall_status) == (2, 1, "degraded")
+    (summary,) = audit.audit_daily_summary(spark, data_dir, f"{out}/audit_log").collect()
+    assert (summary.n_calls, summary.mean_prediction) == (2, day.mean_prediction)
+    traced = audit.audit_model_attribution(spark, data_dir, f"{out}/audit_log")
+    assert dict(traced.select("audit_id", "run_id").collect()) == {1: 1, 2: 1}
+
+
+def test_a_supplied_table_is_aligned_filled_and_clamped(spark, tables, tmp_path, out):
+    data_dir, path = tables(registry_log=[entry(1, 1)], stored_models=MODELS), f"{tmp_path}/table"
+    rows = [{"id": n, OCCUPANCY: value} for n, value in enumerate([10, None, math.nan, -1])]
+    small_frame(spark, rows, f"extra string, {OCCUPANCY} float, id int").write.parquet(path)
+    scores = serving.score_feature_table(spark, path, ["id"], data_dir=data_dir, output_dir=out)
+    assert_same_rows(
+        scores.where("horizon = 7").select("id", "y_pred", "flag").collect(),
+        [
+            (0, 70.0, "exceeds_2x_training_max"), (1, 35.0, None), (2, 35.0, None),
+            (3, 0.0, "negative_prediction"),
+        ],
+    )
+    summary = Document(spark, f"{out}/scoring_runs").read()
+    assert (summary["n_predictions"], summary["n_clamped"]) == (28, 7)
+    with pytest.raises(ValueError, match=OCCUPANCY):
+        serving.score_feature_table(spark, f"{data_dir}/pulls.parquet", data_dir=data_dir)
+
+
 def test_applying_forecasts_again_changes_nothing(spark, awkward_dir, out):
     published = serving.forecast_table_upsert(spark, awkward_dir, out).collect()
     set_aside = Table(spark, f"{out}/forecast_quarantine").read().collect()

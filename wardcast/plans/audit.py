@@ -1,4 +1,7 @@
-"""What the serving audit log tells: load, provenance, and whether callers send sound features."""
+"""What the serving audit log tells: load, provenance, and whether callers send sound features.
+
+The log is the table ``prediction_audit``, unless ``audit_log`` names one that a scoring job wrote.
+"""
 
 from datetime import date
 
@@ -7,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.columns import DAY_KEY, MEASURES
 from wardcast.functions import bounds
 from wardcast.functions.cells import nan_to_null
-from wardcast.functions.sql import array, derive, named, number, text, texts
+from wardcast.functions.sql import array, derive, named, number, struct, text, texts
 from wardcast.functions.times import utc_day
 from wardcast.operators.as_of import join_as_of
-from wardcast.operators.distributions import accumulate, name_features, quantile, value_counts
+from wardcast.operators.distributions import (
+    accumulate,
+    mode_summary,
+    name_features,
+    quantile,
+    value_counts,
+)
 from wardcast.operators.drift import FixedBins
 from wardcast.operators.features import (
     CALENDAR_FEATURES,
@@ -21,9 +30,12 @@ from wardcast.operators.features import (
 )
 from wardcast.operators.keyed import lookup
 from wardcast.operators.series import lead
-from wardcast.settings import MONITORING_START, DriftRules
-from wardcast.sources.inputs import read_table, read_training_rows
+from wardcast.plans.serving import request_scoring_audit
+from wardcast.session import output_folder, small_frame
+from wardcast.settings import MONITORING_START, SERVING_MODEL, DriftRules, PredictionRules
+from wardcast.sources.inputs import SCHEMAS, read_table, read_training_rows
 from wardcast.sources.registry import ENTRY_ORDER
+from wardcast.sources.store import Table
 
 MIN_REQUEST_VALUES = 30
 
@@ -31,11 +43,19 @@ MIN_REQUEST_VALUES = 30
 PARITY_TOLERANCE = 0.00501
 
 
-def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calls(spark: SparkSession, data_dir: str, audit_log: str | None) -> DataFrame:
+    if audit_log:
+        return Table(spark, audit_log).read().select(*SCHEMAS["prediction_audit"])
+    return read_table(spark, data_dir, "prediction_audit")
+
+
+def audit_daily_summary(
+    spark: SparkSession, data_dir: str, audit_log: str | None = None
+) -> DataFrame:
     """Calls, bounds flags, prediction level and exact latency percentiles per day and model."""
     key = ["log_date", "model_uri"]
     known = "filter(predictions, p -> not isnan(p) and p is not null)"
-    calls = read_table(spark, data_dir, "prediction_audit").select(
+    calls = _calls(spark, data_dir, audit_log).select(
         "audit_id",
         "model_uri",
         "logged_at",
@@ -63,9 +83,57 @@ def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return accumulate(calls, key, order=["value", "audit_id"]).groupBy(*key).agg(*summary)
 
 
-def audit_model_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_output_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = SERVING_MODEL,
+    dead_fraction: float = PredictionRules.dead_fraction,
+) -> DataFrame:
+    """Score the queued requests, then judge each day's predictions from the audit log written.
+
+    A day is degraded if any raw prediction was negative, or if ``dead_fraction`` of its values
+    are the same. The stored report also has the details of both checks.
+    """
+    out = output_folder(spark, output_dir)
+    request_scoring_audit(spark, data_dir, out, model_name)
+    log = Table(spark, f"{out}/audit_log")
+    unwritten = "received_at timestamp, flags array<string>, predictions array<double>"
+    values = (log.read() if log.exists() else small_frame(spark, [], unwritten)).selectExpr(
+        f"{utc_day('received_at')} as request_date", "flags", "posexplode(predictions) as (at, value)"
+    )
+    calls = {
+        "n_calls": "true",
+        "n_negative": f"array_contains(flags, {text(bounds.NEGATIVE_FLAG)})",
+        "n_excessive": f"array_contains(flags, {text(bounds.EXCESSIVE_FLAG)})",
+    }
+    counts = values.groupBy("request_date", "value").agg(
+        *named({name: f"count_if(at = 0 and {test})" for name, test in calls.items()}, n="count(1)")
+    )
+    days = counts.groupBy("request_date").agg(
+        *named({name: f"sum({name})" for name in calls}),
+        *named(mean_prediction="sum(n * value) / sum(n)", max_prediction="max(value)"),
+        *named(mode=struct(mode_summary())),
+    )
+    is_varied, is_in_range = f"mode.identical_fraction < {number(dead_fraction)}", "n_negative = 0"
+    judged = derive(
+        days,
+        identical_fraction="mode.identical_fraction",
+        overall_status=f"if({is_varied} and {is_in_range}, 'healthy', 'degraded')",
+        checks=struct(
+            dead_predictions=struct(passed=is_varied, limit=number(dead_fraction), details="mode"),
+            negative_predictions=struct(passed=is_in_range, n_calls="n_negative"),
+        ),
+    )
+    report = Table(spark, f"{out}/served_output_report").replace(judged.drop("mode"))
+    return report.read().drop("checks")
+
+
+def audit_model_attribution(
+    spark: SparkSession, data_dir: str, audit_log: str | None = None
+) -> DataFrame:
     """The run behind each logged call: the log names only a stage, and stages change hands."""
-    calls = read_table(spark, data_dir, "prediction_audit").select(
+    calls = _calls(spark, data_dir, audit_log).select(
         "audit_id", "logged_at", "model_uri"
     )
     entries = read_table(spark, data_dir, "registry_log").selectExpr(
@@ -106,9 +174,10 @@ def request_feature_drift(
     start: date = MONITORING_START,
     min_values: int = MIN_REQUEST_VALUES,
     rules: DriftRules = DriftRules(),
+    audit_log: str | None = None,
 ) -> DataFrame:
     """What callers sent to each model against the training distribution of the same measure."""
-    audit = read_table(spark, data_dir, "prediction_audit")
+    audit = _calls(spark, data_dir, audit_log)
     measure_of = {name: name for name in MEASURES}
     measure_of |= {lag_name(name, rows): name for name in MEASURES for rows in FeatureSpec.lags}
     measure_of = {name: measure_of[name] for name in _names_sent(audit, list(measure_of))}
@@ -122,10 +191,13 @@ def request_feature_drift(
 
 
 def serving_skew_check(
-    spark: SparkSession, data_dir: str, tolerance: float = PARITY_TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = PARITY_TOLERANCE,
+    audit_log: str | None = None,
 ) -> DataFrame:
     """Whether callers' features equal those that training computes for the same state and day."""
-    audit = read_table(spark, data_dir, "prediction_audit").dropna(subset=list(DAY_KEY))
+    audit = _calls(spark, data_dir, audit_log).dropna(subset=list(DAY_KEY))
     trained = [
         *MEASURES,
         *(lag_name(name, rows) for name in MEASURES for rows in FeatureSpec.lags),

@@ -1,15 +1,18 @@
 """Making forecasts: the daily batch, queued requests, and the table that planners read."""
 
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import HORIZONS
 from wardcast.functions import bounds
-from wardcast.functions.sql import array, derive, named, number, struct, text
+from wardcast.functions.sql import array, derive, instant, named, number, struct, text
 from wardcast.functions.times import utc_day
-from wardcast.models.serving import ServingModel, rejections
-from wardcast.session import materialize, output_folder, small_frame, spread, together
+from wardcast.models.serving import ServingModel, milliseconds_each, rejections
+from wardcast.operators.mornings import MORNINGS, history_by_morning
+from wardcast.session import cached, materialize, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL
 from wardcast.sources.files import Document, utc_now
 from wardcast.sources.inputs import SCHEMAS, read_table
@@ -30,6 +33,14 @@ SCORED_REQUEST_SCHEMA = (
     + "any_negative boolean, any_excessive boolean"
 )
 
+_PUBLISHED_KEY = ("state", "target_date", "model_version")
+_PUBLISHED_ORDER = ("forecast_date", "written_at", "raw_pred")
+_BATCH_SUMMARY = {
+    "n_predictions": "count(1)",
+    "n_clamped": f"count_if(flag = {text(bounds.NEGATIVE_FLAG)})",
+    "flags": "sort_array(collect_set(flag))",
+}
+
 
 def by_arrival(spark: SparkSession) -> str:
     """Copies of a request have the same arrival time, so one partition tells whether it is new."""
@@ -64,13 +75,7 @@ def write_forecast_batch(model: ServingModel, daily: DataFrame, out: str) -> tup
     A batch is filed under the last day that it knew, and replaces an earlier one of that day.
     """
     spark, forecasts = daily.sparkSession, materialize(model.forecast(daily))
-    tally = named(
-        batch_date="max(forecast_date)",
-        n_predictions="count(1)",
-        n_clamped=f"count_if(flag = {text(bounds.NEGATIVE_FLAG)})",
-        flags="sort_array(collect_set(flag))",
-    )
-    summary = forecasts.agg(*tally).first().asDict()
+    summary = forecasts.agg(*named(_BATCH_SUMMARY, batch_date="max(forecast_date)")).first().asDict()
     batch = str(summary["batch_date"])
     Table(spark, f"{out}/forecast_batches", "batch_date", clustered=True).replace_partitions(
         derive(forecasts, batch_date=f"try_cast({text(batch)} as date)"), [batch]
@@ -97,6 +102,59 @@ def daily_forecast_batch(
     return forecasts.drop("raw_pred")
 
 
+def write_morning_forecasts(
+    table: Table,
+    model: ServingModel,
+    versions: DataFrame,
+    mornings: Collection[date],
+    dropped: Iterable[date] = (),
+) -> Table:
+    """Store each morning's forecasts, from the ``versions`` known by then, under its ``run_date``.
+
+    They replace what was stored for those mornings and for the ``dropped`` ones.
+    """
+    if mornings:
+        forecasts = model.forecast(history_by_morning(versions, mornings), MORNINGS)
+    else:
+        forecasts = table.read([])
+    return table.replace_partitions(forecasts, [str(morning) for morning in (*mornings, *dropped)])
+
+
+def write_table_scores(
+    model: ServingModel, table: DataFrame, keep: Sequence[str], out: str
+) -> DataFrame:
+    """Store and return the predictions for a table of features, and record their summary."""
+    spark, scores = table.sparkSession, model.score_table(table, keep).drop("raw_pred")
+    stored = Table(spark, f"{out}/table_scores").replace(scores).read()
+    summary = stored.agg(*named(_BATCH_SUMMARY)).first().asDict()
+    Document(spark, f"{out}/scoring_runs").write(
+        {**summary, "run_id": model.run_id, "finished_at": utc_now()}
+    )
+    return stored
+
+
+def score_feature_table(
+    spark: SparkSession,
+    table_path: str,
+    keep: Sequence[str] = (),
+    model_path: str | None = None,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    model_name: str = SERVING_MODEL,
+) -> DataFrame:
+    """Predict every row of a Parquet table of features; ``keep`` names the columns to pass on.
+
+    The model is the ridge or boosted one saved at ``model_path``, or else the one that serves
+    according to ``data_dir``. A table that lacks any of its features is refused.
+    """
+    out = output_folder(spark, output_dir)
+    if model_path:
+        model = ServingModel.load(spark, model_path)
+    elif not (model := data_dir and serving_model(spark, data_dir, out, model_name)):
+        raise LookupError(f"Give a model_path, or a data_dir in which {model_name} has a model")
+    return write_table_scores(model, spark.read.parquet(table_path), keep, out)
+
+
 def forecast_explanations(
     spark: SparkSession,
     data_dir: str,
@@ -148,32 +206,30 @@ def request_scoring_audit(
     if model is None:
         return small_frame(spark, [], SCORED_REQUEST_SCHEMA)
     requests = spread(read_table(spark, data_dir, "predict_requests"), "request_id")
-    scored = materialize(model.score_requests(requests))
     audit_log = Table(spark, f"{out}/audit_log", by_arrival(spark), "json")
     quarantine = Table(spark, f"{out}/rejected_requests", by_arrival(spark))
-    together(
-        spark,
-        lambda: audit_log.append_new(model.audit_records(scored), ["request_id"]),
-        lambda: quarantine.append_new(rejections(scored), ["request_id"]),
-    )
     flagged = "array_contains(array_compact(horizon_flags), {})".format
-    return scored.select(
-        "request_id",
-        "status",
-        "missing",
-        *named(
-            {f"y_pred_{days}": f"predictions[{at}]" for at, days in enumerate(model.horizons)},
-            any_negative=flagged(text(bounds.NEGATIVE_FLAG)),
-            any_excessive=flagged(text(bounds.EXCESSIVE_FLAG)),
-        ),
+    answers = named(
+        {f"y_pred_{days}": f"predictions[{at}]" for at, days in enumerate(model.horizons)},
+        any_negative=flagged(text(bounds.NEGATIVE_FLAG)),
+        any_excessive=flagged(text(bounds.EXCESSIVE_FLAG)),
     )
+    with cached(model.score_requests(requests)) as scored:
+        lines = model.audit_records(scored, milliseconds_each(scored))
+        return together(
+            spark,
+            lambda: materialize(scored.select("request_id", "status", "missing", *answers)),
+            lambda: audit_log.append_new(lines, ["request_id"]),
+            lambda: quarantine.append_new(rejections(scored), ["request_id"]),
+        )[0]
 
 
-def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
-    """Upsert raw forecasts into the planners' table, and set those without a value aside."""
-    spark = forecasts.sparkSession
-    table = Table(spark, f"{out}/published_forecasts", by_period(spark, "target_date"))
-    usable = forecasts.where("y_pred is not null").selectExpr(
+def _published_table(spark: SparkSession, out: str) -> Table:
+    return Table(spark, f"{out}/published_forecasts", by_period(spark, "target_date"))
+
+
+def _for_planners(forecasts: DataFrame) -> DataFrame:
+    return forecasts.where("y_pred is not null").selectExpr(
         "model_version",
         "state",
         "target_date",
@@ -184,16 +240,32 @@ def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
         "y_pred < 0 as clamped",
         "y_pred as raw_pred",
     )
-    key, order = ["state", "target_date", "model_version"], ["forecast_date", "written_at"]
+
+
+def publish_forecasts(forecasts: DataFrame, out: str) -> Table:
+    """Upsert raw forecasts into the planners' table, and set those without a value aside."""
+    spark = forecasts.sparkSession
+    table, quarantine = _published_table(spark, out), Table(spark, f"{out}/forecast_quarantine")
     empty = forecasts.where("y_pred is null").select(*SCHEMAS["forecasts"]).distinct()
     together(
         spark,
-        lambda: table.upsert(usable, key, [*order, "raw_pred"]),
-        lambda: Table(spark, f"{out}/forecast_quarantine").append_new(empty, [*key, *order]),
+        lambda: table.upsert(_for_planners(forecasts), _PUBLISHED_KEY, _PUBLISHED_ORDER),
+        lambda: quarantine.append_new(empty, [*_PUBLISHED_KEY, "forecast_date", "written_at"]),
     )
     return table
 
 
+def republish_forecasts(forecasts: DataFrame, batches: Collection[datetime], out: str) -> Table:
+    """Publish the raw forecasts written at the times ``batches``, in place of earlier attempts.
+
+    Where a batch no longer covers a day, planners get the freshest of the other ``forecasts``.
+    """
+    is_redone = f"written_at in ({', '.join(map(instant, batches))})"
+    table = _published_table(forecasts.sparkSession, out)
+    table.retract(is_redone, _PUBLISHED_KEY, _PUBLISHED_ORDER, _for_planners(forecasts))
+    return table.upsert(_for_planners(forecasts).where(is_redone), _PUBLISHED_KEY, _PUBLISHED_ORDER)
+
+
 def forecast_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
