@@ -1,8 +1,12 @@
+from datetime import date, timedelta
+from pathlib import Path
+
 import pytest
 
-from tests.tables import entry, run
+from tests.tables import daily_row, entry, run, stored_model
+from wardcast.columns import OCCUPANCY
 from wardcast.operators.gates import ReleaseBlocked
-from wardcast.plans import governance
+from wardcast.plans import golden, governance
 from wardcast.settings import PromotionRules
 from wardcast.sources.files import Document
 from wardcast.sources.registry import Registry
@@ -65,13 +69,39 @@ def test_repeating_a_rollback_request_goes_back_only_once(spark, tables, out):
 def test_a_release_check_names_the_metric_that_grew(spark, tables):
     pairs = [{"run_id": run_id, "y_true": 5.0, "y_pred": 6.0} for run_id in (1, 2)]
     data_dir = tables(training_runs=[run(1), run(2, error=0.9)], golden_pairs=pairs)
-    assert governance.check_release(spark, data_dir, 1).first().passed
+    assert golden.check_release(spark, data_dir, 1).first().passed
     with pytest.raises(ReleaseBlocked, match="blocked by: asymmetric_rmse$"):
-        governance.check_release(spark, data_dir, 2)
+        golden.check_release(spark, data_dir, 2)
 
 
 def test_the_golden_baseline_describes_the_frozen_pairs(spark, small_dir, out):
-    pairs = governance.golden_set_create(spark, small_dir, out).toPandas()
+    pairs = golden.golden_set_create(spark, small_dir, out).toPandas()
     baseline = Document(spark, f"{out}/golden_baseline").read()
     assert baseline["n_samples"] == len(pairs) > 0 and baseline["source_run_id"]
     assert baseline["mae"] == pytest.approx((pairs["y_pred"] - pairs["y_true"]).abs().mean())
+
+
+def test_releases_are_judged_on_the_frozen_set_whatever_arrives_later(spark, tables, out):
+    def model(run_id: int, error: float, feature: str = OCCUPANCY) -> dict:
+        return stored_model(run_id, {feature: 0.0}) | {"intercepts": [10 + error] * 7}
+
+    days = [daily_row(n, "A", date(2024, 1, 1) + timedelta(days=n)) for n in range(36)]
+    data_dir = tables(capacity_daily=days, training_runs=[run(1)], stored_models=[model(1, 10)])
+    golden.golden_set_create(spark, data_dir, out)
+    frozen = set(Path(out).rglob("*"))
+
+    tables(
+        capacity_daily=[daily_row(99, "A", date(2024, 6, 1), 5000.0)],
+        training_runs=[run(2), run(3)],
+        stored_models=[model(2, 11, f"{OCCUPANCY}_lag_60"), model(3, -10)],
+    )
+    assert golden.check_release(spark, data_dir, 2, output_dir=out).first()[1:3] == (196, 11)
+    with pytest.raises(ReleaseBlocked, match="by: asymmetric_rmse, underprediction_rate$"):
+        golden.check_release(spark, data_dir, 3, output_dir=out)
+    assert set(Path(out).rglob("*")) == frozen
+
+
+def test_an_empty_golden_set_passes_no_release(spark, tables, out):
+    data_dir = tables(training_runs=[run(1)], stored_models=[stored_model(1, {OCCUPANCY: 1.0})])
+    with pytest.raises(ReleaseBlocked, match="no golden pairs"):
+        golden.check_release(spark, data_dir, 1, output_dir=out)

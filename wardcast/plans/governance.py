@@ -1,20 +1,14 @@
-"""Which model may serve: promotion gates, golden sets, the registry and rollbacks."""
+"""Which model may serve: promotion gates, the registry and rollbacks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.columns import HORIZONS, OCCUPANCY
-from wardcast.functions.metrics import error_metrics, relative_change
-from wardcast.functions.sql import derive, named, number, text
-from wardcast.models.serving import ServingModel
+from wardcast.functions.metrics import relative_change
+from wardcast.functions.sql import named, number, text
 from wardcast.operators import gates
 from wardcast.operators.chains import chain_roots
-from wardcast.operators.evaluation import PAIR_SCHEMA, by_horizon
-from wardcast.operators.features import NamedFeatures, target_name, with_targets
 from wardcast.operators.keyed import latest, lookup
-from wardcast.operators.splits import TEST_ROWS
-from wardcast.session import output_folder, small_frame
-from wardcast.settings import GoldenRules, PromotionRules
-from wardcast.sources.files import Document, utc_now
+from wardcast.session import output_folder
+from wardcast.settings import PromotionRules
 from wardcast.sources.inputs import read_table
 from wardcast.sources.registry import (
     ENTRY_ORDER,
@@ -25,12 +19,6 @@ from wardcast.sources.registry import (
 )
 from wardcast.sources.store import Table
 
-GOLDEN_CHECKS = {
-    "asymmetric_ok": "asymmetric_rmse",
-    "rmse_ok": "rmse",
-    "rate_ok": "underprediction_rate",
-}
-
 _COMPLETED = "status = 'completed'"
 
 
@@ -216,54 +204,3 @@ def model_rollback(
     holders = registry.register(restored, PRODUCTION, request).current()
     serving = holders.where(f"stage = {text(PRODUCTION)}")
     return targets.join(serving.selectExpr("model_name", "run_id as serving_run_id"), "model_name")
-
-
-def golden_set_create(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_rows: int = TEST_ROWS
-) -> DataFrame:
-    """Freeze the newest stored model's predictions of the held-out rows, with their metrics."""
-    completed = read_table(spark, data_dir, "training_runs").where(_COMPLETED)
-    stored = read_table(spark, data_dir, "stored_models").join(
-        completed.select("run_id", "finished_at"), "run_id"
-    )
-    newest = stored.orderBy("finished_at", "run_id", ascending=False).first()
-    if newest is None:
-        return small_frame(spark, [], PAIR_SCHEMA)
-
-    model, tail = ServingModel.from_row(newest), test_rows + len(HORIZONS)
-    history = NamedFeatures.among([OCCUPANCY, *model.fitted.features]).compute(
-        read_table(spark, data_dir, "capacity_daily"), last_rows=tail
-    )
-    targets = {horizon: target_name(horizon) for horizon in HORIZONS}
-    held_out = with_targets(history.where(f"position_total > {tail}"), OCCUPANCY, targets).rows
-    predicted = model.predict(held_out, model.history_inputs)
-
-    out = output_folder(spark, output_dir)
-    pairs = derive(by_horizon(predicted), run_id=f"{model.run_id}L")
-    frozen = Table(spark, f"{out}/golden_pairs").replace(pairs).read()
-    metrics = frozen.agg(*named(error_metrics())).first().asDict()
-    Document(spark, f"{out}/golden_baseline").write(
-        {**metrics, "source_run_id": model.run_id, "created_at": utc_now()}
-    )
-    return frozen.drop("run_id")
-
-
-def golden_regression_gate(
-    spark: SparkSession, data_dir: str, rules: GoldenRules = GoldenRules()
-) -> DataFrame:
-    """Whether each run's errors on its golden set still match what the run recorded."""
-    pairs = read_table(spark, data_dir, "golden_pairs")
-    return gates.judge_golden_sets(pairs, read_table(spark, data_dir, "training_runs"), rules)
-
-
-def check_release(
-    spark: SparkSession, data_dir: str, run_id: int, rules: GoldenRules = GoldenRules()
-) -> DataFrame:
-    """The golden gate of one run; fails, naming the metrics, if the run does not pass it."""
-    judged = golden_regression_gate(spark, data_dir, rules).where(f"run_id = {run_id}")
-    verdict = judged.first()
-    if verdict is None:
-        raise LookupError(f"Run {run_id} has no golden set")
-    if failed := [metric for check, metric in GOLDEN_CHECKS.items() if not verdict[check]]:
-        raise gates.ReleaseBlocked(run_id, failed)
-    return judged
