@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardcast.columns import HORIZONS, OCCUPANCY
+from wardcast.functions.bounds import clamp
 from wardcast.functions.metrics import (
     error_metrics,
     error_sums,
@@ -12,13 +14,21 @@ from wardcast.functions.metrics import (
     pooled_metrics,
 )
 from wardcast.functions.sql import array, day, derive, named, number, struct, text
-from wardcast.functions.times import month_start
+from wardcast.functions.times import month_start, utc_day
 from wardcast.operators import evaluation
 from wardcast.operators.distributions import accumulate, quantile
+from wardcast.operators.expanding import expanding_quantiles
 from wardcast.operators.features import state_histories, target_name, with_targets
+from wardcast.operators.feed import current_rows, reported_days, snapshot_versions, typed_rows
 from wardcast.operators.keyed import latest, lookup
-from wardcast.session import materialize, output_folder
-from wardcast.settings import MONITORING_START, UNDERPREDICTION_PENALTY, PromotionRules
+from wardcast.plans.serving import serving_model, write_morning_forecasts
+from wardcast.session import materialize, output_folder, small_frame
+from wardcast.settings import (
+    MONITORING_START,
+    SERVING_MODEL,
+    UNDERPREDICTION_PENALTY,
+    PromotionRules,
+)
 from wardcast.sources.inputs import read_table
 from wardcast.sources.store import Table
 
@@ -28,6 +38,11 @@ SLICE_DIMENSIONS = {
     "quarter": "quarter(target_date)",
 }
 
+PUBLISHED_PAIR_SCHEMA = (
+    "run_date date, state string, horizon int, forecast_date date, target_date date, "
+    "y_pred double, y_true double"
+)
+
 # A residual this close to an interval's end is inside it, whatever the rounding.
 INTERVAL_TOLERANCE = 1e-6
 
@@ -41,6 +56,13 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.with_occupancy(_forecasts(spark, data_dir), daily)
 
 
+def _metrics_by_horizon(pairs: DataFrame, penalty: float) -> DataFrame:
+    key = ["model_version", "horizon"]
+    sums = pairs.groupBy(*key).agg(*named(error_sums(penalty=penalty)))
+    pooled = derive(sums, horizon="explode(array(horizon, 0))").groupBy(*key)
+    return pooled.agg(*named(pooled_metrics()))
+
+
 def backtest_metrics_by_horizon(
     spark: SparkSession,
     data_dir: str,
@@ -48,11 +70,41 @@ def backtest_metrics_by_horizon(
     penalty: float = UNDERPREDICTION_PENALTY,
 ) -> DataFrame:
     """Store and return each model version's errors per horizon; horizon 0 pools them all."""
-    key = ["model_version", "horizon"]
-    sums = _pairs(spark, data_dir).groupBy(*key).agg(*named(error_sums(penalty=penalty)))
-    pooled = derive(sums, horizon="explode(array(horizon, 0))").groupBy(*key)
     table = Table(spark, f"{output_folder(spark, output_dir)}/backtest_metrics")
-    return table.replace(pooled.agg(*named(pooled_metrics()))).read()
+    return table.replace(_metrics_by_horizon(_pairs(spark, data_dir), penalty)).read()
+
+
+def published_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = SERVING_MODEL,
+    penalty: float = UNDERPREDICTION_PENALTY,
+) -> DataFrame:
+    """Publish each pull day's forecasts from what was known then, and pair them with what came.
+
+    Mornings that are already in the forecast table stay as they are, but for the last, whose day
+    may not have been over. The errors per horizon are stored; the pairs are returned.
+    """
+    out, schema = output_folder(spark, output_dir), StructType.fromDDL(PUBLISHED_PAIR_SCHEMA)
+    daily, feed = (read_table(spark, data_dir, x) for x in ("capacity_daily", "capacity_feed"))
+    days = read_table(spark, data_dir, "pulls").selectExpr(utc_day("pulled_at")).distinct().collect()
+    model = serving_model(spark, data_dir, out, model_name)
+    if not (model and days):
+        return small_frame(spark, [], schema)
+
+    table = Table(spark, f"{out}/forecasts_by_morning", "run_date")
+    settled = sorted(table.partitions())[:-1]
+    versions = snapshot_versions(daily).unionByName(typed_rows(feed))
+    mornings = [morning for (morning,) in days if str(morning) not in settled]
+    write_morning_forecasts(table, model, derive(versions, known_on=utc_day("received_at")), mornings)
+
+    actuals = current_rows(daily, feed, [OCCUPANCY]).selectExpr(
+        "state", "date as target_date", f"{OCCUPANCY} as y_true"
+    )
+    pairs = materialize(table.read().join(actuals, ["state", "target_date"], "left"))
+    Table(spark, f"{out}/published_metrics").replace(_metrics_by_horizon(pairs, penalty))
+    return pairs.select(schema.names)
 
 
 def backtest_error_trend(
@@ -141,8 +193,11 @@ def model_ranking(
     case = ["state", "forecast_date", "target_date"]
     made = _forecasts(spark, data_dir)
     newest = latest(made, [*case, "model_version"], ["written_at", "y_pred"])
+    actuals = reported_days(read_table(spark, data_dir, "capacity_daily"), name="y_true")
+    # No key is hot any more, so the actuals, the join and the window share one partitioning.
+    actuals = actuals.withColumnRenamed("date", "target_date").where("y_true is not null")
     pairs = derive(
-        evaluation.with_occupancy(newest, read_table(spark, data_dir, "capacity_daily")),
+        newest.join(actuals, ["state", "target_date"]),
         month=month_start("forecast_date"),
         n_rivals=f"count(1) over (partition by {', '.join(case)})",
     )
@@ -178,3 +233,32 @@ def forecast_interval_calibration(
     )
     checked = lookup(residuals, offsets, key).groupBy(*key).agg(*tally)
     return derive(checked, coverage="try_divide(n_checked - n_below - n_above, n_checked)")
+
+
+def forecast_uncertainty_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, level: float = 0.95
+) -> DataFrame:
+    """Store and return every forecast with an interval from the errors known when it was made.
+
+    The errors are those of the same version and horizon in all states, ``n_past`` in number.
+    """
+    if not 0 <= level <= 1:
+        raise ValueError("level must be between 0 and 1")
+    key, case = ["model_version", "horizon"], ["model_version", "state", "forecast_date", "horizon"]
+    newest = latest(_forecasts(spark, data_dir), case, ["written_at", "y_pred"])
+    made = materialize(newest.selectExpr(*case, "target_date", f"{clamp('y_pred')} as y_pred"))
+    pairs = evaluation.with_occupancy(made, read_table(spark, data_dir, "capacity_daily"))
+    offsets = expanding_quantiles(
+        pairs.selectExpr(*key, "target_date as day", "y_true - y_pred as value"),
+        made.selectExpr(*key, "forecast_date as day").distinct(),
+        key,
+        {"low": (1 - level) / 2, "high": (1 + level) / 2},
+    ).withColumnRenamed("cutoff", "forecast_date")
+    intervals = lookup(made, offsets, [*key, "forecast_date"], "left").selectExpr(
+        *made.columns,
+        "coalesce(n_past, 0) as n_past",
+        f"{clamp('y_pred + low')} as y_low",
+        f"{clamp('y_pred + high')} as y_high",
+    )
+    table = Table(spark, f"{output_folder(spark, output_dir)}/forecast_intervals")
+    return table.replace(intervals).read()
