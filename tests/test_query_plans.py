@@ -1,10 +1,19 @@
 """The physical plans have the shape that scale depends on."""
 
 import re
+from datetime import date
 
+import pytest
+
+from tests.tables import feed_row, july
 from wardcast.columns import OCCUPANCY
+from wardcast.operators.feed import snapshot_versions
 from wardcast.operators.keyed import latest, lookup
+from wardcast.operators.mornings import MORNINGS, history_by_morning
 from wardcast.plans import backtests, features, ingest, predictions
+from wardcast.plans.serving import serving_model
+from wardcast.sources.inputs import read_table
+from wardcast.streaming.serving import stream_backtest_errors, stream_prediction_health
 
 
 def plan_of(rows, capsys) -> str:
@@ -52,3 +61,46 @@ def test_date_bounds_reach_the_scan(spark, small_dir, capsys):
 def test_the_extract_does_not_sort_the_table(spark, small_dir, capsys):
     plan = plan_of(ingest.earliest_rows_extract(spark, small_dir), capsys)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_the_ranking_shuffles_the_forecasts_only_twice(spark, small_dir, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(backtests.model_ranking(spark, small_dir), capsys)
+    # Once to pick the newest, once to meet the actuals, and the actuals once themselves.
+    assert plan.count("Exchange hashpartitioning(state") == 3 and plan.count("Exchange") == 5
+
+
+def test_mornings_are_repeated_only_after_the_last_shuffle(spark, small_dir, out, capsys):
+    versions = snapshot_versions(read_table(spark, small_dir, "capacity_daily"))
+    history = history_by_morning(versions.selectExpr("*", "date as known_on"), [date(2024, 7, 1)])
+    plan = plan_of(serving_model(spark, small_dir, out).forecast(history, MORNINGS), capsys)
+    assert "Exchange" not in plan.partition("Generate explode")[0]
+
+
+def rows_shuffled(spark) -> dict[int, int]:
+    """By each of the latest stages."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    return {
+        stage.stageId(): stage.shuffleWriteRecords()
+        for stage in map(stages.apply, range(stages.size()))
+    }
+
+
+@pytest.mark.parametrize("job", [stream_backtest_errors, stream_prediction_health])
+def test_a_batch_of_one_row_shuffles_only_a_few(spark, tables, out, job):
+    def forecast(state: int, hour: int) -> dict:
+        case = {"state": str(state), "target_date": date(2024, 7, 1), "model_version": "v1"}
+        return {**case, "y_pred": state, "written_at": july(1, hour)}
+
+    data_dir = tables(
+        forecasts=[forecast(n, 6) for n in range(3000)],
+        capacity_feed=[feed_row(n, 1, str(n), "2024-07-01") for n in range(3000)],
+    )
+    job(spark, data_dir, out)
+    tables(forecasts=[forecast(1, 7)], capacity_feed=[feed_row(3000, 2, "299", "2024-07-01")])
+    last_stage = max(rows_shuffled(spark))
+    job(spark, data_dir, out)
+    assert sum(n for stage, n in rows_shuffled(spark).items() if stage > last_stage) < 50

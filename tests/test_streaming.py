@@ -1,5 +1,6 @@
 """However a stream is cut up, stopped and replayed, it ends at its batch definition."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_matches_sql, connect
+from tests.tables import feed_row
 from wardcast.definitions import definition, self_contained
 from wardcast.sources.store import PERIOD_SETTING, Table
 from wardcast.streaming import feed, serving
@@ -80,3 +82,15 @@ def test_a_crash_between_outputs_doubles_nothing(spark, awkward_dir, out, settin
     assert_matches_sql(final, connect(awkward_dir), definition("stream_request_scoring"))
     assert Table(spark, f"{out}/live_audit_log").read().count() == final.num_rows / 7
     assert not Table(spark, f"{out}/live_dead_letters").read().isEmpty()
+
+
+def test_correcting_a_huge_actual_leaves_no_trace(spark, tables, out):
+    made = {"target_date": date(2024, 7, 1), "model_version": "v1", "y_pred": 10.5}
+    data_dir = tables(
+        forecasts=[{**made, "state": state} for state in "AB"],
+        capacity_feed=[feed_row(1, 1, "A", "2024-07-01", "1e200"), feed_row(2, 1, "B", "2024-07-01")],
+    )
+    serving.stream_backtest_errors(spark, data_dir, out)
+    tables(capacity_feed=[feed_row(3, 2, "A", "2024-07-01")])
+    (day,) = serving.stream_backtest_errors(spark, data_dir, out).collect()
+    assert (day.n_samples, day.rmse, day.mae) == (2, 0.5, 0.5)

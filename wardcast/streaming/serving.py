@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import FEED_ORDER, OCCUPANCY
-from wardcast.functions.metrics import error_metrics
+from wardcast.functions.metrics import SUMS, error_sums, pooled_metrics
 from wardcast.functions.sql import derive, named, number
 from wardcast.functions.times import minutes_between, time_slot, utc_day, utc_hour
-from wardcast.models.serving import rejections
+from wardcast.models.serving import milliseconds_each, rejections
 from wardcast.operators.evaluation import each_horizon
 from wardcast.operators.feed import typed_rows
-from wardcast.operators.keyed import lookup
+from wardcast.operators.keyed import broadcast_if_few, latest, lookup
 from wardcast.plans.serving import by_arrival, serving_model
 from wardcast.session import cached, output_folder, small_frame, spread, together
 from wardcast.settings import SERVING_MODEL, PredictionRules
@@ -20,6 +20,9 @@ PREDICTION_SCHEMA = (
     "request_id bigint, horizon int, received_at timestamp, y_pred double, flag string"
 )
 
+_CASE = ("state", "target_date")
+_SUMS_KEY = ("model_version", "target_date", "magnitude")
+
 
 def stream_request_scoring(
     spark: SparkSession,
@@ -45,6 +48,7 @@ def stream_request_scoring(
     def apply(batch: DataFrame, batch_id: int) -> None:
         requests = handled.without_known(spread(batch, "request_id"), ["request_id"])
         with cached(model.score_requests(requests)) as scored:
+            lines = model.audit_records(scored, milliseconds_each(scored))
             kept = ["request_id", "received_at", "horizon_flags"]
             each = each_horizon(scored.where("status = 'ok'"), model.horizons, kept)
             predictions = each.selectExpr(
@@ -53,7 +57,7 @@ def stream_request_scoring(
             together(
                 spark,
                 lambda: table.append(predictions, batch_id),
-                lambda: audit_log.append(model.audit_records(scored), batch_id),
+                lambda: audit_log.append(lines, batch_id),
                 lambda: dead_letters.append(rejections(scored), batch_id),
             )
             handled.append(scored.select("request_id", "received_at"), batch_id)
@@ -70,12 +74,12 @@ def stream_prediction_health(
 ) -> DataFrame:
     """Keep each version's negative, missing and stalled forecasts, by the hour of writing.
 
-    The commonest value cannot be merged from batch summaries, so value counts are stored too.
+    The commonest value cannot be merged from batch summaries, so each batch's value counts are
+    appended to a table by day, and the hours that it touches are summed up again from there.
     """
     out, key = output_folder(spark, output_dir), ["model_version", "window_start"]
-    partitioning = by_period(spark, utc_day("window_start"))
-    counts = Table(spark, f"{out}/live_prediction_counts", partitioning)
-    table = Table(spark, f"{out}/live_prediction_health", partitioning)
+    counts = Table(spark, f"{out}/live_prediction_counts", utc_day("window_start"))
+    table = Table(spark, f"{out}/live_prediction_health", by_period(spark, utc_day("window_start")))
     values = pace.read(spark, data_dir, "forecasts").selectExpr(
         "model_version",
         f"{utc_hour('written_at')} as window_start",
@@ -93,15 +97,17 @@ def stream_prediction_health(
         last_written_at="max(written_at)",
     )
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        by_value = stored.unionByName(arrived).groupBy(*key, "y_pred")
-        return by_value.agg(*named(n="sum(n)", written_at="max(written_at)"))
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, "y_pred").agg(*named(n="sum(n)", written_at="max(written_at)"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = table.partitions_of(batch)
-        hours = counts.merge(batch, add, batch_id).read(touched).groupBy(*key).agg(*summary)
+        counts.append(counted(batch), batch_id)
         healthy = f"n_negative = 0 and identical_fraction < {number(dead_fraction)}"
-        table.replace_partitions(derive(hours, healthy=healthy), touched)
+        with cached(batch.select(*key).distinct()) as touched:
+            of_days = counts.read(counts.partitions_of(touched))
+            of_hours = counted(lookup(of_days, broadcast_if_few(touched), key, "left_semi"))
+            with cached(derive(of_hours.groupBy(*key).agg(*summary), healthy=healthy)) as hours:
+                table.overwrite_keys(hours, key)
 
     return keep_current(table, values, apply, pace)
 
@@ -149,38 +155,69 @@ def stream_prediction_silences(
     return silences.where(f"stale_minutes > {number(max_stale_minutes)}")
 
 
+def _signed_error_sums(forecasts: DataFrame, actuals: DataFrame, batch_no: int) -> DataFrame:
+    """The error sums of some cases after a batch, and with a minus sign those before it.
+
+    Errors are summed apart by ``magnitude``, so that taking back a huge one costs the others no
+    digits.
+    """
+    signs, case = f"explode(if(batch_no < {batch_no}, array(1, -1), array(1)))", [*_CASE, "sign"]
+    known = latest(derive(actuals, sign=signs), case, FEED_ORDER).where("y_true is not null")
+    pairs = derive(
+        lookup(derive(forecasts, sign=signs), known.select(*case, "y_true"), case),
+        magnitude="floor(log2(least(abs(y_pred - y_true), 1e300)) / 8)",
+    )
+    sums = pairs.groupBy(*_SUMS_KEY, "sign").agg(*named(error_sums()))
+    return sums.select(*_SUMS_KEY, *named({name: f"sign * {name}" for name in SUMS}))
+
+
+def _add_error_sums(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    totals = {
+        name: f"nanvl(sum({name}), double('inf'))" if kind == "double" else f"sum({name})"
+        for name, kind in changes.select(*SUMS).dtypes
+    }
+    added = stored.unionByName(changes).groupBy(*_SUMS_KEY).agg(*named(totals))
+    return added.where("n_samples > 0")
+
+
 def stream_backtest_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each version's errors by target day while forecasts and revised actuals stream in.
 
     Either side may come first and an actual may change, which a stream-stream join cannot take
-    back. Both are stored by target day, and the partitions that a batch touches are rescored.
+    back. Both are appended to logs, and stored error sums are corrected for just the states and
+    days that a batch touches.
     """
     out, partitioning = output_folder(spark, output_dir), by_period(spark, "target_date")
-    forecasts = Table(spark, f"{out}/live_backtest_forecasts", partitioning)
-    actuals = Table(spark, f"{out}/live_backtest_actuals", partitioning)
-    table = Table(spark, f"{out}/live_backtest_errors", partitioning)
-    case = ["state", "target_date"]
-    made = pace.read(spark, data_dir, "forecasts").select(*case, "model_version", "y_pred")
+    forecasts, actuals, sums, table = (
+        Table(spark, f"{out}/live_backtest_{name}", partitioning)
+        for name in ("forecasts", "actuals", "sums", "errors")
+    )
+    made = pace.read(spark, data_dir, "forecasts").select(*_CASE, "model_version", "y_pred")
     reported = typed_rows(pace.read(spark, data_dir, "capacity_feed"), [OCCUPANCY]).selectExpr(
         "state", "date as target_date", *FEED_ORDER, f"{OCCUPANCY} as y_true"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_forecasts = batch.where("row_id is null").select(*made.columns)
-        new_actuals = batch.where("row_id is not null").select(*reported.columns)
-        touched, *_ = together(
-            spark,
-            lambda: table.partitions_of(batch),
-            lambda: forecasts.append(new_forecasts, batch_id),
-            lambda: actuals.upsert(new_actuals, case, FEED_ORDER),
-        )
-        pairs = lookup(
-            forecasts.read(touched), actuals.read(touched).where("y_true is not null"), case
-        )
-        errors = pairs.groupBy("model_version", "target_date").agg(*named(error_metrics()))
-        table.replace_partitions(errors, touched)
+        batch_no = batch_id or 0
+        numbered = derive(batch, batch_no=f"{batch_no}L")
+        new_forecasts = numbered.where("row_id is null").select(*made.columns, "batch_no")
+        new_actuals = numbered.where("row_id is not null").select(*reported.columns, "batch_no")
+        with cached(batch.select(*_CASE).distinct()) as cases:
+            touched, few_cases, *_ = together(
+                spark,
+                lambda: table.partitions_of(cases),
+                lambda: broadcast_if_few(cases),
+                lambda: forecasts.append(new_forecasts, batch_id),
+                lambda: actuals.append(latest(new_actuals, _CASE, FEED_ORDER), batch_id),
+            )
+            logs = (forecasts.read(touched), actuals.read(touched))
+            concerned = (lookup(log, few_cases, _CASE, "left_semi") for log in logs)
+            with cached(_signed_error_sums(*concerned, batch_no)) as changes:
+                sums.merge(changes, _add_error_sums, batch_id)
+        days = sums.read(touched).groupBy("model_version", "target_date")
+        table.replace_partitions(days.agg(*named(pooled_metrics())), touched)
 
     both = made.where("y_pred is not null").unionByName(reported, allowMissingColumns=True)
     return keep_current(table, both, apply, pace)
