@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from tests.llm.corpora import documents, records, with_clashing_columns
 from wardcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, safe_chunks
@@ -78,6 +79,15 @@ def test_every_prefix_has_the_count_of_the_library(counter, count, text):
     assert counts == [count(text[:size]) for size in range(len(text) + 1)]
 
 
+def test_every_token_of_the_vocabulary_and_long_runs_are_counted_right(counter, count):
+    vocabulary = Tokenizer.from_file(str(vocabulary_file(WORD_BPE_FILE))).get_vocab()
+    stems = sorted({ByteLevel().decode([token.removesuffix("</w>")]) for token in vocabulary})
+    texts = [" ".join(stems), "".join(stems[::50]), "a" * 700, "!" * 300, "中文" * 100, "", "7"]
+    for text, counts in zip(texts, counter.prefix_counts(pa.array(texts)).to_pylist()):
+        sizes = [*range(min(len(text), 200)), len(text)]
+        assert [counts[size] for size in sizes] == [count(text[:size]) for size in sizes]
+
+
 def test_truncation_finds_the_longest_prefix_that_fits(spark, count):
     texts = [*ODD_TEXTS, "one two extraordinarily long"]
     counts = prefix_token_counts(spark, vocabulary_file(WORD_BPE_FILE), F.col("text"))

@@ -2,157 +2,103 @@
 
 With that column stored, lengths, budgets and truncation points are look-ups in Spark SQL.
 
-A sequence of tokens is the BPE encoding of its text exactly if each two neighbours are the encoding
-of theirs. So of the tokens that end at a position, just one fits after the last token of the prefix
-before it, and the count there is that prefix's plus one. The vocabulary must be a BPE with word
-ends that lower-cases and drops white space; words are then independent and each is worked out once.
+The vocabulary is a BPE with word ends that drops white space and encodes runs of letters, runs of
+signs and single digits apart. A prefix's count is that of the pieces before it plus that of its
+share of the last piece, so each distinct piece of a batch is worked out once. The few words that
+normalising reshapes, or that hold a contraction or a special token, are encoded prefix by prefix.
 """
 
-import bisect
-import itertools
 import json
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+import re
+import unicodedata
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardcast.llm.arrays import list_array, small_arrays
+from wardcast.llm.arrays import list_array, slices, utf8
+from wardcast.llm.prefix_bpe import PieceCounter
 from wardcast.session import broadcast_object
 
-_ID_BITS = 24
-_NO_TOKEN = (1 << _ID_BITS) - 1
-_MEMO_ENTRIES, _MEMO_KEY_CHARS = 1 << 19, 48
-# Beyond the Latin letters, regex engines may disagree on what a letter is.
-_LAST_LATIN = "ɏ"
+BATCH_BYTES = 3 << 20
 
-
-class _Memo(dict):
-    """Remembers a bounded number of a function's results."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key: int | str):
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if isinstance(key, int) or len(key) <= _MEMO_KEY_CHARS:
-            self[key] = value
-        return value
-
-
-def _as_steps(counts: Iterable[int]) -> bytes:
-    """Steps are a signed byte per character: by how much it changes the count."""
-    return array("b", [now - before for before, now in itertools.pairwise([0, *counts])]).tobytes()
-
-
-def _as_counts(steps: bytes) -> list[int]:
-    return list(itertools.accumulate(array("b", steps), initial=0))
+# A character's traits are its normal form, shifted by a byte, with its kind and these flags.
+_SPACE, _DIGIT, _KIND, _UNSTABLE, _KNOWN = 0, 3, 3, 4, 8
+_CONTRACTION = re.compile("'(?i:s|t|re|ve|m|ll|d)")
 
 
 class _StepFinder:
+    """Finds by how much each character of a text changes the token count."""
+
     def __init__(self, definition: str):
         settings, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        self._ids, self._word_end = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
-        self._tokens = {number: token for token, number in self._ids.items()} | {_NO_TOKEN: ""}
-        stems = {token.removesuffix(self._word_end) for token in self._ids}
-        self._beginnings = {stem[:size] for stem in stems for size in range(len(stem) + 1)}
+        self._pieces = PieceCounter(self._tokenizer.model, settings["model"])
         self._normalise = self._tokenizer.normalizer.normalize_str
-        self._pre_tokenise = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._piece = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        specials = [regex.escape(added["content"]) for added in settings["added_tokens"]]
-        self._separator = regex.compile("(" + "|".join([*specials, r"\s"]) + ")")
-        self._symbols = _Memo(lambda character: self._pre_tokenise(character)[0][0])
-        self._endings, self._fits = _Memo(self._find_endings), _Memo(self._is_encoding)
-        self._pieces, self._words = _Memo(self._piece_steps), _Memo(self._word_steps)
-
-    def steps(self, text: str) -> bytes:
-        return b"\0".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
-
-    def _is_encoding(self, pair: int) -> bool:
-        numbers = divmod(pair, 1 << _ID_BITS)
-        text = "".join(self._tokens[number] for number in numbers)
-        # The model puts the word end on the last symbol, and drops it with a symbol it lacks.
-        text = text.removesuffix(self._word_end) if text.endswith(self._word_end) else text + " "
-        encoded = [token.id for token in self._tokenizer.model.tokenize(text)]
-        return encoded == [number for number in numbers if number != _NO_TOKEN]
-
-    def _find_endings(self, tail: str) -> tuple[str, list, list]:
-        """What of ``tail`` may yet grow into a token, and the inner and final tokens ending it."""
-        while tail not in self._beginnings:
-            tail = tail[1:]
-
-        def tokens(mark: str) -> list[tuple[int, int]]:
-            found = ((back, self._ids.get(tail[back:] + mark)) for back in range(-len(tail), 0))
-            return [(back, number) for back, number in found if number is not None]
-
-        return tail, tokens(""), tokens(self._word_end)
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """The recurrence. ``lasts`` and ``counts`` describe the prefixes without a word end."""
-        symbols, endings, fits = self._symbols, self._endings, self._fits
-        lasts, counts, tail, steps, total = [_NO_TOKEN << _ID_BITS], [0], "", array("b"), 0
-        for character in piece:
-            for symbol in symbols[character]:
-                tail, inner, final = endings[tail + symbol]
-                for back, token in final:
-                    if fits[lasts[back] + token]:
-                        break
-                ended = counts[back] + 1
-                for back, token in inner:
-                    if fits[lasts[back] + token]:
-                        break
-                counts.append(counts[back] + 1)
-                lasts.append(token << _ID_BITS)
-            steps.append(ended - total)
-            total = ended
-        if len(piece) == 3 and piece.isascii() and not self._piece.fullmatch(piece[:2]):
-            # A contraction such as 're is two pieces until it is complete.
-            return _as_steps([1, 2, total])
-        return steps.tobytes()
-
-    def _split(self, normal: str) -> list[str]:
-        if normal.isascii() or max(normal) <= _LAST_LATIN:
-            return self._piece.findall(normal)
-        return [normal[start:end] for _, (start, end) in self._pre_tokenise(normal)]
-
-    def _normal_steps(self, normal: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._split(normal)))
-
-    def _ordinary_steps(self, word: str) -> bytes:
-        normal = word.lower() if word.isascii() else self._normalise(word)
-        if len(normal) == len(word) and normal == word.lower():
-            return self._normal_steps(normal)
-        # Normalising joins or parts characters here. A prefix that ends inside a cluster is no
-        # prefix of the normal form, and is counted on from two pieces before.
-        whole, done, counts = _as_counts(self._normal_steps(normal)), 0, []
-        starts = list(itertools.accumulate(map(len, self._split(normal)), initial=0))
-        for cluster in regex.findall(r"\X", word):
-            start = starts[max(bisect.bisect_left(starts, done) - 2, 0)]
-            for size in range(1, len(cluster)):
-                rest = normal[start:done] + self._normalise(cluster[:size])
-                counts.append(whole[start] + _as_counts(self._normal_steps(rest))[-1])
-            done += len(self._normalise(cluster))
-            counts.append(whole[done])
-        return _as_steps(counts)
-
-    def _word_steps(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            return self._pieces[word.lower()]
-        *parts, last = self._separator.split(word)
-        steps = []
-        for ordinary, separator in itertools.batched(parts, 2):
-            # A special token's string is ordinary text until its last character.
-            counts = _as_counts(self._ordinary_steps(ordinary + separator[:-1]))
-            steps.append(_as_steps([*counts[1:], counts[len(ordinary)] + (not separator.isspace())]))
-        return b"".join([*steps, self._ordinary_steps(last)])
+        specials = [re.escape(added["content"]) for added in settings["added_tokens"]]
+        self._special = re.compile("|".join(specials) or "(?!)")
+        self._traits = np.zeros(0x110000, np.uint32)
+        self._odd_steps = lru_cache(1 << 16)(self._steps_by_encoding)
+
+    def _traits_of(self, character: str) -> int:
+        normal, split = self._normalise(character), self._tokenizer.pre_tokenizer.pre_tokenize_str
+        leaves_letter, leaves_sign = (len(split(other + normal[0])) - 1 for other in "a!")
+        combines = unicodedata.category(character)[0] == "M" or "\u1160" <= character <= "\u11ff"
+        flags = _KNOWN | _UNSTABLE * (combines or len(normal) > 1)
+        return ord(normal[0]) << 8 | flags | 2 * leaves_letter | leaves_sign
+
+    def _steps_by_encoding(self, stretch: str) -> np.ndarray:
+        prefixes = (stretch[:size] for size in range(len(stretch) + 1))
+        return np.diff([len(self._tokenizer.encode(x, add_special_tokens=False)) for x in prefixes])
+
+    def _piece_steps(self, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The steps of code points that form pieces beginning at ``starts``."""
+        bounds = np.append(starts, len(points))
+        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(points)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        wide, firsts = utf8(pieces.dictionary)
+        firsts = firsts // 4
+        data = np.frombuffer(wide.tobytes().decode("utf-32-le").encode(), np.uint8)
+        offsets = np.append(np.flatnonzero(data >> 6 != 2), len(data))
+        counts = self._pieces.counts(data, offsets[firsts])[offsets[1:] - 1]
+        steps = np.diff(counts, prepend=0).astype(np.int16)
+        steps[firsts[:-1]] = counts[firsts[:-1]]
+        shifts = np.int32(firsts[pieces.indices.to_numpy()] - starts).repeat(np.diff(bounds))
+        return steps[shifts + np.arange(len(points), dtype=np.int32)]
+
+    def steps(self, text: str) -> np.ndarray:
+        """``text`` must begin and end with a space."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        while not (traits := self._traits[points]).all():
+            for point in pc.unique(points[traits == 0]).to_pylist():
+                self._traits[point] = self._traits_of(chr(point))
+        flags, normal = traits.astype(np.uint8), traits >> 8
+        kinds, unstable = flags & _KIND, flags & _UNSTABLE > 0
+        spaces, starts = kinds == _SPACE, (kinds != np.roll(kinds, 1)) | (kinds == _DIGIT)
+
+        # Around marks, contractions and special tokens a prefix can fall into other pieces than
+        # the whole text does. Such stretches, between cuts that always hold, are counted apart.
+        shaky = unstable | np.roll(unstable | (points == ord("'")), 1) | np.roll(unstable, -1)
+        cuts, odd = starts & (spaces | np.roll(spaces, 1) | ~shaky), np.zeros(len(text), bool)
+        odd[[match.start() for match in _CONTRACTION.finditer(text)]] = True
+        for match in self._special.finditer(text):
+            cuts[match.start() + 1 : match.end()] = False
+            odd[match.start()] = cuts[match.end()] = starts[match.end()] = True
+
+        steps, written = np.zeros(len(text), np.int16), ~spaces
+        steps[written] = self._piece_steps(normal[written], np.flatnonzero(starts[written]))
+        cuts = np.flatnonzero(cuts)
+        after = np.unique(cuts.searchsorted(np.flatnonzero(odd | unstable), "right"))
+        for part in map(slice, cuts[after - 1].tolist(), cuts[after].tolist()):
+            assumed = normal[part].tobytes().decode("utf-32-le")
+            if odd[part].any() or self._normalise(text[part]) != assumed:
+                steps[part] = self._odd_steps(text[part])
+        return steps
 
 
 class PrefixCounter:
@@ -166,9 +112,11 @@ class PrefixCounter:
         return _StepFinder(self._definition)
 
     def prefix_counts(self, texts: pa.Array) -> pa.ListArray:
-        steps = (np.frombuffer(b"\0" + self._finder.steps(x), np.int8) for x in texts.to_pylist())
-        counts = [np.cumsum(of_text, dtype=np.int32) for of_text in steps]
-        return list_array(np.concatenate(counts), list(map(len, counts)))
+        """The space that is put before each text stands for its empty prefix."""
+        sizes = pc.utf8_length(texts).to_numpy() + 1
+        steps = self._finder.steps(" ".join(["", *texts.to_pylist(), ""]))
+        counts = np.cumsum(steps[:-1], dtype=np.int32)
+        return list_array(counts - counts[np.cumsum(sizes) - sizes].repeat(sizes), sizes)
 
 
 def prefix_token_counts(spark: SparkSession, tokenizer_file: str | Path, text: Column) -> Column:
@@ -185,7 +133,9 @@ def prefix_token_counts(spark: SparkSession, tokenizer_file: str | Path, text: C
 
     @F.arrow_udf("array<int>")
     def prefix_counts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(vocabulary.value.prefix_counts, small_arrays(arrays))
+        for texts in (array.fill_null("") for array in arrays):
+            for part in slices(pc.binary_length(texts).to_numpy() + 1, BATCH_BYTES):
+                yield vocabulary.value.prefix_counts(texts[part])
 
     return prefix_counts(text)
 
