@@ -77,13 +77,14 @@ class BloomFilter:
         seen, odd = F.bit_or("bits"), F.bit_xor("bits")
         even = seen.bitwiseXOR(odd)
         accounted_for = F.bit_count(odd) + 2 * F.bit_count(even) == BITS_PER_KEY * F.count("*")
+        n_words = _power_of_two(2 * rows.count())
         repeats = stored(
-            _insertions(rows, key, _power_of_two(2 * rows.count()))
+            _insertions(rows, key, n_words)
             .groupBy("word")
             .agg(F.when(accounted_for, even).otherwise(seen).alias("bits"))
             .where(F.bit_count("bits") >= BITS_PER_KEY)
         )
-        return cls._folded(repeats, _broadcast_words(2 * repeats.count(), max_words))
+        return cls._folded(repeats, _broadcast_words(2 * repeats.count(), min(n_words, max_words)))
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not; no shuffle."""
