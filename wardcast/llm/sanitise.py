@@ -12,6 +12,7 @@ Terms are runs of letters and digits, without regard to case, and are known by t
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ REMOVED = "[REDACTED]"
 
 _TERM_BITS, _ROW_BITS = 48, 15
 _WATCH_SLOTS = 1 << 24
+_SLICES_COUNTED_TOGETHER = 64
 _SEPARATORS_AS_SPACES = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
@@ -169,9 +171,9 @@ def _document_counts(texts: DataFrame, watched: DataFrame, concepts: _Concepts)
     occurrences = _watcher(watched, concepts)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = [occurrences(part)[0] for part in arrays.small_arrays([batch["text"]])]
-            counted = np.unique(np.concatenate(terms), return_counts=True)
+        parts = arrays.small_arrays(batch["text"] for batch in batches)
+        for found in batched((occurrences(part)[0] for part in parts), _SLICES_COUNTED_TOGETHER):
+            counted = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch(list(counted), ["term", "n_docs"])
 
     counts = texts.select("text").mapInArrow(count, "term long, n_docs long")
