@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import arrays
-from wardcast.llm.bloom import BloomFilter, possibly_in
+from wardcast.llm.bloom import possibly_in
 from wardcast.llm.counting import count_slots
 from wardcast.llm.frames import (
     column,
@@ -31,6 +31,7 @@ from wardcast.llm.frames import (
     text_or_empty,
 )
 from wardcast.llm.tiles import covering_tiles, group_parts, map_tiles, own_tiles
+from wardcast.operators.keyed import broadcast_if_few
 
 # A token is a word's level of commonness followed by its hash, so tokens sort rarest first.
 _HASH_BITS, _TOKEN_BITS, _TOP_LEVEL = 42, 48, 63
@@ -169,9 +170,10 @@ def _suspects(lines: DataFrame, rules: LineRules) -> DataFrame:
         .select(*_POSTING)
     )
     common = postings.where(F.col("group") >= int(_level(rules.tile_rows)) << _HASH_BITS)
-    crowded = staged(group_parts(common, rules.tile_rows).where("n_parts > 1"))
-    unscreened, others = BloomFilter.of(crowded, F.col("group")).split(postings, F.col("group"))
-    tiled = others.withColumnRenamed("group", "tile")
+    # A word's postings are screened only if they fit one tile; the others all remain suspects.
+    crowded = broadcast_if_few(staged(group_parts(common, rules.tile_rows).where("n_parts > 1")))
+    unscreened = common.join(crowded, "group", "left_semi")
+    tiled = postings.join(crowded, "group", "left_anti").withColumnRenamed("group", "tile")
     screened = map_tiles(tiled, partial(_with_a_partner, threshold=rules.threshold), tiled.schema)
     return staged(unscreened.union(screened).join(lines.select("member", "doc", "number"), "member"))
 
