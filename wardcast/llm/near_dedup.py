@@ -98,11 +98,13 @@ def _open_pairs(
         yield i[likely][order], j[likely][order]
 
 
-def _with_a_partner(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:
+def _screen(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:
+    """Mark the rows that are ``paired``, and drop the others unless their bucket is divided."""
     paired = np.zeros(len(rows), bool)
     for i, j in _open_pairs(rows, rows["component"].to_numpy(), rules):
         paired[i] = paired[j] = True
-    yield rows.filter(paired)
+    n_parts, seeks, hosts = arrays.numbers(rows, "n_parts", "seeks", "hosts")
+    yield rows.append_column("paired", pa.array(paired)).filter(paired | (n_parts > 1) & seeks & hosts)
 
 
 def _verify(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:
@@ -121,9 +123,14 @@ def _verify(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": before, "parent": classes}).filter(before != classes)
 
 
-def _links(tiled: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
+def _screened(tiled: DataFrame, rules: NearRules) -> DataFrame:
+    schema = f"{tiled.schema.toDDL()}, paired boolean"
+    return staged(map_tiles(tiled, partial(_screen, rules=rules), schema))
+
+
+def _links(screened: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
     """The verified links of all tiles. Only documents with a likely partner have texts shuffled."""
-    suspects = staged(map_tiles(tiled, partial(_with_a_partner, rules=rules), tiled.schema))
+    suspects = screened.where("paired")
     if suspects.count() == 0:
         return suspects.selectExpr("component as node", "component as parent")
     needed = first_per(possibly_in(texts, F.col("doc"), suspects.select("doc")), "doc", ["doc"])
@@ -152,21 +159,19 @@ def _components(contents: DataFrame, texts: DataFrame, rules: NearRules) -> Data
     )
     parts = staged(group_parts(banded, rules.tile_rows))
     tiled = own_tiles(possibly_in(banded, F.col("group"), parts), parts)
-    found = connected_components(
-        _links(tiled.withColumn("component", F.col("member")), texts, rules)
-    )
+    screened = _screened(tiled.withColumn("component", F.col("member")), rules)
+    found = connected_components(_links(screened, texts, rules))
 
-    divided = parts.where("n_parts > 1")
-    if divided.count() == 0:
+    crowd = screened.where("n_parts > 1").drop("component", "paired")
+    if crowd.count() == 0:
         return found
-    crowd = possibly_in(banded, F.col("group"), divided)
-    crowd = join_value(_with_component(crowd, found), F.col("group"), divided, "n_parts", "inner")
+    crowd = _with_component(crowd, found)
     sizes = crowd.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
     crowd = staged(join_value(crowd, F.col("group"), largest, "largest"))
     outside = F.col("component") != F.col("largest.component")
-    more = _links(covering_tiles(crowd, outside, rules.tile_rows), texts, rules)
-    return connected_components(found.union(more))
+    screened = _screened(covering_tiles(crowd, outside, rules.tile_rows).drop("largest"), rules)
+    return connected_components(found.union(_links(screened, texts, rules)))
 
 
 def _classes(docs: DataFrame, rules: NearRules, id_col: str, text_col: str) -> DataFrame:
