@@ -9,6 +9,17 @@ TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 4 MB at a time, unless the session has chosen a size.
+
+    With Spark's 64 MB, the copies of a batch on both sides take hundreds of megabytes per task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) or

@@ -7,7 +7,13 @@ from wardcast.llm.byte_bpe import ByteBpe
 from wardcast.llm.embedding_dedup import CosineRules, near_embeddings
 from wardcast.llm.exact_dedup import exact_copies
 from wardcast.llm.identifiers import KINDS
-from wardcast.llm.inputs import BYTE_BPE_FILE, WORD_BPE_FILE, read_corpus, vocabulary_file
+from wardcast.llm.inputs import (
+    BYTE_BPE_FILE,
+    WORD_BPE_FILE,
+    prefer_small_batches,
+    read_corpus,
+    vocabulary_file,
+)
 from wardcast.llm.language import PAGE_EVIDENCE, LanguageRules, identify_languages, page_evidence
 from wardcast.llm.language_model import LanguageModel
 from wardcast.llm.line_dedup import LineRules, dedupe_lines
@@ -19,8 +25,9 @@ from wardcast.llm.token_counts import chars_within, prefix_token_counts, token_c
 from wardcast.session import output_folder, spread
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus(spark, data_dir).select("doc_id", "text"), "doc_id")
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return spread(read_corpus(spark, data_dir).select("doc_id", "text", *more), "doc_id")
 
 
 def deduplicated_lines(
@@ -65,7 +72,7 @@ def identified_languages(
     The text model learns from the documents' labels. A document is judged by its text and source,
     and a page by its text, its markup and its address.
     """
-    docs = spread(read_corpus(spark, data_dir), "doc_id")
+    docs = _texts(spark, data_dir, "lang", "source")
     pages = page_evidence(spread(read_corpus(spark, data_dir, "pages"), "page_id"))
     model = LanguageModel.train(docs)
     return identify_languages(docs, model, rules).unionByName(
