@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.byte_bpe import ByteBpe
 from wardcast.llm.exact_dedup import drop_exact_copies
 from wardcast.llm.frames import text_or_empty
-from wardcast.llm.inputs import BYTE_BPE_FILE, read_corpus, vocabulary_file
+from wardcast.llm.inputs import BYTE_BPE_FILE, prefer_small_batches, read_corpus, vocabulary_file
 from wardcast.llm.language import keep_accepted
 from wardcast.llm.language_model import LanguageModel
 from wardcast.llm.mixing import mix_sources
@@ -21,6 +21,7 @@ from wardcast.session import output_folder, spread
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is not clearly in a language of the labelled corpus, null and empty texts too."""
+    prefer_small_batches(spark)
     model = LanguageModel.train(spread(read_corpus(spark, sf_dir), "doc_id"))
     return keep_accepted(spread(docs, "doc_id"), model)
 
@@ -32,6 +33,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies: the one with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -42,6 +44,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text; a null text has no tokens."""
+    prefer_small_batches(spark)
     codec, text = ByteBpe(spark, vocabulary_file(BYTE_BPE_FILE)), text_or_empty("text")
     coded = docs.select("doc_id", "lang", "source", "text", codec.round_trip(text).alias("coded"))
     return coded.select(
