@@ -8,13 +8,12 @@ from tests import brute_force
 from wardcast.columns import OCCUPANCY
 from wardcast.models import boosting
 from wardcast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
-from wardcast.models.linear import LinearModel
+from wardcast.models.trees import bin_codes, nodes_reached
 from wardcast.plans import modelling
 from wardcast.session import small_frame
 
 QUICK = BoostingSettings(max_trees=20, max_depth=3)
 FEATURES = ["a", "b", "c"]
-ZERO_FOR = {n: LinearModel(FEATURES, [0.0] * n, [[0.0] * n] * 3) for n in (1, 2)}
 
 
 @pytest.fixture(scope="module")
@@ -53,48 +52,70 @@ def greedy_tree(x: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
     return fitted
 
 
-def test_one_tree_a_stage_is_textbook_boosting(rows, data):
-    settings = BoostingSettings(3, 3, 0.5, row_share=1, column_share=1, trees_per_stage=1)
-    (x, y), expected = data, np.zeros(600)
+def test_without_overlap_every_tree_is_the_greedy_one(rows, data):
+    settings = BoostingSettings(3, 3, 0.5, row_share=1, column_share=1, overlap=False)
+    x, y = data
+    expected = np.full(600, y[:, 0].mean())
     for _ in range(3):
         expected += 0.5 * greedy_tree(x, y[:, 0] - expected, depth=3)
-    model = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
+    model = fit_boosted(rows, FEATURES, ["signal"], settings)
     np.testing.assert_allclose(predictions(model, rows)[:, 0], expected, atol=1e-9)
 
 
+def test_each_tree_is_fitted_to_what_all_earlier_ones_leave(rows, data):
+    model = fit_boosted(rows, FEATURES, ["signal"], replace(QUICK, max_trees=12, row_share=1))
+    codes, residuals = bin_codes(data[0].T, model.cuts), data[1][:, 0] - data[1][:, 0].mean()
+    assert len(model.trees) == 12
+    for tree in model.trees:
+        nodes = nodes_reached(codes, np.array(tree["features"]), np.array(tree["cuts"]))
+        means = np.bincount(nodes, residuals, 8) / (np.bincount(nodes, minlength=8) + 1)
+        np.testing.assert_allclose(tree["leaves"], 0.05 * means, atol=1e-9)
+        residuals = residuals - 0.05 * means[nodes]
+
+
+def test_split_points_come_from_all_rows(spark):
+    rare = spark.range(30_000).selectExpr("id as row_id", "int(id = 12345) as a", "id as b")
+    one_row, quantiles = boosting._bin_cuts(rare, ["a", "b"], max_bins=4)
+    assert one_row == [0] and quantiles == pytest.approx([4393, 15_000, 25_607], rel=0.01)
+
+
 def test_the_model_depends_on_the_seed_but_not_on_partitioning(rows, monkeypatch):
-    targets, settings = ["signal", "noise"], replace(QUICK, max_depth=2)
-    by_target = predictions(fit_boosted(rows, ZERO_FOR[2], targets, settings), rows)
-    reseeded = predictions(fit_boosted(rows, ZERO_FOR[2], targets, replace(settings, seed=1)), rows)
-    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 1)
-    by_rows = predictions(fit_boosted(rows.repartition(5), ZERO_FOR[2], targets, settings), rows)
-    np.testing.assert_allclose(by_rows, by_target, atol=1e-9)
-    assert not np.allclose(reseeded, by_target)
-
-
-def test_losing_the_cached_blocks_changes_nothing(rows, monkeypatch):
-    settings = replace(QUICK, max_depth=1)
-    undisturbed = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
-    grow_stage = boosting._grow_stage
-
-    def grow_after_loss(blocks, *arguments):
-        return grow_stage(blocks.unpersist(blocking=True), *arguments)
-
-    monkeypatch.setattr(boosting, "_grow_stage", grow_after_loss)
-    disturbed = fit_boosted(rows, ZERO_FOR[1], ["signal"], settings)
+    targets, settings = ["signal", "noise"], replace(QUICK, max_trees=6, max_depth=2)
+    in_halves = predictions(fit_boosted(rows, FEATURES, targets, settings), rows)
+    reseeded = predictions(fit_boosted(rows, FEATURES, targets, replace(settings, seed=1)), rows)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    in_tenths = predictions(fit_boosted(rows, FEATURES, targets, settings), rows)
+    np.testing.assert_allclose(in_tenths, in_halves, atol=1e-9)
+    assert not np.allclose(reseeded, in_halves)
+
+
+def test_losing_the_cached_blocks_changes_nothing(spark, rows, monkeypatch):
+    settings = replace(QUICK, max_trees=5, max_depth=1)
+    undisturbed = fit_boosted(rows, FEATURES, ["signal"], settings)
+    add_up = boosting.add_up
+
+    def add_up_after_loss(*arguments):
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cache.unpersist(True)
+        return add_up(*arguments)
+
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 3)
+    monkeypatch.setattr(boosting, "add_up", add_up_after_loss)
+    disturbed = fit_boosted(rows, FEATURES, ["signal"], settings)
     np.testing.assert_allclose(predictions(disturbed, rows), predictions(undisturbed, rows))
 
 
 def test_early_stopping_gives_up_on_noise_only(rows):
     settings = replace(QUICK, max_trees=40, patience=10, column_share=1)
-    model = fit_boosted(rows, ZERO_FOR[2], ["signal", "noise"], settings, held_out="row_id >= 400")
+    model = fit_boosted(rows, FEATURES, ["signal", "noise"], settings, held_out="row_id >= 400")
     kept = Counter(tree["target"] for tree in model.trees)
     assert kept[0] == 40 and kept[1] <= 20
 
 
 def test_a_reloaded_model_predicts_the_same(spark, rows, out):
-    model = fit_boosted(rows, ZERO_FOR[1], ["signal"], replace(QUICK, max_trees=5, column_share=1))
+    model = fit_boosted(rows, FEATURES, ["signal"], replace(QUICK, max_trees=5, column_share=1))
     model.save(spark, out)
     assert BoostedModel.load(spark, out) == model
     assert sum(model.importances.values()) == pytest.approx(1) and model.importances["c"] < 0.01
@@ -105,10 +126,9 @@ def sample_split(sample_dir):
     return brute_force.date_split(brute_force.training_table(sample_dir))
 
 
-@pytest.mark.parametrize("guess", ["ridge", "persistence"])
-def test_held_out_errors_beat_the_mean_and_persistence(spark, sample_dir, sample_split, guess):
+def test_the_default_model_beats_the_mean_and_persistence(spark, sample_dir, sample_split):
     training, validation = sample_split
-    found = modelling.boosted_validation_forecast(spark, sample_dir, None, QUICK, guess).toPandas()
+    found = modelling.boosted_validation_forecast(spark, sample_dir).toPandas()
     errors = ((found["y_pred"] - found["y_true"]) ** 2).groupby(found["horizon"]).mean() ** 0.5
     actual = validation[brute_force.TARGETS]
     of_mean = ((actual - training[brute_force.TARGETS].mean()) ** 2).mean() ** 0.5
@@ -117,9 +137,29 @@ def test_held_out_errors_beat_the_mean_and_persistence(spark, sample_dir, sample
     assert (errors.to_numpy() < of_mean.to_numpy() / 2).all() and errors.mean() < of_today.mean()
 
 
+def test_the_withheld_days_are_scored_as_brute_force_does(spark, small_dir, out):
+    table = brute_force.training_table(small_dir)
+    training, validation = brute_force.date_split(table)
+    test = table[table["date"] > validation["date"].max()]
+    actual, today = test[brute_force.TARGETS].to_numpy(), test[[OCCUPANCY]].to_numpy()
+    ridge = brute_force.ridge_forecast(training, test)
+    errors = {"persistence": today - actual, "ridge": ridge - actual}
+
+    settings = replace(QUICK, learning_rate=0.3, max_trees=8)
+    found = modelling.holdout_model_comparison(spark, small_dir, out, settings=settings, penalty=5)
+    lines = {(row.horizon, row.metric): row for row in found.collect()}
+    assert len(lines) == 32 and lines[0, "mae"].n_samples == actual.size
+    for name, error in errors.items():
+        weighted = np.sqrt((np.where(error < 0, 5, 1) * error**2).mean())
+        assert lines[0, "asymmetric_rmse"][name] == pytest.approx(weighted)
+        assert lines[3, "mae"][name] == pytest.approx(np.abs(error[:, 2]).mean())
+    of_mean = np.sqrt(((actual - training[brute_force.TARGETS].mean().to_numpy()) ** 2).mean())
+    assert lines[0, "rmse"].boosted < of_mean / 2
+
+
 def test_the_refit_uses_just_the_important_features(spark, small_dir, out):
     full, selected = modelling.importance_refit(spark, small_dir, out, settings=QUICK).collect()
     importances = BoostedModel.load(spark, f"{out}/models/all_features").importances
     important = {name for name, share in importances.items() if share >= 0.01}
-    assert set(selected.features.split(",")) == important | {OCCUPANCY}
+    assert set(selected.features.split(",")) == important
     assert selected.n_features < full.n_features == 65 and full.best != selected.best

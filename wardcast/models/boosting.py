@@ -1,48 +1,42 @@
 """Gradient-boosted trees with squared error, one ensemble per horizon.
 
+Each ensemble starts from the training mean and gains one tree a round, whose leaves are fitted to
+the residuals that all earlier trees have left. Partitions keep their rows, binned to a byte per
+value, and send only histograms, whose size does not depend on the number of rows.
+
 Every level of a tree costs a pass over the training rows. Spark ML's booster grows one tree of one
 target at a time, which comes to 21,000 passes for the default settings. Here all horizons share
-each pass, and so do the trees of a stage: they are grown side by side on the same residuals, each
-on its own sample of rows and columns. Partitions keep their rows, binned to a byte per value, and
-send only histograms, whose size does not depend on the number of rows.
+each pass, and the pass that completes a tree also grows the next few by a level.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cache, partial
-from itertools import batched, product
+from functools import partial
+from itertools import batched, count
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.batches import add_up, map_matrices, matrix_column
-from wardcast.models.linear import LinearModel, filled_inputs, linear_output, require_columns
-from wardcast.models.trees import (
-    NO_CUT,
-    Sapling,
-    bin_codes,
-    histograms,
-    membership,
-    nodes_and_rows,
-    tree_output,
-)
+from wardcast.models.linear import filled_inputs, require_columns
+from wardcast.models.trees import NO_CUT, Sapling, bin_codes, histograms, nodes_reached, tree_output
 from wardcast.session import records_of, shared_folder, small_frame
 from wardcast.sources.store import Table
 
-BATCHES_PER_BLOCK = 5
-STAGES_PER_CHECKPOINT = 10
+# A task's histograms are as large as the codes of this many rows, so it should not have far fewer.
+ROWS_PER_TASK = 100_000
+BATCHES_PER_BLOCK = 10
+HISTOGRAMS_COLLECTED = 8
 
-# How many rows are drawn for each bin when the candidate split points are chosen.
-ROWS_PER_BIN = 200
+# Tasks work out the residuals from the last cached ones and the trees since.
+PASSES_PER_CACHE, PASSES_PER_CHECKPOINT = 10, 100
 
-# A tree's share of the rows is a whole number of folds, so it moves in steps of 2.5%.
-FOLDS = 40
-
-# Up to here (20 MB of blocks), histograms outweigh the rows, so tasks share out targets instead.
-FEW_ROWS = 250_000
+# Values are counted to this many significant bits when the candidate split points are chosen.
+CUT_BITS = 8
 
 # Samples depend on the row's id alone, so a retried task or a repeated fit draws the same ones.
 _TICKET = "shiftrightunsigned(xxhash64(row_id), 11)"
@@ -56,10 +50,11 @@ _TREE_SCHEMA = (
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``trees_per_stage=1`` is textbook boosting; more trade a little accuracy for fewer passes.
+    """A horizon stops once ``patience`` rounds have not lowered its held-out error; with no
+    patience it gets all ``max_trees``.
 
-    A horizon stops once ``patience`` trees have not lowered its held-out RMSE by the share
-    ``min_improvement``; with no patience it gets all ``max_trees``.
+    With ``overlap``, a tree's upper splits are chosen while the trees just before it are still
+    being completed, which takes a pass per round. Without it, a round takes a pass per level.
     """
 
     max_trees: int = 500
@@ -69,11 +64,10 @@ class BoostingSettings:
     column_share: float = 0.8
     seed: int = 42
     patience: int | None = 50
-    min_improvement: float = 0.01
     l1: float = 0.0
     l2: float = 1.0
     max_bins: int = 32
-    trees_per_stage: int = 10
+    overlap: bool = True
 
     def __post_init__(self):
         if not 2 <= self.max_bins <= NO_CUT:
@@ -81,37 +75,21 @@ class BoostingSettings:
         if self.max_depth < 1:
             raise ValueError("max_depth must be at least 1")
 
-    @property
-    def stage_size(self) -> int:
-        """Trees grown together correct the same error, so their rates must not add up past 1."""
-        return max(min(self.trees_per_stage, int(1 / self.learning_rate)), 1)
-
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees that correct a linear first guess, ``start``, on the same features.
-
-    States differ in size a thousandfold, and trees over a few dozen bins cannot follow such levels
-    by themselves. The first guess carries the level, and the trees learn what it misses.
-    """
+    """Each target's training mean, and the trees that are added to it."""
 
-    start: LinearModel
+    features: list[str]
+    means: list[float]
     cuts: list[list[float]]
     trees: list[dict]
     fill_values: dict[str, float] = field(default_factory=dict)
 
-    @property
-    def features(self) -> list[str]:
-        return self.start.features
-
-    @property
-    def n_targets(self) -> int:
-        return len(self.start.intercepts)
-
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that splits removed, averaged over the targets."""
-        gains = np.zeros((self.n_targets, len(self.features)))
+        gains = np.zeros((len(self.means), len(self.features)))
         for tree in self.trees:
             np.add.at(gains[tree["target"]], tree["features"], tree["gains"])
         used = gains[gains.sum(axis=1) > 0]
@@ -121,11 +99,11 @@ class BoostedModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, one per target and unclamped."""
         require_columns(rows, self.features)
-        cuts, start = self.cuts, self.start.coefficients
+        cuts, means = self.cuts, np.array(self.means)[:, None]
         trees = [_as_arrays(tree) for tree in self.trees]
 
         def predict(matrix: np.ndarray) -> np.ndarray:
-            codes, predictions = bin_codes(matrix, cuts), linear_output(start, matrix)
+            codes, predictions = bin_codes(matrix, cuts), means.repeat(matrix.shape[1], axis=1)
             for target, features, tree_cuts, leaves in trees:
                 predictions[target] += tree_output(codes, features, tree_cuts, leaves)
             return predictions
@@ -134,7 +112,7 @@ class BoostedModel:
         return rows.withColumn("predictions", matrix_column(inputs, predict))
 
     def save(self, spark: SparkSession, path: str, notes: Mapping | None = None) -> None:
-        header = {"start": asdict(self.start), "cuts": self.cuts, "fill_values": self.fill_values}
+        header = asdict(replace(self, trees=[]))
         described = {"model": header, "importances": self.importances, "notes": notes}
         Table(spark, path).replace(small_frame(spark, self.trees, _TREE_SCHEMA), described)
 
@@ -142,8 +120,7 @@ class BoostedModel:
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
         stored = Table(spark, path)
         trees = sorted(records_of(stored.read()), key=_TREE_ORDER)
-        header = stored.notes()["model"]
-        return cls(LinearModel(**header["start"]), header["cuts"], trees, header["fill_values"])
+        return replace(cls(**stored.notes()["model"]), trees=trees)
 
 
 def _as_arrays(tree: dict) -> tuple:
@@ -151,22 +128,44 @@ def _as_arrays(tree: dict) -> tuple:
     return tree["target"], features, cuts, np.array(tree["leaves"])
 
 
-def _bin_cuts(rows: DataFrame, n_rows: int, features: Sequence[str], max_bins: int) -> list[list]:
-    """Candidate split points: the quantiles of a few thousand rows, drawn by their ids.
+def _bin_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
+    """Candidate split points: quantiles of all rows, closer together in the tails.
 
-    Only the candidates come from this draw, as in any histogram booster; all rows choose.
+    Values are rounded up first, so a feature has few to count for each power of two it spans.
     """
-    winning = f"{_TICKET} <= {min(2**53 * ROWS_PER_BIN * max_bins // n_rows, 2**53)}"
-    drawn = rows.where(winning).selectExpr(*(f"double({name})" for name in features)).toArrow()
-    shares = np.arange(1, max_bins) / max_bins
-    return [np.unique(np.quantile(column, shares, method="lower")).tolist() for column in drawn]
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, column in enumerate(batch.columns):
+                fraction, exponent = np.frexp(column.to_numpy())
+                rounded = np.ldexp(np.ceil(np.ldexp(fraction, CUT_BITS)), exponent - CUT_BITS)
+                values, counts = np.unique(rounded, return_counts=True)
+                feature = np.full(len(values), number)
+                yield pa.record_batch({"feature": feature, "value": values, "n": counts})
+
+    inputs = rows.selectExpr(*(f"double({name})" for name in features))
+    counted = inputs.mapInArrow(count_values, "feature long, value double, n long")
+    table = counted.groupBy("feature", "value").sum("n").toArrow().sort_by("value")
+    feature, value, n = (column.to_numpy() for column in table.columns)
+    shares, cuts = (1 - np.cos(np.linspace(0, np.pi, max_bins + 1)[1:-1])) / 2, []
+    for number in range(len(features)):
+        values, upto = value[feature == number], n[feature == number].cumsum()
+        quantiles = np.unique(values[upto.searchsorted(shares * upto[-1])])
+        cuts.append((values[:-1] if len(values) <= max_bins else quantiles).tolist())
+    return cuts
 
 
 def _binned_blocks(
-    rows: DataFrame, model: BoostedModel, targets: Sequence[str], held_out: str
+    rows: DataFrame, n_rows: int, model: BoostedModel, targets: Sequence[str], held_out: str
 ) -> RDD:
-    """The rows in blocks of bin codes, residuals by target, and tickets for drawing samples."""
-    cuts, start = model.cuts, model.start.coefficients
+    """The rows in blocks of bin codes, residuals by target, and tickets for drawing samples.
+
+    Rows are always divided among tasks. Cores that this leaves idle share out the targets.
+    """
+    cuts, means = model.cuts, np.array(model.means)[:, None]
+    n_parts = max(math.ceil(n_rows / ROWS_PER_TASK), 2)
+    context = rows.sparkSession.sparkContext
+    n_teams = min(max(context.defaultParallelism // n_parts, 1), len(targets))
 
     def pack(matrices: Iterator[np.ndarray]) -> Iterator[dict]:
         for group in batched(matrices, BATCHES_PER_BLOCK):
@@ -177,105 +176,125 @@ def _binned_blocks(
                 yield {
                     "held_out": bool(is_held_out),
                     "tickets": part[1].astype(np.uint64),
-                    "residuals": dict(enumerate(actuals - linear_output(start, inputs))),
+                    "residuals": dict(enumerate(actuals - means)),
                     "codes": bin_codes(inputs, cuts),
                 }
 
-    return map_matrices(rows, [held_out, _TICKET, *targets, *model.features], pack)
+    def for_team(team: int, block: dict) -> dict:
+        return {**block, "residuals": dict(list(block["residuals"].items())[team::n_teams])}
+
+    columns = [held_out, _TICKET, *targets, *model.features]
+    blocks = map_matrices(rows.repartition(n_parts, "row_id"), columns, pack)
+    return context.union([blocks.map(partial(for_team, team)) for team in range(n_teams)])
+
+
+def _less_trees(block: dict, trees: list[tuple]) -> dict:
+    residuals = dict(block["residuals"])
+    for target, *tree in trees:
+        if target in residuals:
+            residuals[target] = residuals[target] - tree_output(block["codes"], *tree)
+    return {**block, "residuals": residuals}
+
+
+def _one_pass(
+    block: dict, recent: list[tuple], fronts: dict[int, list], settings: BoostingSettings
+) -> Iterator[tuple]:
+    """A held-out block's squared errors, or a training block's histograms for each growing tree."""
+    codes, residuals = block["codes"], _less_trees(block, recent)["residuals"]
+    for target in residuals.keys() & fronts.keys():
+        if block["held_out"]:
+            yield (target, "error"), np.square(residuals[target]).sum()
+            continue
+        for tree_no, dealer, columns, features, cuts in fronts[target]:
+            drawn = block["tickets"] * dealer >> 32 < settings.row_share * 2**32
+            values, nodes = (residuals[target] + 1j) * drawn, nodes_reached(codes, features, cuts)
+            cells = histograms(codes[columns], values, nodes, len(cuts) + 1, settings.max_bins)
+            yield (target, tree_no), cells
+
+
+@dataclass
+class _Ensemble:
+    """One target's finished and growing trees, and its held-out error by number of trees."""
+
+    target: int
+    n_features: int
+    settings: BoostingSettings
+    trees: list[dict] = field(default_factory=list)
+    growing: dict[int, tuple[np.uint64, Sapling]] = field(default_factory=dict)
+    errors: dict[int, float] = field(default_factory=dict)
 
+    @property
+    def best_size(self) -> int:
+        return min(self.errors, key=self.errors.get, default=len(self.trees))
 
-def _partition_by_target(blocks: RDD, n_targets: int) -> RDD:
-    def copies(block: dict) -> Iterator[tuple[int, dict]]:
-        for target, residuals in block["residuals"].items():
-            yield target, {**block, "residuals": {target: residuals}}
-
-    return blocks.flatMap(copies).partitionBy(n_targets).values()
-
-
-def _count_cells(partition: Iterator[dict], fronts: dict, dealer: np.uint64, n_bins: int):
-    """Each growing tree's histograms over its sample of the partition's training rows.
-
-    Rows are dealt into folds, and a tree's sample is a choice of folds. The roots of all of a
-    target's trees therefore come from a single histogram by fold.
-    """
-    for block in filter(lambda block: not block["held_out"], partition):
-        codes, folds = block["codes"], ((block["tickets"] * dealer >> 32) % FOLDS).astype(np.intp)
-        for target, residuals in block["residuals"].items():
-            by_fold = cache(partial(histograms, codes, residuals, folds, FOLDS, n_bins))
-            for tree_no, drawn, columns, features, cuts, counted in fronts.get(target, []):
-                if len(features):
-                    reached = membership(codes, features, cuts)[counted] & drawn.take(folds)
-                    slots, rows = nodes_and_rows(reached)
-                    sampled = codes[columns].take(rows, axis=1)
-                    cells = histograms(sampled, residuals[rows], slots, len(counted), n_bins)
-                else:
-                    cells = by_fold()[drawn].sum(axis=0)[None, columns]
-                yield (target, tree_no), cells
-
-
-def _grow_stage(
-    blocks: RDD, wanted: list[tuple[int, int]], model: BoostedModel, settings: BoostingSettings
-) -> list[dict]:
-    """Grow the ``wanted`` trees, each a target and a tree number, in one pass per level."""
-
-    def draw(random: np.random.Generator, share: float, size: int) -> np.ndarray:
-        return random.permutation(size) < max(round(share * size), 1)
-
-    saplings, folds = {}, {}
-    for key in wanted:
-        random = np.random.default_rng([settings.seed, *key])
-        columns = np.flatnonzero(draw(random, settings.column_share, len(model.features)))
-        saplings[key] = Sapling(columns, settings.l1, settings.l2)
-        folds[key] = draw(random, settings.row_share, FOLDS)
-    first_tree = wanted[0][1]
-    dealer = np.random.default_rng([settings.seed, first_tree]).integers(2**64, dtype=np.uint64) | 1
-
-    for _ in range(settings.max_depth):
-        fronts = defaultdict(list)
-        for (target, tree_no), tree in saplings.items():
-            splits = (tree.columns, tree.features, tree.cuts, tree.counted)
-            fronts[target].append((tree_no, folds[target, tree_no], *splits))
-        count = partial(_count_cells, fronts=fronts, dealer=dealer, n_bins=settings.max_bins)
-        for key, cells in add_up(blocks.mapPartitions(count), model.n_targets).items():
-            saplings[key].grow(cells)
-    return [
-        {
-            "target": target,
-            "tree_no": tree_no,
-            "features": tree.features.tolist(),
-            "cuts": tree.cuts.tolist(),
-            "gains": tree.gains.tolist(),
-            "leaves": (settings.learning_rate * tree.leaf_values()).tolist(),
-        }
-        for (target, tree_no), tree in saplings.items()
-    ]
-
-
-def _subtract(blocks: RDD, stage: list[dict]) -> RDD:
-    """Take a stage's trees off the residuals, noting the squared error left after each tree."""
-    trees = [_as_arrays(tree) for tree in stage]
-
-    def advance(block: dict) -> dict:
-        residuals, errors = dict(block["residuals"]), {}
-        for target, features, cuts, leaves in trees:
-            if target in residuals:
-                left = residuals[target] - tree_output(block["codes"], features, cuts, leaves)
-                residuals[target] = left
-                errors[target] = np.append(errors.get(target, []), left @ left)
-        return {**block, "residuals": residuals, "errors": errors if block["held_out"] else {}}
-
-    return blocks.map(advance)
-
-
-def _has_stalled(errors: list[float], settings: BoostingSettings) -> bool:
-    if not settings.patience or len(errors) <= settings.patience:
-        return False
-    return min(errors) >= (1 - settings.min_improvement) * min(errors[: -settings.patience])
+    @property
+    def is_done(self) -> bool:
+        given_up_at = self.best_size + (self.settings.patience or math.inf)
+        n_judged = max(self.errors, default=len(self.trees))
+        return n_judged >= min(self.settings.max_trees, given_up_at)
+
+    def next_fronts(self) -> list[tuple]:
+        """Plant the next tree if it is due, and tell what tasks need of all that are growing."""
+        settings, tree_no = self.settings, len(self.trees) + len(self.growing)
+        if tree_no < settings.max_trees and (settings.overlap or not self.growing):
+            random = np.random.default_rng([settings.seed, self.target, tree_no])
+            n_columns = max(round(settings.column_share * self.n_features), 1)
+            columns = np.sort(random.permutation(self.n_features)[:n_columns])
+            dealer = random.integers(2**64, dtype=np.uint64) | 1
+            self.growing[tree_no] = dealer, Sapling(columns, settings.l1, settings.l2)
+        return [
+            (tree_no, dealer, tree.columns, tree.features, tree.cuts)
+            for tree_no, (dealer, tree) in self.growing.items()
+        ]
+
+    def advance(self, sums: dict) -> list[dict]:
+        """Take in the sums of a pass, and return the tree that it completed, if any."""
+        n_before = len(self.trees)
+        if (self.target, "error") in sums:
+            self.errors[n_before] = sums[self.target, "error"]
+        for tree_no, (_, tree) in list(self.growing.items()):
+            tree.grow(sums[self.target, tree_no])
+            if tree.depth == self.settings.max_depth:
+                del self.growing[tree_no]
+                self.trees.append(
+                    {
+                        "target": self.target,
+                        "tree_no": tree_no,
+                        "features": tree.features.tolist(),
+                        "cuts": tree.cuts.tolist(),
+                        "gains": tree.gains.tolist(),
+                        "leaves": (self.settings.learning_rate * tree.leaf_values()).tolist(),
+                    }
+                )
+        return self.trees[n_before:]
+
+
+def _grow(blocks: RDD, ensembles: list[_Ensemble], settings: BoostingSettings) -> None:
+    caches, recent = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], []
+    try:
+        for pass_no in count(1):
+            if not (active := [ensemble for ensemble in ensembles if not ensemble.is_done]):
+                return
+            if pass_no % PASSES_PER_CACHE == 0:
+                blocks, recent = blocks.map(partial(_less_trees, trees=recent)), []
+                caches.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                if pass_no % PASSES_PER_CHECKPOINT == 0:
+                    blocks.checkpoint()
+            fronts = {ensemble.target: ensemble.next_fronts() for ensemble in active}
+            work = partial(_one_pass, recent=recent, fronts=fronts, settings=settings)
+            sums = add_up(blocks.flatMap(work), HISTOGRAMS_COLLECTED)
+            completed = [tree for ensemble in active for tree in ensemble.advance(sums)]
+            recent = [*recent, *map(_as_arrays, completed)]
+            if len(caches) > 1:
+                caches.pop(0).unpersist()
+    finally:
+        for cache in caches:
+            cache.unpersist()
 
 
 def fit_boosted(
     rows: DataFrame,
-    start: LinearModel,
+    features: Sequence[str],
     targets: Sequence[str],
     settings: BoostingSettings = BoostingSettings(),
     held_out: str = "false",
@@ -285,32 +304,13 @@ def fit_boosted(
     Rows that meet ``held_out`` grow no tree, but decide how many trees each target keeps.
     """
     shared_folder(rows.sparkSession)
-    n_rows = rows.count()
+    training = rows.where(f"not ({held_out})")
+    n_rows, *means = training.selectExpr("count(1)", *(f"avg({name})" for name in targets)).first()
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    model = BoostedModel(start, _bin_cuts(rows, n_rows, start.features, settings.max_bins), [])
-    blocks = _binned_blocks(rows, model, targets, held_out)
-    if n_rows <= FEW_ROWS:
-        blocks = _partition_by_target(blocks, len(targets))
-
-    grown, errors = [], {target: [] for target in range(len(targets))}
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for stage_no, numbers in enumerate(batched(range(settings.max_trees), settings.stage_size)):
-            active = [target for target in errors if not _has_stalled(errors[target], settings)]
-            if not active:
-                break
-            stage = _grow_stage(blocks, list(product(active, numbers)), model, settings)
-            earlier, blocks = blocks, _subtract(blocks, stage).persist(StorageLevel.MEMORY_AND_DISK)
-            if (stage_no + 1) % STAGES_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
-            for target, curve in add_up(blocks.flatMap(lambda b: b["errors"].items())).items():
-                errors[target].extend(np.sqrt(curve))
-            earlier.unpersist()
-            grown += stage
-    finally:
-        blocks.unpersist()
-
-    last_kept = {target: np.argmin(curve) if curve else np.inf for target, curve in errors.items()}
-    kept = [tree for tree in grown if tree["tree_no"] <= last_kept[tree["target"]]]
-    return replace(model, trees=sorted(kept, key=_TREE_ORDER))
+    cuts = _bin_cuts(training, features, settings.max_bins)
+    model = BoostedModel(list(features), means, cuts, trees=[])
+    ensembles = [_Ensemble(target, len(features), settings) for target in range(len(targets))]
+    _grow(_binned_blocks(rows, n_rows, model, targets, held_out), ensembles, settings)
+    kept = [tree for ensemble in ensembles for tree in ensemble.trees[: ensemble.best_size]]
+    return replace(model, trees=kept)

@@ -20,54 +20,37 @@ def bin_codes(matrix: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
     return np.stack([np.searchsorted(at, row) for at, row in zip(cuts, matrix)]).astype(np.uint8)
 
 
-def membership(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Which rows reach each node below the given splits: a boolean row per node, from the left.
+def nodes_reached(codes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each row's node below the given splits, counted from the left.
 
     The splits are whole levels in breadth-first order.
     """
-    reached, goes_right = np.ones((1, codes.shape[1]), bool), codes[features] > cuts[:, None]
-    while len(reached) <= len(features):
-        level = goes_right[len(reached) - 1 : 2 * len(reached) - 1]
-        parents, reached = reached, np.empty((2 * len(reached), codes.shape[1]), bool)
-        np.greater(parents, level, out=reached[0::2])
-        np.logical_and(parents, level, out=reached[1::2])
-    return reached
-
-
-def nodes_and_rows(reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same as ``np.nonzero``, which is several times slower on a matrix."""
-    positions = np.flatnonzero(reached)
-    nodes = positions // reached.shape[1]
-    return nodes, positions - nodes * reached.shape[1]
+    flat, rows = codes.ravel(), np.arange(codes.shape[1])
+    starts, nodes = features * len(rows), np.zeros(len(rows), np.intp)
+    for _ in range(len(features).bit_length()):
+        nodes = 2 * nodes + 1 + (flat.take(starts.take(nodes) + rows) > cuts.take(nodes))
+    return nodes - len(features)
 
 
 def tree_output(
     codes: np.ndarray, features: np.ndarray, cuts: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
-    nodes, rows = nodes_and_rows(membership(codes, features, cuts))
-    output = np.empty(len(rows))
-    output[rows] = leaves[nodes]
-    return output
+    return leaves.take(nodes_reached(codes, features, cuts))
 
 
 def histograms(
-    codes: np.ndarray, residuals: np.ndarray, slots: np.ndarray, n_slots: int, n_bins: int
+    codes: np.ndarray, values: np.ndarray, nodes: np.ndarray, n_nodes: int, n_bins: int
 ) -> np.ndarray:
-    """Cells by slot, feature and bin, for rows that each belong to one of ``slots``."""
-    cells = np.zeros((len(codes), n_slots * n_bins), np.complex128)
-    starts, values = slots * n_bins, residuals.astype(float) + 1j
+    """The sums of the rows' complex ``values`` by feature, node and bin."""
+    cells, starts = np.zeros((len(codes), n_nodes * n_bins), np.complex128), nodes * n_bins
     for feature_cells, feature_codes in zip(cells, codes):
         np.add.at(feature_cells, starts + feature_codes, values)
-    return np.ascontiguousarray(cells.reshape(len(codes), n_slots, n_bins).swapaxes(0, 1))
+    return cells.reshape(len(codes), n_nodes, n_bins)
 
 
 @dataclass
 class Sapling:
-    """A tree under construction, which may split on the features in ``columns``.
-
-    Of two siblings only the one with fewer rows is counted, as named by ``counted``; the other's
-    histogram is their parent's minus that.
-    """
+    """A tree under construction, which may split on the features in ``columns``."""
 
     columns: np.ndarray
     l1: float
@@ -77,38 +60,35 @@ class Sapling:
         self.features = np.zeros(0, np.intp)
         self.cuts = np.zeros(0, np.uint8)
         self.gains = np.zeros(0)
-        self.counted = np.zeros(1, np.intp)
-        self._parents = self._leaves = None
+        self._leaves = None
+
+    @property
+    def depth(self) -> int:
+        return len(self.features).bit_length()
 
     def _shrunk(self, sums: np.ndarray) -> np.ndarray:
         return sums - np.clip(sums, -self.l1, self.l1) if self.l1 else sums
 
-    def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(sums)) / (counts + max(self.l2, TINY))
+    def _score(self, cells: np.ndarray) -> np.ndarray:
+        return np.square(self._shrunk(cells.real)) / (cells.imag + max(self.l2, TINY))
 
-    def grow(self, counted_cells: np.ndarray) -> None:
+    def grow(self, cells: np.ndarray) -> None:
         """Split every node of the deepest level where the squared error falls most."""
-        cells = counted_cells
-        if self._parents is not None:
-            cells = np.repeat(self._parents - counted_cells, 2, axis=0)
-            cells[self.counted] = counted_cells
-        whole = cells[:, 0].sum(axis=1)
-        column, cut = np.zeros(len(cells), np.intp), np.full(len(cells), NO_CUT, np.uint8)
-        best, goes_left = np.zeros(len(cells)), whole.copy()
-        for node in np.flatnonzero(whole.imag > 1):
-            left, total, n_rows = cells[node].cumsum(axis=1), whole[node].real, whole[node].imag
-            score = self._score(left.real, left.imag)
-            score += self._score(total - left.real, n_rows - left.imag)
-            score *= (left.imag > 0) & (left.imag < n_rows)
-            at = np.unravel_index(score.argmax(), score.shape)
-            if (gain := score[at] - self._score(total, n_rows)) > TINY:
-                (column[node], cut[node]), best[node], goes_left[node] = at, gain, left[at]
-
-        children = np.stack([goes_left, whole - goes_left], axis=1)
+        left = cells.swapaxes(0, 1).cumsum(axis=2).reshape(cells.shape[1], -1)
+        whole, nodes = left[:, -1], np.arange(len(left))
+        right = whole[:, None] - left
+        scores = (self._score(left) + self._score(right)) * ((left.imag > 0) & (right.imag > 0))
+        best = scores.argmax(axis=1)
+        gains = scores[nodes, best] - self._score(whole)
+        splits = gains > TINY
+        column, cut = np.divmod(best, cells.shape[2])
+
+        goes_left = np.where(splits, left[nodes, best], whole)
+        self._leaves = np.stack([goes_left, whole - goes_left], axis=1).ravel()
         self.features = np.append(self.features, self.columns[column])
-        self.cuts, self.gains = np.append(self.cuts, cut), np.append(self.gains, best)
-        self.counted = 2 * np.arange(len(cells)) + children.imag.argmin(axis=1)
-        self._parents, self._leaves = cells, children.ravel()
+        self.cuts = np.append(self.cuts, np.where(splits, cut, NO_CUT).astype(np.uint8))
+        self.gains = np.append(self.gains, np.where(splits, gains, 0))
 
     def leaf_values(self) -> np.ndarray:
+        """Fitted to the residuals from which the last level was grown."""
         return self._shrunk(self._leaves.real) / np.maximum(self._leaves.imag + self.l2, 1)

@@ -74,3 +74,7 @@ class DateSplit:
     @property
     def is_validation(self) -> str:
         return f"date between {day(self.validation_start)} and {day(self.validation_end)}"
+
+    @property
+    def is_test(self) -> str:
+        return f"date > {day(self.validation_end)}"
