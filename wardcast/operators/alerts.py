@@ -1,5 +1,7 @@
 """Alerts from health checks and drift results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import array, named, struct, text
@@ -52,7 +54,7 @@ def alerts_from_health(health: DataFrame) -> DataFrame:
     return health.selectExpr("pull_id", f"inline({alerts})")
 
 
-def alerts_from_drift(verdict: DataFrame) -> DataFrame:
+def alerts_from_drift(verdict: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One summary alert, and a warning per significant feature, from a ``drift_verdict``."""
     summary = _alert(
         "drift_summary",
@@ -70,6 +72,5 @@ def alerts_from_drift(verdict: DataFrame) -> DataFrame:
         subject="f.feature",
     )
     warnings = f"transform(filter(features, f -> f.drift_level = 'significant'), f -> {drifted})"
-    return verdict.select(*named(alerts=f"concat(array({summary}), {warnings})")).selectExpr(
-        "inline(alerts)"
-    )
+    listed = verdict.select(*keep, *named(alerts=f"concat(array({summary}), {warnings})"))
+    return listed.selectExpr(*keep, "inline(alerts)")

@@ -1,10 +1,14 @@
-"""The monitoring run: a batch's health and drift, their alerts, and one report file."""
+"""The monitoring run: each batch's health and drift, their alerts, and a report file."""
 
-from datetime import datetime
+from collections import defaultdict
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.columns import DAY_KEY
+from wardcast.functions.metrics import relative_change
+from wardcast.functions.sql import array, derive, struct, text, texts
 from wardcast.operators import drift
 from wardcast.operators.alerts import alerts_from_drift, alerts_from_health
 from wardcast.operators.distributions import value_counts
@@ -15,15 +19,21 @@ from wardcast.session import output_folder, records_of, small_frame, together
 from wardcast.settings import SERVING_MODEL, DriftRules, HealthRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.csv_files import read_batch
-from wardcast.sources.files import Folder, utc_now
+from wardcast.sources.files import Folder, report_name, utc_now
 
 REPORT_DECIMALS = 4
 
 
-def _settled(summary: DataFrame) -> tuple[dict, DataFrame]:
-    """A one-row summary as a record, and as a DataFrame that costs nothing to use again."""
-    (record,) = records_of(summary)
-    return record, small_frame(summary.sparkSession, [record], summary.schema)
+def _settled(summary: DataFrame) -> DataFrame:
+    """A summary of a few rows per pull, made so that it costs nothing to use again."""
+    return small_frame(summary.sparkSession, records_of(summary), summary.schema).coalesce(1)
+
+
+def _by_pull(summary: DataFrame) -> dict[int, list[dict]]:
+    records = defaultdict(list)
+    for record in records_of(summary):
+        records[record.pop("pull_id")].append(record)
+    return records
 
 
 def _health_section(health: dict, rules: HealthRules) -> dict:
@@ -66,20 +76,45 @@ def _drift_entry(entry: dict) -> dict:
     }
 
 
+def _compared(rows: DataFrame, pulls: DataFrame, baseline: Baseline) -> DataFrame:
+    """A row for every pull and baseline feature: sizes, distances, and both sides' statistics."""
+    by, features, bins = ["pull_id"], baseline.features(), baseline.bins()
+    counts = value_counts(with_numbers(rows, features), features, by)
+    indices = bins.score(bins.count_counted(counts, by), by).select(*by, "feature", "psi")
+    before = baseline.statistics().selectExpr(
+        "feature", "n_values as n_baseline", "struct(*) as baseline"
+    )
+    return (
+        pulls.selectExpr(*by, f"explode({texts(features)}) as feature")
+        .join(before, "feature")
+        .join(drift.against_baseline(baseline.counts(), counts, by), [*by, "feature"], "left")
+        .join(indices, [*by, "feature"], "left")
+        .fillna(0, ["n_current"])
+    )
+
+
+def _shifts(compared: DataFrame) -> DataFrame:
+    pairs = array(
+        struct(statistic=text(name), baseline_value=f"baseline.{name}", current_value=name)
+        for name in drift.COMPARED_STATISTICS
+    )
+    each = compared.selectExpr("pull_id", "feature", f"inline({pairs})")
+    return derive(each, relative_change=relative_change("baseline_value", "current_value"))
+
+
 def _missingness(baseline: Baseline, health: DataFrame, rules: DriftRules) -> DataFrame:
-    rates = health.selectExpr("inline(listed)").selectExpr(
-        "name as feature", "null_rate as current_missingness"
+    rates = health.selectExpr("pull_id", "inline(listed)").selectExpr(
+        "pull_id", "name as feature", "null_rate as current_missingness"
     )
     before = baseline.statistics().selectExpr(
         "feature", "coalesce(missingness, 0) as baseline_missingness"
     )
-    return drift.judge_missingness(rates.join(before, "feature"), rules)
+    return drift.judge_missingness(rates.join(before, "feature"), rules, ["pull_id"])
 
 
-def _alert_entries(alerts: DataFrame, source: str, now: datetime) -> list[dict]:
+def _alert_entries(alerts: DataFrame, source: str) -> DataFrame:
     details = "struct(check_name, subject, observed) as details"
-    entries = records_of(alerts.selectExpr("severity", "message", details))
-    return [{"timestamp": now, "source": source, **entry} for entry in entries]
+    return alerts.selectExpr("pull_id", f"{text(source)} as source", "severity", "message", details)
 
 
 def _drift_section(verdict: dict) -> dict:
@@ -92,51 +127,52 @@ def _drift_section(verdict: dict) -> dict:
     }
 
 
-def monitor_batch(
-    batch: DataFrame,
-    header: list[str],
-    baseline: Baseline,
-    report_dir: str,
-    as_of: datetime | None = None,
-    rules: DriftRules = DriftRules(),
-) -> DataFrame:
-    """Judge a batch of text or typed rows, write its report, and return its ``drift_verdict``.
+def monitor_pulls(
+    rows: DataFrame, pulls: DataFrame, baseline: Baseline, rules: DriftRules = DriftRules()
+) -> tuple[dict[int, dict], DataFrame]:
+    """Judge the text or typed rows of any number of pulls together.
 
-    Freshness is judged at ``as_of``, by default now.
+    Returns each pull's report, and their ``drift_verdict``.
     """
-    spark, now, features = batch.sparkSession, utc_now(), baseline.features()
-    health_rules = HealthRules(required_columns=tuple(features))
-    checked = check_health(*as_one_pull(batch, header, as_of or now), health_rules)
-    current = value_counts(with_numbers(batch, features), features)
-    comparison = drift.Comparison.between(baseline.counts(), current)
-    graded = drift.drift_verdict(comparison.indexed(), rules)
-
-    (health, health_row), (verdict, verdict_row), shifts = together(
-        spark,
-        lambda: _settled(checked),
-        lambda: _settled(graded),
-        lambda: records_of(comparison.statistics()),
+    spark, now = rows.sparkSession, utc_now()
+    health_rules = HealthRules(required_columns=tuple(baseline.features()))
+    checked = check_health(rows, pulls.select("pull_id", "pulled_at", "header"), health_rules)
+    health, compared = together(
+        spark, lambda: _settled(checked), lambda: _settled(_compared(rows, pulls, baseline))
     )
-    health_alerts, drift_alerts, missingness = together(
-        spark,
-        lambda: _alert_entries(alerts_from_health(health_row), "health", now),
-        lambda: _alert_entries(alerts_from_drift(verdict_row), "drift", now),
-        lambda: records_of(_missingness(baseline, health_row, rules)),
+    verdicts = _settled(drift.drift_verdict(compared, rules, ["pull_id"]))
+    raised = _alert_entries(alerts_from_health(health), "health").union(
+        _alert_entries(alerts_from_drift(verdicts, ["pull_id"]), "drift")
     )
-    report = {
-        "generated_at": now,
-        "alert_count": len(health_alerts) + len(drift_alerts),
-        "alerts": health_alerts + drift_alerts,
-        "drift_report": {
-            **_drift_section(verdict),
-            "columns": {"missing": health["lacking"], "extra": health["unexpected"]},
-            "missingness": missingness,
-            "statistics": shifts,
-        },
-        "health_report": _health_section(health, health_rules),
-    }
-    Folder(spark, report_dir).write_report(REPORT_KIND, report, now)
-    return verdict_row
+    sections = health, verdicts, raised, _missingness(baseline, health, rules), _shifts(compared)
+    found = together(spark, *(partial(_by_pull, section) for section in sections))
+
+    def report(pull_id: int) -> dict:
+        (checks,), (verdict,), alerts, missingness, shifts = (part[pull_id] for part in found)
+        return {
+            "generated_at": now,
+            "alert_count": len(alerts),
+            "alerts": [{"timestamp": now, **alert} for alert in alerts],
+            "drift_report": {
+                **_drift_section(verdict),
+                "columns": {"missing": checks["lacking"], "extra": checks["unexpected"]},
+                "missingness": missingness,
+                "statistics": shifts,
+            },
+            "health_report": _health_section(checks, health_rules),
+        }
+
+    return {pull_id: report(pull_id) for pull_id in found[0]}, verdicts
+
+
+def file_pull_report(spark: SparkSession, report_dir: str, pull: dict, report: dict) -> None:
+    """Write a pull's report under the time of the pull, unless the pull has one already."""
+    folder, moment = Folder(spark, report_dir), pull["pulled_at"].astimezone(UTC)
+    while folder.has(name := report_name(REPORT_KIND, moment)):
+        if folder.read_json(name).get("pull_id") == pull["pull_id"]:
+            return
+        moment += timedelta(seconds=1)
+    folder.write_json(name, {"pull_id": pull["pull_id"], **report})
 
 
 def monitor_csv_batch(
@@ -147,14 +183,15 @@ def monitor_csv_batch(
     as_of: datetime | None = None,
     rules: DriftRules = DriftRules(),
     model_name: str = SERVING_MODEL,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Check a CSV batch against a stored baseline, add a report, and give each feature's drift.
 
-    Turn ``multi_line`` off if no cell holds a line break.
+    Freshness is judged at ``as_of``, by default now.
     """
     baseline = Baseline(spark, baseline_path)
-    cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()], multi_line)
-    report_dir = f"{output_folder(spark, output_dir)}/reports/{model_name}"
-    verdict = monitor_batch(cells, header, baseline, report_dir, as_of, rules)
+    cells, header = read_batch(spark, batch_path, [*DAY_KEY, *baseline.features()])
+    rows, pull = as_one_pull(cells, header, as_of or utc_now())
+    reports, verdict = monitor_pulls(rows, pull, baseline, rules)
+    folder = Folder(spark, f"{output_folder(spark, output_dir)}/reports/{model_name}")
+    folder.write_report(REPORT_KIND, *reports.values())
     return verdict.selectExpr("inline(features)", "overall_drift", "severity").drop("ks_p_value")

@@ -1,38 +1,103 @@
 """The scheduled morning run, which chains the ingest, serving and monitoring jobs."""
 
-from datetime import date
-from operator import itemgetter
+from datetime import UTC, date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.columns import DAY_KEY, MEASURES
-from wardcast.functions.sql import derive, instant, named
-from wardcast.operators.feed import with_numbers
-from wardcast.operators.validation import check_health
+from wardcast.columns import DAY_KEY, FEED_ORDER
+from wardcast.functions.sql import day, derive, instant, mapped
+from wardcast.functions.times import utc_day
+from wardcast.models.serving import ServingModel
+from wardcast.operators.feed import snapshot_versions, typed_rows
 from wardcast.plans import ingest
 from wardcast.plans.drift import stored_baseline
-from wardcast.plans.monitoring import monitor_batch
-from wardcast.plans.serving import publish_forecasts, serving_model, write_forecast_batch
-from wardcast.session import output_folder, records_of, small_frame, spread, together
+from wardcast.plans.monitoring import file_pull_report, monitor_pulls
+from wardcast.plans.serving import republish_forecasts, serving_model, write_morning_forecasts
+from wardcast.session import output_folder, small_frame, spread, together
 from wardcast.settings import MONITORING_START, SERVING_MODEL, PullRules
-from wardcast.sources.baseline import Baseline
 from wardcast.sources.inputs import read_table
+from wardcast.sources.ledger import (
+    LOADED,
+    REJECTED,
+    Screening,
+    is_of_pulls,
+    rows_of_pulls,
+    screen_pulls,
+)
 from wardcast.sources.store import Table
 
 LEDGER_SCHEMA = (
-    "pull_id bigint, pulled_at timestamp, n_rows bigint, outcome string, failed_checks string, "
-    "overall_health string, max_psi double, n_drifted bigint, model_version string, "
-    "n_forecasts bigint"
+    "pull_id bigint, pulled_at timestamp, n_rows bigint, last_row_id bigint, outcome string, "
+    "failed_checks string, overall_health string, overall_drift string, max_psi double, "
+    "n_drifted bigint, model_version string, n_forecasts bigint"
 )
 
 
-def _health_and_drift(arrived: DataFrame, pulls: DataFrame, baseline: Baseline) -> DataFrame:
-    """Each pull's health, its highest stability index, and how many measures have drifted."""
-    bins, by = baseline.bins(), ["pull_id"]
-    scores = bins.score(bins.count_columns(with_numbers(arrived), by), by)
-    tally = named(max_psi="max(psi)", n_drifted="count_if(drift_level = 'significant')")
-    health = check_health(arrived, pulls.select(*by, "pulled_at", "header"))
-    return health.select(*by, "overall_health").join(scores.groupBy(by).agg(*tally), by, "left")
+def _morning(pull: dict) -> date:
+    return pull["pulled_at"].astimezone(UTC).date()
+
+
+def _by_time(pulls: dict[int, dict]) -> list[dict]:
+    return sorted(pulls.values(), key=lambda pull: (pull["pulled_at"], pull["pull_id"]))
+
+
+def _first_changed_morning(screening: Screening, feed: DataFrame) -> date:
+    """A new verdict counts from its pull's morning, and a late row from the day it was received."""
+    days, late = [], []
+    for pull_id, pull in screening.judged.items():
+        before = screening.before.get(pull_id)
+        if before is None or before["outcome"] != pull["outcome"]:
+            days.append(_morning(pull))
+        elif pull["outcome"] == LOADED:
+            late.append(f"pull_id = {pull_id} and row_id > {before['last_row_id']}")
+    if late:
+        days += feed.where(" or ".join(late)).selectExpr(f"min({utc_day('received_at')})").first()
+    return min(filter(None, days), default=date.max)
+
+
+def _forecast(
+    model: ServingModel,
+    screening: Screening,
+    since: date,
+    current: DataFrame,
+    versions: DataFrame,
+    out: str,
+) -> dict[int, dict]:
+    """Make or remake the forecasts of all mornings from ``since`` on; return ledger figures."""
+    pulls = [x for x in (screening.before | screening.judged).values() if _morning(x) >= since]
+    loaded = [pull for pull in pulls if pull["outcome"] == LOADED]
+    mornings = set(map(_morning, loaded))
+    table = Table(current.sparkSession, f"{out}/morning_forecasts", "run_date")
+    if not (mornings or pulls and table.exists()):
+        return {}
+
+    pulled_on = {pull_id: day(_morning(pull)) for pull_id, pull in screening.all_loaded.items()}
+    known_on = f"greatest({utc_day('received_at')}, {mapped('pull_id', pulled_on)})"
+    # On an ordinary morning all current rows are known, and older versions need not be read.
+    is_catching_up = not current.where(f"{known_on} > {day(since)}").isEmpty()
+    history = derive(versions if is_catching_up else current, known_on=known_on)
+    write_morning_forecasts(table, model, history, mornings, dropped=map(_morning, pulls))
+
+    times = {day(_morning(x)): instant(x["pulled_at"]) for x in _by_time(screening.all_loaded)}
+    forecasts = derive(table.read(), y_pred="raw_pred", written_at=mapped("run_date", times))
+    republish_forecasts(forecasts, [pull["pulled_at"] for pull in pulls], out)
+    sizes = dict(table.read(list(map(str, mornings))).groupBy("run_date").count().collect())
+    figures = {pull["pull_id"]: {"model_version": None, "n_forecasts": None} for pull in pulls}
+    return figures | {
+        x["pull_id"]: {"model_version": str(model.run_id), "n_forecasts": sizes.get(_morning(x), 0)}
+        for x in loaded
+    }
+
+
+def _report_figures(report: dict) -> dict:
+    drift = report["drift_report"]
+    indices = [entry["psi"] for entry in drift["per_feature_drift"] if "psi" in entry]
+    return {
+        "overall_health": report["health_report"]["overall_health"],
+        "overall_drift": drift["overall_drift"],
+        "max_psi": max(indices, default=None),
+        "n_drifted": drift["feature_drift_summary"]["significant"],
+    }
 
 
 def daily_operations_run(
@@ -45,52 +110,47 @@ def daily_operations_run(
 ) -> DataFrame:
     """The morning run: land and validate new pulls, merge, forecast, publish and monitor.
 
-    Returns the ledger, with one row per pull. All pulls that it lacks are landed, validated,
-    merged and checked together, so missed days are caught up in one run. The forecast and the full
-    report are made once, for the newest: planners have no use for those of mornings gone by. The
+    Returns the ledger, with one row per pull. Missed days are caught up in one run: each pull gets
+    a report, and each morning with a loaded pull gets forecasts from the data known that day. A
+    pull that has gained late rows is judged and merged again, and taken back if it now fails. The
     ledger is written last and every step before it can be repeated, so a stopped run is just rerun.
     """
     out, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "capacity_feed")
-    pulls, ledger = read_table(spark, data_dir, "pulls"), Table(spark, f"{out}/operations_ledger")
-    screened, current, baseline, model = together(
+    daily, pulls = (read_table(spark, data_dir, name) for name in ("capacity_daily", "pulls"))
+    ledger = Table(spark, f"{out}/operations_ledger")
+    screening, current, baseline, model = together(
         spark,
-        lambda: ingest.screen_new_pulls(pulls, feed, ledger, out, rules),
-        lambda: ingest.current_table(spark, out, read_table(spark, data_dir, "capacity_daily")),
+        lambda: screen_pulls(pulls, feed, ledger, f"{out}/rejected_pulls", rules),
+        lambda: ingest.current_table(spark, out, daily),
         lambda: stored_baseline(spark, data_dir, out, start),
         lambda: serving_model(spark, data_dir, out, model_name),
     )
-    if screened is None:
+    if screening is None:
         return ledger.added_to(small_frame(spark, [], LEDGER_SCHEMA))
-    verdicts, accepted = screened
-    waiting = sorted(records_of(verdicts), key=itemgetter("pulled_at", "pull_id"))
-    lines = {pull["pull_id"]: dict(pull) for pull in waiting}
-    arrived = spread(ingest.rows_of_pulls(feed, list(lines)), "pull_id")
+    arrived = rows_of_pulls(feed, screening.judged)
 
     def land() -> None:
-        landed = Table(spark, f"{out}/landed_pulls", "pull_id", clustered=True)
-        landed.replace_partitions(arrived, [str(pull_id) for pull_id in lines])
-
-    def merge_and_forecast() -> list[dict]:
-        loaded = [pull for pull in waiting if pull["outcome"] == "loaded"]
-        if loaded:
-            ingest.merge_newest(current, ingest.reduce_feed(accepted, out))
-        if not (loaded and model):
-            return []
-        forecasts, summary = write_forecast_batch(model, current.read(), out)
-        made_at = instant(loaded[-1]["pulled_at"])
-        publish_forecasts(derive(forecasts, y_pred="raw_pred", written_at=made_at), out)
-        made = {"model_version": str(model.run_id), "n_forecasts": summary["n_predictions"]}
-        return [{"pull_id": loaded[-1]["pull_id"], **made}]
-
-    def report() -> None:
-        newest, report_dir = waiting[-1], f"{out}/reports/{model_name}"
-        batch = ingest.rows_of_pulls(feed, [newest["pull_id"]]).select(*DAY_KEY, *MEASURES)
-        monitor_batch(batch, newest["header"], baseline, report_dir, newest["pulled_at"])
-
-    def check() -> list[dict]:
-        return records_of(_health_and_drift(arrived, verdicts, baseline))
-
-    forecast_figures, check_figures, *_ = together(spark, merge_and_forecast, check, land, report)
-    for figures in forecast_figures + check_figures:
-        lines[figures["pull_id"]].update(figures)
-    return ledger.append_new(small_frame(spark, lines.values(), LEDGER_SCHEMA), ["pull_id"]).read()
+        landed = Table(spark, f"{out}/landed_pulls", "pull_id")
+        landed.replace_partitions(arrived, list(map(str, screening.judged)))
+
+    def merge_and_forecast() -> dict[int, dict]:
+        accepted = typed_rows(rows_of_pulls(feed, screening.all_loaded))
+        versions = snapshot_versions(daily).unionByName(accepted)
+        current.retract(is_of_pulls(screening.judged_as(REJECTED)), DAY_KEY, FEED_ORDER, versions)
+        if loaded := screening.judged_as(LOADED):
+            ingest.merge_newest(current, ingest.reduce_feed(rows_of_pulls(feed, loaded), out))
+        since = _first_changed_morning(screening, feed)
+        return _forecast(model, screening, since, current.read(), versions, out) if model else {}
+
+    def monitor() -> dict[int, dict]:
+        reports, _ = monitor_pulls(spread(arrived, "row_id"), screening.verdicts, baseline)
+        for pull in _by_time(screening.judged):
+            file_pull_report(spark, f"{out}/reports/{model_name}", pull, reports[pull["pull_id"]])
+        return {pull_id: _report_figures(report) for pull_id, report in reports.items()}
+
+    *figures, _ = together(spark, merge_and_forecast, monitor, land)
+    lines = {}
+    for source in (screening.before, screening.judged, *figures):
+        for pull_id, fields in source.items():
+            lines.setdefault(pull_id, {}).update(fields)
+    return ledger.replace(small_frame(spark, lines.values(), LEDGER_SCHEMA).coalesce(1)).read()
