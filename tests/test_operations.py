@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.tables import daily_row, entry, feed_row, july, pull, stored_model
+from tests.comparison import assert_same_rows
+from tests.tables import daily_row, entry, feed_row, july, pull, run, stored_model
 from wardcast.columns import OCCUPANCY
 from wardcast.models.boosting import BoostingSettings
 from wardcast.models.serving import ServingModel
 from wardcast.operators.features import latest_inputs
 from wardcast.plans import governance, operations, retraining, serving, training
-from wardcast.settings import PromotionRules
+from wardcast.settings import DriftRules, PromotionRules
 from wardcast.sources.baseline import Baseline
 from wardcast.sources.files import Document
 from wardcast.sources.inputs import read_table
@@ -87,6 +88,10 @@ def test_a_boosted_model_goes_from_training_to_serving_and_back(spark, tables, o
     )
     assert (answered.y_pred_3, refused.y_pred_3) == (pytest.approx(forecast.y_pred), None)
 
+    inputs.write.parquet(f"{out}/supplied")
+    scores = serving.score_feature_table(spark, f"{out}/supplied", model_path=staged.artifact_path)
+    assert scores.first().y_pred == pytest.approx(forecast.y_pred)
+
     governance.model_rollback(spark, data_dir, out)
     assert serving.daily_forecast_batch(spark, data_dir, out, name).first().model_version == "1"
 
@@ -98,29 +103,58 @@ def test_nothing_is_trained_on_invalid_or_empty_data(spark, awkward_dir, empty_d
     assert training.train_and_register(spark, empty_dir).isEmpty()
 
 
-def test_the_morning_run_catches_up_on_missed_pulls(spark, tables, out):
+def test_a_run_is_known_by_its_input_files_and_not_by_the_day(spark, tables, out, monkeypatch):
+    data_dir = tables(capacity_daily=[daily_row(n, "twice", date(2024, 1, 1)) for n in (-1, -2)])
+    assert training.train_and_register(spark, data_dir, out, boosting=QUICK).isEmpty()
+    days = [daily_row(n, "A", date(2023, 1, 1) + timedelta(days=n), n % 9) for n in range(300)]
+    tables(capacity_daily=days)
+    trained = training.train_and_register(spark, data_dir, out, boosting=QUICK).collect()
+
+    tomorrow = training.utc_now() + timedelta(days=1)
+    monkeypatch.setattr(training, "utc_now", lambda: tomorrow)
+    monkeypatch.delattr(training, "boost")
+    assert training.train_and_register(spark, data_dir, out, boosting=QUICK).collect() == trained
+    assert len(trained) == 3 and len(list(Path(out, "runs").iterdir())) == 2
+
+
+def assert_as_after_one_fresh_run(spark, data_dir: str, out: str, fresh: str):
+    operations.daily_operations_run(spark, data_dir, fresh)
+    names = "operations_ledger current morning_forecasts published_forecasts rejected_pulls"
+    for name in names.split():
+        found, expected = (Table(spark, f"{folder}/{name}").read() for folder in (out, fresh))
+        assert_same_rows(found.select(expected.columns).collect(), expected.collect())
+    reports = [sorted(x.name for x in Path(at).glob("reports/*/*.json")) for at in (out, fresh)]
+    assert reports[0] == reports[1] and len(reports[0]) == 3
+
+
+def test_daily_runs_and_late_rows_leave_what_one_run_would(spark, tables, out, tmp_path):
     data_dir = tables(
-        capacity_daily=[daily_row(n, "A", date(2024, 5, n), float(n)) for n in range(1, 30)],
+        capacity_daily=[daily_row(n, "A", date(2024, 5, n), float(n)) for n in range(27, 30)],
         registry_log=[entry(1, 1)],
         stored_models=[stored_model(1, {OCCUPANCY: 1.0})],
-        pulls=[pull(1)],
-        capacity_feed=[feed_row(1, 1, "A", "2024-06-30", "11")],
     )
-    operations.daily_operations_run(spark, data_dir, out)
-    missed = [("2024-07-01", "12"), ("2024-07-02", "13"), ("2024-07-03", "unknown")]
-    tables(
-        pulls=[pull(2), pull(3), pull(4)],
-        capacity_feed=[feed_row(n, n, "A", *cells) for n, cells in enumerate(missed, 2)],
-    )
-    ledger = sorted(operations.daily_operations_run(spark, data_dir, out).collect())
+    for n, cells in enumerate([("2024-06-30", "11"), ("2024-07-01", "12"), ("2024-07-02", "?")], 1):
+        tables(pulls=[pull(n)], capacity_feed=[feed_row(n, n, "A", *cells)])
+        ledger = sorted(operations.daily_operations_run(spark, data_dir, out).collect())
 
-    outcomes = [("loaded", 7), ("loaded", None), ("loaded", 7), ("rejected", None)]
+    def published(state: str) -> list[float]:
+        rows = Table(spark, f"{out}/published_forecasts").read().where(f"state = '{state}'")
+        return [row.y_pred for row in rows.orderBy("target_date").collect()]
+
+    outcomes = [("loaded", 7), ("loaded", 7), ("rejected", None)]
     assert [(row.outcome, row.n_forecasts) for row in ledger] == outcomes
-    assert [row.overall_health for row in ledger] == ["healthy"] * 3 + ["degraded"]
-    published = Table(spark, f"{out}/published_forecasts").read().orderBy("target_date").collect()
-    assert [row.y_pred for row in published] == [11, 22, *(13 * h for h in range(1, 8))]
+    assert [row.overall_health for row in ledger] == ["healthy", "healthy", "degraded"]
+    assert published("A") == [11, *(12 * horizon for horizon in range(1, 8))]
     assert sorted(operations.daily_operations_run(spark, data_dir, out).collect()) == ledger
-    assert len(list(Path(out, "reports/occupancy_ridge").glob("*.json"))) == 2
+    assert_as_after_one_fresh_run(spark, data_dir, out, f"{tmp_path}/caught_up")
+
+    # The first pull gains a row two days late, the second now fails, and the third now passes.
+    late = [(1, "B", "2024-06-30", "5"), (2, "C", "no date"), (3, "D", "2024-07-02")]
+    tables(capacity_feed=[feed_row(n, *x, received_at=july(3, 9)) for n, x in enumerate(late, 4)])
+    ledger = sorted(operations.daily_operations_run(spark, data_dir, out).collect())
+    assert [row.n_forecasts for row in ledger] == [7, None, 21]
+    assert published("A")[:2] == [11, 22] and published("B")[:2] == [5, 10]
+    assert_as_after_one_fresh_run(spark, data_dir, out, f"{tmp_path}/with_late_rows")
 
 
 def test_a_promoted_model_serves_and_renews_the_baseline(spark, sample_dir, out):
@@ -130,9 +164,12 @@ def test_a_promoted_model_serves_and_renews_the_baseline(spark, sample_dir, out)
     assert result.underprediction_rate <= 0.3 and result.production_run_id != result.previous_run_id
     snapshot_rows = spark.read.parquet(f"{sample_dir}/capacity_daily.parquet").count()
     assert Baseline(spark, f"{out}/baseline").statistics().first().n_rows > snapshot_rows
+    assert result.learned_through == date(2024, 8, 24)
+    assert Baseline(spark, f"{out}/baseline").end() == date(2024, 8, 25)
     assert retraining.retrain_and_promote(spark, sample_dir, out).first().decision == "NOT_NEEDED"
-    ledger = operations.daily_operations_run(spark, sample_dir, out).where("n_forecasts > 0")
-    assert [row.model_version for row in ledger.collect()] == [str(result.production_run_id)]
+    ledger = operations.daily_operations_run(spark, sample_dir, out).where("outcome = 'loaded'")
+    assert {row.model_version for row in ledger.collect()} == {str(result.production_run_id)}
+    assert len(list(Path(out, "reports/occupancy_ridge").glob("*.json"))) == 56
 
 
 def test_a_blocked_model_changes_nothing(spark, small_dir, out):
@@ -144,6 +181,25 @@ def test_a_blocked_model_changes_nothing(spark, small_dir, out):
     assert len(list(Path(out, "baseline/manifest").glob("*.json"))) == 1
 
 
+def test_a_retraining_that_deviates_from_the_run_it_repeats_is_blocked(spark, tables, out):
+    days = [daily_row(n, "A", date(2024, 4, 1) + timedelta(days=n), float(n)) for n in range(100)]
+    data_dir = tables(capacity_daily=days, capacity_feed=[feed_row(1, 1, "A", "2030-01-01")])
+
+    def retrain(folder: str, gate: str):
+        rules = PromotionRules((gate,), max_underprediction_rate=-1)
+        return retraining.retrain_and_promote(
+            spark, data_dir, folder, drift_rules=DriftRules(widespread_share=0), rules=rules
+        ).first()
+
+    first = retrain(f"{out}/first", "under_rate_ok")
+    assert (first.repeated_run_id, first.n_future_dated) == (None, 1)
+    recorded = Table(spark, f"{out}/first/training_runs").read().first().asDict(True)
+    same = {name: recorded[name] for name in ("features", "naive_asymmetric_rmse")}
+    tables(training_runs=[run(7, error=123, **same), run(8, features=same["features"])])
+    repeat = retrain(f"{out}/repeat", "reproducible")
+    assert (repeat.repeated_run_id, repeat.failed_gates) == (7, "reproducible")
+
+
 def test_nothing_to_do_without_data(spark, empty_dir):
     assert retraining.retrain_and_promote(spark, empty_dir).first().decision == "NOT_NEEDED"
     assert operations.daily_operations_run(spark, empty_dir).isEmpty()
