@@ -88,7 +88,9 @@ def test_correcting_a_huge_actual_leaves_no_trace(spark, tables, out):
     made = {"target_date": date(2024, 7, 1), "model_version": "v1", "y_pred": 10.5}
     data_dir = tables(
         forecasts=[{**made, "state": state} for state in "AB"],
-        capacity_feed=[feed_row(1, 1, "A", "2024-07-01", "1e200"), feed_row(2, 1, "B", "2024-07-01")],
+        capacity_feed=[
+            feed_row(1, 1, "A", "2024-07-01", "1e200"), feed_row(2, 1, "B", "2024-07-01")
+        ],
     )
     serving.stream_backtest_errors(spark, data_dir, out)
     tables(capacity_feed=[feed_row(3, 2, "A", "2024-07-01")])

@@ -12,7 +12,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -21,21 +21,29 @@ from wardcast import plans, streaming
 from wardcast.operators.gates import ReleaseBlocked
 from wardcast.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session and return a DataFrame."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that take a session and return a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_session = list(signature.parameters)[:1] == ["spark"]
+        if is_own and takes_session and signature.return_annotation is DataFrame:
+            found[name] = function
+    return found
+
+
+def jobs() -> Jobs:
+    """The jobs of all modules of the job packages."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                takes_session = list(signature.parameters)[:1] == ["spark"]
-                if is_own and takes_session and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
@@ -73,10 +81,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         purpose = inspect.getdoc(job)
         summary = purpose.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -88,9 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> int:
     """Run one job. The exit status is 1 if a release or promotion was blocked."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, n_shown, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
     spark = build_session()
     try:

@@ -80,8 +80,9 @@ class Panel:
 
     def histories(self, rows: DataFrame, columns: Iterable[str] = ()) -> Series:
         """The key and ``columns``. Rows without an entity or a time have no place."""
-        keyed = rows.where(" and ".join(f"{name} is not null" for name in (*self.entity, self.time)))
-        keyed, order = keyed.selectExpr(*self.key, *columns), (self.time, *self.tie_breaks)
+        has_key = " and ".join(f"{name} is not null" for name in (*self.entity, self.time))
+        keyed = rows.where(has_key).selectExpr(*self.key, *columns)
+        order = (self.time, *self.tie_breaks)
         if self.short:
             return Series(self.entity, order, keyed)
         return Series.of(keyed, self.entity, order)

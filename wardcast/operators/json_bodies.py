@@ -24,6 +24,6 @@ def parse_bodies(rows: DataFrame, schema: str, keep: Sequence[str]) -> DataFrame
     envelope = f"from_json({sealed}, {text(envelope_schema)}, {_STRICT})"
     # Behind a generator, the parse is not repeated in every filter and column that uses it.
     opened = derive(rows, seal="md5(body)").selectExpr(*keep, "seal", f"inline(array({envelope}))")
-    values = "get(map_values(sealed), 0)"
-    intact = f"corrupt is null and map_keys(sealed) = array(seal, '/' || seal) and size({values}) = 1"
+    values, keys = "get(map_values(sealed), 0)", "array(seal, '/' || seal)"
+    intact = f"corrupt is null and map_keys(sealed) = {keys} and size({values}) = 1"
     return opened.selectExpr(*keep, f"if({intact}, get({values}, 0), null) as parsed")

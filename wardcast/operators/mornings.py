@@ -1,4 +1,4 @@
-"""Each state's history as it was known on each of many mornings, for forecasting them all at once."""
+"""Each state's history as it was known on each of many mornings, to forecast them together."""
 
 from collections.abc import Collection
 from datetime import date
@@ -24,10 +24,8 @@ def history_by_morning(versions: DataFrame, mornings: Collection[date]) -> DataF
     dated = derive(versions, known_on=f"greatest(known_on, date_add(date, 1), {first})")
     daily = latest(dated.where(f"known_on <= {last}"), [*DAY_KEY, "known_on"], FEED_ORDER)
     newer = window_of(DAY_KEY, [f"{name} desc" for name in FEED_ORDER])
-    spans = derive(
-        daily.repartition("state"),
-        replaced_on=f"min(known_on) over ({newer} rows between unbounded preceding and 1 preceding)",
-    )
+    replaced_on = f"min(known_on) over ({newer} rows between unbounded preceding and 1 preceding)"
+    spans = derive(daily.repartition("state"), replaced_on=replaced_on)
     repeated = derive(spans, run_date=f"explode({array(map(day, sorted(mornings)))})")
     valid = "run_date >= known_on and (replaced_on is null or run_date < replaced_on)"
     return repeated.where(valid).drop("known_on", "replaced_on")

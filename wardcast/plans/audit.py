@@ -100,7 +100,9 @@ def served_output_monitor(
     log = Table(spark, f"{out}/audit_log")
     unwritten = "received_at timestamp, flags array<string>, predictions array<double>"
     values = (log.read() if log.exists() else small_frame(spark, [], unwritten)).selectExpr(
-        f"{utc_day('received_at')} as request_date", "flags", "posexplode(predictions) as (at, value)"
+        f"{utc_day('received_at')} as request_date",
+        "flags",
+        "posexplode(predictions) as (at, value)",
     )
     calls = {
         "n_calls": "true",

@@ -88,7 +88,8 @@ def published_forecast_backtest(
     """
     out, schema = output_folder(spark, output_dir), StructType.fromDDL(PUBLISHED_PAIR_SCHEMA)
     daily, feed = (read_table(spark, data_dir, x) for x in ("capacity_daily", "capacity_feed"))
-    days = read_table(spark, data_dir, "pulls").selectExpr(utc_day("pulled_at")).distinct().collect()
+    pulls = read_table(spark, data_dir, "pulls")
+    days = pulls.selectExpr(utc_day("pulled_at")).distinct().collect()
     model = serving_model(spark, data_dir, out, model_name)
     if not (model and days):
         return small_frame(spark, [], schema)
@@ -96,8 +97,9 @@ def published_forecast_backtest(
     table = Table(spark, f"{out}/forecasts_by_morning", "run_date")
     settled = sorted(table.partitions())[:-1]
     versions = snapshot_versions(daily).unionByName(typed_rows(feed))
+    versions = derive(versions, known_on=utc_day("received_at"))
     mornings = [morning for (morning,) in days if str(morning) not in settled]
-    write_morning_forecasts(table, model, derive(versions, known_on=utc_day("received_at")), mornings)
+    write_morning_forecasts(table, model, versions, mornings)
 
     actuals = current_rows(daily, feed, [OCCUPANCY]).selectExpr(
         "state", "date as target_date", f"{OCCUPANCY} as y_true"

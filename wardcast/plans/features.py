@@ -95,8 +95,8 @@ def leak_free_training_table(
 ) -> DataFrame:
     """The training table with its gaps filled from the medians of the training period alone.
 
-    ``split`` is 'train' if all of a row's targets precede ``training_end``, 'test' if the row itself
-    does not, and 'embargo' in between. Nothing from ``training_end`` on affects a training row.
+    ``split`` is 'train' if all of a row's targets precede ``training_end``, 'test' if the row
+    itself does not, and 'embargo' in between. Nothing from that day on affects a training row.
     """
     daily = read_table(spark, data_dir, "capacity_daily")
     path, end = f"{output_folder(spark, output_dir)}/state_medians", day(training_end)

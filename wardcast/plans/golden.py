@@ -45,7 +45,8 @@ def _scored(inputs: Table, models: Sequence[ServingModel]) -> DataFrame:
     (features, reach), frozen = _features_of(models), inputs.notes()
     if reach > frozen["context_rows"]:
         raise ValueError(f"A model looks {reach} rows back, further than the golden set was frozen")
-    history = features.compute(inputs.read(), frozen["test_rows"] + len(HORIZONS), Panel(short=True))
+    tail = frozen["test_rows"] + len(HORIZONS)
+    history = features.compute(inputs.read(), tail, Panel(short=True))
     targets = {horizon: target_name(horizon) for horizon in HORIZONS}
     cases = materialize(with_targets(history, OCCUPANCY, targets).rows)
     pairs = [
@@ -58,7 +59,7 @@ def _scored(inputs: Table, models: Sequence[ServingModel]) -> DataFrame:
 def golden_set_create(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_rows: int = TEST_ROWS
 ) -> DataFrame:
-    """Freeze the held-out rows, the newest stored model's predictions of them, and their metrics."""
+    """Freeze the held-out rows, the newest stored model's predictions, and their metrics."""
     models = {model.run_id: model for model in _stored_models(spark, data_dir)}
     runs = read_table(spark, data_dir, "training_runs")
     completed = runs.where(runs.run_id.isin(list(models))).where("status = 'completed'")

@@ -75,7 +75,8 @@ def write_forecast_batch(model: ServingModel, daily: DataFrame, out: str) -> tup
     A batch is filed under the last day that it knew, and replaces an earlier one of that day.
     """
     spark, forecasts = daily.sparkSession, materialize(model.forecast(daily))
-    summary = forecasts.agg(*named(_BATCH_SUMMARY, batch_date="max(forecast_date)")).first().asDict()
+    tally = named(_BATCH_SUMMARY, batch_date="max(forecast_date)")
+    summary = forecasts.agg(*tally).first().asDict()
     batch = str(summary["batch_date"])
     Table(spark, f"{out}/forecast_batches", "batch_date", clustered=True).replace_partitions(
         derive(forecasts, batch_date=f"try_cast({text(batch)} as date)"), [batch]

@@ -3,7 +3,8 @@ with made as (
     from newest_forecasts
 ), residuals as (
     select model_version, horizon, target_date, occupancy - y_pred as residual
-    from made join reported_occupancy on reported_occupancy.state = made.state and date = target_date
+    from made
+    join reported_occupancy on reported_occupancy.state = made.state and date = target_date
     where occupancy is not null
 ), offsets as (
     select model_version, horizon, forecast_date, count(*) as n_past,
@@ -14,5 +15,6 @@ with made as (
     group by all
 )
 select made.*, coalesce(n_past, 0) as n_past,
-    if(y_pred + low < 0, 0, y_pred + low) as y_low, if(y_pred + high < 0, 0, y_pred + high) as y_high
+    if(y_pred + low < 0, 0, y_pred + low) as y_low,
+    if(y_pred + high < 0, 0, y_pred + high) as y_high
 from made left join offsets using (model_version, horizon, forecast_date)

@@ -11,7 +11,8 @@ with versions as (
 ), filled as (
     select run_date, state, feature,
         coalesce(value, median(value) over (partition by run_date, state, feature), 0) as value,
-        row_number() over (partition by run_date, state, feature order by date desc) - 1 as rows_back
+        row_number() over (partition by run_date, state, feature order by date desc) - 1
+            as rows_back
     from histories
     unpivot include nulls (value for feature in (columns(* exclude (run_date, state, date))))
 ), parts as (

@@ -71,7 +71,7 @@ def read_batch(
 def read_landed_pulls(
     spark: SparkSession, landing_dir: str, pull_ids: Iterable[int], columns: Sequence[str]
 ) -> DataFrame:
-    """``pull_id``, ``columns`` and any further columns of the ``pull_id=N`` folders of a landing zone.
+    """``pull_id``, ``columns`` and any further columns of the landed ``pull_id=N`` folders.
 
     The source reorders, drops and adds columns between pulls, and Spark maps CSV columns by
     position. Pulls are therefore read in groups of equal header.

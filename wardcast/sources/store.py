@@ -166,9 +166,9 @@ class Table:
     def retract(
         self, condition: str, keys: Sequence[str], order: Sequence[str], versions: DataFrame
     ) -> "Table":
-        """Undo upserts: a row that meets ``condition`` yields to its key's greatest in ``versions``.
+        """Undo upserts: a row that meets ``condition`` yields to its key's greatest version.
 
-        The key goes if it has none there. Columns that ``versions`` lacks keep their values.
+        The key goes if ``versions`` has none. Columns that ``versions`` lacks keep their values.
         """
         if not self.exists() or (stale := self.read().where(condition)).isEmpty():
             return self
