@@ -34,7 +34,8 @@ def test_nodes_cover_their_points_with_radii_that_halve():
         scale = 2.0 ** math.floor(math.log2(tree.radius[node] - 1e-6))
         assert np.linalg.norm(held - held[0], axis=1).max() <= tree.radius[node] + 1e-6
         assert tree.radius[children].max() <= scale + 1e-6
-        assert tree.size[children].sum() == len(held) and tree.start[children[0]] == tree.start[node]
+        assert tree.size[children].sum() == len(held)
+        assert tree.start[children[0]] == tree.start[node]
 
 
 @pytest.mark.parametrize(("n_dims", "threshold"), [(2, 0.999), (6, 0.95), (64, 0.95), (64, 0.2)])
@@ -51,7 +52,8 @@ def test_traversal_gives_each_pair_over_the_threshold_once(n_dims, threshold):
 
 
 def test_balls_are_pruned_by_their_radii():
-    own, others = Balls(np.eye(2)[:1], np.array([0.5])), Balls(np.eye(2)[[1, 1]], np.array([0.6, 0.7]))
+    own = Balls(np.eye(2)[:1], np.array([0.5]))
+    others = Balls(np.eye(2)[[1, 1]], np.array([0.6, 0.7]))
     assert own.within_reach(others, 0.3).tolist() == [[False, True]]
 
 
@@ -77,4 +79,5 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
 
 @pytest.mark.parametrize("rows", [[], [{"vec_id": 1, "embedding": None}]])
 def test_tables_without_usable_vectors(spark, rows):
-    assert near_embeddings(small_frame(spark, rows, SCHEMA)).collect() == [(1, 0, 1, True)] * len(rows)
+    result = near_embeddings(small_frame(spark, rows, SCHEMA))
+    assert result.collect() == [(1, 0, 1, True)] * len(rows)

@@ -43,7 +43,7 @@ def test_surroundings_decide_where_the_text_cannot(spark, model):
     crowd = [
         ("https://a.example.de/", page(GERMAN)), ("https://a.example.fr/", page(FRENCH)),
         ("https://de.wiki.example/", page(GERMAN)), ("https://fr.wiki.example/", page(FRENCH)),
-        ("https://www.bonjour.example/", page(FRENCH)), ("https://www.hallo.example/", page(GERMAN)),
+        ("https://a.bonjour.example/", page(FRENCH)), ("https://a.hallo.example/", page(GERMAN)),
     ]
     meta = '><meta content="de" http-equiv="Content-Language"'
     cases = [

@@ -21,11 +21,11 @@ SKEWED = [(n, "text", None, "hot" if n < 3600 else "small") for n in range(4000)
 
 def test_the_quantile_inverts_the_poisson_distribution(spark):
     def expected(uniform: float, mean: float) -> int:
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in itertools.count())
+        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(9999))
         return next(k for k, mass in enumerate(itertools.accumulate(terms)) if mass > uniform)
 
     cases = list(itertools.product((1e-9, 0.2, 0.5, 0.97, 0.999999), (0.01, 1.0, 3.7, 2000.0)))
-    rows = small_frame(spark, [{"u": u, "mean": mean} for u, mean in cases], "u double, mean double")
+    rows = small_frame(spark, [{"u": u, "mean": m} for u, m in cases], "u double, mean double")
     found = rows.select("*", poisson_quantile(F.col("u"), F.col("mean"))).collect()
     assert sorted(found) == [(*case, expected(*case)) for case in cases]
 

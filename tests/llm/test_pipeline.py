@@ -7,9 +7,8 @@ from tests.llm.corpora import documents, keeps_clashing_columns, with_clashing_c
 def run_stages(spark, docs, folder) -> dict[str, list[dict]]:
     docs.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    return {
-        name: pq.read_table(f"{folder}/out/{name}").to_pylist() for name, _ in corpus_pipeline.STAGES
-    }
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    return {name: pq.read_table(f"{folder}/out/{name}").to_pylist() for name in names}
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path):

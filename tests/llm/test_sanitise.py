@@ -117,7 +117,8 @@ def test_no_rows_give_no_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "rules", [DisclosureRules(protected=["two words"]), DisclosureRules(taxonomy={"a": "b", "b": "a"})]
+    "rules",
+    [DisclosureRules(protected=["two words"]), DisclosureRules(taxonomy={"a": "b", "b": "a"})],
 )
 def test_unusable_rules_are_refused(spark, rules):
     with pytest.raises(ValueError):

@@ -24,7 +24,8 @@ def test_shares_differ_by_one_slot_at_most_in_any_order():
 
 
 def test_a_new_shard_takes_its_share_and_moves_little_else():
-    moved = [new for old, new in zip(owners(shard_names(50)), owners(shard_names(51))) if old != new]
+    before, after = owners(shard_names(50)), owners(shard_names(51))
+    moved = [new for old, new in zip(before, after) if old != new]
     assert moved.count("shard-00050") == 1285 and len(moved) < 1.5 * 1285
 
 

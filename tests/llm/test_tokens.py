@@ -17,8 +17,9 @@ from wardcast.llm.jobs import byte_bpe_round_trip, token_budgets
 from wardcast.llm.token_counts import PrefixCounter, prefix_token_counts, truncated
 
 FRAGMENTS = [
-    *"aersltvmdhAZ09'.,!<|> \n\t\r\x1c\x00\xa0　éÉßİΣ中。あ😀̸̣́Åक़²",
-    *"각‍\U00011db0",
+    *"aersltvmdhAZ09'.,!<|> \n\t\r\x1c\x00\xa0\u3000éÉßİΣ中。あ😀²",
+    # Marks and jamo that compose, signs that normalising replaces, and a very recent letter.
+    *"\u0301\u0323\u0338\u1100\u1161\u11a8\u212b\u0958\u200d\U00011db0",
     "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'re", "'ll", "the", "ing", "  ", "</w>",
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=25)
@@ -28,7 +29,7 @@ ODD_TEXTS = [None, "", " \n", "twice", "twice", "naïve 中文 😀 <|endoftext|
 @pytest.fixture(scope="module")
 def byte_library():
     ranks = read_ranks(vocabulary_file(BYTE_BPE_FILE))
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +46,8 @@ def counter():
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(text=TRICKY)
 def test_cutting_at_every_safe_place_changes_no_token(byte_library, text):
-    ids = [number for chunk in safe_chunks(text, 1) for number in byte_library.encode_ordinary(chunk)]
-    assert ids == byte_library.encode_ordinary(text)
+    chunks = map(byte_library.encode_ordinary, safe_chunks(text, 1))
+    assert [number for ids in chunks for number in ids] == byte_library.encode_ordinary(text)
 
 
 def test_encoding_equals_the_library_and_decoding_undoes_it(spark, byte_library):

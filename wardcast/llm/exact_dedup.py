@@ -64,7 +64,7 @@ def exact_copies(
 def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_words: int = MAX_WORDS
 ) -> DataFrame:
-    """``docs`` with exactly one row for each text, even where rows repeat; columns are untouched."""
+    """``docs`` with exactly one row per text, even where rows repeat; columns are untouched."""
     name = spare_name(docs, "digest")
     hashed, digest = docs.withColumn(name, text_hash(text_col)), F.col(name)
     suspects, unique = BloomFilter.of_repeats(hashed, digest, max_words).split(hashed, digest)

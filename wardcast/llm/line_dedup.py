@@ -175,7 +175,8 @@ def _suspects(lines: DataFrame, rules: LineRules) -> DataFrame:
     unscreened = common.join(crowded, "group", "left_semi")
     tiled = postings.join(crowded, "group", "left_anti").withColumnRenamed("group", "tile")
     screened = map_tiles(tiled, partial(_with_a_partner, threshold=rules.threshold), tiled.schema)
-    return staged(unscreened.union(screened).join(lines.select("member", "doc", "number"), "member"))
+    places = lines.select("member", "doc", "number")
+    return staged(unscreened.union(screened).join(places, "member"))
 
 
 def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:

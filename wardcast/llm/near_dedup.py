@@ -104,7 +104,8 @@ def _screen(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:
     for i, j in _open_pairs(rows, rows["component"].to_numpy(), rules):
         paired[i] = paired[j] = True
     n_parts, seeks, hosts = arrays.numbers(rows, "n_parts", "seeks", "hosts")
-    yield rows.append_column("paired", pa.array(paired)).filter(paired | (n_parts > 1) & seeks & hosts)
+    met_only_a_part = (n_parts > 1) & seeks & hosts
+    yield rows.append_column("paired", pa.array(paired)).filter(paired | met_only_a_part)
 
 
 def _verify(rows: pa.RecordBatch, rules: NearRules) -> Iterator[pa.RecordBatch]:

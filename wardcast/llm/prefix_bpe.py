@@ -75,18 +75,18 @@ class PieceCounter:
         return self._ids[tail and tail + mark]
 
     def _advance(self, moves: np.ndarray) -> np.ndarray:
-        """The state after each ``256 * state + byte``, whose longest tokens are noted on the way."""
+        """The state after each ``256 * state + byte``; notes the longest tokens of each."""
         states = []
         for move in moves.tolist():
             tail = self._tails[move >> 8] + _SPELLING[move & 255]
             while tail not in self._states:
                 tail = tail[1:]
             states.append(self._states[tail])
-            self._longest[:, states[-1]] = self._ending(tail, ""), self._ending(tail, self._word_end)
+            self._longest[:, states[-1]] = [self._ending(tail, x) for x in ("", self._word_end)]
         return np.array(states)
 
     def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:
-        """Undo both tokens' merges, latest first, and see if one across the gap would come sooner."""
+        """Undo both tokens' merges, latest first, to see if one across the gap comes sooner."""
         left, right = np.divmod(pairs, self._n_tokens)
         apart, undecided, undone = np.ones(len(pairs), bool), np.arange(len(pairs)), self._n_tokens
         while len(undecided):
@@ -115,7 +115,7 @@ class PieceCounter:
         def fit(before: str, token: str) -> bool:
             # The model puts the word end on the last symbol, and drops it with one that it lacks.
             text = f"{before}{token} ".removesuffix(f"{self._word_end} ")
-            return [found.value for found in self._model.tokenize(text)] == f"{before} {token}".split()
+            return [x.value for x in self._model.tokenize(text)] == f"{before} {token}".split()
 
         def last_size(end: int, mark: str) -> int:
             tokens = ((size, piece[end - size : end] + mark) for size in range(1, end + 1))

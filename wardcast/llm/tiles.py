@@ -37,7 +37,7 @@ def own_tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def covering_tiles(members: DataFrame, seeks: Column, tile_rows: int) -> DataFrame:
-    """Repeat members so that each that ``seeks`` meets all of its group, and the rest only those."""
+    """Repeat members so that each one that ``seeks`` meets all of its group."""
     members = members.withColumn("seeks", seeks)
     grid = members.groupBy("group").agg(
         _n_parts(F.count_if("seeks"), tile_rows).alias("n_across"),
