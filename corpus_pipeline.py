@@ -5,9 +5,12 @@ works on all that the stage before it kept. All but the last return the columns
 given. Nulls, repeated rows and empty inputs have the results that the operators define.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.cli import main
 from wardcast.llm.byte_bpe import ByteBpe
 from wardcast.llm.exact_dedup import drop_exact_copies
 from wardcast.llm.frames import text_or_empty
@@ -76,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(available={"run": run}))
