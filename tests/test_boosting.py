@@ -8,7 +8,7 @@ from tests import brute_force
 from wardcast.columns import OCCUPANCY
 from wardcast.models import boosting
 from wardcast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
-from wardcast.models.trees import bin_codes, nodes_reached
+from wardcast.models.trees import Level, bin_codes, level_histograms, nodes_reached
 from wardcast.plans import modelling
 from wardcast.session import small_frame
 
@@ -73,6 +73,17 @@ def test_each_tree_is_fitted_to_what_all_earlier_ones_leave(rows, data):
         residuals = residuals - 0.05 * means[nodes]
 
 
+def test_levels_counted_together_equal_those_counted_alone():
+    random = np.random.default_rng(1)
+    codes, residuals = random.integers(4, size=(5, 3000), dtype=np.uint8), random.normal(size=3000)
+    levels = [
+        Level(np.sort(random.permutation(5)[:3]), random.integers(n_nodes + 1, size=3000), n_nodes)
+        for n_nodes in (16, 8, 4, 2, 1)
+    ]
+    for level, cells in zip(levels, level_histograms(codes, residuals, levels, 4), strict=True):
+        np.testing.assert_allclose(cells, *level_histograms(codes, residuals, [level], 4))
+
+
 def test_split_points_come_from_all_rows(spark):
     rare = spark.range(30_000).selectExpr("id as row_id", "int(id = 12345) as a", "id as b")
     one_row, quantiles = boosting._bin_cuts(rare, ["a", "b"], max_bins=4)

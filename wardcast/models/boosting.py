@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.batches import add_up, map_matrices, matrix_column
 from wardcast.models.linear import filled_inputs, require_columns
-from wardcast.models.trees import NO_CUT, Sapling, bin_codes, histograms, nodes_reached, tree_output
+from wardcast.models.trees import (
+    NO_CUT,
+    Level,
+    Sapling,
+    bin_codes,
+    level_histograms,
+    nodes_reached,
+    tree_output,
+)
 from wardcast.session import records_of, shared_folder, small_frame
 from wardcast.sources.store import Table
 
@@ -205,11 +213,13 @@ def _one_pass(
         if block["held_out"]:
             yield (target, "error"), np.square(residuals[target]).sum()
             continue
+        levels = {}
         for tree_no, dealer, columns, features, cuts in fronts[target]:
             drawn = block["tickets"] * dealer >> 32 < settings.row_share * 2**32
-            values, nodes = (residuals[target] + 1j) * drawn, nodes_reached(codes, features, cuts)
-            cells = histograms(codes[columns], values, nodes, len(cuts) + 1, settings.max_bins)
-            yield (target, tree_no), cells
+            nodes = np.where(drawn, nodes_reached(codes, features, cuts), len(cuts) + 1)
+            levels[target, tree_no] = Level(columns, nodes, len(cuts) + 1)
+        cells = level_histograms(codes, residuals[target], [*levels.values()], settings.max_bins)
+        yield from zip(levels, cells)
 
 
 @dataclass

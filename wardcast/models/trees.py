@@ -4,7 +4,10 @@ A histogram cell is a complex number: the sum of residuals is its real part and
 its imaginary part, so one addition updates both.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,7 +41,7 @@ def tree_output(
     return leaves.take(nodes_reached(codes, features, cuts))
 
 
-def histograms(
+def _histograms(
     codes: np.ndarray, values: np.ndarray, nodes: np.ndarray, n_nodes: int, n_bins: int
 ) -> np.ndarray:
     """The sums of the rows' complex ``values`` by feature, node and bin."""
@@ -48,6 +51,38 @@ def histograms(
     return cells.reshape(len(codes), n_nodes, n_bins)
 
 
+class Level(NamedTuple):
+    """A tree's deepest level: each row's node, or ``n_nodes`` if it is not in the tree's sample."""
+
+    columns: np.ndarray
+    nodes: np.ndarray
+    n_nodes: int
+
+
+def level_histograms(
+    codes: np.ndarray, residuals: np.ndarray, levels: list[Level], n_bins: int
+) -> Iterator[np.ndarray]:
+    """Each level's cells by column, node and bin.
+
+    Several levels are counted at once, by combinations of their nodes, as long as that makes far
+    fewer cells than there are rows.
+    """
+    values, groups = residuals + 1j, [[]]
+    for level in levels:
+        n_cells = n_bins * math.prod(member.n_nodes + 1 for member in (*groups[-1], level))
+        if n_cells > len(values) // 3:
+            groups.append([])
+        groups[-1].append(level)
+    for group in filter(None, groups):
+        shape, axes = [level.n_nodes + 1 for level in group], set(range(1, len(group) + 1))
+        nodes = np.ravel_multi_index([level.nodes for level in group], shape)
+        columns = np.unique([level.columns for level in group])
+        joint = _histograms(codes[columns], values, nodes, math.prod(shape), n_bins)
+        for axis, level in enumerate(group, 1):
+            cells = joint.reshape(-1, *shape, n_bins).sum(tuple(axes - {axis}))
+            yield cells[columns.searchsorted(level.columns), :-1]
+
+
 @dataclass
 class Sapling:
     """A tree under construction, which may split on the features in ``columns``."""
