@@ -79,7 +79,8 @@ def _forecast(
     write_morning_forecasts(table, model, history, mornings, dropped=map(_morning, pulls))
 
     times = {day(_morning(x)): instant(x["pulled_at"]) for x in _by_time(screening.all_loaded)}
-    forecasts = derive(table.read(), y_pred="raw_pred", written_at=mapped("run_date", times))
+    written_at = f"timestamp({mapped('run_date', times)})"
+    forecasts = derive(table.read(), y_pred="raw_pred", written_at=written_at)
     republish_forecasts(forecasts, [pull["pulled_at"] for pull in pulls], out)
     sizes = dict(table.read(list(map(str, mornings))).groupBy("run_date").count().collect())
     figures = {pull["pull_id"]: {"model_version": None, "n_forecasts": None} for pull in pulls}

@@ -10,7 +10,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardcast.functions.sql import quoted
@@ -42,18 +43,19 @@ def _read_files(
     paths: list[str],
     header: Sequence[str],
     multi_line: bool,
-    selected: Sequence[str],
+    selected: Sequence[Column],
 ) -> DataFrame:
     """Files that share ``header``; Spark checks each file's own against it."""
     schema = StructType([StructField(name, StringType()) for name in header])
     options = {**CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False}
-    rows = spark.read.load(paths, "csv", schema, **options).selectExpr(*selected)
+    rows = spark.read.load(paths, "csv", schema, **options).select(*selected)
     return rows.repartition(shuffle_partitions(spark)) if multi_line else rows
 
 
-def _cells(header: Sequence[str], columns: Iterable[str]) -> list[str]:
+def _cells(header: Sequence[str], columns: Iterable[str]) -> list[Column]:
     """A column that the header does not spell exactly so is null."""
-    return [quoted(x) if x in header else f"string(null) as {quoted(x)}" for x in columns]
+    absent = F.lit(None).cast("string")
+    return [F.col(quoted(name)) if name in header else absent.alias(name) for name in columns]
 
 
 def read_batch(
@@ -94,8 +96,8 @@ def read_landed_pulls(
     for pull_id, header in headers.items():
         groups[header, pull_id in cut].append(paths[pull_id])
     parts = [
-        _read_files(spark, group, header, multi_line, [_PULL_ID, *_cells(header, names)])
+        _read_files(spark, group, header, multi_line, [F.expr(_PULL_ID), *_cells(header, names)])
         for (header, multi_line), group in groups.items()
     ]
-    nothing = small_frame(spark, [], "pull_id bigint").selectExpr("*", *_cells((), names))
+    nothing = small_frame(spark, [], "pull_id bigint").select("*", *_cells((), names))
     return reduce(DataFrame.union, parts, nothing)
