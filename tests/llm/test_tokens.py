@@ -89,6 +89,22 @@ def test_every_token_of_the_vocabulary_and_long_runs_are_counted_right(counter,
         assert [counts[size] for size in sizes] == [count(text[:size]) for size in sizes]
 
 
+@pytest.mark.parametrize("start", ["it's", "WE'LL", "what?!'re", "it'ſ", "<|endoftext|>'d"])
+def test_a_long_run_after_an_apostrophe_is_not_encoded_prefix_by_prefix(
+    counter, count, monkeypatch, start
+):
+    by_encoding, text = counter._finder._odd_steps, start + "overandover" * 500
+
+    def of_short_stretches(stretch: str):
+        assert len(stretch) < 20
+        return by_encoding(stretch)
+
+    monkeypatch.setattr(counter._finder, "_odd_steps", of_short_stretches)
+    (counts,) = counter.prefix_counts(pa.array([text])).to_pylist()
+    sizes = [*range(60), len(text)]
+    assert [counts[size] for size in sizes] == [count(text[:size]) for size in sizes]
+
+
 def test_truncation_finds_the_longest_prefix_that_fits(spark, count):
     texts = [*ODD_TEXTS, "one two extraordinarily long"]
     counts = prefix_token_counts(spark, vocabulary_file(WORD_BPE_FILE), F.col("text"))

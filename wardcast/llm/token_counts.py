@@ -4,8 +4,8 @@ With that column stored, lengths, budgets and truncation points are look-ups in
 
 The vocabulary is a BPE with word ends that drops white space and encodes runs of letters, runs of
 signs and single digits apart. A prefix's count is that of the pieces before it plus that of its
-share of the last piece, so each distinct piece of a batch is worked out once. The few words that
-normalising reshapes, or that hold a contraction or a special token, are encoded prefix by prefix.
+share of the last piece, so each distinct piece of a batch is worked out once. Contractions, special
+tokens and the few words that normalising reshapes are encoded prefix by prefix.
 """
 
 import json
@@ -30,7 +30,7 @@ BATCH_BYTES = 3 << 20
 
 # A character's traits are its normal form, shifted by a byte, with its kind and these flags.
 _SPACE, _DIGIT, _KIND, _UNSTABLE, _KNOWN = 0, 3, 3, 4, 8
-_CONTRACTION = re.compile("'(?i:s|t|re|ve|m|ll|d)")
+_CONTRACTION = re.compile("'(?ai:s|t|re|ve|m|ll|d)")
 
 
 class _StepFinder:
@@ -85,10 +85,14 @@ class _StepFinder:
         # the whole text does. Such stretches, between cuts that always hold, are counted apart.
         shaky = unstable | np.roll(unstable | (points == ord("'")), 1) | np.roll(unstable, -1)
         cuts, odd = starts & (spaces | np.roll(spaces, 1) | ~shaky), np.zeros(len(text), bool)
-        odd[[match.start() for match in _CONTRACTION.finditer(text)]] = True
         for match in self._special.finditer(text):
             cuts[match.start() + 1 : match.end()] = False
             odd[match.start()] = cuts[match.end()] = starts[match.end()] = True
+        # A contraction counts only where a piece begins, and then the letters after it begin anew.
+        for start, end in map(re.Match.span, _CONTRACTION.finditer(text)):
+            odd[start] |= starts[start] or shaky[start]
+            if cuts[start] and not shaky[end]:
+                cuts[end] = starts[end] = True
 
         steps, written = np.zeros(len(text), np.int16), ~spaces
         steps[written] = self._piece_steps(normal[written], np.flatnonzero(starts[written]))
