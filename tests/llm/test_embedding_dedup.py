@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import bag, least_reachable, records, with_clashing_columns
 from wardcast.llm.cover_tree import Balls, CoverTree, linked_nodes
-from wardcast.llm.embedding_dedup import CosineRules, near_embeddings
+from wardcast.llm.embedding_dedup import CosineRules, _bundles, near_embeddings
 from wardcast.session import small_frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -57,8 +58,18 @@ def test_balls_are_pruned_by_their_radii():
     assert own.within_reach(others, 0.3).tolist() == [[False, True]]
 
 
-@pytest.mark.parametrize("block_rows", [8192, 40])
-def test_links_and_components_equal_brute_force(spark, block_rows):
+def test_bundles_are_bounded_in_bytes_and_in_blocks():
+    lone = [1] * 200
+    cells = pa.table({"size": [8000, *lone], "n_dims": [64] * 201, "n_blocks": [80, *lone]})
+    bundle = _bundles(cells, bundle_bytes=4 * 100 * 64 * 8, n_cores=1)
+    assert np.bincount(bundle).tolist() == [*[4] * 20, 64, 64, 64, 8]
+    assert len(set(_bundles(cells, bundle_bytes=1 << 30, n_cores=6))) >= 6
+
+
+@pytest.mark.parametrize(
+    "rules", [CosineRules(), CosineRules(block_rows=40), CosineRules(block_rows=40, bundle_bytes=1)]
+)
+def test_links_and_components_equal_brute_force(spark, rules):
     points = clustered(2, 8)
     linked = unit(points) @ unit(points).T >= 0.95
     components = least_reachable(range(500), np.argwhere(linked).tolist())
@@ -73,7 +84,7 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     expected += [(None, 3, 700, False), (701, 3, 700, False), *[(700, 3, 700, True)] * 2]
 
     vectors = small_frame(spark, [{"vec_id": n, "embedding": x} for n, x in rows], SCHEMA)
-    result = near_embeddings(with_clashing_columns(vectors), CosineRules(block_rows=block_rows))
+    result = near_embeddings(with_clashing_columns(vectors), rules)
     assert bag(records(result), *result.columns) == Counter(expected)
 
 

@@ -3,7 +3,8 @@
 The top level is a net of pivots. Every vector belongs to a cell of its nearest pivot, whose
 covering radius is measured over all rows. Cells are cut into blocks, and each block grows the lower
 levels in a task of its own. Pairs of cells that their radii put out of reach are pruned before
-anything is shuffled; the blocks of the others are traversed in pairs.
+anything is shuffled; the blocks of the others are traversed in pairs. A task takes all open pairs
+between two bundles of blocks, so a tree travels once per bundle that needs it, not once per pair.
 
 How much is pruned depends on the data. Vectors spread evenly over many dimensions leave no pair of
 cells out of reach, and then the work grows with the square of their number.
@@ -27,6 +28,8 @@ from wardcast.llm.frames import column, join_value, staged
 
 _CELL = ("pivot", "n_dims", "core")
 _MIN_PIVOTS = 4
+_MAX_BUNDLE_BLOCKS = 64
+_TASKS_PER_CORE = 3
 _PLACED_AT_ONCE = 1024
 
 
@@ -34,13 +37,14 @@ _PLACED_AT_ONCE = 1024
 class CosineRules:
     """Vectors link if their cosine is ``threshold`` or more.
 
-    The others do not change the result: a block has about ``block_rows`` vectors at most, and
-    ``max_pivots`` bounds what is broadcast.
+    The others do not change the result: a block has about ``block_rows`` vectors at most, a task
+    holds two bundles of about ``bundle_bytes``, and ``max_pivots`` bounds what is broadcast.
     """
 
     threshold: float = 0.95
     block_rows: int = 8192
     max_pivots: int = 8192
+    bundle_bytes: int = 32 << 20
 
     def __post_init__(self):
         if not -1 < self.threshold < 1:
@@ -96,14 +100,27 @@ def _cells(placed: DataFrame, block_rows: int) -> pa.Table:
     return cells.append_column("first_block", pa.array(np.cumsum(n_blocks) - n_blocks))
 
 
+def _bundles(cells: pa.Table, bundle_bytes: int, n_cores: int) -> np.ndarray:
+    """Each block's bundle. Bundles are made smaller if their pairs would leave cores idle."""
+    size, n_dims, n_blocks = (cells[name].to_numpy() for name in ("size", "n_dims", "n_blocks"))
+    n_bytes = np.repeat(8 * size * n_dims / n_blocks, n_blocks)
+    limit = min(bundle_bytes, n_bytes.sum() / math.sqrt(2 * _TASKS_PER_CORE * n_cores))
+    weights = np.maximum(n_bytes, limit / _MAX_BUNDLE_BLOCKS)
+    return np.unique((np.cumsum(weights) - weights) // limit, return_inverse=True)[1]
+
+
 def _block_pairs(
-    spark: SparkSession, cells: pa.Table, pivots: np.ndarray, threshold: float
+    spark: SparkSession, cells: pa.Table, pivots: np.ndarray, rules: CosineRules
 ) -> DataFrame:
-    """``blocks``, a list of one block or two, for each pair that the top level leaves open."""
+    """``task, block, partners``: what each task needs of the pairs that the top level leaves open.
+
+    A pair is listed under its first block.
+    """
     pivot, radius, n_dims, core, n_blocks = (
         cells[name].to_numpy() for name in ("pivot", "radius", "n_dims", "core", "n_blocks")
     )
-    shared, reach = spark.sparkContext.broadcast(pivots), float(distance(threshold))
+    shared, reach = spark.sparkContext.broadcast(pivots), float(distance(rules.threshold))
+    bundle = _bundles(cells, rules.bundle_bytes, spark.sparkContext.defaultParallelism)
 
     def partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, cell_of = shared.value[pivot], ragged(n_blocks)[0]
@@ -113,10 +130,12 @@ def _block_pairs(
             near = own.within_reach(Balls(centres, radius), reach)[0] & (n_dims == n_dims[cell])
             near[cell] = not core[cell]
             others = block + np.flatnonzero(near[cell_of[block:]])
-            yield pa.record_batch({"one": np.full(len(others), block), "other": others})
+            columns = [bundle[block] << 32 | bundle[others], np.full(len(others), block), others]
+            yield pa.record_batch(columns, ["task", "one", "other"])
 
-    pairs = spark.range(int(n_blocks.sum())).mapInArrow(partners, "one long, other long")
-    return pairs.select(F.array_distinct(F.array("one", "other")).alias("blocks"))
+    pairs = spark.range(len(bundle)).mapInArrow(partners, "task long, one long, other long")
+    ends = pairs.selectExpr("task", "stack(2, one, other, other, null) as (block, partner)")
+    return ends.groupBy("task", "block").agg(F.collect_list("partner").alias("partners"))
 
 
 def _grow_tree(block: pa.Table) -> pa.Table:
@@ -161,6 +180,19 @@ def _traverse(trees: list[CoverTree], threshold: float) -> pa.Table:
     return pa.table({"node": ids, "n_links": n_links, "parent": ids[roots]}).filter(n_links > 0)
 
 
+def _traverse_all(task: pa.Table, threshold: float) -> pa.Table:
+    """The links of each block with its partners. A block that no vector fell into has no tree."""
+    blocks = task["block"].to_pylist()
+    unpacked = (CoverTree(**np.load(io.BytesIO(packed.as_buffer()))) for packed in task["tree"])
+    trees = dict(zip(blocks, unpacked))
+    found = [
+        _traverse([trees[side] for side in sorted({block, partner})], threshold)
+        for block, partners in zip(blocks, task["partners"].to_pylist())
+        for partner in trees.keys() & partners
+    ]
+    return pa.concat_tables(found) if found else pa.table({})
+
+
 def _links(usable: DataFrame, rules: CosineRules) -> DataFrame:
     """``node, n_links, parent``, in any number of rows per node."""
     spark, pivots = usable.sparkSession, _pivots(usable, rules)
@@ -171,15 +203,11 @@ def _links(usable: DataFrame, rules: CosineRules) -> DataFrame:
     blocks = placed.select(block.alias("block"), "node", "vector").groupBy("block")
     trees = blocks.applyInArrow(_grow_tree, "block long, tree binary")
 
-    def traverse(pair: pa.Table) -> pa.Table:
-        if len(pair) < len(pair["blocks"][0]):
-            return pa.table({})
-        packed = pair["tree"].to_pylist()
-        return _traverse([CoverTree(**np.load(io.BytesIO(one))) for one in packed], rules.threshold)
+    def traverse(task: pa.Table) -> pa.Table:
+        return _traverse_all(task, rules.threshold)
 
-    pairs = _block_pairs(spark, cells, pivots, rules.threshold)
-    sides = pairs.withColumn("block", F.explode("blocks")).join(trees.hint("merge"), "block")
-    found = sides.groupBy("blocks").applyInArrow(traverse, "node long, n_links long, parent long")
+    sides = _block_pairs(spark, cells, pivots, rules).join(trees.hint("merge"), "block")
+    found = sides.groupBy("task").applyInArrow(traverse, "node long, n_links long, parent long")
     return staged(found.union(placed.where("core").selectExpr("node", "size - 1", "least")))
 
 
