@@ -23,6 +23,7 @@ FRAGMENTS = [
     "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'re", "'ll", "the", "ing", "  ", "</w>",
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=25)
+UNBROKEN = [fragment for fragment in FRAGMENTS if not fragment.isspace()]
 ODD_TEXTS = [None, "", " \n", "twice", "twice", "naïve 中文 😀 <|endoftext|> we're", "ab" * 20_000]
 
 
@@ -105,6 +106,24 @@ def test_a_long_run_after_an_apostrophe_is_not_encoded_prefix_by_prefix(
     assert [counts[size] for size in sizes] == [count(text[:size]) for size in sizes]
 
 
+@settings(deadline=None, max_examples=150, derandomize=True)
+@given(text=st.lists(st.sampled_from(UNBROKEN), min_size=40, max_size=90).map("".join))
+def test_counting_from_a_token_boundary_equals_encoding_the_whole_prefix(counter, count, text):
+    expected = [count(text[:size]) for size in range(len(text) + 1)]
+    assert counter.prefix_counts(pa.array([text])).to_pylist() == [expected]
+    assert counter._finder._odd_steps(text).cumsum().tolist() == expected[1:]
+
+
+@pytest.mark.parametrize("unit", ["cafe\u0301", "İ", "\u1112\u1161\u11ab", "か\u3099", "=\u0338"])
+def test_a_long_word_that_normalising_reshapes_takes_linear_work(counter, count, monkeypatch, unit):
+    encode, text, encoded = counter._finder._encode, unit * 2000, []
+    monkeypatch.setattr(counter._finder, "_encode", lambda x: encoded.append(len(x)) or encode(x))
+    (counts,) = counter.prefix_counts(pa.array([text])).to_pylist()
+    sizes = [*range(150), *range(len(text) - 5, len(text) + 1)]
+    assert [counts[size] for size in sizes] == [count(text[:size]) for size in sizes]
+    assert sum(encoded) < 50 * len(text)
+
+
 def test_truncation_finds_the_longest_prefix_that_fits(spark, count):
     texts = [*ODD_TEXTS, "one two extraordinarily long"]
     counts = prefix_token_counts(spark, vocabulary_file(WORD_BPE_FILE), F.col("text"))

@@ -5,7 +5,8 @@ With that column stored, lengths, budgets and truncation points are look-ups in
 The vocabulary is a BPE with word ends that drops white space and encodes runs of letters, runs of
 signs and single digits apart. A prefix's count is that of the pieces before it plus that of its
 share of the last piece, so each distinct piece of a batch is worked out once. Contractions, special
-tokens and the few words that normalising reshapes are encoded prefix by prefix.
+tokens and the few words that normalising reshapes are counted from the last token boundary that
+still holds, by encoding what follows it.
 """
 
 import json
@@ -14,13 +15,14 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from wardcast.llm.arrays import list_array, slices, utf8
 from wardcast.llm.prefix_bpe import PieceCounter
@@ -29,8 +31,17 @@ from wardcast.session import broadcast_object
 BATCH_BYTES = 3 << 20
 
 # A character's traits are its normal form, shifted by a byte, with its kind and these flags.
-_SPACE, _DIGIT, _KIND, _UNSTABLE, _KNOWN = 0, 3, 3, 4, 8
+_SPACE, _DIGIT, _KIND, _UNSTABLE, _KNOWN, _COMBINES = 0, 3, 3, 4, 8, 16
 _CONTRACTION = re.compile("'(?ai:s|t|re|ve|m|ll|d)")
+_MIN_TAIL, _MAX_CACHED_CHARS = 16, 256
+
+
+class _Boundary(NamedTuple):
+    """The token ``first`` begins at the character ``start``, after ``n_before`` others."""
+
+    start: int = 0
+    n_before: int = 0
+    first: int | None = None
 
 
 class _StepFinder:
@@ -43,18 +54,47 @@ class _StepFinder:
         specials = [re.escape(added["content"]) for added in settings["added_tokens"]]
         self._special = re.compile("|".join(specials) or "(?!)")
         self._traits = np.zeros(0x110000, np.uint32)
-        self._odd_steps = lru_cache(1 << 16)(self._steps_by_encoding)
+        self._min_tail = max([_MIN_TAIL, *(len(x["content"]) for x in settings["added_tokens"])])
+        self._cached_steps = lru_cache(1 << 16)(self._steps_by_encoding)
 
     def _traits_of(self, character: str) -> int:
         normal, split = self._normalise(character), self._tokenizer.pre_tokenizer.pre_tokenize_str
         leaves_letter, leaves_sign = (len(split(other + normal[0])) - 1 for other in "a!")
         combines = unicodedata.category(character)[0] == "M" or "\u1160" <= character <= "\u11ff"
-        flags = _KNOWN | _UNSTABLE * (combines or len(normal) > 1)
+        flags = _KNOWN | _COMBINES * combines | _UNSTABLE * (combines or len(normal) > 1)
         return ord(normal[0]) << 8 | flags | 2 * leaves_letter | leaves_sign
 
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _later_boundary(self, last: _Boundary, tail: str, encoded: Encoding) -> _Boundary | None:
+        """The latest token of ``tail`` that no further mark or special token can reach behind."""
+        ids, offsets = encoded.ids, encoded.offsets
+        for nth in range(len(ids) - 1, 0, -1):
+            at = offsets[nth][0]
+            if not 0 < at <= len(tail) - self._min_tail or self._traits[ord(tail[at])] & _COMBINES:
+                continue
+            if self._encode(tail[at:]).ids == ids[nth:]:
+                return _Boundary(last.start + at, last.n_before + nth, ids[nth])
+        return None
+
     def _steps_by_encoding(self, stretch: str) -> np.ndarray:
-        prefixes = (stretch[:size] for size in range(len(stretch) + 1))
-        return np.diff([len(self._tokenizer.encode(x, add_special_tokens=False)) for x in prefixes])
+        """The tokens before a boundary stand as long as the rest begins with the same token."""
+        boundaries, counts = [_Boundary()], [0]
+        while (size := len(counts)) <= len(stretch):
+            last = boundaries[-1]
+            encoded = self._encode(tail := stretch[last.start : size])
+            if last.start and encoded.ids[0] != last.first:
+                boundaries.pop()
+                continue
+            counts.append(last.n_before + len(encoded))
+            if size % self._min_tail == 0 and (later := self._later_boundary(last, tail, encoded)):
+                boundaries.append(later)
+        return np.diff(counts)
+
+    def _odd_steps(self, stretch: str) -> np.ndarray:
+        is_short = len(stretch) <= _MAX_CACHED_CHARS
+        return self._cached_steps(stretch) if is_short else self._steps_by_encoding(stretch)
 
     def _piece_steps(self, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The steps of code points that form pieces beginning at ``starts``."""
