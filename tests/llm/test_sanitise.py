@@ -79,6 +79,20 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert keeps_clashing_columns(result)
 
 
+def test_copies_of_one_passage_do_not_redact_other_documents(spark):
+    notes = [
+        *[("a quillon a tarn a jo@example.org", "a quillon a [REDACTED] a [EMAIL]")] * 3,
+        ("a quillon", "a quillon"),
+        ("a zorblat at 10.1.2.3", "a [REDACTED] at [IP]"),
+        ("the zorblat is 10.1.2.3", "the [REDACTED] is [IP]"),
+        ("a zorblat", "a [REDACTED]"),
+        *[("a note", "a note")] * 100,
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(notes)])
+    result = sanitise(docs, DisclosureRules(max_disclosure=0.8)).select("doc_id", "text")
+    assert [row.text for row in sorted(result.collect())] == [clean for _, clean in notes]
+
+
 def test_spans_equal_a_brute_force_of_the_disclosure(spark, tmp_path):
     chance, rules = random.Random(2), DisclosureRules(max_disclosure=0.7, window=3)
     texts = [words(chance, 12, 400) for _ in range(150)]

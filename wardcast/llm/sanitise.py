@@ -44,7 +44,10 @@ class DisclosureRules:
     """A term is unsafe if it reveals ``max_disclosure`` or more of some entity's information.
 
     It must lie within ``window`` terms of the entity in ``min_support`` documents or more, since
-    once may be chance. ``protected`` lists single terms to hide besides the identifiers.
+    once may be chance. Copies of one passage only repeat that chance, so a term that other
+    documents have too needs as many different passages.
+
+    ``protected`` lists single terms to hide besides the identifiers.
     ``taxonomy`` gives terms a broader one each; an unsafe term becomes the nearest broader term
     that is safe, counting all narrower terms as its occurrences, or else is removed.
     """
@@ -137,7 +140,7 @@ def _contexts(texts: DataFrame, concepts: _Concepts, window: int) -> DataFrame:
         schema = pa.schema({"entity": pa.int64(), "terms": pa.list_(pa.int64())})
         for part in arrays.small_arrays(batch["text"] for batch in batches):
             rows = [
-                {"entity": entity, "terms": list(near)}
+                {"entity": entity, "terms": sorted(near)}
                 for text, located in zip(part.to_pylist(), _located_terms(part))
                 for entity, near in of_document(text, *located).items()
             ]
@@ -183,16 +186,23 @@ def _document_counts(texts: DataFrame, watched: DataFrame, concepts: _Concepts)
 def _unsafe_terms(texts: DataFrame, concepts: _Concepts, rules: DisclosureRules) -> DataFrame:
     # The null term is close to every mention, and so counts the entity's documents.
     term = F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term")
-    pairs = _contexts(texts, concepts, rules.window).select("entity", term)
-    pairs = staged(pairs.groupBy("entity", "term").count().where(f"count >= {rules.min_support}"))
-    entities, together = pairs.where("term is null").drop("term"), pairs.where("term is not null")
+    passages = _contexts(texts, concepts, rules.window).groupBy("entity", "terms").count()
+    pairs = staged(
+        passages.select("entity", term, "count")
+        .groupBy("entity", "term")
+        .agg(F.sum("count").alias("count"), F.count("*").alias("n_passages"))
+        .where(F.col("count") >= rules.min_support)
+    )
+    entities = pairs.where("term is null").select("entity", "count")
+    together = pairs.where("term is not null")
     counts = _document_counts(texts, together, concepts)
     together = join_value(together, F.col("entity"), entities, "n_entity", "inner")
     together = join_value(together, F.col("term"), counts, "n_term", "inner")
     information = F.log(texts.count() / F.col("n_entity"))
     revealed = information + F.log(F.col("count") / F.col("n_term"))
     unsafe = together.where(F.try_divide(revealed, information) >= rules.max_disclosure)
-    return staged(unsafe.select("term").distinct())
+    is_no_chance = (F.col("n_passages") >= rules.min_support) | (F.col("count") == F.col("n_term"))
+    return staged(unsafe.where(is_no_chance).select("term").distinct())
 
 
 def _unsafe_by_text(texts: DataFrame, unsafe: DataFrame, concepts: _Concepts) -> DataFrame:
