@@ -1,5 +1,6 @@
 import itertools
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,13 @@ def test_nothing_to_mix_gives_no_rows(spark, rows):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"web": -1})
+
+
+def test_a_storm_of_repeated_rows_is_divided_among_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 8000, 1, 16).selectExpr("1 as doc_id", "'again' as text", "'a' as source")
+    mixed = mix_sources(docs, Mixture(epochs=3))
+    tasks = mixed.selectExpr("copy", "spark_partition_id() as task").collect()
+    of_first_copies = Counter(row.task for row in tasks if row["copy"] == 1)
+    assert of_first_copies.total() == 8000 and max(of_first_copies.values()) < 8000

@@ -105,7 +105,11 @@ def repetition_rates(
 def _replicated(
     docs: DataFrame, mixture: Mixture, id_col: str, source_col: str, text_col: str
 ) -> DataFrame:
-    """The shuffled mixture, with two more columns at the end: copy number and sort key."""
+    """The shuffled mixture, with two more columns at the end: copy number and sort key.
+
+    Repeated rows tie in that key. The task that read them breaks the tie, so the sort can divide
+    them among tasks however many they are.
+    """
     stems = "rate", "draw", "count", "copy", "place"
     rate, draw, count, copy, place = (spare_name(docs, stem) for stem in stems)
     rates = repetition_rates(docs, mixture, source_col, text_col)
@@ -117,7 +121,7 @@ def _replicated(
         .withColumn(copy, F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(1), count))))
         .withColumn(place, F.xxhash64(draw, copy))
         .drop(rate, draw, count)
-        .orderBy(place)
+        .orderBy(place, F.spark_partition_id())
     )
 
 
