@@ -52,6 +52,27 @@ def test_traversal_gives_each_pair_over_the_threshold_once(n_dims, threshold):
     assert n_node_pairs < found.sum()
 
 
+def test_few_scattered_pairs_are_compared_in_full_and_no_link_is_lost(monkeypatch):
+    chance = np.random.default_rng(3)
+    ours, theirs = unit(chance.normal(size=(4000, 64))).reshape(2, 2000, 64)
+    # Fifty pairs lie a hair above the threshold, and fifty a hair below it.
+    cosines = 0.95 + np.repeat([[1e-12], [-1e-12]], 50, axis=0)
+    across = unit(theirs - (ours * theirs).sum(1, keepdims=True) * ours)
+    theirs[:100] = cosines * ours[:100] + np.sqrt(1 - cosines**2) * across[:100]
+    compared, within_reach = [], Balls.within_reach
+
+    def counting(own: Balls, others: Balls, reach: float) -> np.ndarray:
+        compared.append(len(own.radii) * len(others.radii))
+        return within_reach(own, others, reach)
+
+    monkeypatch.setattr(Balls, "within_reach", counting)
+    left, right = (CoverTree.build(np.arange(2000), side) for side in (ours, theirs))
+    a, b = map(np.concatenate, zip(*linked_nodes(left, right, 0.95)))
+    links = sorted(zip(left.ids[left.start[a]], right.ids[right.start[b]]))
+    assert links == [(n, n) for n in range(50)]
+    assert sum(compared) < 2000**2 / 50
+
+
 def test_balls_are_pruned_by_their_radii():
     own = Balls(np.eye(2)[:1], np.array([0.5]))
     others = Balls(np.eye(2)[[1, 1]], np.array([0.6, 0.7]))

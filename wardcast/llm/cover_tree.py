@@ -17,6 +17,11 @@ from wardcast.llm.arrays import PAIRS_PER_BLOCK, ragged, slices
 SLACK = 1e-6
 # From this many pairs of children on, one matrix product is faster than a product per pair.
 _WIDE = 512
+# Within such a product, a node of fewer points costs less point by point than by descending.
+_SMALL = 16
+# The share of their coordinates on which leaves are screened, and how many are screened at once.
+_SHADOW_SHARE = 0.3
+_SCREENED_AT_ONCE = 128
 
 NodePairs = tuple[np.ndarray, np.ndarray]
 
@@ -93,20 +98,71 @@ class CoverTree(NamedTuple):
     def children(self, node: int) -> np.ndarray:
         return self.first_child[node] + np.arange(self.n_children[node])
 
+    def branches_and_leaves(self, node: int) -> tuple[np.ndarray, np.ndarray]:
+        """The node's large children, and the leaves under all the others."""
+        children, leaves = self.children(node), np.flatnonzero(self.size == 1)
+        leaf_at = np.empty(len(self.ids), np.intp)
+        leaf_at[self.start[leaves]] = leaves
+        is_small = self.size[children] < _SMALL
+        owner, nth = ragged(self.size[children] * is_small)
+        return children[~is_small], leaf_at[self.start[children[owner]] + nth]
+
+    def shadows(self, leaves: np.ndarray) -> np.ndarray:
+        """The points' first coordinates and the length of the rest, in single precision.
+
+        By the Cauchy-Schwarz inequality, two shadows have at least the cosine of their points.
+        """
+        head = self.points[self.start[leaves], : int(_SHADOW_SHARE * self.points.shape[1])]
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", head, head), 0))
+        return np.hstack([head, rest[:, None]], dtype=np.float32)
+
+
+def _screen_leaves(
+    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of either side whose shadow is within reach of one of the other side."""
+    ours, theirs = left.shadows(a), right.shadows(b).T
+    least = 1 - reach**2 / 2 - SLACK * len(theirs)
+    keeps_a, keeps_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    for first in range(0, len(a), _SCREENED_AT_ONCE):
+        some = slice(first, first + _SCREENED_AT_ONCE)
+        bounds = ours[some] @ theirs
+        keeps_a[some] = bounds.max(1, initial=-1) >= least
+        keeps_b |= (bounds[keeps_a[some]] >= least).any(0)
+    return a[keeps_a], b[keeps_b]
+
+
+def _pairs_in_reach(
+    left: CoverTree, right: CoverTree, ours: np.ndarray, theirs: np.ndarray, reach: float
+) -> Iterator[NodePairs]:
+    """Blocks of the pairs of one of ``ours`` and one of ``theirs`` that may hold a link."""
+    if not (len(ours) and len(theirs)):
+        return
+    their_balls, step = right.balls(theirs), max(_WIDE, _WIDE**2 // len(theirs))
+    for some in np.array_split(ours, math.ceil(len(ours) / step)):
+        near = np.flatnonzero(left.balls(some).within_reach(their_balls, reach))
+        for first in range(0, len(near), PAIRS_PER_BLOCK):
+            i, j = np.divmod(near[first : first + PAIRS_PER_BLOCK], len(theirs))
+            yield some[i], theirs[j]
+
 
 def _child_pairs(
     left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, reach: float
 ) -> Iterator[NodePairs]:
-    """Blocks of the pairs of children of the node pairs, less some that are out of reach."""
+    """Blocks of the pairs of children of the node pairs, less some that are out of reach.
+
+    Between wide nodes, small children are given as their leaves.
+    """
     n_pairs = left.n_children[a] * right.n_children[b]
     for wide in np.flatnonzero(n_pairs >= _WIDE):
-        ours, theirs = left.children(a[wide]), right.children(b[wide])
-        their_balls = right.balls(theirs)
-        for some in np.array_split(ours, math.ceil(len(ours) / _WIDE)):
-            near = np.flatnonzero(left.balls(some).within_reach(their_balls, reach))
-            for first in range(0, len(near), PAIRS_PER_BLOCK):
-                i, j = np.divmod(near[first : first + PAIRS_PER_BLOCK], len(theirs))
-                yield some[i], theirs[j]
+        our_branches, our_leaves = left.branches_and_leaves(a[wide])
+        their_branches, their_leaves = right.branches_and_leaves(b[wide])
+        for ours, theirs in (
+            (our_branches, np.concatenate([their_branches, their_leaves])),
+            (our_leaves, their_branches),
+            _screen_leaves(left, right, our_leaves, their_leaves, reach),
+        ):
+            yield from _pairs_in_reach(left, right, ours, theirs, reach)
     n_pairs[n_pairs >= _WIDE] = 0
     for part in slices(n_pairs, PAIRS_PER_BLOCK):
         pair, nth = ragged(n_pairs[part])
