@@ -84,6 +84,19 @@ def test_levels_counted_together_equal_those_counted_alone():
         np.testing.assert_allclose(cells, *level_histograms(codes, residuals, [level], 4))
 
 
+@pytest.mark.parametrize(("n_rows", "depth"), [(20_000, 6), (2000, 6), (20_000, 8), (10, 0)])
+def test_rows_are_routed_in_the_narrowest_integers(n_rows, depth):
+    random, n_splits = np.random.default_rng(2), 2**depth - 1
+    codes = random.integers(32, size=(5, n_rows), dtype=np.uint8)
+    features, cuts = random.integers(5, size=n_splits), random.integers(32, size=n_splits)
+    expected = np.zeros(n_rows, int)
+    for _ in range(depth):
+        goes_right = codes[features[expected], np.arange(n_rows)] > cuts[expected]
+        expected = 2 * expected + 1 + goes_right
+    nodes = nodes_reached(codes, features, cuts)
+    assert np.array_equal(nodes, expected - n_splits) and nodes.itemsize == 1 + (depth > 7)
+
+
 def test_split_points_come_from_all_rows(spark):
     rare = spark.range(30_000).selectExpr("id as row_id", "int(id = 12345) as a", "id as b")
     one_row, quantiles = boosting._bin_cuts(rare, ["a", "b"], max_bins=4)
