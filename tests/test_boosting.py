@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from wardcast.columns import OCCUPANCY
-from wardcast.models import boosting
+from wardcast.models import boosting, trees
 from wardcast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
 from wardcast.models.trees import Level, bin_codes, level_histograms, nodes_reached
 from wardcast.plans import modelling
@@ -97,6 +97,23 @@ def test_rows_are_routed_in_the_narrowest_integers(n_rows, depth):
     assert np.array_equal(nodes, expected - n_splits) and nodes.itemsize == 1 + (depth > 7)
 
 
+@pytest.mark.parametrize(("alike", "n_scans"), [(True, 1), (False, 2)])
+def test_levels_that_split_alike_share_one_scan(alike, n_scans, monkeypatch):
+    random, n_rows, scans, histograms = np.random.default_rng(3), 30_000, [], trees._histograms
+    codes, residuals = random.integers(4, size=(5, n_rows), dtype=np.uint8), random.random(n_rows)
+    place, levels = random.random(n_rows), []
+    for n_nodes in (16, 8, 4, 2, 1):
+        nodes = ((place if alike else random.random(n_rows)) * n_nodes).astype(np.uint8)
+        nodes[random.random(n_rows) < 0.2] = n_nodes
+        levels.append(Level(np.sort(random.permutation(5)[:3]), nodes, n_nodes))
+    monkeypatch.setattr(trees, "_histograms", lambda *given: scans.append(1) or histograms(*given))
+    for level, cells in zip(levels, level_histograms(codes, residuals, levels, 4), strict=True):
+        expected = np.zeros((3, level.n_nodes + 1, 4), complex)
+        np.add.at(expected, ([[0], [1], [2]], level.nodes, codes[level.columns]), residuals + 1j)
+        np.testing.assert_allclose(cells, expected[:, :-1])
+    assert len(scans) == n_scans
+
+
 def test_split_points_come_from_all_rows(spark):
     rare = spark.range(30_000).selectExpr("id as row_id", "int(id = 12345) as a", "id as b")
     one_row, quantiles = boosting._bin_cuts(rare, ["a", "b"], max_bins=4)
