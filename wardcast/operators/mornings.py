@@ -1,31 +1,60 @@
 """Each state's history as it was known on each of many mornings, to forecast them together."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wardcast.columns import DAY_KEY, FEED_ORDER
-from wardcast.functions.sql import array, day, derive
+from wardcast.columns import DAY_KEY, FEED_ORDER, MEASURES
+from wardcast.functions.sql import array, day, derive, named
 from wardcast.operators.features import Panel
+from wardcast.operators.imputation import array_median, median_name
 from wardcast.operators.keyed import latest
 from wardcast.operators.series import window_of
 
-MORNINGS = Panel(entity=("run_date", "state"), short=True)
+MORNINGS = Panel(entity=("run_date", "state"), short=True, has_medians=True)
 
+_ALL_ROWS = 2**30
 
-def history_by_morning(versions: DataFrame, mornings: Collection[date]) -> DataFrame:
-    """For each morning, as ``run_date``, the newest version of every earlier day known by then.
 
-    A version is known from the day ``known_on``, or always if that is null. Rows are repeated for
-    the mornings only after they have been shuffled by state, so more mornings shuffle no more.
+def _versions_by_state(versions: DataFrame, first: date, last: date, kept: list[str]) -> DataFrame:
+    """Each state's ``versions``, newest day first, with the mornings between which they hold.
+
+    A day keeps one version a morning at most, so the calendar bounds the array.
     """
-    first, last = day(min(mornings)), day(max(mornings))
-    dated = derive(versions, known_on=f"greatest(known_on, date_add(date, 1), {first})")
-    daily = latest(dated.where(f"known_on <= {last}"), [*DAY_KEY, "known_on"], FEED_ORDER)
+    dated = derive(versions, known_on=f"greatest(known_on, date_add(date, 1), {day(first)})")
+    daily = latest(dated.where(f"known_on <= {day(last)}"), [*DAY_KEY, "known_on"], FEED_ORDER)
     newer = window_of(DAY_KEY, [f"{name} desc" for name in FEED_ORDER])
     replaced_on = f"min(known_on) over ({newer} rows between unbounded preceding and 1 preceding)"
     spans = derive(daily.repartition("state"), replaced_on=replaced_on)
-    repeated = derive(spans, run_date=f"explode({array(map(day, sorted(mornings)))})")
-    valid = "run_date >= known_on and (replaced_on is null or run_date < replaced_on)"
-    return repeated.where(valid).drop("known_on", "replaced_on")
+    held = spans.where("replaced_on is null or known_on < replaced_on")
+    version = f"struct({', '.join(kept)}, known_on, replaced_on)"
+    return held.groupBy("state").agg(*named(versions=f"sort_array(collect_list({version}), false)"))
+
+
+def history_by_morning(
+    versions: DataFrame,
+    mornings: Collection[date],
+    last_rows: Mapping[str, int] = dict.fromkeys(MEASURES, _ALL_ROWS),
+) -> DataFrame:
+    """For each morning, as ``run_date``, the newest version of the earlier days known by then.
+
+    A version is known from the day ``known_on``, or always if that is null. ``last_rows`` tells how
+    many of the last days are needed of each measure, and no earlier ones are repeated for the
+    mornings. If those days have a gap, ``MEASURE_median`` is the median of the morning's whole
+    history. All this follows the shuffle by state, so more mornings shuffle no more.
+    """
+    kept = ["date", "row_id", *last_rows]
+    states = _versions_by_state(versions, min(mornings), max(mornings), kept)
+    repeated = derive(states, run_date=f"explode({array(map(day, sorted(mornings)))})")
+    holds = "run_date >= v.known_on and (v.replaced_on is null or run_date < v.replaced_on)"
+    known = derive(repeated, known=f"filter(versions, v -> {holds})")
+    medians = {
+        median_name(name): f"if(exists(slice(known, 1, {rows}).{name}, x -> x is null), "
+        f"{array_median(f'known.{name}')}, null)"
+        for name, rows in last_rows.items()
+    }
+    ends = derive(known, medians, days=f"slice(known, 1, {max(last_rows.values(), default=1)})")
+    # The plain form of inline would have Spark work out the days again, to test them for emptiness.
+    days = ends.selectExpr("run_date", "state", *medians, "inline_outer(days)")
+    return days.where("date is not null").drop("known_on", "replaced_on")

@@ -115,7 +115,8 @@ def write_morning_forecasts(
     They replace what was stored for those mornings and for the ``dropped`` ones.
     """
     if mornings:
-        forecasts = model.forecast(history_by_morning(versions, mornings), MORNINGS)
+        history = history_by_morning(versions, mornings, model.rows_needed)
+        forecasts = model.forecast(history, MORNINGS)
     else:
         forecasts = table.read([])
     return table.replace_partitions(forecasts, [str(morning) for morning in (*mornings, *dropped)])
