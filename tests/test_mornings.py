@@ -9,6 +9,7 @@ from wardcast.functions.sql import array, day
 from wardcast.operators.features import FeatureSpec, NamedFeatures, Panel, latest_inputs
 from wardcast.operators.keyed import latest
 from wardcast.operators.mornings import MORNINGS, history_by_morning
+from wardcast.operators.series import MAX_GROUP_ROWS_SETTING
 from wardcast.session import small_frame
 
 DAYS = [date(2024, 7, n) for n in (1, 2, 4, 6)]
@@ -60,3 +61,9 @@ def test_the_ends_of_histories_give_the_inputs_of_whole_ones(versions):
         for rows, panel in ((ends, MORNINGS), (whole, plain))
     )
     assert_same_rows(found, expected)
+
+
+def test_an_oversized_state_has_the_same_history(versions, setting):
+    expected = history_by_morning(versions, DAYS, SPEC.rows_needed).collect()
+    setting(MAX_GROUP_ROWS_SETTING, "10")
+    assert_same_rows(history_by_morning(versions, DAYS, SPEC.rows_needed).collect(), expected)

@@ -8,7 +8,7 @@ import pytest
 from tests.tables import feed_row, july
 from wardcast.columns import OCCUPANCY
 from wardcast.operators.feed import snapshot_versions
-from wardcast.operators.keyed import latest, lookup
+from wardcast.operators.keyed import latest, latest_of_mostly_unique, lookup
 from wardcast.operators.mornings import MORNINGS, history_by_morning
 from wardcast.plans import backtests, features, ingest, predictions
 from wardcast.plans.serving import serving_model
@@ -77,6 +77,21 @@ def test_mornings_are_repeated_only_after_the_last_shuffle(spark, small_dir, out
     assert "Exchange" not in plan.partition("Generate explode")[0]
 
 
+def test_ordinary_states_are_shuffled_once_for_all_mornings(spark, small_dir, capsys):
+    versions = snapshot_versions(read_table(spark, small_dir, "capacity_daily"))
+    history = history_by_morning(versions.selectExpr("*", "date as known_on"), [date(2024, 7, 1)])
+    assert plan_of(history, capsys).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_only_repeated_keys_compete_for_the_latest_row(spark, monkeypatch, capsys, max_keys):
+    monkeypatch.setattr("wardcast.operators.keyed.MAX_BROADCAST_KEYS", max_keys)
+    rows = spark.range(100).selectExpr("nullif(id % 90, 0) as key", "id")
+    picked = latest_of_mostly_unique(rows.union(rows.where("id = 50")), ["key"], ["id"])
+    assert ("LeftSemi" in plan_of(picked, capsys)) == bool(max_keys)
+    assert sorted(row.id for row in picked.collect()) == list(range(10, 100))
+
+
 def rows_shuffled(spark) -> dict[int, int]:
     """By each of the latest stages."""
     context = spark.sparkContext._jsc.sc()

@@ -10,7 +10,7 @@ from wardcast.functions.sql import array, day, derive, named
 from wardcast.operators.features import Panel
 from wardcast.operators.imputation import array_median, median_name
 from wardcast.operators.keyed import latest
-from wardcast.operators.series import window_of
+from wardcast.operators.series import split_by_size, window_of
 
 MORNINGS = Panel(entity=("run_date", "state"), short=True, has_medians=True)
 
@@ -20,10 +20,13 @@ _ALL_ROWS = 2**30
 def _versions_by_state(versions: DataFrame, first: date, last: date, kept: list[str]) -> DataFrame:
     """Each state's ``versions``, newest day first, with the mornings between which they hold.
 
-    A day keeps one version a morning at most, so the calendar bounds the array.
+    A day keeps one version a morning at most, so the calendar bounds the array. Oversized
+    states are reduced to that before their rows meet in one task.
     """
     dated = derive(versions, known_on=f"greatest(known_on, date_add(date, 1), {day(first)})")
-    daily = latest(dated.where(f"known_on <= {day(last)}"), [*DAY_KEY, "known_on"], FEED_ORDER)
+    daily, oversized, _ = split_by_size(dated.where(f"known_on <= {day(last)}"), ["state"])
+    if oversized is not None:
+        daily = daily.unionByName(latest(oversized, [*DAY_KEY, "known_on"], FEED_ORDER))
     newer = window_of(DAY_KEY, [f"{name} desc" for name in FEED_ORDER])
     replaced_on = f"min(known_on) over ({newer} rows between unbounded preceding and 1 preceding)"
     spans = derive(daily.repartition("state"), replaced_on=replaced_on)
