@@ -7,7 +7,8 @@ import pytest
 from tests import brute_force
 from tests.brute_force import TARGETS
 from wardcast.columns import MEASURES, OCCUPANCY
-from wardcast.models.batches import add_up
+from wardcast.models import linear
+from wardcast.models.batches import add_up, map_matrices
 from wardcast.models.linear import CrossProducts, LinearModel
 from wardcast.plans import modelling
 from wardcast.session import small_frame
@@ -133,3 +134,17 @@ def test_sums_of_many_partitions_are_merged_in_a_tree(spark):
     pairs = spark.sparkContext.range(0, 70, 1, 35).map(lambda n: (n % 2, np.array([n, 1])))
     totals = {key: list(value) for key, value in add_up(pairs, collect_from=1).items()}
     assert totals == {0: [sum(range(0, 70, 2)), 35], 1: [sum(range(1, 70, 2)), 35]}
+
+
+def test_an_asymmetric_fit_reads_its_rows_once_and_ends_at_the_optimum(spark, monkeypatch):
+    x, noise = np.random.default_rng(0).normal(size=(2, 400))
+    actuals, reads = np.column_stack([2 * x + noise, noise**3]), []
+    records = [{"x": a, "y": y, "z": z} for a, (y, z) in zip(x, actuals)]
+    rows = small_frame(spark, records, "x double, y double, z double").coalesce(2)
+    monkeypatch.setattr(linear, "map_matrices", lambda *a: reads.append(1) or map_matrices(*a))
+    model, _ = linear.fit_asymmetric(rows, ["x"], ["y", "z"], alpha=0, penalty=3)
+
+    inputs = np.column_stack([np.ones(400), x])
+    errors = inputs @ model.coefficients - actuals
+    np.testing.assert_allclose(inputs.T @ (np.where(errors < 0, 3, 1) * errors), 0, atol=1e-6)
+    assert len(reads) == 1
