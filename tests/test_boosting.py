@@ -125,6 +125,7 @@ def test_the_model_depends_on_the_seed_but_not_on_partitioning(rows, monkeypatch
     in_halves = predictions(fit_boosted(rows, FEATURES, targets, settings), rows)
     reseeded = predictions(fit_boosted(rows, FEATURES, targets, replace(settings, seed=1)), rows)
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 60)
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 60)
     monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
     in_tenths = predictions(fit_boosted(rows, FEATURES, targets, settings), rows)
@@ -132,6 +133,15 @@ def test_the_model_depends_on_the_seed_but_not_on_partitioning(rows, monkeypatch
     assert not np.allclose(reseeded, in_halves)
 
 
+@pytest.mark.parametrize("n_waves", [1, 2])
+def test_a_large_table_is_counted_in_whole_waves_of_tasks(spark, rows, n_waves):
+    n_tasks = n_waves * max(spark.sparkContext.defaultParallelism, 2)
+    model = BoostedModel(FEATURES, [0.0], [[1.0]] * 3, trees=[])
+    blocks = boosting._binned_blocks(rows, n_tasks * 1_500_000, model, ["signal"], "false")
+    assert blocks.getNumPartitions() == n_tasks
+    assert blocks.map(lambda block: len(block["tickets"])).sum() == 600
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, rows, monkeypatch):
     settings = replace(QUICK, max_trees=5, max_depth=1)
     undisturbed = fit_boosted(rows, FEATURES, ["signal"], settings)
