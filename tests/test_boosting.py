@@ -114,6 +114,20 @@ def test_levels_that_split_alike_share_one_scan(alike, n_scans, monkeypatch):
     assert len(scans) == n_scans
 
 
+@pytest.mark.parametrize(("n_bins", "n_scanned"), [(32, 3), (255, 3), (5, 6)])
+def test_two_valued_columns_are_scanned_together(n_bins, n_scanned, monkeypatch):
+    random, n_rows, scanned, histograms = np.random.default_rng(4), 30_000, [], trees._histograms
+    codes = random.integers([[n_bins], *[[2]] * 10], size=(11, n_rows), dtype=np.uint8)
+    level = Level(np.arange(11), random.integers(5, size=n_rows), 4)
+    residuals = random.random(n_rows)
+    monkeypatch.setattr(trees, "_histograms", lambda *a: scanned.extend(a[0]) or histograms(*a))
+    (cells,) = level_histograms(codes, residuals, [level], n_bins)
+    expected = np.zeros((11, 5, n_bins), complex)
+    np.add.at(expected, (level.columns[:, None], level.nodes, codes), residuals + 1j)
+    np.testing.assert_allclose(cells, expected[:, :-1])
+    assert len(scanned) == n_scanned
+
+
 def test_split_points_come_from_all_rows(spark):
     rare = spark.range(30_000).selectExpr("id as row_id", "int(id = 12345) as a", "id as b")
     one_row, quantiles = boosting._bin_cuts(rare, ["a", "b"], max_bins=4)
